@@ -1,0 +1,101 @@
+"""Japanese words with their parts of speech.
+
+``words_by_part_of_speech`` needs no dictionary and runs in the JVM. It relies on how Japanese is written: content
+words are in kanji, katakana or Latin letters, verbs and adjectives add an inflected ending in hiragana, and the
+function words are a closed class. Where a dictionary is installed on the executors, ``dictionary_words`` uses it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from viewtide.functions.columns import ColumnOrName, as_column, or_default
+
+Analyser = Callable[[str], Iterable[tuple[str, str]]]
+
+_KANJI = "[一-鿿々]"
+
+# The closed classes of Japanese, as they are commonly written.
+PARTICLES = (
+    "が を に へ と で の は も や か ね よ な から まで より など だけ しか ほど くらい ばかり こそ "
+    "けど けれど ので のに って とか ながら"
+).split()
+AUXILIARIES = "だ だった だろう です でした でしょう ます ました ません ない なかった たい らしい みたい じゃ".split()
+PRONOUNS = "これ それ あれ どれ ここ そこ どこ この その あの どの こんな そんな わたし あなた みんな".split()
+ADVERBS = "とても もっと ずっと ちょっと いつも まだ また もう やっぱり めっちゃ たくさん 本当に 初めて".split()
+GREETINGS = "ありがとう おめでとう おはよう こんにちは こんばんは ございます ございました ください".split()
+
+# Stems that the script does not give away: those written in hiragana and those with two kanji.
+KANA_VERBS = "する した して します しました しない ある あった あります いる いた なる なった なって できる".split()
+ADJECTIVE_STEMS = "かわい かっこい かっこよ すご うま やば おもしろ たのし うれし 可愛 面白 美味し 素晴らし".split()
+VERB_STEMS = "頑張 出来 出会 似合 見返 目指".split()
+
+
+def _any_of(words: Iterable[str]) -> str:
+    return f"(?:{'|'.join(sorted(words, key=len, reverse=True))})"
+
+
+_FUNCTION_WORD = _any_of([*PARTICLES, *AUXILIARIES])
+_POLITE_OR_WISH = "ま(?:した|せん|す)|た(?:かった|い)|ながら"
+_PAST_OR_TE = "[てで](?:い?(?:ました|ます|ない|る|た))?|[ただ][らり]?"
+_VERB_ENDING = "|".join(
+    [
+        f"[いきぎしちびみりえけげせべめれ]?(?:{_POLITE_OR_WISH})",
+        f"(?:[っいんしきえけげせべめれ](?:{_PAST_OR_TE})|(?=[てた])(?:{_PAST_OR_TE}))(?!す)",
+        "[わかさたばまらえけげせべめれ]?な(?:かった|い)",
+        "[きえけげせべめれ]る|[うくぐすつぶむる]",
+    ]
+)
+
+# Tried in this order at each place in the text.
+PARTS_OF_SPEECH = {
+    "interjection": _any_of(GREETINGS),
+    "adverb": _any_of(ADVERBS),
+    "pronoun": _any_of(PRONOUNS),
+    "adjective": f"(?:{_any_of(ADJECTIVE_STEMS)}|{_KANJI}[しき]?)(?:かった|く(?:ない|て)|ければ|い(?![てたま]))|いい|大?好き",
+    "verb": f"(?:{_any_of(VERB_STEMS)}|{_KANJI})(?:{_VERB_ENDING})|{_any_of(KANA_VERBS)}",
+    "auxiliary": _any_of(AUXILIARIES) + "(?!け[^どれ]|け$)",
+    "particle": _any_of(PARTICLES),
+    "number": r"[0-9０-９]++(?![\p{IsLatin}])",
+    "noun": rf"[\p{{IsLatin}}0-9０-９][\p{{IsLatin}}\p{{Mn}}0-9０-９]*|[ァ-ヺ][ァ-ヺー]*|[ｦ-ﾟ]+|{_KANJI}+"
+    rf"|[ぁ-ゖ]{{2,}}?(?=(?:{_FUNCTION_WORD}){{0,3}}(?![ぁ-ゖ]))",
+}
+
+
+def morphemes(text: ColumnOrName) -> Column:
+    """The words of a text in order. Punctuation, emoji and white space only separate them."""
+    any_word = "|".join(f"(?:{pattern})" for pattern in PARTS_OF_SPEECH.values())
+    return F.regexp_extract_all(or_default(text, ""), F.lit(any_word), 0)
+
+
+def part_of_speech(word: ColumnOrName) -> Column:
+    """The part of speech of one of the ``morphemes``."""
+    word = as_column(word)
+    return F.coalesce(*(F.when(word.rlike(rf"^(?:{pattern})\z"), name) for name, pattern in PARTS_OF_SPEECH.items()))
+
+
+def words_by_part_of_speech(text: ColumnOrName, parts: Sequence[str] = ("noun",)) -> Column:
+    """The words of a text that have one of the given parts of speech."""
+    if unknown := set(parts) - set(PARTS_OF_SPEECH):
+        raise ValueError(f"unknown parts of speech {sorted(unknown)}; choose from {list(PARTS_OF_SPEECH)}")
+    return F.filter(morphemes(text), lambda word: part_of_speech(word).isin(list(parts)))
+
+
+def dictionary_words(text: ColumnOrName, load_analyser: Callable[[], Analyser], parts: Sequence[str]) -> Column:
+    """The words of a text that an outside analyser tags with one of ``parts``.
+
+    ``load_analyser`` is called once per task and returns a function from a text to its ``(word, tag)`` pairs.
+    """
+    wanted = frozenset(parts)
+
+    @F.pandas_udf("array<string>")
+    def words(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        analyse = load_analyser()
+        for texts in batches:
+            yield texts.map(lambda one: [word for word, tag in analyse(one) if tag in wanted])
+
+    return words(or_default(text, ""))
