@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from viewtide.functions.columns import ColumnOrName, as_column, or_default
+from viewtide.functions.columns import ColumnOrName, or_default
 
 Analyser = Callable[[str], Iterable[tuple[str, str]]]
 
@@ -34,6 +34,10 @@ KANA_VERBS = "する した して します しました しない ある あ
 ADJECTIVE_STEMS = "かわい かっこい かっこよ すご うま やば おもしろ たのし うれし 可愛 面白 美味し 素晴らし".split()
 VERB_STEMS = "頑張 出来 出会 似合 見返 目指".split()
 
+# Words that often touch another kanji word: counters after a number, and verbs whose whole stem is one kanji.
+COUNTERS = "回 人 個 本 曲 周 位 歳 年 月 日 時 分 秒 周年 時間".split()
+BARE_VERB_STEMS = "見 観 寝".split()
+
 
 def _any_of(words: Iterable[str]) -> str:
     return f"(?:{'|'.join(sorted(words, key=len, reverse=True))})"
@@ -45,44 +49,42 @@ _PAST_OR_TE = "[てで](?:い?(?:ました|ます|ない|る|た))?|[ただ][ら
 _VERB_ENDING = "|".join(
     [
         f"[いきぎしちびみりえけげせべめれ]?(?:{_POLITE_OR_WISH})",
-        f"(?:[っいんしきえけげせべめれ](?:{_PAST_OR_TE})|(?=[てた])(?:{_PAST_OR_TE}))(?!す)",
+        f"(?:[っいんしきえけげせべめれ]|(?=[てた]))(?:{_PAST_OR_TE})(?!す)",
         "[わかさたばまらえけげせべめれ]?な(?:かった|い)",
-        "[きえけげせべめれ]る|[うくぐすつぶむる]",
+        "[きえけげせべめれ]る|[うくぐつぶむる]|す(?!ご)",
     ]
 )
-
-# Tried in this order at each place in the text.
-PARTS_OF_SPEECH = {
-    "interjection": _any_of(GREETINGS),
-    "adverb": _any_of(ADVERBS),
-    "pronoun": _any_of(PRONOUNS),
-    "adjective": f"(?:{_any_of(ADJECTIVE_STEMS)}|{_KANJI}[しき]?)(?:かった|く(?:ない|て)|ければ|い(?![てたま]))|いい|大?好き",
-    "verb": f"(?:{_any_of(VERB_STEMS)}|{_KANJI})(?:{_VERB_ENDING})|{_any_of(KANA_VERBS)}",
-    "auxiliary": _any_of(AUXILIARIES) + "(?!け[^どれ]|け$)",
-    "particle": _any_of(PARTICLES),
-    "number": r"[0-9０-９]++(?![\p{IsLatin}])",
-    "noun": rf"[\p{{IsLatin}}0-9０-９][\p{{IsLatin}}\p{{Mn}}0-9０-９]*|[ァ-ヺ][ァ-ヺー]*|[ｦ-ﾟ]+|{_KANJI}+"
-    rf"|[ぁ-ゖ]{{2,}}?(?=(?:{_FUNCTION_WORD}){{0,3}}(?![ぁ-ゖ]))",
-}
-
-
-def morphemes(text: ColumnOrName) -> Column:
-    """The words of a text in order. Punctuation, emoji and white space only separate them."""
-    any_word = "|".join(f"(?:{pattern})" for pattern in PARTS_OF_SPEECH.values())
-    return F.regexp_extract_all(or_default(text, ""), F.lit(any_word), 0)
-
-
-def part_of_speech(word: ColumnOrName) -> Column:
-    """The part of speech of one of the ``morphemes``."""
-    word = as_column(word)
-    return F.coalesce(*(F.when(word.rlike(rf"^(?:{pattern})\z"), name) for name, pattern in PARTS_OF_SPEECH.items()))
+_ADJECTIVE_ENDING = "かった|く(?:ない|て)|ければ|い(?![てたま])"
+_DIGIT = "0-9０-９"
+_WORD_END = "\x1f"
+
+# At each place in the text, the first pattern that matches gives the next word and its part of speech.
+_WORD_PATTERNS = (
+    ("symbol", r"[^\p{L}\p{Nd}]+"),
+    ("number", rf"[{_DIGIT}]++(?!\p{{IsLatin}})"),
+    ("noun", rf"[ァ-ヺ][ァ-ヺー]*|[ｦ-ﾟ]+|[\p{{IsLatin}}{_DIGIT}][\p{{IsLatin}}\p{{Mn}}{_DIGIT}]*"),
+    ("noun", f"(?<=[{_DIGIT}])(?<![A-Za-z].){_any_of(COUNTERS)}目?"),
+    ("interjection", _any_of(GREETINGS)),
+    ("adverb", _any_of(ADVERBS)),
+    ("pronoun", _any_of(PRONOUNS)),
+    ("adjective", f"(?:{_any_of(ADJECTIVE_STEMS)}|{_KANJI}[しき]?)(?:{_ADJECTIVE_ENDING})|いい|大?好き"),
+    ("verb", f"(?:{_any_of(VERB_STEMS)}|{_KANJI})(?:{_VERB_ENDING})|{_any_of(KANA_VERBS)}"),
+    ("noun", f"{_KANJI}+(?={_any_of(BARE_VERB_STEMS)}[てたるま])|{_KANJI}+"),
+    ("auxiliary", f"(?!だけ(?![どれ])){_any_of(AUXILIARIES)}"),
+    ("particle", _any_of(PARTICLES)),
+    ("noun", f"[ぁ-ゖ]{{2,}}?(?={_FUNCTION_WORD}{{0,3}}(?![ぁ-ゖ]))"),
+)
+PARTS_OF_SPEECH = frozenset(part for part, _ in _WORD_PATTERNS)
 
 
 def words_by_part_of_speech(text: ColumnOrName, parts: Sequence[str] = ("noun",)) -> Column:
-    """The words of a text that have one of the given parts of speech."""
-    if unknown := set(parts) - set(PARTS_OF_SPEECH):
-        raise ValueError(f"unknown parts of speech {sorted(unknown)}; choose from {list(PARTS_OF_SPEECH)}")
-    return F.filter(morphemes(text), lambda word: part_of_speech(word).isin(list(parts)))
+    """The words of a text, in order, that have one of the given parts of speech."""
+    if unknown := set(parts) - PARTS_OF_SPEECH:
+        raise ValueError(f"unknown parts of speech {sorted(unknown)}; choose from {sorted(PARTS_OF_SPEECH)}")
+    next_word = "|".join(f"({pattern})" for _, pattern in _WORD_PATTERNS) + "|."
+    if_wanted = "".join(f"${group}" for group, (part, _) in enumerate(_WORD_PATTERNS, start=1) if part in parts)
+    marked = F.regexp_replace(or_default(text, ""), next_word, if_wanted + _WORD_END)
+    return F.array_remove(F.split(marked, _WORD_END), "")
 
 
 def dictionary_words(text: ColumnOrName, load_analyser: Callable[[], Analyser], parts: Sequence[str]) -> Column:
