@@ -97,7 +97,8 @@ def play(viewer_id: int, video_id: str, at: str = "2026-05-01", **more: object)
 def page(channel: str, resource: str, at: str, items: list | None, key: str = "k", number: int = 0) -> dict:
     """A landed page; without items, a failed request."""
     outcome = {"error": "HTTP 500"} if items is None else {"body": json.dumps({"items": items})}
-    return {"channel": channel, "resource": resource, "request_key": key, "page_no": number, "run_at": utc(at)} | outcome
+    request = {"channel": channel, "resource": resource, "request_key": key, "page_no": number, "run_at": utc(at)}
+    return request | outcome
 
 
 def daily_run(channel: str, at: str, **views: int) -> list[dict]:

@@ -115,6 +115,6 @@ def test_a_strict_read_fails_naming_the_file_even_for_a_count(spark, tables, bad
         ("bucket/bad.csv", "malformed", 3, None, None),
         ("bucket/x/y/good.csv", "ok", None, 1, -3),
     ]
-    assert rows(archive.bucket_rows(spark, data_dir)) == [("v", -3, None, 1, "u", "d", "ch", "bucket/x/y/good.csv")]
+    assert rows(archive.bucket_rows(spark, data_dir)) == [("v", -3, None, 1, "u", "d", "ch", "x/y/good.csv")]
     with pytest.raises(PySparkException, match="bucket/bad.csv: line 3"):
         archive.bucket_rows(spark, data_dir, strict=True).count()

@@ -33,7 +33,8 @@ def test_a_rerun_replaces_only_its_own_successful_channel_days(spark, tables, ou
     collection.daily_stats_ingest(spark, tables(channels=registered(*names), api_responses=first), out)
     # The cut-off body is made up for the test.
     cut_off = page("failing", "statistics", RETRY, [], number=1) | {"body": '{"items": [{"id'}
-    second = [*daily_run("retried", RETRY, a=2), *daily_run("failing", RETRY, a=2), cut_off, *daily_run("emptied", RETRY)]
+    second = [*daily_run("retried", RETRY, a=2), *daily_run("emptied", RETRY)]
+    second += [*daily_run("failing", RETRY, a=2), cut_off]
     result = collection.daily_stats_ingest(spark, tables(channels=registered(*names), api_responses=second), out)
     assert rows(result, "channel", "view_count") == [("absent", 1)] * 2 + [("failing", 1)] * 2 + [("retried", 2)]
     assert [record[0] for record in reported(out, "failed_runs")] == ["failing"]

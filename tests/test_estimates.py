@@ -62,10 +62,11 @@ def test_the_forecast_has_under_half_the_error_of_the_best_constant(spark, sampl
 @pytest.mark.parametrize("video_count", [3, 80], ids=["carried forward", "fitted"])
 def test_the_forecast_does_not_see_past_the_cutoff(spark, tables, video_count):
     def predictions(later_factor):
+        days = {n: f"{date(2026, 8, 21) + timedelta(n):%Y%m%d}" for n in range(-20, 8)}
         history = [
-            snapshot(f"v{v:02d}", f"{date(2026, 8, 21) + timedelta(n):%Y%m%d}", (30 + n) * v * (later_factor if n > 0 else 1))
+            snapshot(f"v{v:02d}", day, (30 + n) * v * (later_factor if n > 0 else 1))
             for v in range(video_count)
-            for n in range(-20, 8)
+            for n, day in days.items()
         ]
         data_dir = tables(video_snapshots=[*history, snapshot("w", "20260821", 5)])
         return [gain for _, gain in rows(rankings.view_forecast(spark, data_dir), "video_id", "predicted_gain")]
@@ -78,7 +79,8 @@ def test_the_forecast_does_not_see_past_the_cutoff(spark, tables, video_count):
 def test_suggestions_equal_scoring_every_candidate(spark, tables):
     generator = random.Random(6)
     channel_of = {f"v{n:02d}": f"ch{n % 4}" for n in range(40)}
-    seen = {viewer: set(generator.sample(sorted(channel_of), size)) for viewer, size in enumerate([1, 2, 5, 9, 20, 36, 40])}
+    sizes = [1, 2, 5, 9, 20, 36, 40]
+    seen = {viewer: set(generator.sample(sorted(channel_of), size)) for viewer, size in enumerate(sizes)}
     history = [play(viewer, v) for viewer in seen for v in seen[viewer]] * 2 + [play(99, "v00", "2026-07-31 15:00")]
     data_dir = tables(videos=[video(v, channel) for v, channel in channel_of.items()], watch_history=history)
 
@@ -99,7 +101,8 @@ def test_suggestions_equal_scoring_every_candidate(spark, tables):
 def test_suggestions_are_played_more_than_the_most_popular_videos(spark, samples):
     data_dir = str(samples / "sf0.1")
     earlier, later, suggested = defaultdict(set), defaultdict(set), defaultdict(set)
-    for viewer, at, video_id in rows(viewers.watch_history_match(spark, data_dir), "viewer_id", "watched_at", "video_id"):
+    plays = viewers.watch_history_match(spark, data_dir)
+    for viewer, at, video_id in rows(plays, "viewer_id", "watched_at", "video_id"):
         (earlier if at < utc("2026-07-31 15:00") else later)[viewer].add(video_id)
     for viewer, video_id in rows(viewers.unwatched_recommendations(spark, data_dir), "viewer_id", "video_id"):
         suggested[viewer].add(video_id)

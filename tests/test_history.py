@@ -19,9 +19,9 @@ def season(days):
 
 
 def test_merging_again_changes_no_count(spark, tables, out):
-    stored_rows = [snapshot(v, "20260918", 1) for v in ("same", "changed", "unlisted")] + [snapshot("old", "20260101", 1)]
+    stored_rows = [snapshot(v, "20260918", 1) for v in ("same", "changed", "unlisted")]
     pages = daily_run("ch", "2026-09-18 16:00", same=1, changed=2, new=3)
-    data_dir = tables(video_snapshots=stored_rows, api_responses=pages)
+    data_dir = tables(video_snapshots=[*stored_rows, snapshot("old", "20260101", 1)], api_responses=pages)
     first = rows(history.snapshot_merge(spark, data_dir, out), "video_id", "view_count", "action")
     assert first == [
         ("changed", 2, "updated"),

@@ -90,6 +90,15 @@ def test_a_hot_key_joined_to_its_own_aggregate_is_split(spark, skewed):
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize(("word_bits", "most_kept"), [(21, 1010), (4, 25_000)])
+def test_the_prefilter_keeps_every_wanted_row_even_when_crowded(skewed, monkeypatch, word_bits, most_kept):
+    monkeypatch.setattr(skew, "_BITMAP_WORD_BITS", word_bits)
+    wanted = skewed.where("id % 30 = 0")
+    kept = rows(skew.prefilter(skewed, wanted, "id"))
+    assert set(rows(wanted)) <= set(kept)
+    assert len(kept) <= most_kept
+
+
 def test_an_oversized_rule_table_is_refused(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_RULE_ROWS", 3)
     with pytest.raises(ValueError, match="too many"):

@@ -162,7 +162,7 @@ def test_diffs_of_recent_days_equal_those_over_the_whole_history(spark, tables,
     expected = rows(whole.where(F.col("view_date") >= first_day))
     starts = whole.select("channel", F.lit(first_day).alias("first_day")).distinct()
     with session_setting(spark, BROADCAST_SETTING, broadcast_bytes):
-        assert rows(series.diffs_since(snapshots, first_day)) == expected
+        assert rows(series.diffs_within(snapshots, Period(first_day, date.max))) == expected
         assert rows(series.diffs_since_channel_start(snapshots, starts), *whole.columns) == expected
 
 

@@ -21,7 +21,8 @@ def test_unwatched_videos_can_be_narrowed_to_a_viewer_and_to_long_videos(spark,
     data_dir = tables(videos=catalog, watch_history=[play(1, "mine", "2026-05-01"), play(2, "theirs", "2026-06-01")])
     assert rows(viewers.unwatched_videos(spark, data_dir), "video_id") == [("short",)]
     assert "from 2026-05-01T09:00:00+09:00 to 2026-06-01T09:00:00+09:00" in caplog.text
-    assert rows(viewers.unwatched_videos(spark, data_dir, viewer_id=1, include_shorts=False), "video_id") == [("theirs",)]
+    narrowed = viewers.unwatched_videos(spark, data_dir, viewer_id=1, include_shorts=False)
+    assert rows(narrowed, "video_id") == [("theirs",)]
 
 
 def test_the_backlog_equals_a_pairing_of_viewers_with_whole_catalogs(spark, tables):

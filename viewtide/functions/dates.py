@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column
@@ -35,6 +35,12 @@ class Period:
     def __str__(self) -> str:
         return f"{self.first}..{self.last}"
 
+    def __len__(self) -> int:
+        return (self.last - self.first).days + 1
+
+    def __iter__(self) -> Iterator[date]:
+        return (self.first + timedelta(n) for n in range(len(self)))
+
     @classmethod
     def parse(cls, text: str) -> Period:
         """Read ``2026-01-01..2026-08-11``."""

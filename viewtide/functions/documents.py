@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from viewtide.functions.columns import ColumnOrName, bind
 
+# A variant holds at most 128 MiB. Documents that come near that are read field by field instead.
+MAX_VARIANT_BYTES = 64 * 1024**2
+
 _END_MARK = "end of document"
 
 
@@ -24,9 +27,12 @@ def parse_document(text: ColumnOrName) -> Column:
     )
 
 
-def as_object(document: ColumnOrName, fields: str) -> Column:
-    """A struct of the given ``name: type`` fields; null unless the variant is an object.
+def parse_object(text: ColumnOrName, fields: str) -> Column:
+    """A struct of the given ``name: type`` fields; null unless the text is one complete JSON object.
 
     A key that is absent or cannot be converted is null without affecting the others, and unknown keys are ignored.
     """
-    return F.try_variant_get(document, "$", f"struct<{fields}>")
+    schema = f"struct<{fields}>"
+    streamed = F.when(F.json_object_keys(text).isNotNull(), F.from_json(text, schema))
+    whole = F.try_variant_get(parse_document(text), "$", schema)
+    return F.when(F.octet_length(text) > MAX_VARIANT_BYTES, streamed).otherwise(whole)

@@ -68,10 +68,10 @@ _WORD_PATTERNS = (
     ("adverb", _any_of(ADVERBS)),
     ("pronoun", _any_of(PRONOUNS)),
     ("adjective", f"(?:{_any_of(ADJECTIVE_STEMS)}|{_KANJI}[しき]?)(?:{_ADJECTIVE_ENDING})|いい|大?好き"),
-    ("verb", f"(?:{_any_of(VERB_STEMS)}|{_KANJI})(?:{_VERB_ENDING})|{_any_of(KANA_VERBS)}"),
+    ("verb", f"(?!々)(?:{_any_of(VERB_STEMS)}|{_KANJI})(?:{_VERB_ENDING})|{_any_of(KANA_VERBS)}"),
     ("noun", f"{_KANJI}+(?={_any_of(BARE_VERB_STEMS)}[てたるま])|{_KANJI}+"),
     ("auxiliary", f"(?!だけ(?![どれ])){_any_of(AUXILIARIES)}"),
-    ("particle", _any_of(PARTICLES)),
+    ("particle", f"{_any_of(PARTICLES)}(?!(?<=で)(?:す|した)|(?<=か)ら)"),
     ("noun", f"[ぁ-ゖ]{{2,}}?(?={_FUNCTION_WORD}{{0,3}}(?![ぁ-ゖ]))"),
 )
 PARTS_OF_SPEECH = frozenset(part for part, _ in _WORD_PATTERNS)

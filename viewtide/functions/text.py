@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from viewtide.functions.columns import ColumnOrName, or_default
+from viewtide.functions.columns import ColumnOrName, as_column, or_default
 
 # A token is a longest run of one script: ASCII letters and digits, hiragana, katakana or kanji.
 TOKEN = "[A-Za-z0-9]+|[ぁ-ゖ]+|[ァ-ー]+|[一-鿿]+"
 
+# Java's own boundary also takes marks and joiners for word characters, and so misses a word right after an emoji.
+_WORD_BOUNDARY = r"(?:(?<=[\p{L}\p{N}_])(?![\p{L}\p{N}_])|(?<![\p{L}\p{N}_])(?=[\p{L}\p{N}_]))"
+
 
 def strip(text: ColumnOrName) -> Column:
     """Text without Unicode white space at either end."""
@@ -29,3 +34,9 @@ def clean_text(text: ColumnOrName) -> Column:
 def script_tokens(text: ColumnOrName) -> Column:
     """The tokens of a text in order; none for null. Case is kept and nothing is normalised."""
     return F.regexp_extract_all(or_default(text, ""), F.lit(TOKEN), 0)
+
+
+def mentions(text: ColumnOrName, pattern: str, ignore_case: bool = False) -> Column:
+    """Whether a user's regular expression is found in a text. Case, white space and word boundaries follow Unicode."""
+    spelled_out = re.sub(r"\\.", lambda escape: _WORD_BOUNDARY if escape[0] == r"\b" else escape[0], pattern)
+    return as_column(text).rlike(f"(?dU{'i' if ignore_case else ''}){spelled_out}")

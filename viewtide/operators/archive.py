@@ -36,6 +36,11 @@ def path_in_root(root: str = PRIMARY) -> Column:
     return snapshot_file_name() if root == FLAT else F.concat_ws("/", "channel", snapshot_file_name())
 
 
+def path_below(root: str) -> Column:
+    """The ``file_path`` of a file under ``root``, without that root."""
+    return F.substr("file_path", F.lit(len(root) + 2))
+
+
 def parse_snapshot_paths(files: DataFrame, root: str) -> DataFrame:
     """All files under a root, with the ``channel`` and ``file_date`` of their name.
 

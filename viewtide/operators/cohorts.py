@@ -21,8 +21,8 @@ def select_cohort(videos: DataFrame, published: Period, zone: str = TOKYO) -> Da
 
 
 def gains_of(cohort: DataFrame, snapshots: DataFrame, window: Period) -> DataFrame:
-    """``period_gains`` for at least the cohort's videos; the others are left out at the scan where that is cheap."""
-    return period_gains(prefilter(snapshots, cohort.select("video_id")), window)
+    """``period_gains`` for at least the cohort's videos; nearly all others are dropped before the shuffle."""
+    return period_gains(prefilter(snapshots, cohort, "video_id"), window)
 
 
 def cohort_gains(cohort: DataFrame, snapshots: DataFrame, window: Period) -> DataFrame:

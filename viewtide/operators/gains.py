@@ -148,19 +148,19 @@ def period_totals(diffs: DataFrame) -> DataFrame:
     )
 
 
-def gain_quantiles(diffs: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 1000) -> DataFrame:
-    """Quantiles of the positive view diffs per month, for each channel and for all, to ``1 / accuracy`` in rank.
+def gain_quantiles(diffs: DataFrame, percents: Sequence[int] = (50, 90, 99), sketch_size: int = 2000) -> DataFrame:
+    """Quantiles of the positive view diffs per month, for each channel and for all.
 
-    Each task sends one small sketch per group, so the size of a group does not matter.
+    Each channel-month gets one KLL sketch (rank error about 0.15% at size 2000), and the figures for all channels
+    merge those sketches, so the size of a group does not matter.
     """
-    gains = diffs.where(F.col("view_diff") > 0).select(
-        F.explode(F.array("channel", F.lit(ALL))).alias("channel"),
-        F.trunc("view_date", "month").alias("month"),
-        "view_diff",
+    sketches = (
+        diffs.where(F.col("view_diff") > 0)
+        .groupBy("channel", F.trunc("view_date", "month").alias("month"))
+        .agg(F.kll_sketch_agg_bigint("view_diff", sketch_size).alias("sketch"))
+        .withColumn("channel", F.explode(F.array("channel", F.lit(ALL))))
+        .groupBy("channel", year_month("month").alias("year_month"))
+        .agg(F.kll_merge_agg_bigint("sketch", sketch_size).alias("sketch"))
     )
-    sketched = gains.groupBy("channel", "month").agg(
-        F.count("*").alias("gain_count"),
-        F.percentile_approx("view_diff", [p / 100 for p in percents], accuracy).alias("quantiles"),
-    )
-    quantiles = (F.col("quantiles")[i].alias(f"p{p}") for i, p in enumerate(percents))
-    return sketched.select("channel", year_month("month").alias("year_month"), "gain_count", *quantiles)
+    quantiles = (F.kll_sketch_get_quantile_bigint("sketch", F.lit(p / 100)).alias(f"p{p}") for p in percents)
+    return sketches.select("channel", "year_month", F.kll_sketch_get_n_bigint("sketch").alias("gain_count"), *quantiles)

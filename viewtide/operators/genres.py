@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from viewtide.functions.columns import ColumnOrName, as_column, string_array
 from viewtide.functions.numbers import percent
+from viewtide.functions.text import mentions
 from viewtide.operators.ranking import ordered_list, top_n
 from viewtide.operators.skew import collect_rules
 
@@ -35,15 +36,12 @@ def load_rules(genre_rules: DataFrame) -> list[GenreRule]:
 
 
 def classify_genre(text: ColumnOrName, rules: Sequence[GenreRule]) -> Column:
-    """The number of the first rule with a pattern found in the text; null if there is none or the text is empty.
-
-    Case is ignored, and word boundaries and white space follow Unicode.
-    """
+    """The number of the first rule with a pattern found in the text, in any case; null for none or for no text."""
     text = as_column(text)
     rule_no = F.when(text == "", None)
     for rule in sorted(rules, key=lambda rule: rule.rule_no):
         for pattern in rule.patterns:
-            rule_no = rule_no.when(text.rlike(f"(?iU){pattern}"), rule.rule_no)
+            rule_no = rule_no.when(mentions(text, pattern, ignore_case=True), rule.rule_no)
     return rule_no.cast("bigint")
 
 

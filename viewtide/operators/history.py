@@ -12,10 +12,10 @@ MONTH_KEY = ("channel", "video_id", "period_start")
 
 
 def calendar_day_diff(series: DataFrame) -> DataFrame:
-    """Add ``view_diff`` against the previous calendar day. A day without a row counts as 0 views."""
+    """Add ``view_diff`` against the previous calendar day. A day without a count counts as 0 views."""
     follows_directly = F.datediff("view_date", F.lag("view_date").over(by_day())) == 1
-    yesterday = F.when(follows_directly, F.lag("view_count").over(by_day())).otherwise(0)
-    return series.withColumn("view_diff", F.col("view_count") - yesterday)
+    yesterday = F.when(follows_directly, F.lag("view_count").over(by_day()))
+    return series.withColumn("view_diff", F.col("view_count") - F.zeroifnull(yesterday))
 
 
 def merge_actions(stored: DataFrame, fresh: DataFrame) -> DataFrame:

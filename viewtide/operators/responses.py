@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.functions.documents import as_object, parse_document
+from viewtide.functions.documents import parse_object
 from viewtide.operators.skew import join_lookup
 
 RUN = ("channel", "run_at")
@@ -53,13 +53,12 @@ def pages_of(responses: DataFrame, *resources: str) -> DataFrame:
 
 def page_body(resource: str) -> Column:
     """A page as a struct with ``items`` typed for ``resource``; null if the page is not good."""
-    document = parse_document(F.when(F.col("error").isNull(), F.col("body")))
-    return as_object(document, f"items: array<struct<{ITEM_FIELDS[resource]}>>")
+    return F.when(F.col("error").isNull(), parse_object("body", f"items: array<struct<{ITEM_FIELDS[resource]}>>"))
 
 
 def is_good_page() -> Column:
     """Whether a page of any resource is good."""
-    return F.col("error").isNull() & as_object(parse_document("body"), "nextPageToken: string").isNotNull()
+    return F.col("error").isNull() & parse_object("body", "nextPageToken: string").isNotNull()
 
 
 def page_items(responses: DataFrame, resource: str) -> DataFrame:

@@ -19,6 +19,7 @@ from viewtide.functions.columns import non_empty
 from viewtide.functions.dates import Period, compact_day, parse_day
 from viewtide.operators.skew import join_lookup, prefilter
 from viewtide.schemas import COUNTERS, DIFF_OF, VIEWS
+from viewtide.workspace import materialize
 
 # The id comes first because sorts compare a prefix of their first key, and channel names rarely differ.
 VIDEO = ("video_id", "channel")
@@ -28,6 +29,7 @@ _HOT_SAMPLE = 0.005
 _HOT_ROWS = 10_000
 _HOT_VIDEOS = 10_000
 _LOOKBACK_DAYS = 3
+_MAX_LISTED_DAYS = 800
 
 
 def by_day() -> WindowSpec:
@@ -36,14 +38,22 @@ def by_day() -> WindowSpec:
 
 
 def dated_in(*periods: Period) -> Column:
-    """Whether a snapshot's day lies in any of the periods, tested on the text so that it reaches the Parquet scan."""
-    spans = [(period.first.isoformat(), period.last.isoformat()) for period in periods]
-    day, dashed = F.col("view_date"), F.col("view_date").contains("-")
-    tests = [
-        (dashed & day.between(first, last)) | (~dashed & day.between(first.replace("-", ""), last.replace("-", "")))
-        for first, last in spans
-    ]
-    return reduce(operator.or_, tests, F.lit(False))
+    """Whether a snapshot's day lies in any of the periods, tested on the text so that it reaches the Parquet scan.
+
+    One junk date makes a row group's minimum and maximum useless, so the days are listed where they are few enough:
+    a list is also checked against the row group's dictionary.
+    """
+    if not periods:
+        return F.lit(False)
+    if sum(map(len, periods)) <= _MAX_LISTED_DAYS:
+        texts = (f"'{text}'" for period in periods for day in period for text in _day_texts(day))
+        return F.expr(f"view_date IN ({', '.join(texts)})")
+    day = F.replace("view_date", F.lit("-"))
+    return reduce(operator.or_, (day.between(_day_texts(p.first)[0], _day_texts(p.last)[0]) for p in periods))
+
+
+def _day_texts(day: date) -> tuple[str, str]:
+    return day.isoformat().replace("-", ""), day.isoformat()
 
 
 def on_days(snapshots: DataFrame, days: Iterable[date]) -> DataFrame:
@@ -69,9 +79,8 @@ def normalize_snapshots(snapshots: DataFrame) -> DataFrame:
     return dated.dropna(subset=["channel", "view_date"])
 
 
-def _winners(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    best = rows.groupBy(*VIDEO, "view_date").agg(F.max(F.struct("file_path", *columns)).alias("winner"))
-    return best.select(*SERIES_KEY, "winner.*")
+def _greatest(rows: DataFrame, columns: Sequence[str], per: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*per).agg(F.max(F.struct(*columns)).alias("winner")).select(*per, "winner.*")
 
 
 def dedup_snapshots(rows: DataFrame, columns: Sequence[str] = VIEWS, keep_path: bool = False) -> DataFrame:
@@ -79,15 +88,19 @@ def dedup_snapshots(rows: DataFrame, columns: Sequence[str] = VIEWS, keep_path:
 
     Corrected files sort after the originals, so they win. Copies are merged before the shuffle, however many.
     """
-    series = _winners(rows, columns)
-    return series if keep_path else series.drop("file_path")
+    series = _greatest(rows, ["file_path", *columns], per=[*VIDEO, "view_date"])
+    return series.select(*SERIES_KEY, *columns, *(["file_path"] if keep_path else []))
+
+
+def _heaviest(counts: DataFrame, at_least: float) -> list[str]:
+    heavy = counts.where(F.col("count") >= at_least).orderBy(F.desc("count")).limit(_HOT_VIDEOS)
+    return [row.video_id for row in heavy.collect()]
 
 
 def hot_videos(snapshots: DataFrame) -> list[str]:
     """Ids that seem to have far more rows than a calendar explains. The estimate steers the plan, never the result."""
     counts = snapshots.select("video_id").sample(_HOT_SAMPLE, seed=0).groupBy("video_id").count()
-    heaviest = counts.where(F.col("count") >= _HOT_ROWS * _HOT_SAMPLE).orderBy(F.desc("count")).limit(_HOT_VIDEOS)
-    return [row.video_id for row in heaviest.collect()]
+    return _heaviest(counts, _HOT_ROWS * _HOT_SAMPLE)
 
 
 def daily_series(snapshots: DataFrame, columns: Sequence[str] = VIEWS) -> DataFrame:
@@ -96,10 +109,18 @@ def daily_series(snapshots: DataFrame, columns: Sequence[str] = VIEWS) -> DataFr
     The rows are shuffled and sorted by video once, and later windows and aggregates per video reuse that. So that
     no task receives a flood of copies, the rows of hot videos are first reduced to one a day where they lie.
     """
-    rows = normalize_snapshots(snapshots).select(*SERIES_KEY, "file_path", *columns)
-    if hot := hot_videos(snapshots):
-        is_hot = F.col("video_id").isin(hot)
-        rows = rows.where(~is_hot).unionByName(_winners(rows.where(is_hot), columns))
+    return _series_by_video(_thinned(normalize_snapshots(snapshots), columns, hot_videos(snapshots)), columns)
+
+
+def _thinned(rows: DataFrame, columns: Sequence[str], hot: Sequence[str]) -> DataFrame:
+    rows = rows.select(*SERIES_KEY, "file_path", *columns)
+    if not hot:
+        return rows
+    is_hot = F.col("video_id").isin(list(hot))
+    return rows.where(~is_hot).unionByName(dedup_snapshots(rows.where(is_hot), columns, keep_path=True))
+
+
+def _series_by_video(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     winner_last = Window.partitionBy(*VIDEO).orderBy("view_date", "file_path", *columns)
     beaten = F.lead("view_date").over(winner_last).eqNullSafe(F.col("view_date"))
     return rows.withColumn("beaten", beaten).where(~F.col("beaten")).select(*SERIES_KEY, *columns)
@@ -116,31 +137,33 @@ def diff_with_gap(series: DataFrame) -> DataFrame:
     return add_diffs(series).withColumn("diff_days", F.datediff("view_date", F.lag("view_date").over(by_day())))
 
 
-def diffs_since(snapshots: DataFrame, first_day: date, counters: Sequence[str] = VIEWS) -> DataFrame:
-    """The series from ``first_day`` on, with the same diffs as over the whole history but without shuffling it."""
-    recent = dated_in(Period(first_day - timedelta(_LOOKBACK_DAYS), date.max))
-    return _diffs_from(snapshots, F.lit(first_day), recent, counters)
+def diffs_within(snapshots: DataFrame, period: Period, counters: Sequence[str] = VIEWS) -> DataFrame:
+    """The series in a period, with the same diffs as over the whole history but without shuffling that."""
+    lookback = period.first - timedelta(_LOOKBACK_DAYS)
+    recent = snapshots.where(dated_in(Period(lookback, period.last)))
+    return _diffs_from(recent, snapshots, F.lit(period.first), counters)
 
 
 def diffs_since_channel_start(snapshots: DataFrame, starts: DataFrame, counters: Sequence[str] = VIEWS) -> DataFrame:
-    """``diffs_since`` with a ``first_day`` per ``channel``. The columns of ``starts`` are added to every row."""
+    """Like ``diffs_within``, from each ``channel``'s own ``first_day`` on. The columns of ``starts`` are added."""
     bounds = starts.withColumn("lookback", compact_day(F.date_sub("first_day", _LOOKBACK_DAYS)))
     rows = join_lookup(fill_channel(snapshots), bounds, ["channel"])
-    recent = F.replace("view_date", F.lit("-")) >= F.col("lookback")
-    return _diffs_from(rows, F.col("first_day"), recent, [*counters, *starts.drop("channel").columns])
-
-
-def _diffs_from(snapshots: DataFrame, first_day: Column, recent: Column, columns: Sequence[str]) -> DataFrame:
-    """Nearly every video was also seen just before ``first_day``; only the others need their older rows."""
-    unanchored = (
-        normalize_snapshots(snapshots.where(recent))
-        .groupBy(*VIDEO)
-        .agg(F.bool_or(F.col("view_date") < first_day).alias("anchored"))
-        .where(~F.col("anchored"))
-        .select("video_id")
-    )
-    needed = snapshots.where(recent).unionByName(prefilter(snapshots.where(~recent), unanchored))
-    return add_diffs(dedup_snapshots(normalize_snapshots(needed), columns)).where(F.col("view_date") >= first_day)
+    recent = rows.where(F.replace("view_date", F.lit("-")) >= F.col("lookback"))
+    return _diffs_from(recent, rows, F.col("first_day"), [*counters, *starts.drop("channel").columns])
+
+
+def _diffs_from(recent: DataFrame, everything: DataFrame, first_day: Column, columns: Sequence[str]) -> DataFrame:
+    """Diffs from ``first_day`` on, given the ``recent`` snapshots, which start a few days earlier.
+
+    Nearly every video was seen in those few days. Only the others need a row from further back in ``everything``.
+    """
+    rows, is_earlier = normalize_snapshots(recent), F.col("view_date") < first_day
+    videos = rows.groupBy(*VIDEO).agg(F.bool_or(is_earlier).alias("anchored"), F.count("*").alias("count"))
+    unusual = materialize(videos.where(~F.col("anchored") | (F.col("count") >= _HOT_ROWS)))
+    older = normalize_snapshots(prefilter(everything, unusual.where(~F.col("anchored")), "video_id")).where(is_earlier)
+    lead_ins = _greatest(older, ["view_date", "file_path", *columns], per=VIDEO)
+    needed = _thinned(rows, columns, _heaviest(unusual, _HOT_ROWS)).unionByName(lead_ins)
+    return add_diffs(_series_by_video(needed, columns)).where(~is_earlier)
 
 
 def latest_rows(series: DataFrame) -> DataFrame:

@@ -18,14 +18,7 @@ MAX_RULE_ROWS = 100_000
 _SALTED_BYTES = 32 * 1024**3
 _MIN_SALTS, _MAX_SALTS = 2, 32
 
-
-def _size(rows: DataFrame) -> int:
-    """The bytes that the rows take as JSON."""
-    return rows.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-
-
-def _broadcast_limit(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+_BITMAP_WORD_BITS = 21
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -36,8 +29,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     execution split it further.
     """
     lookup = materialize(lookup)
-    size = _size(lookup)
-    if size <= _broadcast_limit(rows):
+    size = lookup.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    if size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):
         return rows.join(F.broadcast(lookup), list(keys), how)
     salts = min(max(_SALTED_BYTES // size, _MIN_SALTS), _MAX_SALTS)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
@@ -54,15 +47,18 @@ def join_aggregate(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], h
     return rows.join(aggregate.hint("rebalance"), list(keys), how)
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop the rows that match no row of ``wanted`` if a broadcast can do it; otherwise keep them all.
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted``, and a few others, found without a shuffle.
 
-    This only saves work ahead of a shuffle, so use it where the other rows would not change the result.
+    The wanted keys are hashed into a bitmap of at most ``2 ** 21`` words, so what is broadcast has a fixed bound
+    however many there are; more keys only let more other rows through. Use it to save work where those do no harm.
     """
-    wanted = materialize(wanted)
-    if _size(wanted) > _broadcast_limit(rows):
-        return rows
-    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    hashed = F.xxhash64(key)
+    word = F.shiftrightunsigned(hashed, 64 - _BITMAP_WORD_BITS).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, F.lit(64)).cast("int"))
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    matched = rows.select("*", word).join(F.broadcast(bitmap), "_word")
+    return matched.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
 
 
 def collect_rules(rules: DataFrame, name: str) -> list[Row]:

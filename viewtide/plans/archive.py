@@ -29,6 +29,10 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.snapshot_files(read_snapshot_files(spark, data_dir))
 
 
+def _inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return headers.column_inventory(materialize(headers.file_columns(_archive(spark, data_dir))))
+
+
 def _unreadable(files: DataFrame) -> DataFrame:
     return files.where(F.col("content").isNull()).select("file_path")
 
@@ -55,16 +59,16 @@ def archive_load(
 
 
 def column_inventory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Which of its channel's columns each archive file has. Also written as one matrix per channel to ``inventory/``."""
+    """Which of its channel's columns each archive file has. Also written, a matrix per channel, to ``inventory/``."""
     output_dir = output_folder(spark, output_dir, "column_inventory")
-    inventory = headers.column_inventory(materialize(headers.file_columns(_archive(spark, data_dir))))
+    inventory = _inventory(spark, data_dir)
     write_files(headers.inventory_sheets(inventory), f"{output_dir}/inventory")
     return inventory
 
 
 def column_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each column first appeared, was added or was removed in a channel's archive, and whether it is there now."""
-    return headers.column_history(headers.column_inventory(materialize(headers.file_columns(_archive(spark, data_dir)))))
+    return headers.column_history(_inventory(spark, data_dir))
 
 
 def alignment_plan(spark: SparkSession, data_dir: str, *, target: Sequence[str] = SIX_COLUMNS) -> DataFrame:
@@ -134,7 +138,9 @@ def bucket_strict_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def bucket_rows(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """The rows of the sound bucket files as a typed table in the shape of ``video_snapshots``.
 
-    With ``strict`` no file is set aside, and a query fails, naming the file, at the first bad record.
+    ``file_path`` is relative to the bucket. With ``strict`` no file is set aside, and a query fails, naming the
+    file, at the first bad record.
     """
     files = _bucket(spark, data_dir)
-    return quality.scan_snapshots_strict(files if strict else quality.sound_files(files))
+    rows = quality.scan_snapshots_strict(files if strict else quality.sound_files(files))
+    return rows.withColumn("file_path", archive.path_below(BUCKET))

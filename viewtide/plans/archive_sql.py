@@ -121,5 +121,6 @@ BUCKET_ROWS = f"""
 WITH {_BUCKET}
 SELECT nullif(cells[1], '') AS video_id, try_cast(cells[2] AS BIGINT) AS view_count,
        try_cast(cells[3] AS BIGINT) AS like_count, try_cast(cells[4] AS BIGINT) AS comment_count,
-       nullif(cells[5], '') AS video_url, nullif(cells[6], '') AS view_date, nullif(cells[7], '') AS channel, file_path
+       nullif(cells[5], '') AS video_url, nullif(cells[6], '') AS view_date, nullif(cells[7], '') AS channel,
+       file_path[8:] AS file_path
 FROM typed JOIN verdicts USING (file_path) WHERE status = 'ok'"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from viewtide.functions.dates import Period
 from viewtide.operators import archive, collection, history
 from viewtide.operators.coverage import latest_day
-from viewtide.operators.series import SERIES_KEY, add_diffs, daily_series, dated_in, diff_with_gap, diffs_since
+from viewtide.operators.series import SERIES_KEY, add_diffs, daily_series, dated_in, diff_with_gap, diffs_within
 from viewtide.schemas import COUNTERS
 from viewtide.sinks.table import StoredTable
 from viewtide.sources.tables import read_snapshot_files, read_table
@@ -95,14 +95,15 @@ def stored_diff_append(
     schema = f"{_KEY_SCHEMA}, {_COUNTER_SCHEMA}, view_diff bigint"
     table = StoredTable.by_day(spark, f"{output_dir}/summary", schema, "view_date")
     missing = Period(date.min, through).without(table.partitions())
+    days_before = [period.first - timedelta(1) for period in missing if period.first > date.min]
+    stored = table.read(days_before).withColumn("view_date", F.col("view_date").cast("string"))
     snapshots = read_table(spark, data_dir, "video_snapshots").where(dated_in(*missing))
-    series = materialize(daily_series(snapshots, COUNTERS))
-    if skipped := series.where(F.col("view_count").isNull()).count():
-        log.warning("rows without a view count: %d, not loaded", skipped)
+    series = daily_series(snapshots.unionByName(stored, allowMissingColumns=True), COUNTERS)
+    new_rows = materialize(history.calendar_day_diff(series).where(~F.col("view_date").isin(days_before)))
 
-    days_before = [period.first - timedelta(1) for period in missing if period.first > date.min]
-    rows = series.dropna(subset=["view_count"]).unionByName(table.read(days_before).drop("view_diff"))
-    table.overwrite_partitions(history.calendar_day_diff(rows).where(~F.col("view_date").isin(days_before)))
+    if skipped := new_rows.where(F.col("view_count").isNull()).count():
+        log.warning("rows without a view count: %d, not loaded", skipped)
+    table.overwrite_partitions(new_rows.dropna(subset=["view_count"]))
     return table.read()
 
 
@@ -124,7 +125,7 @@ def snapshot_retention(
     stored_days = detail.partitions()
     if latest := max(filter(None, [latest_day(snapshots), *stored_days]), default=None):
         if stored_days:
-            incoming = diffs_since(snapshots, max(stored_days) + timedelta(1))
+            incoming = diffs_within(snapshots, Period(max(stored_days) + timedelta(1), date.max))
         else:
             incoming = add_diffs(daily_series(snapshots))
         _retain(detail, monthly, materialize(incoming), first_kept=latest - timedelta(keep_days - 1))

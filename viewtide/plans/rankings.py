@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtide.functions.dates import Period
 from viewtide.models.forecast import forecast_gains
 from viewtide.operators import boards, coverage, enrichment, gains, series
 from viewtide.operators.ranking import top_n
@@ -96,7 +97,7 @@ def day_top_twenty(spark: SparkSession, data_dir: str, *, day: date | None = Non
     """The largest view gains of one day across all channels; by default, of the latest day."""
     snapshots = read_table(spark, data_dir, "video_snapshots")
     day = day or coverage.latest_day(snapshots) or date.max
-    diffs = series.diffs_since(snapshots, day).where(F.col("view_date") == day)
+    diffs = series.diffs_within(snapshots, Period(day, day))
     leaders = top_n(diffs, size, [F.desc_nulls_last("view_diff"), "channel", "video_id"])
     titled = enrichment.add_titles(leaders, read_table(spark, data_dir, "videos"))
     return titled.select("rank_no", "view_date", "channel", "video_id", "title", "view_count", "view_diff")

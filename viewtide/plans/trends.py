@@ -62,10 +62,10 @@ def period_slice(
     if period is None:
         latest = coverage.latest_day(_snapshots(spark, data_dir)) or date.max
         period = Period(latest - timedelta(30), latest)
-    snapshots = _snapshots(spark, data_dir, video_id).where(series.dated_in(Period(date.min, period.last)))
+    snapshots = _snapshots(spark, data_dir, video_id)
     if channel is not None:
         snapshots = series.fill_channel(snapshots).where(F.col("channel") == channel)
-    diffs = series.diffs_since(snapshots, period.first, COUNTERS)
+    diffs = series.diffs_within(snapshots, period, COUNTERS)
     titled = add_titles(diffs, read_table(spark, data_dir, "videos"), fallback=F.lit("Unknown"))
     return titled.select(*SERIES_KEY, "title", *COUNTERS, "view_diff")
 
@@ -108,7 +108,7 @@ def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_gain_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate median, 90th and 99th percentile of daily view gains per channel and month, to judge surges by."""
+    """The approximate median, 90th and 99th percentile of daily view gains per channel and month."""
     return gains.gain_quantiles(add_diffs(daily_series(_snapshots(spark, data_dir))))
 
 

@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # JSON allows a key to be repeated; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Recording the Python line behind every column costs more than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -19,6 +19,9 @@ CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreT
 TSV = CSV | {"sep": "\t", "extension": "tsv"}
 UNQUOTED_TSV = TSV | {"quote": "", "escape": "", "emptyValue": ""}
 
+# On a local disk Hadoop puts a hidden checksum beside each file, after which a file corrected by hand is unreadable.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 
 def export_report(
     rows: DataFrame, folder: str, dialect: Mapping[str, object] = CSV, *, bom: bool = False, per: Sequence[str] = ()
@@ -66,4 +69,4 @@ def write_csv_partitions(rows: DataFrame, folder: str, keys: Sequence[str], rebu
         rows = materialize(rows)
         emptied = rebuilt.select(*keys).join(rows.select(*keys).distinct(), list(keys), "left_anti")
         rows = rows.unionByName(emptied, allowMissingColumns=True)
-    replace_partitions(rows, folder, keys, "csv", **CSV)
+    replace_partitions(rows, folder, keys, "csv", **CSV, **_NO_CHECKSUM_FILES)

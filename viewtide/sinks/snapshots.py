@@ -14,13 +14,13 @@ from viewtide.sinks.delimited import write_csv_partitions
 
 def _folders() -> list[Column]:
     """Copies of the keys, because Spark leaves partition columns out of the files."""
-    return [F.col("channel").alias("channel_name"), compact_day("view_date").alias("day")]
+    return [compact_day("view_date").alias("day"), F.col("channel").alias("channel_name")]
 
 
 def write_snapshots(
     rows: DataFrame, root: str, channel_days: DataFrame, header: Sequence[str] = SEVEN_COLUMNS
 ) -> None:
-    """Replace the given channel-days under ``root`` by ``rows``, as ``channel_name=NAME/day=yyyyMMdd/*.csv``."""
+    """Replace the given channel-days under ``root`` by ``rows``, as ``day=yyyyMMdd/channel_name=NAME/*.csv``."""
     cells = (
         (compact_day("view_date") if name == "view_date" else F.col(SNAPSHOT_HEADER[name])).alias(name)
         for name in header

@@ -79,11 +79,13 @@ class StoredTable:
 
         The new partitions are first written aside in full. If the job stops while they are being swapped in, the
         next one to open the table swaps them in again, so the untouched rows of a partition are never lost.
+        ``scope`` is read twice, so it should be materialised.
         """
         touched = self.partitions_of(scope)
         if not touched:
             return
-        kept = self.read(touched).join(scope, scope.columns, "left_anti")
+        whole_partitions = scope.columns == [self.partition]
+        kept = self.read([] if whole_partitions else touched).join(scope, scope.columns, "left_anti")
         staged = run_folder(f"{self.path}/_staged")
         self._stored_form(kept.unionByName(rows.select(*kept.columns)), touched).write.parquet(staged)
         touch(self.spark, f"{staged}/_COMPLETE")
@@ -97,7 +99,7 @@ class StoredTable:
         self.replace(rows, rows.select(*keys))
 
     def _recovered(self) -> StoredTable:
-        for name in child_names(self.spark, f"{self.path}/_staged"):
+        for name in sorted(child_names(self.spark, f"{self.path}/_staged")):
             staged = f"{self.path}/_staged/{name}"
             if exists(self.spark, f"{staged}/_COMPLETE") and not exists(self.spark, f"{staged}/_PUBLISHED"):
                 self._swap_in(staged)

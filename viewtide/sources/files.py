@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewtide.functions.columns import ColumnOrName, or_default
 from viewtide.session import session_setting
-from viewtide.workspace import exists, hadoop_path
+from viewtide.workspace import child_names, hadoop_path
 
 
 def _load_tree(spark: SparkSession, reader: DataFrameReader, root: str) -> DataFrame:
@@ -23,8 +23,8 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def load_folder(spark: SparkSession, folder: str, file_format: str, schema: str, **options: object) -> DataFrame:
-    """The files of a folder, whose partition folders supply the columns they are named for; no rows if it is absent."""
-    if not exists(spark, folder):
+    """The rows of a folder that may be absent or empty. Partition folders supply the columns they are named for."""
+    if all(name.startswith(("_", ".")) for name in child_names(spark, folder)):
         return empty_table(spark, schema)
     return _load_tree(spark, spark.read.format(file_format).schema(schema).options(**options), folder)
 

@@ -17,7 +17,7 @@ from viewtide.sources.files import load_folder, relative_path
 def read_snapshots(spark: SparkSession, root: str, header: Sequence[str] = SEVEN_COLUMNS) -> DataFrame:
     """The files of ``write_snapshots`` in the shape of ``video_snapshots``, ready for any of the analyses."""
     fields = ", ".join(f"{name} {'bigint' if name in COUNTER_HEADERS else 'string'}" for name in header)
-    records = read_csv(spark, root, f"{fields}, channel_name string, day string").dropna(subset=["videoId"])
+    records = read_csv(spark, root, f"{fields}, day string, channel_name string").dropna(subset=["videoId"])
     return records.select(
         *(F.col(name).alias(SNAPSHOT_HEADER[name]) for name in SIX_COLUMNS),
         F.col("channel_name").alias("channel"),
@@ -25,10 +25,11 @@ def read_snapshots(spark: SparkSession, root: str, header: Sequence[str] = SEVEN
     )
 
 
-def scan_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Files with one JSON video per line, typed and renamed; ``feed`` comes from a ``feed=NAME`` folder, if any."""
-    videos = load_folder(spark, folder, "text", "value string, feed string").withColumn("video", parse_document("value"))
-    return videos.select("feed", *(catalog_field("video", key) for key in CATALOG_KEYS))
+def scan_catalog(spark: SparkSession, path: str, partitions: Sequence[str] = ()) -> DataFrame:
+    """Files with one JSON video per line, typed and renamed, after the columns of any partition folders."""
+    lines = load_folder(spark, path, "text", ", ".join(f"{name} string" for name in ("line", *partitions)))
+    videos = lines.withColumn("video", parse_document("line"))
+    return videos.select(*partitions, *(catalog_field("video", key) for key in CATALOG_KEYS))
 
 
 def scan_channels(spark: SparkSession, path: str) -> DataFrame:

@@ -38,7 +38,7 @@ def ingest_pages(batch: DataFrame, output_dir: str) -> None:
     landed.write.mode("append").partitionBy("view_date").parquet(log_dir)
 
     table = _snapshots(spark, output_dir)
-    touched = landed.select("channel", "view_date").distinct()
+    touched = materialize(landed.select("channel", "view_date").distinct())
     logged = load_folder(spark, log_dir, "parquet", f"{TABLES['api_responses']}, view_date date")
     on_touched_days = logged.where(logged.view_date.isin(table.partitions_of(touched)))
     pages = join_lookup(on_touched_days, touched, touched.columns, "left_semi").drop("view_date")

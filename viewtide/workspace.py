@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,12 +54,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it is absent."""
+def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside a folder, or a file's own name; none if it is absent."""
     file_system, location = hadoop_path(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    if file_system.exists(location):
+        children = file_system.listStatusIterator(location)
+        while children.hasNext():
+            yield children.next().getPath().getName()
 
 
 def touch(spark: SparkSession, path: str) -> None:
