@@ -62,8 +62,10 @@ def _damage_lines(content: str, separator: str, chance: random.Random) -> str:
     return chance.choice(["\n", "\r\n"]).join(map(separator.join, lines)) + chance.choice(["", "\n", "\r\n\r\n"])
 
 
-def _damage_row(name: str, row: dict, chance: random.Random) -> dict:
-    odd = {column: chance.choice(values) for column, values in ODD_VALUES.get(name, {}).items() if chance.random() < 0.05}
+def _damage_row(name: str, row: dict, seed: int) -> dict:
+    """Copies of a row are damaged alike, so they remain copies."""
+    chance = random.Random(f"{seed}{row}")
+    odd = {key: chance.choice(values) for key, values in ODD_VALUES.get(name, {}).items() if chance.random() < 0.05}
     if row.get("body"):
         odd["body"] = _damage_body(row["body"], chance)
     if row.get("content"):
@@ -74,7 +76,7 @@ def _damage_row(name: str, row: dict, chance: random.Random) -> dict:
 def write_damaged_copy(source: Path, target: Path, seed: int) -> str:
     chance = random.Random(seed)
     for name in TABLES:
-        rows = [_damage_row(name, row, chance) for row in pq.read_table(source / f"{name}.parquet").to_pylist()]
+        rows = [_damage_row(name, row, seed) for row in pq.read_table(source / f"{name}.parquet").to_pylist()]
         if name in MAY_REPEAT:
             rows += chance.choices(rows, k=len(rows) // 5)
         chance.shuffle(rows)

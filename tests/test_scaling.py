@@ -38,7 +38,7 @@ def test_work_on_whole_histories_shuffles_and_sorts_once(spark, samples, job):
 def test_days_and_columns_are_chosen_at_the_scan(spark, samples):
     with session_setting(spark, "spark.sql.maxMetadataStringLength", "5000"):
         plan = plan_of(rankings.daily_acceleration(spark, str(samples / "sf0.001")))
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(view_date,2026", plan)
+    assert re.search(r"PushedFilters: .*In\(view_date, \[2026", plan)
     assert "like_count" not in re.search(r"ReadSchema: .*", plan)[0]
 
 

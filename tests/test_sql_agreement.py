@@ -1,26 +1,50 @@
-"""Every job whose result SQL can state gives the same rows as that SQL."""
+"""Every job whose result SQL can state gives the same rows as that SQL, on the samples and on a damaged copy."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.damage import write_damaged_copy
 from viewtide.cli import BATCH_MODULES, jobs_of
 
-CASES = [
-    pytest.param(job, sql, id=name)
+CASES = {
+    name: (job, sql)
     for module in BATCH_MODULES
     for name, job in jobs_of(module).items()
     if (sql := getattr(importlib.import_module(f"{module.__name__}_sql"), name.upper(), None))
-]
+}
 
 
-@pytest.mark.parametrize(("job", "sql"), CASES)
-def test_job_agrees_with_sql(spark, samples, job, sql):
-    data_dir = str(samples / "sf0.01")
+def compare(spark, name, data_dir):
+    job, sql = CASES[name]
     result = job(spark, data_dir)
-    assert assert_matches_sql(result, sql, data_dir) > 0
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    row_count = assert_matches_sql(result, sql, data_dir)
+    return row_count, result._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, samples, tmp_path_factory):
+    """Starts the selected comparisons side by side, since a job on small tables mostly waits for its planning."""
+    folders = {
+        "samples": str(samples / "sf0.01"),
+        "damaged": write_damaged_copy(samples / "sf0.001", tmp_path_factory.mktemp("damaged"), seed=2),
+    }
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["name"], case["data"]): pool.submit(compare, spark.newSession(), case["name"], folders[case["data"]])
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["samples", "damaged"])
+@pytest.mark.parametrize("name", CASES)
+def test_job_agrees_with_sql(comparisons, name, data):
+    row_count, plan = comparisons[name, data].result()
+    assert row_count > 0 or data == "damaged"
     assert not any(node in plan for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
 
 

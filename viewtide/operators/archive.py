@@ -17,7 +17,7 @@ from viewtide.functions.dates import parse_compact_day
 from viewtide.functions.delimited import csv_cells, first_line, first_position, lines
 from viewtide.functions.numbers import DIGITS, parse_integer, parse_whole_decimal
 from viewtide.functions.text import strip
-from viewtide.operators.series import add_diffs, dedup_snapshots
+from viewtide.operators.series import add_diffs, dedup_snapshots, hot_videos, series_by_video
 from viewtide.schemas import COUNTER_HEADERS, COUNTERS, SEVEN_COLUMNS, SNAPSHOT_HEADER
 
 PRIMARY, FLAT, BUCKET = "primary", "flat", "bucket"
@@ -132,7 +132,8 @@ def scan_snapshots(files: DataFrame) -> DataFrame:
 
 def combine_snapshots(records: DataFrame) -> DataFrame:
     """The sound records of ``scan_snapshots`` as one series with its three diffs."""
-    return add_diffs(dedup_snapshots(records.where(F.col("fault").isNull()), COUNTERS))
+    sound = records.where(F.col("fault").isNull())
+    return add_diffs(series_by_video(sound, COUNTERS, hot_videos(sound)))
 
 
 def _dated(files: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.operators.skew import join_aggregate
-from viewtide.workspace import materialize
+from viewtide.workspace import materialize, scratch_table
 
-_HOPS_BETWEEN_CHECKPOINTS = 8
+_HOPS_PER_UNION = 8
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -43,9 +43,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This alternates the two star operations of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     The edges never grow in number, and the passes grow with the logarithm of a chain's length.
     """
-    edges = materialize(edges.distinct())
+    edges = scratch_table(edges.distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = scratch_table(_small_star(materialize(_large_star(edges))))
     return edges
 
 
@@ -68,24 +68,29 @@ def playlist_families(playlist_entries: DataFrame) -> DataFrame:
     return sized.select("playlist_id", "family_id", "family_playlists", "family_videos")
 
 
+def _spread_once(links: DataFrame) -> DataFrame:
+    """The memberships without a ``rule_no``, now with the lowest one that any playlist of their video offers."""
+    waiting = links.where(F.col("rule_no").isNull()).drop("rule_no")
+    offers = links.dropna(subset=["rule_no"]).groupBy("playlist_id").agg(F.min("rule_no").alias("rule_no"))
+    offered = join_aggregate(waiting, offers, ["playlist_id"])
+    accepted = offered.groupBy("video_id").agg(F.min("rule_no").alias("rule_no"))
+    return join_aggregate(waiting, accepted, ["video_id"], "left")
+
+
 def nearest_rules(classified: DataFrame, playlist_entries: DataFrame) -> DataFrame:
     """Give each video without a ``rule_no`` the lowest one among the nearest videos that have one, and the ``hops``.
 
     A breadth-first search through the playlists. Each pass keeps only the memberships of videos not yet reached.
     """
     members = playlist_entries.select("video_id", "playlist_id").distinct()
-    links = materialize(members.join(classified.select("video_id", "rule_no"), "video_id"))
+    links = scratch_table(members.join(classified.select("video_id", "rule_no"), "video_id"))
     found = classified.dropna(subset=["rule_no"]).select("video_id", "rule_no", F.lit(0).alias("hops"))
     for hops in count(1):
-        frontier = links.dropna(subset=["rule_no"])
-        if frontier.isEmpty():
+        links = scratch_table(_spread_once(links))
+        reached = links.dropna(subset=["rule_no"])
+        if reached.isEmpty():
             break
-        waiting = links.where(F.col("rule_no").isNull()).drop("rule_no")
-        offers = frontier.groupBy("playlist_id").agg(F.min("rule_no").alias("rule_no"))
-        offered = join_aggregate(waiting, offers, ["playlist_id"])
-        reached = materialize(offered.groupBy("video_id").agg(F.min("rule_no").alias("rule_no")))
-        links = materialize(waiting.join(reached, "video_id", "left"))
-        found = found.unionByName(reached.withColumn("hops", F.lit(hops)))
-        if hops % _HOPS_BETWEEN_CHECKPOINTS == 0:
-            found = materialize(found)
-    return classified.drop("rule_no").join(found, "video_id", "left")
+        found = found.union(reached.select("video_id", "rule_no", F.lit(hops)))
+        if hops % _HOPS_PER_UNION == 0:
+            found = scratch_table(found)
+    return classified.drop("rule_no").join(found.distinct(), "video_id", "left")

@@ -103,29 +103,26 @@ def hot_videos(snapshots: DataFrame) -> list[str]:
     return _heaviest(counts, _HOT_ROWS * _HOT_SAMPLE)
 
 
-def daily_series(snapshots: DataFrame, columns: Sequence[str] = VIEWS) -> DataFrame:
+def series_by_video(rows: DataFrame, columns: Sequence[str], hot: Sequence[str]) -> DataFrame:
     """The same rows as ``dedup_snapshots``, laid out for work on each video's whole history.
 
     The rows are shuffled and sorted by video once, and later windows and aggregates per video reuse that. So that
-    no task receives a flood of copies, the rows of hot videos are first reduced to one a day where they lie.
+    no task receives a flood of copies, the rows of the ``hot`` videos are first reduced to one a day where they lie.
     """
-    return _series_by_video(_thinned(normalize_snapshots(snapshots), columns, hot_videos(snapshots)), columns)
-
-
-def _thinned(rows: DataFrame, columns: Sequence[str], hot: Sequence[str]) -> DataFrame:
-    rows = rows.select(*SERIES_KEY, "file_path", *columns)
-    if not hot:
-        return rows
-    is_hot = F.col("video_id").isin(list(hot))
-    return rows.where(~is_hot).unionByName(dedup_snapshots(rows.where(is_hot), columns, keep_path=True))
-
-
-def _series_by_video(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    rows = rows.select(*SERIES_KEY, *columns, "file_path")
+    if hot:
+        is_hot = F.col("video_id").isin(list(hot))
+        rows = rows.where(~is_hot).union(dedup_snapshots(rows.where(is_hot), columns, keep_path=True))
     winner_last = Window.partitionBy(*VIDEO).orderBy("view_date", "file_path", *columns)
     beaten = F.lead("view_date").over(winner_last).eqNullSafe(F.col("view_date"))
     return rows.withColumn("beaten", beaten).where(~F.col("beaten")).select(*SERIES_KEY, *columns)
 
 
+def daily_series(snapshots: DataFrame, columns: Sequence[str] = VIEWS) -> DataFrame:
+    """The series of raw snapshots with the given columns, grouped and sorted by video."""
+    return series_by_video(normalize_snapshots(snapshots), columns, hot_videos(snapshots))
+
+
 def add_diffs(series: DataFrame) -> DataFrame:
     """Add, for each counter present, its change since the video's previous row, however long ago that was."""
     counters = [name for name in COUNTERS if name in series.columns]
@@ -162,8 +159,8 @@ def _diffs_from(recent: DataFrame, everything: DataFrame, first_day: Column, col
     unusual = materialize(videos.where(~F.col("anchored") | (F.col("count") >= _HOT_ROWS)))
     older = normalize_snapshots(prefilter(everything, unusual.where(~F.col("anchored")), "video_id")).where(is_earlier)
     lead_ins = _greatest(older, ["view_date", "file_path", *columns], per=VIDEO)
-    needed = _thinned(rows, columns, _heaviest(unusual, _HOT_ROWS)).unionByName(lead_ins)
-    return add_diffs(_series_by_video(needed, columns)).where(~is_earlier)
+    needed = rows.select(*lead_ins.columns).union(lead_ins)
+    return add_diffs(series_by_video(needed, columns, _heaviest(unusual, _HOT_ROWS))).where(~is_earlier)
 
 
 def latest_rows(series: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def flatten_comments(responses: DataFrame, max_comments: int = 0) -> DataFrame:
 
     ``max_comments`` keeps only that many rows per video, replies included; 0 keeps all.
     """
-    threads = materialize(_latest_threads(responses).dropna(subset=["parent"]))
+    threads = materialize(_latest_threads(responses))
     embeds = F.col("reply_count").between(1, EMBEDDED_REPLIES) & F.col("replies").isNotNull()
     carried = F.when(embeds, F.array_prepend("replies", F.col("parent"))).otherwise(F.array("parent"))
     from_threads = threads.select("*", F.posexplode(carried).alias("item_no", "item")).select(

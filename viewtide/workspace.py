@@ -31,6 +31,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for loops: the rows are written to the shared folder and read back.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies until planning itself takes hours.
+    A table starts afresh from its real size.
+    """
+    path = output_folder(rows.sparkSession, None, "scratch")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def run_folder(parent: str) -> str:
     """A path under ``parent`` that no other run uses. Names sort by time of creation."""
     return f"{parent.rstrip('/')}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
