@@ -14,8 +14,21 @@ from tests.compare import run_sql, tuples
 from viewtide.plans import comments, comments_sql, rankings, trends, trends_sql, videos, viewers
 
 
-def test_quantiles_hold_their_positions(spark, samples):
-    data_dir = str(samples / "sf0.01")
+@pytest.fixture(params=["samples", "crowded"])
+def data_dir(request, samples, tables):
+    """The sample tables, or one channel-month far larger than any sketch beside some odd rows."""
+    if request.param == "samples":
+        return str(samples / "sf0.01")
+    generator = random.Random(8)
+    history = [snapshot(f"v{n}", "20260101", 0) for n in range(30_000)]
+    history += [snapshot(f"v{n}", "20260102", int(generator.paretovariate(0.5)) - 2) for n in range(30_000)]
+    history += [snapshot("odd", f"2026010{day}", count, "tiny") for day, count in enumerate([9, 1, 2**60, None, 5])]
+    authors = [None, "", "@A", "@a", *(f"@{generator.randrange(40_000)}" for _ in range(60_000))]
+    said = [comment("v0", "", author=author) for author in authors] + [comment("unknown", "", author="@a")]
+    return tables(video_snapshots=history, video_comments=said, videos=[video("v0")])
+
+
+def test_quantiles_hold_their_positions(spark, data_dir):
     exact = {row[:2]: row[2] for row in tuples(run_sql(trends_sql.SORTED_POSITIVE_GAINS, data_dir))}
     estimates = rows(trends.approx_gain_quantiles(spark, data_dir))
     assert {row[:2]: row[2] for row in estimates} == {group: len(gains) for group, gains in exact.items()}
@@ -26,8 +39,7 @@ def test_quantiles_hold_their_positions(spark, samples):
             assert bisect_left(gains, value) + 1 - slack <= share * size <= bisect_right(gains, value) + slack
 
 
-def test_commenter_counts_are_within_three_percent(spark, samples):
-    data_dir = str(samples / "sf0.1")
+def test_commenter_counts_are_within_three_percent(spark, data_dir):
     exact = sorted(tuples(run_sql(comments_sql.EXACT_CHANNEL_REACH, data_dir)))
     estimates = rows(comments.approx_channel_reach(spark, data_dir))
     assert [row[:3] for row in estimates] == [row[:3] for row in exact]

@@ -84,7 +84,7 @@ def test_an_upsert_rewrites_only_its_partitions(spark, table, out):
 
 def test_a_partition_can_be_emptied(table):
     table.replace(table.read().limit(0), scope=table.read([TUESDAY]).select("day"))
-    assert table.partitions() == [MONDAY]
+    assert rows(table.read(), "day") == [(MONDAY,)] * 2
 
 
 def test_an_update_that_stops_while_swapping_is_finished_on_opening(spark, table, out, monkeypatch):

@@ -73,6 +73,7 @@ _WORD_PATTERNS = (
     ("auxiliary", f"(?!だけ(?![どれ])){_any_of(AUXILIARIES)}"),
     ("particle", f"{_any_of(PARTICLES)}(?!(?<=で)(?:す|した)|(?<=か)ら)"),
     ("noun", f"[ぁ-ゖ]{{2,}}?(?={_FUNCTION_WORD}{{0,3}}(?![ぁ-ゖ]))"),
+    ("other", "."),
 )
 PARTS_OF_SPEECH = frozenset(part for part, _ in _WORD_PATTERNS)
 
@@ -81,7 +82,7 @@ def words_by_part_of_speech(text: ColumnOrName, parts: Sequence[str] = ("noun",)
     """The words of a text, in order, that have one of the given parts of speech."""
     if unknown := set(parts) - PARTS_OF_SPEECH:
         raise ValueError(f"unknown parts of speech {sorted(unknown)}; choose from {sorted(PARTS_OF_SPEECH)}")
-    next_word = "|".join(f"({pattern})" for _, pattern in _WORD_PATTERNS) + "|."
+    next_word = "|".join(f"({pattern})" for _, pattern in _WORD_PATTERNS)
     if_wanted = "".join(f"${group}" for group, (part, _) in enumerate(_WORD_PATTERNS, start=1) if part in parts)
     marked = F.regexp_replace(or_default(text, ""), next_word, if_wanted + _WORD_END)
     return F.array_remove(F.split(marked, _WORD_END), "")

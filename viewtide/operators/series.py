@@ -25,9 +25,12 @@ from viewtide.workspace import materialize
 VIDEO = ("video_id", "channel")
 SERIES_KEY = ("channel", "video_id", "view_date")
 
-_HOT_SAMPLE = 0.005
+# A video is hot from this many rows, 27 years' worth. Beyond the heaviest ten thousand, none can hold more than a
+# ten-thousandth of the rows, which one task takes without help.
 _HOT_ROWS = 10_000
 _HOT_VIDEOS = 10_000
+_HOT_SAMPLE = 0.005
+
 _LOOKBACK_DAYS = 3
 _MAX_LISTED_DAYS = 800
 

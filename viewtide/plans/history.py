@@ -94,7 +94,7 @@ def stored_diff_append(
     output_dir = output_folder(spark, output_dir, "stored_diff_append")
     schema = f"{_KEY_SCHEMA}, {_COUNTER_SCHEMA}, view_diff bigint"
     table = StoredTable.by_day(spark, f"{output_dir}/summary", schema, "view_date")
-    missing = Period(date.min, through).without(table.partitions())
+    missing = Period(date.min, through).without(table.days())
     days_before = [period.first - timedelta(1) for period in missing if period.first > date.min]
     stored = table.read(days_before).withColumn("view_date", F.col("view_date").cast("string"))
     snapshots = read_table(spark, data_dir, "video_snapshots").where(dated_in(*missing))
@@ -122,7 +122,7 @@ def snapshot_retention(
     detail = StoredTable.by_day(spark, f"{output_dir}/detail", schema, "view_date")
     monthly = StoredTable.by_day(spark, f"{output_dir}/monthly", _MONTHLY_SCHEMA, "period_start")
     snapshots = read_table(spark, data_dir, "video_snapshots")
-    stored_days = detail.partitions()
+    stored_days = detail.days()
     if latest := max(filter(None, [latest_day(snapshots), *stored_days]), default=None):
         if stored_days:
             incoming = diffs_within(snapshots, Period(max(stored_days) + timedelta(1), date.max))

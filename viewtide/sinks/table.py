@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.sinks.partitions import replace_partitions
-from viewtide.sources.files import empty_table, load_folder
+from viewtide.sources.files import empty_table, load_folder, load_partitions
 from viewtide.workspace import child_names, exists, hadoop_path, run_folder, touch
 
 SHARDS = 8
@@ -53,26 +54,21 @@ class StoredTable:
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """The table's rows, or those of the given partitions. Read again after an update."""
-        rows = self._scan(self.path)
-        if partitions is not None:
-            rows = rows.where(F.col(self.partition).isin(list(partitions)))
-        rows = rows.where(F.col(_VACANT).isNull()).drop(_VACANT)
+        rows = self._scan(self.path, partitions).where(F.col(_VACANT).isNull()).drop(_VACANT)
         return rows if self.shard is None else rows.drop(self.partition)
 
-    def partitions(self) -> list:
-        """The partitions that hold rows."""
-        return self.partitions_of(self.read())
+    def days(self) -> list[date]:
+        """The days of a ``by_day`` table that have ever been written, in order. Reads no data."""
+        folders = (name.partition("=") for name in child_names(self.spark, self.path))
+        return sorted(date.fromisoformat(value) for column, _, value in folders if column == self.partition)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` fall in: at most one per calendar day, or per shard."""
         return [row[0] for row in self._partitioned(rows).select(self.partition).distinct().collect()]
 
-    def overwrite_partitions(self, rows: DataFrame, emptied: Sequence = ()) -> None:
-        """Replace whole partitions by ``rows``, and empty those in ``emptied``.
-
-        For rows that can be computed again without the table; otherwise use ``replace``.
-        """
-        self._publish(self._stored_form(rows, emptied))
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace whole partitions by ``rows`` that can be computed again without them; otherwise use ``replace``."""
+        self._publish(self._stored_form(rows, vacancies=()))
 
     def replace(self, rows: DataFrame, scope: DataFrame) -> None:
         """Put ``rows`` in place of the stored rows that match ``scope`` on all of its columns.
@@ -116,9 +112,12 @@ class StoredTable:
     def _file_schema(self) -> str:
         return f"{self.schema}, {_VACANT} boolean"
 
-    def _scan(self, path: str) -> DataFrame:
-        columns = empty_table(self.spark, self._file_schema).columns
-        return load_folder(self.spark, path, "parquet", self._file_schema).select(columns)
+    def _scan(self, path: str, partitions: Sequence | None = None) -> DataFrame:
+        if partitions is None:
+            stored = load_folder(self.spark, path, "parquet", self._file_schema)
+        else:
+            stored = load_partitions(self.spark, path, self._file_schema, self.partition, partitions)
+        return stored.select(empty_table(self.spark, self._file_schema).columns)
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
         return rows if self.shard is None else rows.withColumn(self.partition, self.shard)

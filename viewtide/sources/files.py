@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +12,11 @@ from viewtide.session import session_setting
 from viewtide.workspace import child_names, hadoop_path
 
 
-def _load_tree(spark: SparkSession, reader: DataFrameReader, root: str) -> DataFrame:
+def _load_tree(spark: SparkSession, reader: DataFrameReader, paths: str | list[str]) -> DataFrame:
     """Load a tree of many small folders, listing them with a task per core instead of a task per folder."""
     tasks = str(spark.sparkContext.defaultParallelism)
     with session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
-        return reader.load(root)
+        return reader.load(paths)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -29,6 +31,15 @@ def load_folder(spark: SparkSession, folder: str, file_format: str, schema: str,
     return _load_tree(spark, spark.read.format(file_format).schema(schema).options(**options), folder)
 
 
+def load_partitions(spark: SparkSession, folder: str, schema: str, column: str, values: Iterable) -> DataFrame:
+    """Some partitions of a Parquet table, without listing the files of the others."""
+    names = {f"{column}={value}" for value in values}.intersection(child_names(spark, folder))
+    if not names:
+        return empty_table(spark, schema)
+    reader = spark.read.format("parquet").schema(schema).option("basePath", folder)
+    return _load_tree(spark, reader, [f"{folder}/{name}" for name in sorted(names)])
+
+
 def relative_path(spark: SparkSession, uri: ColumnOrName, root: str) -> Column:
     """The plain path below ``root`` of a file that Spark names by its escaped URI."""
     _, location = hadoop_path(spark, root)

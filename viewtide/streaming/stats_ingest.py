@@ -11,11 +11,12 @@ from viewtide.operators.responses import PAGE, pages_of
 from viewtide.operators.skew import join_lookup
 from viewtide.schemas import TABLES
 from viewtide.sinks.table import StoredTable
-from viewtide.sources.files import load_folder
+from viewtide.sources.files import load_partitions
 from viewtide.sources.tables import stream_table
 from viewtide.streaming.runner import catch_up
 from viewtide.workspace import materialize
 
+_LOG_SCHEMA = f"{TABLES['api_responses']}, view_date date"
 _SNAPSHOT_SCHEMA = (
     "video_id string, view_count bigint, like_count bigint, comment_count bigint, video_url string, view_date date, "
     "channel string, run_at timestamp"
@@ -39,9 +40,8 @@ def ingest_pages(batch: DataFrame, output_dir: str) -> None:
 
     table = _snapshots(spark, output_dir)
     touched = materialize(landed.select("channel", "view_date").distinct())
-    logged = load_folder(spark, log_dir, "parquet", f"{TABLES['api_responses']}, view_date date")
-    on_touched_days = logged.where(logged.view_date.isin(table.partitions_of(touched)))
-    pages = join_lookup(on_touched_days, touched, touched.columns, "left_semi").drop("view_date")
+    logged = load_partitions(spark, log_dir, _LOG_SCHEMA, "view_date", table.partitions_of(touched))
+    pages = join_lookup(logged, touched, touched.columns, "left_semi").drop("view_date")
     winners = collection.winning_runs(collection.daily_runs(pages))
     table.replace(collection.flatten_video_stats(pages, winners), scope=touched)
 
