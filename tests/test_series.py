@@ -44,7 +44,7 @@ def random_snapshots(seed):
             f"v{generator.randrange(30)}",
             generator.choice(days).strftime(generator.choice(["%Y%m%d"] * 5 + ["%Y-%m-%d", "%Y%m99"])),
             generator.choice([None, *range(5)]),
-            generator.choice(["ch", "other", None]),
+            generator.choice(["ch", "other", None, f"small{generator.randrange(20)}"]),
         )
         for _ in range(600)
     ]
@@ -159,11 +159,14 @@ def test_diffs_of_recent_days_equal_those_over_the_whole_history(spark, tables,
     snapshots = read_table(spark, tables(video_snapshots=random_snapshots(1)), "video_snapshots")
     first_day = date(2026, 2, 1)
     whole = series.add_diffs(series.dedup_snapshots(series.normalize_snapshots(snapshots)))
-    expected = rows(whole.where(F.col("view_date") >= first_day))
-    starts = whole.select("channel", F.lit(first_day).alias("first_day")).distinct()
+    recent = series.diffs_within(snapshots, Period(first_day, date.max))
+    assert rows(recent) == rows(whole.where(F.col("view_date") >= first_day))
+
+    own_start = F.when(F.col("channel") == "ch", date(2026, 1, 10)).otherwise(first_day)
+    starts = whole.select("channel", own_start.alias("first_day"), F.lit(date(2026, 3, 1)).alias("latest_date"))
     with session_setting(spark, BROADCAST_SETTING, broadcast_bytes):
-        assert rows(series.diffs_within(snapshots, Period(first_day, date.max))) == expected
-        assert rows(series.diffs_since_channel_start(snapshots, starts), *whole.columns) == expected
+        per_channel = series.diffs_since_channel_start(snapshots, starts.distinct())
+    assert rows(per_channel, *whole.columns) == rows(whole.where(F.col("view_date") >= own_start))
 
 
 def test_a_flood_of_copies_is_found_and_changes_nothing(spark, tables):

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from viewtide.functions.columns import non_empty
-from viewtide.functions.dates import Period, compact_day, parse_day
+from viewtide.functions.dates import Period, parse_day
 from viewtide.operators.skew import join_lookup, prefilter
 from viewtide.schemas import COUNTERS, DIFF_OF, VIEWS
 from viewtide.workspace import materialize
@@ -31,7 +31,7 @@ _HOT_ROWS = 10_000
 _HOT_VIDEOS = 10_000
 _HOT_SAMPLE = 0.005
 
-_LOOKBACK_DAYS = 3
+_LOOKBACK = timedelta(days=3)
 _MAX_LISTED_DAYS = 800
 
 
@@ -139,31 +139,38 @@ def diff_with_gap(series: DataFrame) -> DataFrame:
 
 def diffs_within(snapshots: DataFrame, period: Period, counters: Sequence[str] = VIEWS) -> DataFrame:
     """The series in a period, with the same diffs as over the whole history but without shuffling that."""
-    lookback = period.first - timedelta(_LOOKBACK_DAYS)
-    recent = snapshots.where(dated_in(Period(lookback, period.last)))
-    return _diffs_from(recent, snapshots, F.lit(period.first), counters)
+    rows, hot = _rows_for_diffs(snapshots, period, counters)
+    return add_diffs(series_by_video(rows, counters, hot)).where(F.col("view_date") >= period.first)
 
 
 def diffs_since_channel_start(snapshots: DataFrame, starts: DataFrame, counters: Sequence[str] = VIEWS) -> DataFrame:
-    """Like ``diffs_within``, from each ``channel``'s own ``first_day`` on. The columns of ``starts`` are added."""
-    bounds = starts.withColumn("lookback", compact_day(F.date_sub("first_day", _LOOKBACK_DAYS)))
-    rows = join_lookup(fill_channel(snapshots), bounds, ["channel"])
-    recent = rows.where(F.replace("view_date", F.lit("-")) >= F.col("lookback"))
-    return _diffs_from(recent, rows, F.col("first_day"), [*counters, *starts.drop("channel").columns])
+    """Like ``diffs_within``, from each ``channel``'s own ``first_day`` to its ``latest_date``, given in ``starts``.
+
+    Most channels start on nearly the same day, so the scan picks their rows by day. Only the tenth or fewer that
+    lag behind are read in full. The columns of ``starts`` are added to the rows.
+    """
+    starts = materialize(starts)
+    usual_start, last_day = starts.agg(F.percentile_approx("first_day", 0.1), F.max("latest_date")).first()
+    usual = Period(usual_start or date.max, last_day or date.max)
+    rows, hot = _rows_for_diffs(snapshots, usual, counters)
+    lagging = prefilter(fill_channel(snapshots), starts.where(F.col("first_day") < usual.first), "channel")
+    rows = rows.unionByName(dedup_snapshots(normalize_snapshots(lagging), counters, keep_path=True))
+    diffs = join_lookup(add_diffs(series_by_video(rows, counters, hot)), starts, ["channel"])
+    return diffs.where(F.col("view_date") >= F.col("first_day"))
 
 
-def _diffs_from(recent: DataFrame, everything: DataFrame, first_day: Column, columns: Sequence[str]) -> DataFrame:
-    """Diffs from ``first_day`` on, given the ``recent`` snapshots, which start a few days earlier.
+def _rows_for_diffs(snapshots: DataFrame, period: Period, counters: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The normalised rows of a period, with at least each of its videos' last row before it; and the hot videos.
 
-    Nearly every video was seen in those few days. Only the others need a row from further back in ``everything``.
+    Nearly every video was seen in the few days before the period. Only the others need a row from further back.
     """
-    rows, is_earlier = normalize_snapshots(recent), F.col("view_date") < first_day
+    is_earlier = F.col("view_date") < period.first
+    rows = normalize_snapshots(snapshots.where(dated_in(Period(period.first - _LOOKBACK, period.last))))
     videos = rows.groupBy(*VIDEO).agg(F.bool_or(is_earlier).alias("anchored"), F.count("*").alias("count"))
     unusual = materialize(videos.where(~F.col("anchored") | (F.col("count") >= _HOT_ROWS)))
-    older = normalize_snapshots(prefilter(everything, unusual.where(~F.col("anchored")), "video_id")).where(is_earlier)
-    lead_ins = _greatest(older, ["view_date", "file_path", *columns], per=VIDEO)
-    needed = rows.select(*lead_ins.columns).union(lead_ins)
-    return add_diffs(series_by_video(needed, columns, _heaviest(unusual, _HOT_ROWS))).where(~is_earlier)
+    older = normalize_snapshots(prefilter(snapshots, unusual.where(~F.col("anchored")), "video_id")).where(is_earlier)
+    lead_ins = _greatest(older, ["view_date", "file_path", *counters], per=VIDEO)
+    return rows.select(*lead_ins.columns).union(lead_ins), _heaviest(unusual, _HOT_ROWS)
 
 
 def latest_rows(series: DataFrame) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Keyword mentions per channel and day, as comments land."""
+"""Keyword mentions per channel and day, as comments land.
+
+Two streams run one after the other. The first logs each batch's distinct mentions with their channel; as batch
+work it merges copies before the shuffle and splits a hot video, which a stateful stream cannot do. The second counts
+that log, remembering which comments it has seen.
+"""
 
 from __future__ import annotations
 
@@ -12,38 +17,47 @@ from viewtide.session import session_setting
 from viewtide.sinks.table import StoredTable
 from viewtide.sources.tables import read_table, stream_table
 from viewtide.streaming.runner import catch_up
-from viewtide.workspace import materialize
+from viewtide.workspace import exists, materialize
 
 _KEY = ("channel", "comment_date", "keyword")
-_SCHEMA = "channel string, comment_date date, keyword string, mentions bigint"
+_KEY_SCHEMA = "channel string, comment_date date, keyword string"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _counts(spark: SparkSession, output_dir: str) -> StoredTable:
-    return StoredTable.by_hash(spark, f"{output_dir}/keyword_counts", _SCHEMA, "channel")
+    return StoredTable.by_hash(spark, f"{output_dir}/keyword_counts", f"{_KEY_SCHEMA}, mentions bigint", "channel")
 
 
-def running_counts(comments: DataFrame, videos: DataFrame, keywords: Sequence[str]) -> DataFrame:
-    """The number of distinct comments that mention each keyword, per channel and day."""
-    mentions = with_channel(keyword_mentions(comments, keywords), videos).select(*_KEY, "comment_id")
-    return mentions.distinct().groupBy(*_KEY).agg(F.count("*").alias("mentions"))
+def log_mentions(batch: DataFrame, data_dir: str, keywords: Sequence[str], log_dir: str) -> None:
+    """Append the mentions in a batch of comments on catalog videos. Appending a batch twice does no harm."""
+    videos = read_table(batch.sparkSession, data_dir, "videos")
+    mentions = with_channel(keyword_mentions(batch, keywords).distinct(), videos)
+    mentions.select(*_KEY, "comment_id").write.mode("append").parquet(log_dir)
 
 
-def stream_keyword_counts(
-    spark: SparkSession, data_dir: str, output_dir: str, *, landing_dir: str | None = None, files_per_batch: int = 1000
-) -> DataFrame:
-    """Keep ``keyword_counts/`` current with ``video_comments``, counting a comment that is fetched twice once.
+def count_mentions(spark: SparkSession, log_dir: str, output_dir: str) -> None:
+    """Bring the stored counts up to date with the log.
 
-    A comment can be fetched again years later, so there is no watermark. The state is the ids of the matching
-    comments only, and lives on disk. Each batch stores new totals, not increments, so repeating it is harmless.
+    A comment can be fetched again years later, so there is no watermark. The state is only the ids of the matching
+    comments, and lives on disk. Each batch stores new totals, not increments, so repeating it is harmless.
     """
-    comments = stream_table(spark, data_dir, "video_comments", landing_dir, files_per_batch)
-    keywords = load_keywords(read_table(spark, data_dir, "vocabulary"))
-    counts = running_counts(comments, read_table(spark, data_dir, "videos"), keywords)
+    mentions = spark.readStream.schema(f"{_KEY_SCHEMA}, comment_id string").parquet(log_dir)
+    counts = mentions.distinct().groupBy(*_KEY).agg(F.count("*").alias("mentions"))
 
     def store(totals: DataFrame) -> None:
         _counts(totals.sparkSession, output_dir).upsert(materialize(totals), _KEY)
 
     with session_setting(spark, "spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK):
-        catch_up(counts, store, output_dir, output_mode="update")
+        catch_up(counts, store, f"{output_dir}/counting", output_mode="update")
+
+
+def stream_keyword_counts(
+    spark: SparkSession, data_dir: str, output_dir: str, *, landing_dir: str | None = None, files_per_batch: int = 1000
+) -> DataFrame:
+    """Keep ``keyword_counts/`` current with ``video_comments``, counting a comment that is fetched twice once."""
+    comments = stream_table(spark, data_dir, "video_comments", landing_dir, files_per_batch)
+    keywords, log_dir = load_keywords(read_table(spark, data_dir, "vocabulary")), f"{output_dir}/mentions"
+    catch_up(comments, lambda batch: log_mentions(batch, data_dir, keywords, log_dir), output_dir)
+    if exists(spark, log_dir):
+        count_mentions(spark, log_dir, output_dir)
     return _counts(spark, output_dir).read()
