@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.builders import SEVEN, SIX, daily_run, document, page, read_tree, registered, reported, rows
+from viewtide.functions.dates import Period
 from viewtide.operators.series import add_diffs, daily_series
 from viewtide.plans import collection
 from viewtide.sources.published import read_snapshots
@@ -40,9 +41,11 @@ def test_a_rerun_replaces_only_its_own_successful_channel_days(spark, tables, ou
     assert [record[0] for record in reported(out, "failed_runs")] == ["failing"]
 
 
-def test_published_snapshots_feed_the_analyses(spark, tables, out):
+def test_snapshots_published_day_by_day_feed_the_analyses(spark, tables, out):
     pages = daily_run("ch", NIGHT, a=10) + daily_run("ch", NEXT_NIGHT, a=25)
-    collection.daily_stats_ingest(spark, tables(channels=registered("ch"), api_responses=pages), out)
+    data_dir = tables(channels=registered("ch"), api_responses=pages)
+    for loaded, day in enumerate([DAY, date(2026, 9, 19)], start=1):
+        assert collection.daily_stats_ingest(spark, data_dir, out, days=Period(day, day)).count() == loaded
     diffs = add_diffs(daily_series(read_snapshots(spark, f"{out}/snapshots")))
     assert rows(diffs, "view_diff") == [(None,), (15,)]
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 from itertools import pairwise
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,6 +57,15 @@ class Period:
         """Whether a date column lies in the period."""
         return as_column(day).between(self.first, self.last)
 
+    def covers_instant(self, instant: ColumnOrName, zone: str = TOKYO) -> Column:
+        """Whether an instant's day in ``zone`` lies in the period, as a plain range that reaches the scan."""
+        instant = as_column(instant)
+        return (instant >= day_start(self.first, zone)) & (instant < day_start(self.last + timedelta(1), zone))
+
+    def shifted(self, days: int) -> Period:
+        """The period that many days later."""
+        return Period(self.first + timedelta(days), self.last + timedelta(days))
+
     def without(self, days: Iterable[date]) -> list[Period]:
         """The stretches that remain when the given days are taken out."""
         inside = sorted(day.toordinal() for day in days if self.first <= day <= self.last)
@@ -63,6 +73,11 @@ class Period:
         return [Period(date.fromordinal(a + 1), date.fromordinal(b - 1)) for a, b in pairwise(cuts) if b - a > 1]
 
 
+def day_start(day: date, zone: str = TOKYO) -> datetime:
+    """The instant at which a day begins in ``zone``."""
+    return datetime.combine(day, time(), ZoneInfo(zone))
+
+
 def _dashed(text: Column) -> Column:
     return F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
 

@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of paths or file formats."""
+"""Transformations from DataFrames to DataFrames. They open no input and publish no output.
+
+Some run Spark work when called: to measure a table before choosing a join, or to checkpoint one that is used twice.
+"""

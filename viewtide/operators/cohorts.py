@@ -14,9 +14,8 @@ from viewtide.operators.skew import prefilter
 
 def select_cohort(videos: DataFrame, published: Period, zone: str = TOKYO) -> DataFrame:
     """The videos whose ``published_date`` in ``zone`` lies in the period."""
-    dated = videos.withColumn("published_date", local_date("published_at", zone))
-    return dated.where(published.covers("published_date")).select(
-        *VIDEO, "title", "published_date", "duration_seconds", "available"
+    return videos.where(published.covers_instant("published_at", zone)).select(
+        *VIDEO, "title", local_date("published_at", zone).alias("published_date"), "duration_seconds", "available"
     )
 
 

@@ -75,6 +75,12 @@ def fill_channel(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumn("channel", F.coalesce("channel", folder))
 
 
+def of_channel(snapshots: DataFrame, channel: str) -> DataFrame:
+    """One channel's snapshots. Rows that name another channel are dropped at the scan."""
+    is_wanted = F.col("channel") == channel
+    return fill_channel(snapshots.where(is_wanted | F.col("channel").isNull())).where(is_wanted)
+
+
 def normalize_snapshots(snapshots: DataFrame) -> DataFrame:
     """Fill the channel and read the day as a date, dropping rows that lack either."""
     # Exploding one element keeps the null filter above the parse; pushed below it, every day would be parsed twice.

@@ -30,8 +30,8 @@ def uploads_by_year(months: DataFrame) -> DataFrame:
 
 def upload_calendar(videos: DataFrame, period: Period, zone: str = TOKYO) -> DataFrame:
     """Every channel's uploads on every day of the period, zeros included, with the day's cell in a heat map."""
-    day = local_date("published_at", zone)
-    uploads = videos.where(period.covers(day)).groupBy("channel", day.alias("calendar_date")).count()
+    day = local_date("published_at", zone).alias("calendar_date")
+    uploads = videos.where(period.covers_instant("published_at", zone)).groupBy("channel", day).count()
     every_day = F.explode(F.sequence(F.lit(period.first), F.lit(period.last)))
     calendar = videos.select("channel").distinct().withColumn("calendar_date", every_day)
     return calendar.join(uploads, ["channel", "calendar_date"], "left").select(
@@ -48,11 +48,8 @@ def new_arrivals(videos: DataFrame, today: date, zone: str = TOKYO) -> DataFrame
 
     Today has no bucket because a nightly catalog cannot know today's videos yet.
     """
-    day = F.col("published_date")
-    bucket = (
-        F.when(day == today - timedelta(1), "yesterday")
-        .when(day >= today - timedelta(today.weekday()), "this_week")
-        .when(day >= today.replace(day=1), "this_month")
-    )
-    earlier = videos.withColumn("published_date", local_date("published_at", zone)).where(day < today)
-    return earlier.withColumn("bucket", bucket).dropna(subset=["bucket"])
+    yesterday, monday, first = today - timedelta(1), today - timedelta(today.weekday()), today.replace(day=1)
+    recent = videos.where(Period(min(yesterday, monday, first), yesterday).covers_instant("published_at", zone))
+    day = local_date("published_at", zone)
+    bucket = F.when(day == yesterday, "yesterday").when(day >= monday, "this_week").otherwise("this_month")
+    return recent.withColumns({"published_date": day, "bucket": bucket})

@@ -25,9 +25,13 @@ class CollectionFailed(RuntimeError):
     """Some channel has no successful run on a scheduled day, so the day should be tried again."""
 
 
-def _collect(spark: SparkSession, data_dir: str, output_dir: str, lag_days: int) -> tuple[DataFrame, DataFrame]:
+def _collect(
+    spark: SparkSession, data_dir: str, output_dir: str, days: Period | None, lag_days: int
+) -> tuple[DataFrame, DataFrame]:
     """The snapshot rows of the registered channels and the runs that they come from. Failed runs are reported."""
     responses = read_table(spark, data_dir, "api_responses")
+    if days is not None:
+        responses = responses.where(days.shifted(lag_days).covers_instant("run_at"))
     registry = read_channels(spark, data_dir)
     runs = materialize(collection.daily_runs(responses, lag_days).join(registry, "channel", "left_semi"))
     report_findings(runs.where(~F.col("succeeded")).select("channel", "view_date", "run_at"), output_dir, "failed_runs")
@@ -35,14 +39,17 @@ def _collect(spark: SparkSession, data_dir: str, output_dir: str, lag_days: int)
     return collection.flatten_video_stats(responses, winners), winners
 
 
-def daily_stats_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_stats_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, days: Period | None = None
+) -> DataFrame:
     """Write one seven-column snapshot per registered channel and day to ``snapshots/`` and read them back.
 
     The scheduled run starts after midnight, so it records the day before. The latest successful attempt replaces
-    its channel-day; a failed one writes nothing, removes nothing and does not hold up other channels.
+    its channel-day; a failed one writes nothing, removes nothing and does not hold up other channels. A daily
+    schedule passes ``days`` so that only those are read and written.
     """
     output_dir = output_folder(spark, output_dir, "daily_stats_ingest")
-    rows, winners = _collect(spark, data_dir, output_dir, lag_days=1)
+    rows, winners = _collect(spark, data_dir, output_dir, days, lag_days=1)
     write_snapshots(rows, f"{output_dir}/snapshots", winners)
     return read_snapshots(spark, f"{output_dir}/snapshots").select(
         "channel", parse_compact_day("view_date").alias("view_date"), "video_id", *COUNTERS, "video_url"
@@ -50,7 +57,12 @@ def daily_stats_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def manual_collect_dual_write(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, dual_write: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    days: Period | None = None,
+    dual_write: bool = True,
 ) -> DataFrame:
     """Publish a hand-started collection as six-column snapshots, and confirm its arrival per root, channel and day.
 
@@ -58,7 +70,7 @@ def manual_collect_dual_write(
     off, to ``flat/`` as well.
     """
     output_dir = output_folder(spark, output_dir, "manual_collect_dual_write")
-    rows, winners = _collect(spark, data_dir, output_dir, lag_days=0)
+    rows, winners = _collect(spark, data_dir, output_dir, days, lag_days=0)
     rows = materialize(rows)
     arrivals = []
     for root in (PRIMARY, FLAT) if dual_write else (PRIMARY,):

@@ -64,7 +64,7 @@ def period_slice(
         period = Period(latest - timedelta(30), latest)
     snapshots = _snapshots(spark, data_dir, video_id)
     if channel is not None:
-        snapshots = series.fill_channel(snapshots).where(F.col("channel") == channel)
+        snapshots = series.of_channel(snapshots, channel)
     diffs = series.diffs_within(snapshots, period, COUNTERS)
     titled = add_titles(diffs, read_table(spark, data_dir, "videos"), fallback=F.lit("Unknown"))
     return titled.select(*SERIES_KEY, "title", *COUNTERS, "view_diff")

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.functions.dates import Period, local_date, local_text
+from viewtide.functions.dates import Period, day_start, local_text
 from viewtide.models.suggestions import suggest_unwatched
 from viewtide.operators import viewers
 from viewtide.plans.defaults import WATCH_PERIOD
@@ -29,7 +29,7 @@ def watch_history_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def viewer_top_nine(spark: SparkSession, data_dir: str, *, period: Period = WATCH_PERIOD, size: int = 9) -> DataFrame:
     """Each viewer's most played videos in a period of Tokyo days."""
     history, videos = _inputs(spark, data_dir)
-    return viewers.most_watched(history.where(period.covers(local_date("watched_at"))), videos, size)
+    return viewers.most_watched(history.where(period.covers_instant("watched_at")), videos, size)
 
 
 def unwatched_videos(
@@ -70,5 +70,5 @@ def unwatched_recommendations(
 ) -> DataFrame:
     """The unwatched videos to suggest to each viewer first, learned from all plays before a Tokyo day."""
     history, videos = _inputs(spark, data_dir)
-    plays = viewers.match_watch_history(history.where(local_date("watched_at") < learn_before), videos)
+    plays = viewers.match_watch_history(history.where(F.col("watched_at") < day_start(learn_before)), videos)
     return suggest_unwatched(plays, size)

@@ -19,6 +19,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python line behind every column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The passes of a loop and the batches of a stream repeat the same stages; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
