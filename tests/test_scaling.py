@@ -64,6 +64,17 @@ def test_numbering_across_ranges_equals_a_window(spark, per, broadcast_bytes):
     assert rows(long_list) == rows(expected.where("n <= 1200"))
 
 
+def test_results_survive_the_loss_of_all_shuffle_output_and_cached_blocks(spark, skewed):
+    with session_setting(spark, skew.BROADCAST_SETTING, "0"):
+        numbered = number_rows(skewed, [F.desc("id")], ["key"], "n")
+    before = sorted(numbered.collect())
+    context = spark.sparkContext._jsc
+    context.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.sc().env().executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert sorted(numbered.collect()) == before
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_is_broadcast_when_small_and_salted_otherwise(spark, skewed, how):
     lookup = spark.range(25).select(F.col("id").alias("key"), (-F.col("id")).alias("fact"))

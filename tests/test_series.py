@@ -141,6 +141,15 @@ def test_interpolation_fills_inside_repeats_after_and_leaves_the_start_open(spar
     assert rows(zoomed, "daily_views") == [(20,), (30,)]
 
 
+def test_a_milestone_is_reached_once_and_only_from_below(spark, tables):
+    counts = [15, 90, None, 1000, 99, 1001]
+    data_dir = tables(video_snapshots=[snapshot("a", day, count) for day, count in zip(DAYS, counts)])
+    reached = trends.view_milestones(spark, data_dir, milestones=[10, 100, 1000, 5000])
+    assert rows(reached, "milestone", "reached_on", "last_below") == [
+        (milestone, date(2026, 2, 1), date(2026, 1, 30)) for milestone in (100, 1000)
+    ]
+
+
 def test_a_slice_keeps_the_diff_into_its_first_row(spark, week):
     sliced = trends.period_slice(spark, week, period=Period.parse("2026-02-01..2026-02-02"), channel="ch", video_id="a")
     assert rows(sliced, "title", "view_diff") == [("A", 0), ("A", 30)]

@@ -6,13 +6,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
-from tests.builders import exported, read_tree, rows, write_tree
+from tests.builders import SEVEN, exported, read_tree, rows, write_tree
+from viewtide.plans.rankings import day_top_twenty
 from viewtide.sinks.delimited import export_report, report_findings, write_csv_partitions
 from viewtide.sinks.files import write_files
 from viewtide.sinks.table import StoredTable
 from viewtide.sources.delimited import read_csv
 from viewtide.sources.files import read_files
-from viewtide.sources.tables import read_channels
+from viewtide.sources.tables import read_table
 
 SCHEMA = "name string, day date, n int"
 MONDAY, TUESDAY = date(2026, 1, 5), date(2026, 1, 6)
@@ -71,7 +72,22 @@ def test_a_named_file_cannot_leave_its_root(spark, out):
 
 def test_the_registry_can_be_a_json_file(spark, tmp_path):
     write_tree(tmp_path, {"channels.json": '{"channels": [\n {"id": "id-1", "name": "one"}\n]}'})
-    assert rows(read_channels(spark, str(tmp_path))) == [("one", "id-1")]
+    assert rows(read_table(spark, str(tmp_path), "channels")) == [("one", "id-1")]
+
+
+def test_reports_run_on_a_folder_of_raw_files(spark, tmp_path):
+    files = {
+        "bucket/ch/first.csv": f"{SEVEN}\r\na,10,,,u,20260101,\r\n",
+        "bucket/ch/second.csv": f"{SEVEN}\na,11,,,u,20260102,ch\n",
+        "bucket/ch/second_fix.csv": f"{SEVEN}\na,25,,,u,20260102,ch\n",
+        "bucket/notes.txt": "not a snapshot",
+        "videos.ndjson": '{"videoId": "a", "title": "A", "unknown": 1}\n' * 2,
+    }
+    leaders = day_top_twenty(spark, write_tree(tmp_path, files))
+    assert rows(leaders, "channel", "title", "view_diff") == [("ch", "A", 15)]
+    write_tree(tmp_path, {"bucket/ch/short.csv": f"{SEVEN}\na,30,,,u,20260103\n"})
+    with pytest.raises(Exception, match="short.csv"):
+        read_table(spark, str(tmp_path), "video_snapshots").select("video_id").collect()
 
 
 def test_an_upsert_rewrites_only_its_partitions(spark, table, out):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions.columns import or_default, total
@@ -125,6 +125,30 @@ def surge_scores(diffs: DataFrame, days: Sequence[date]) -> DataFrame:
     return growth.where("seen").drop("seen").withColumns(scores)
 
 
+def view_milestones(series: DataFrame, milestones: Sequence[int]) -> DataFrame:
+    """The day on which each video first reached each ``milestone``, and the last day before on which it was counted.
+
+    A video that was already past a milestone when first counted has no row for it, and a counter that falls and
+    recovers does not reach one twice.
+    """
+    before = by_day().rowsBetween(Window.unboundedPreceding, -1)
+    counted = series.dropna(subset=["view_count"]).withColumns(
+        {"earlier_peak": F.max("view_count").over(before), "last_below": F.lag("view_date").over(by_day())}
+    )
+    passed = F.filter(
+        F.lit(sorted(set(milestones))).cast("array<bigint>"),
+        lambda milestone: (F.col("earlier_peak") < milestone) & (milestone <= F.col("view_count")),
+    )
+    return counted.select(
+        "channel",
+        "video_id",
+        F.explode(passed).alias("milestone"),
+        F.col("view_date").alias("reached_on"),
+        "last_below",
+        "view_count",
+    )
+
+
 def diff_anomalies(diffs: DataFrame, max_gap_days: int = 2) -> DataFrame:
     """The observations at which views fell or that follow a longer gap than ``max_gap_days``."""
     return diffs.where((F.col("view_diff") < 0) | (F.col("diff_days") > max_gap_days))

@@ -121,7 +121,7 @@ def series_by_video(rows: DataFrame, columns: Sequence[str], hot: Sequence[str])
     rows = rows.select(*SERIES_KEY, *columns, "file_path")
     if hot:
         is_hot = F.col("video_id").isin(list(hot))
-        rows = rows.where(~is_hot).union(dedup_snapshots(rows.where(is_hot), columns, keep_path=True))
+        rows = rows.where(~is_hot).union(dedup_snapshots(rows.where(is_hot).distinct(), columns, keep_path=True))
     winner_last = Window.partitionBy(*VIDEO).orderBy("view_date", "file_path", *columns)
     beaten = F.lead("view_date").over(winner_last).eqNullSafe(F.col("view_date"))
     return rows.withColumn("beaten", beaten).where(~F.col("beaten")).select(*SERIES_KEY, *columns)

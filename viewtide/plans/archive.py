@@ -19,14 +19,14 @@ from viewtide.schemas import SIX_COLUMNS, SNAPSHOT_HEADER
 from viewtide.sinks.delimited import report_findings, write_quarantine
 from viewtide.sinks.files import write_files
 from viewtide.sources.files import read_texts
-from viewtide.sources.tables import read_snapshot_files
+from viewtide.sources.tables import read_table
 from viewtide.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archive.snapshot_files(read_snapshot_files(spark, data_dir))
+    return archive.snapshot_files(read_table(spark, data_dir, "snapshot_files"))
 
 
 def _inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def _unreadable(files: DataFrame) -> DataFrame:
 
 def snapshot_manifest(spark: SparkSession, data_dir: str, *, years: Sequence[int] = (2025, 2026)) -> DataFrame:
     """The one file to read for each channel and day, the archive beating the older flat folder."""
-    return archive.snapshot_manifest(read_snapshot_files(spark, data_dir), years)
+    return archive.snapshot_manifest(read_table(spark, data_dir, "snapshot_files"), years)
 
 
 def archive_load(
@@ -51,7 +51,7 @@ def archive_load(
     before the diffs are taken.
     """
     output_dir = output_folder(spark, output_dir, "archive_load")
-    files = archive.picked_files(read_snapshot_files(spark, data_dir), years)
+    files = archive.picked_files(read_table(spark, data_dir, "snapshot_files"), years)
     records = materialize(archive.scan_snapshots(files))
     report_findings(_unreadable(files), output_dir, "unreadable_files")
     report_findings(records.select("file_path", "line_no", "fault").dropna(), output_dir, "records_left_out")
@@ -127,7 +127,7 @@ def problem_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     path = F.col("file_path")
-    return read_snapshot_files(spark, data_dir).where(path.startswith(f"{BUCKET}/") & path.endswith(".csv"))
+    return read_table(spark, data_dir, "snapshot_files").where(path.startswith(f"{BUCKET}/") & path.endswith(".csv"))
 
 
 def bucket_strict_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from viewtide.schemas import COUNTERS, SIX_COLUMNS
 from viewtide.sinks.delimited import report_findings
 from viewtide.sinks.snapshots import write_snapshots
 from viewtide.sources.published import read_snapshots
-from viewtide.sources.tables import read_channels, read_snapshot_files, read_table
+from viewtide.sources.tables import read_table
 from viewtide.workspace import materialize, output_folder
 
 
@@ -32,7 +32,7 @@ def _collect(
     responses = read_table(spark, data_dir, "api_responses")
     if days is not None:
         responses = responses.where(days.shifted(lag_days).covers_instant("run_at"))
-    registry = read_channels(spark, data_dir)
+    registry = read_table(spark, data_dir, "channels")
     runs = materialize(collection.daily_runs(responses, lag_days).join(registry, "channel", "left_semi"))
     report_findings(runs.where(~F.col("succeeded")).select("channel", "view_date", "run_at"), output_dir, "failed_runs")
     winners = collection.winning_runs(runs)
@@ -92,7 +92,7 @@ def scheduled_run_report(
     ``CollectionFailed``. A missing catalog copy is reported too, but never fails the day.
     """
     output_dir = output_folder(spark, output_dir, "scheduled_run_report")
-    registry = read_channels(spark, data_dir)
+    registry = read_table(spark, data_dir, "channels")
     if registry.isEmpty():
         raise ValueError("the channel registry is empty")
     copies = read_table(spark, data_dir, "catalog_documents").where(is_valid_catalog())
@@ -111,9 +111,11 @@ def scheduled_run_report(
 
 def channel_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registered channel's title and uploads playlist from its newest lookup, or why there is none."""
-    return collection.flatten_channels(read_table(spark, data_dir, "api_responses"), read_channels(spark, data_dir))
+    registry = read_table(spark, data_dir, "channels")
+    return collection.flatten_channels(read_table(spark, data_dir, "api_responses"), registry)
 
 
 def arrival_check(spark: SparkSession, data_dir: str, *, day: date = date(2026, 1, 6)) -> DataFrame:
     """Whether each registered channel's file for a day has arrived in both folders, and how large it is."""
-    return quality.arrival_check(read_channels(spark, data_dir), read_snapshot_files(spark, data_dir), day)
+    registry = read_table(spark, data_dir, "channels")
+    return quality.arrival_check(registry, read_table(spark, data_dir, "snapshot_files"), day)

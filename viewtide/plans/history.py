@@ -14,7 +14,7 @@ from viewtide.operators.coverage import latest_day
 from viewtide.operators.series import SERIES_KEY, add_diffs, daily_series, dated_in, diff_with_gap, diffs_within
 from viewtide.schemas import COUNTERS
 from viewtide.sinks.table import StoredTable
-from viewtide.sources.tables import read_snapshot_files, read_table
+from viewtide.sources.tables import read_table
 from viewtide.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
@@ -78,7 +78,7 @@ def snapshot_restatement(spark: SparkSession, data_dir: str, output_dir: str | N
     Returns the table afterwards, with the diffs that follow from it.
     """
     table = _open_history(spark, data_dir, output_folder(spark, output_dir, "snapshot_restatement"))
-    corrections = materialize(archive.correction_files(read_snapshot_files(spark, data_dir)))
+    corrections = materialize(archive.correction_files(read_table(spark, data_dir, "snapshot_files")))
     corrected = archive.corrected_series(corrections).withColumn("restated", F.lit(True))
     table.replace(corrected, scope=corrections.select("channel", "view_date"))
     return diff_with_gap(table.read().select(*SERIES_KEY, "view_count", "restated"))

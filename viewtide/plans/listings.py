@@ -15,7 +15,7 @@ from viewtide.schemas import TABLES
 from viewtide.sinks.delimited import TSV, export_report, report_findings, write_csv_partitions
 from viewtide.sinks.table import StoredTable
 from viewtide.sources.delimited import read_csv
-from viewtide.sources.tables import read_channels, read_table
+from viewtide.sources.tables import read_table
 from viewtide.workspace import materialize, output_folder
 
 
@@ -64,7 +64,7 @@ def playlist_map_cached(
     store = StoredTable.by_hash(spark, f"{output_dir}/playlist_maps", TABLES["playlist_entries"], "channel")
     if not store.is_seeded():
         store.seed(read_table(spark, data_dir, "playlist_entries"))
-    registry = read_channels(spark, data_dir).select("channel")
+    registry = read_table(spark, data_dir, "channels").select("channel")
     saved = store.read().select("channel").distinct().where(~F.col("channel").isin(list(refresh)))
 
     responses = read_table(spark, data_dir, "api_responses")

@@ -17,17 +17,17 @@ from viewtide.operators.sheets import MIN_POOL, POOL
 from viewtide.plans.defaults import FIRST_YEAR, REPORT_WINDOW
 from viewtide.sinks.delimited import TSV, UNQUOTED_TSV, export_report, report_findings
 from viewtide.sources.files import load_folder
-from viewtide.sources.tables import read_ranking_sheets, read_table
+from viewtide.sources.tables import read_table
 from viewtide.workspace import materialize, output_folder
 
 
 def _lines(spark: SparkSession, data_dir: str, day_first: bool = False) -> DataFrame:
-    return sheets.scan_ranking_tsv(read_ranking_sheets(spark, data_dir), day_first)
+    return sheets.scan_ranking_tsv(read_table(spark, data_dir, "ranking_sheets"), day_first)
 
 
 def sheet_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every sheet for the required columns, and count its lines, videos and unusable gains."""
-    return sheets.validate_sheets(read_ranking_sheets(spark, data_dir))
+    return sheets.validate_sheets(read_table(spark, data_dir, "ranking_sheets"))
 
 
 def _warning(rows: DataFrame, warning: Column, detail: Column) -> DataFrame:
@@ -65,7 +65,7 @@ def playlist_top_ten(
     are reported under ``sheet_warnings``.
     """
     output_dir = output_folder(spark, output_dir, "playlist_top_ten")
-    files = read_ranking_sheets(spark, data_dir)
+    files = read_table(spark, data_dir, "ranking_sheets")
     lines = materialize(sheets.scan_ranking_tsv(files, day_first))
     ranked = sheets.rank_pools(lines)
     pools = materialize(sheets.playlist_meta(ranked, min_pool, only_playlists))

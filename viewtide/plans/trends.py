@@ -18,7 +18,7 @@ from viewtide.operators.series import SERIES_KEY, add_diffs, daily_series
 from viewtide.plans.defaults import REPORT_WINDOW
 from viewtide.schemas import COUNTERS
 from viewtide.sinks.delimited import export_report
-from viewtide.sources.tables import read_channels, read_table
+from viewtide.sources.tables import read_table
 from viewtide.workspace import materialize, output_folder
 
 
@@ -50,6 +50,13 @@ def video_trends(
     return trends
 
 
+def view_milestones(
+    spark: SparkSession, data_dir: str, *, milestones: Sequence[int] = (10_000, 100_000, 1_000_000, 10_000_000)
+) -> DataFrame:
+    """The day on which each video passed each milestone of views: where a countdown ends or a chart meets its line."""
+    return gains.view_milestones(daily_series(_snapshots(spark, data_dir)), milestones)
+
+
 def period_slice(
     spark: SparkSession,
     data_dir: str,
@@ -120,4 +127,4 @@ def window_coverage(spark: SparkSession, data_dir: str, *, window: Period = REPO
 def channel_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health check: each channel's rows and latest day, beside its numbers of catalog videos and Shorts."""
     videos = read_table(spark, data_dir, "videos")
-    return coverage.channel_freshness(_snapshots(spark, data_dir), videos, read_channels(spark, data_dir))
+    return coverage.channel_freshness(_snapshots(spark, data_dir), videos, read_table(spark, data_dir, "channels"))

@@ -8,6 +8,16 @@ SELECT channel, video_id, view_date, view_count, like_count, comment_count, view
        1000000 - view_count AS views_to_target
 FROM diffs WHERE year(view_date) = 2026"""
 
+VIEW_MILESTONES = f"""
+WITH {SERIES},
+counted AS (
+    SELECT *, unnest([10000, 100000, 1000000, 10000000])::BIGINT AS milestone FROM series WHERE view_count IS NOT NULL),
+reached AS (
+    SELECT channel, video_id, milestone, min(view_date) AS reached_on, arg_min(view_count, view_date) AS views
+    FROM counted WHERE view_count >= milestone GROUP BY ALL)
+SELECT channel, video_id, milestone, reached_on, max(view_date) AS last_below, views AS view_count
+FROM reached JOIN counted USING (channel, video_id, milestone) WHERE view_date < reached_on GROUP BY ALL"""
+
 PERIOD_SLICE = f"""
 WITH {DIFFS}
 SELECT diffs.channel, video_id, view_date, coalesce(title, 'Unknown') AS title, view_count, like_count, comment_count,

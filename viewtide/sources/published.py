@@ -9,20 +9,31 @@ from pyspark.sql import functions as F
 
 from viewtide.functions.documents import parse_document
 from viewtide.functions.videos import catalog_field
-from viewtide.schemas import CATALOG_KEYS, COUNTER_HEADERS, SEVEN_COLUMNS, SIX_COLUMNS, SNAPSHOT_HEADER
+from viewtide.schemas import CATALOG_KEYS, COUNTER_HEADERS, SEVEN_COLUMNS, SNAPSHOT_HEADER
 from viewtide.sources.delimited import read_csv
 from viewtide.sources.files import load_folder, relative_path
 
 
+def _fields(header: Sequence[str]) -> str:
+    return ", ".join(f"{SNAPSHOT_HEADER[name]} {'bigint' if name in COUNTER_HEADERS else 'string'}" for name in header)
+
+
 def read_snapshots(spark: SparkSession, root: str, header: Sequence[str] = SEVEN_COLUMNS) -> DataFrame:
     """The files of ``write_snapshots`` in the shape of ``video_snapshots``, ready for any of the analyses."""
-    fields = ", ".join(f"{name} {'bigint' if name in COUNTER_HEADERS else 'string'}" for name in header)
-    records = read_csv(spark, root, f"{fields}, day string, channel_name string").dropna(subset=["videoId"])
-    return records.select(
-        *(F.col(name).alias(SNAPSHOT_HEADER[name]) for name in SIX_COLUMNS),
-        F.col("channel_name").alias("channel"),
-        relative_path(spark, F.input_file_name(), root).alias("file_path"),
-    )
+    records = read_csv(spark, root, f"{_fields(header)}, day string, channel_name string").dropna(subset=["video_id"])
+    path = relative_path(spark, F.input_file_name(), root)
+    return records.withColumns({"channel": F.col("channel_name"), "file_path": path}).drop("day", "channel_name")
+
+
+def scan_bucket(spark: SparkSession, root: str) -> DataFrame:
+    """A tree of seven-column CSV files in the shape of ``video_snapshots``, read by position and split among tasks.
+
+    A record of the wrong width or with a counter that is no integer fails the query, whichever columns it selects.
+    """
+    options = {"header": True, "escape": '"', "mode": "FAILFAST", "columnPruning": False}
+    tree = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+    records = load_folder(spark, root, "csv", _fields(SEVEN_COLUMNS), **options, **tree)
+    return records.withColumn("file_path", relative_path(spark, F.input_file_name(), root))
 
 
 def scan_catalog(spark: SparkSession, path: str, partitions: Sequence[str] = ()) -> DataFrame:

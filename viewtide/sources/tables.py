@@ -1,4 +1,8 @@
-"""The input tables of a data folder: one Parquet file or folder ``NAME.parquet`` each."""
+"""The input tables of a data folder.
+
+Each is one Parquet file or folder ``NAME.parquet``. Some can instead be the raw files that they would be loaded from,
+so that the jobs also run directly on a collector's folder.
+"""
 
 from __future__ import annotations
 
@@ -7,17 +11,42 @@ from pyspark.sql import functions as F
 
 from viewtide.schemas import TABLES
 from viewtide.sources.files import read_files
-from viewtide.sources.published import scan_channels
+from viewtide.sources.published import scan_bucket, scan_catalog, scan_channels
 from viewtide.workspace import exists
 
 
+def _catalog_file(spark: SparkSession, path: str) -> DataFrame:
+    """One row per video; of a video that is listed twice, the greatest."""
+    listed = scan_catalog(spark, path).withColumnRenamed("thumbnail_url", "thumbnail").dropna(subset=["video_id"])
+    details = F.max(F.struct(*listed.drop("video_id").columns))
+    return listed.groupBy("video_id").agg(details.alias("details")).select("video_id", "details.*")
+
+
+def _sheet_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_files(spark, folder, "*.tsv").select(F.col("file_path").alias("sheet_name"), "content")
+
+
+# Where in the data folder a table's raw files lie, and how they are read.
+_RAW_FORMS = {
+    "video_snapshots": ("bucket", scan_bucket),
+    "videos": ("videos.ndjson", _catalog_file),
+    "channels": ("channels.json", scan_channels),
+    "snapshot_files": ("", read_files),
+    "ranking_sheets": ("", _sheet_files),
+}
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema."""
+    """An input table with its declared schema, from its raw files if there is no Parquet for it."""
+    if name in _RAW_FORMS and not exists(spark, table_path(data_dir, name)):
+        place, read_raw = _RAW_FORMS[name]
+        if exists(spark, f"{data_dir}/{place}"):
+            return read_raw(spark, f"{data_dir}/{place}")
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
@@ -27,24 +56,3 @@ def stream_table(
     """An input table as a stream of the files that land in ``landing_dir``, by default the table's own folder."""
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing_dir or table_path(data_dir, name))
-
-
-def read_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The channel registry: the ``channels`` table, or, without one, the file ``channels.json``."""
-    if exists(spark, table_path(data_dir, "channels")):
-        return read_table(spark, data_dir, "channels")
-    return scan_channels(spark, f"{data_dir}/channels.json")
-
-
-def read_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw CSV store: the ``snapshot_files`` table, or, without one, the files under ``data_dir`` themselves."""
-    if exists(spark, table_path(data_dir, "snapshot_files")):
-        return read_table(spark, data_dir, "snapshot_files")
-    return read_files(spark, data_dir)
-
-
-def read_ranking_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranking sheets: the ``ranking_sheets`` table, or, without one, the ``.tsv`` files under ``data_dir``."""
-    if exists(spark, table_path(data_dir, "ranking_sheets")):
-        return read_table(spark, data_dir, "ranking_sheets")
-    return read_files(spark, data_dir, "*.tsv").select(F.col("file_path").alias("sheet_name"), "content")
