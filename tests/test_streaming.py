@@ -6,9 +6,11 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import comment, daily_run, document, page, reported, rows, snapshot, utc, video, write_table
 from viewtide.sinks.table import StoredTable
+from viewtide.sources.tables import stream_table
 from viewtide.streaming.catalog_upsert import stream_catalog_upsert
 from viewtide.streaming.keyword_counts import stream_keyword_counts
 from viewtide.streaming.latest_gains import stream_latest_gains
+from viewtide.streaming.runner import catch_up
 from viewtide.streaming.stats_ingest import stream_stats_ingest
 
 
@@ -78,6 +80,23 @@ def test_late_and_corrected_rows_change_the_latest_gain(follow, stop_after_stori
     ]
 
 
+@pytest.mark.parametrize("file", ["video_snapshots.parquet", "video_snapshots.parquet/part.parquet"])
+def test_a_table_is_followed_in_its_own_place(spark, tmp_path, out, file):
+    write_table(tmp_path / "data" / file, "video_snapshots", [snapshot("a", "20260101", 7)])
+    assert rows(stream_latest_gains(spark, str(tmp_path / "data"), out), "view_count") == [(7,)]
+
+
+def test_batches_are_planned_adaptively_so_that_hot_keys_can_be_split(spark, tables, out):
+    plans = []
+
+    def plan(batch):
+        plans.append(batch.groupBy("channel").count()._jdf.queryExecution().executedPlan().nodeName())
+
+    data_dir = tables(video_snapshots=[snapshot("a", "20260101", 7)])
+    catch_up(stream_table(spark, data_dir, "video_snapshots", None, 1), plan, out)
+    assert plans == ["AdaptiveSparkPlan"]
+
+
 def test_older_and_broken_documents_overwrite_nothing(follow, stop_after_storing, tables, out):
     saved = tables(videos=[video("a", title="Saved", duration_seconds=5), video("b", title="Untouched")])
     land = follow(stream_catalog_upsert, "catalog_documents", saved)

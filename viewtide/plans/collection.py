@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.functions.columns import total
-from viewtide.functions.dates import local_date, parse_compact_day
+from viewtide.functions.dates import Period, local_date, parse_compact_day
 from viewtide.operators import collection, quality
 from viewtide.operators.archive import FLAT, PRIMARY
 from viewtide.operators.catalog import is_valid_catalog

@@ -53,6 +53,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, landing_dir: str | None, files_per_batch: int
 ) -> DataFrame:
-    """An input table as a stream of the files that land in ``landing_dir``, by default the table's own folder."""
+    """An input table as a stream of the files that land in ``landing_dir``, by default the table's own place."""
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_dir or table_path(data_dir, name))
+    # Spark streams a single file only when it is named by a pattern, which the braces make this.
+    return reader.parquet(landing_dir or table_path(data_dir, f"{{{name}}}"))
