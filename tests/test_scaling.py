@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import rows
 from viewtide import workspace
-from viewtide.operators import skew
+from viewtide.operators import ranking, skew
 from viewtide.operators.ranking import number_rows, top_n
 from viewtide.plans import history, rankings, trends
 from viewtide.session import session_setting
@@ -49,9 +49,11 @@ def test_top_lists_are_cut_before_the_shuffle(skewed):
 
 @pytest.mark.parametrize("per", [[], ["key"]])
 @pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
-def test_numbering_across_ranges_equals_a_window(spark, per, broadcast_bytes):
+def test_numbering_across_ranges_equals_a_window(spark, monkeypatch, per, broadcast_bytes):
+    monkeypatch.setattr(ranking, "LARGEST_WINDOW", 700)
     generator = random.Random(0)
-    values = [(n, generator.choice(["hot", "hot", "a", None]), generator.choice([1, 2, None])) for n in range(3000)]
+    keys = ["hot", "hot", "hot", None, None, "small"]
+    values = [(n, generator.choice(keys), generator.choice([1, 2, None])) for n in range(3000)]
     frame = spark.createDataFrame(values, "id int, key string, score int")
     order = [F.desc_nulls_last("score"), "id"]
     with (
@@ -64,7 +66,8 @@ def test_numbering_across_ranges_equals_a_window(spark, per, broadcast_bytes):
     assert rows(long_list) == rows(expected.where("n <= 1200"))
 
 
-def test_results_survive_the_loss_of_all_shuffle_output_and_cached_blocks(spark, skewed):
+def test_results_survive_the_loss_of_all_shuffle_output_and_cached_blocks(spark, skewed, monkeypatch):
+    monkeypatch.setattr(ranking, "LARGEST_WINDOW", 700)
     with session_setting(spark, skew.BROADCAST_SETTING, "0"):
         numbered = number_rows(skewed, [F.desc("id")], ["key"], "n")
     before = sorted(numbered.collect())

@@ -1,13 +1,15 @@
-"""Every job whose result SQL can state gives the same rows as that SQL, on the samples and on a damaged copy."""
+"""Every job whose result SQL can state gives the same rows as that SQL, on sample, damaged and empty tables."""
 
 import importlib
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.builders import registered, write_table
 from tests.compare import assert_matches_sql
 from tests.damage import write_damaged_copy
 from viewtide.cli import BATCH_MODULES, jobs_of
+from viewtide.schemas import TABLES
 
 CASES = {
     name: (job, sql)
@@ -27,7 +29,11 @@ def compare(spark, name, data_dir):
 @pytest.fixture(scope="module")
 def comparisons(request, spark, samples, tmp_path_factory):
     """Starts the selected comparisons side by side, since a job on small tables mostly waits for its planning."""
+    empty = tmp_path_factory.mktemp("empty")
+    for table in TABLES:
+        write_table(empty / f"{table}.parquet", table, registered("ch") if table == "channels" else [])
     folders = {
+        "empty": str(empty),
         "samples": str(samples / "sf0.01"),
         "damaged": write_damaged_copy(samples / "sf0.001", tmp_path_factory.mktemp("damaged"), seed=2),
     }
@@ -40,11 +46,11 @@ def comparisons(request, spark, samples, tmp_path_factory):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["samples", "damaged"])
+@pytest.mark.parametrize("data", ["samples", "damaged", "empty"])
 @pytest.mark.parametrize("name", CASES)
 def test_job_agrees_with_sql(comparisons, name, data):
     row_count, plan = comparisons[name, data].result()
-    assert row_count > 0 or data == "damaged"
+    assert row_count > 0 or data != "samples"
     assert not any(node in plan for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
 
 

@@ -14,6 +14,9 @@ from viewtide.workspace import materialize
 # Up to this length, Spark cuts each task's share of a list before the shuffle.
 _LONGEST_PUSHED_LIMIT = 1000
 
+# The most rows of one group that a single task is given to number.
+LARGEST_WINDOW = 20_000
+
 
 def top_n(
     rows: DataFrame, n: int, order: Sequence[ColumnOrName], per: Sequence[str] = (), name: str = "rank_no"
@@ -29,11 +32,27 @@ def top_n(
 
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], per: Sequence[str], name: str) -> DataFrame:
-    """Number all rows of each group from 1, as a bigint, without sending a group to one task.
+    """Number all rows of each group from 1, as a bigint. The result is materialised.
+
+    The groups are counted first. Small ones are numbered by a window, and large ones across many tasks.
+    """
+    if not per:
+        return materialize(_number_across_ranges(rows, order, per, name))
+    grouped = rows.withColumn("_group", F.struct(*per))
+    large = materialize(grouped.groupBy("_group").count().where(F.col("count") > LARGEST_WINDOW))
+    in_window = F.row_number().over(Window.partitionBy(*per).orderBy(*order)).cast("bigint")
+    if large.isEmpty():
+        return materialize(rows.withColumn(name, in_window))
+    sized = join_lookup(grouped, large.withColumnRenamed("count", "_size"), ["_group"], "left")
+    of_small = sized.where(F.col("_size").isNull()).select(rows.columns).withColumn(name, in_window)
+    of_large = sized.where(F.col("_size").isNotNull()).select(rows.columns)
+    return materialize(of_small.union(_number_across_ranges(of_large, order, per, name)))
+
+
+def _number_across_ranges(rows: DataFrame, order: Sequence[ColumnOrName], per: Sequence[str], name: str) -> DataFrame:
+    """Sort the rows into ranges; a row's number is its place in its range plus its group's rows in earlier ranges.
 
-    The rows are sorted into ranges across the cluster and given a position in their range. A row's number is that
-    position plus the number of its group's rows in earlier ranges. The checkpoint fixes the ranges and positions,
-    which a recomputation after a lost executor could otherwise change.
+    The checkpoint fixes the ranges and places, which a recomputation after a lost executor could otherwise change.
     """
     placed = materialize(
         rows.repartitionByRange(*per, *order)

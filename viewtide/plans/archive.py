@@ -18,7 +18,6 @@ from viewtide.operators.archive import BUCKET, FILE_KEY
 from viewtide.schemas import SIX_COLUMNS, SNAPSHOT_HEADER
 from viewtide.sinks.delimited import report_findings, write_quarantine
 from viewtide.sinks.files import write_files
-from viewtide.sources.files import read_texts
 from viewtide.sources.tables import read_table
 from viewtide.workspace import materialize, output_folder
 
@@ -98,7 +97,6 @@ def clean_archive(spark: SparkSession, data_dir: str, output_dir: str, *, apply:
         if not cleaned.where(~archive.has_header(SIX_COLUMNS)).isEmpty():
             raise RuntimeError("a rewritten file does not have the six-column header; nothing was published")
         log.info("published %d files", write_files(cleaned, f"{output_dir}/published"))
-        cleaned = archive.snapshot_files(read_texts(spark, f"{output_dir}/published"))
     else:
         log.warning("dry run, nothing is written; %d files cannot be read", _unreadable(originals).count())
     cells = (cell_or_empty("cells", place).alias(SNAPSHOT_HEADER[name]) for place, name in enumerate(SIX_COLUMNS))

@@ -23,7 +23,7 @@ def _write_dimension(rows: DataFrame, runs: DataFrame, folder: str) -> DataFrame
     """Replace the CSV files of the channels in ``runs``, and return all channels' rows as they are now saved."""
     write_csv_partitions(rows, folder, ["channel"], rebuilt=runs)
     saved = read_csv(rows.sparkSession, folder, rows.schema.toNullable().toDDL())
-    return saved.dropna(subset=["video_id"]).select(rows.columns)
+    return saved.dropna(subset=["video_id"]).fillna({"channel": ""}).select(rows.columns)
 
 
 def video_master_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

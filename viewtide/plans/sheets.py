@@ -131,7 +131,7 @@ def ranking_sheet_build(
     folder = export_report(ordered, f"{output_dir}/ranking_sheets", UNQUOTED_TSV, per=["channel"])
 
     texts = load_folder(spark, folder, "text", "content string, channel string", wholetext=True)
-    written = materialize(texts.withColumnRenamed("channel", "sheet_name"))
+    written = materialize(texts.fillna("").withColumnRenamed("channel", "sheet_name"))
     if not sheets.rejected_sheets(written).isEmpty():
         raise RuntimeError(f"a sheet in {folder} lacks required columns")
     return sheets.scan_ranking_tsv(written).select(

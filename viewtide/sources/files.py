@@ -48,12 +48,6 @@ def relative_path(spark: SparkSession, uri: ColumnOrName, root: str) -> Column:
     return F.substr(plain, F.lit(len(location.toUri().getPath().rstrip("/")) + 2))
 
 
-def read_texts(spark: SparkSession, root: str) -> DataFrame:
-    """The ``file_path`` and ``content`` of the files under ``root``, for trees known to hold only sound text files."""
-    texts = load_folder(spark, root, "text", "content string", wholetext=True, recursiveFileLookup=True)
-    return texts.select(relative_path(spark, F.input_file_name(), root).alias("file_path"), "content")
-
-
 def _scan(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     options = {"recursiveFileLookup": True, "pathGlobFilter": pattern, "ignoreCorruptFiles": True}
     return _load_tree(spark, spark.read.format("binaryFile").options(**options), root)
@@ -75,7 +69,7 @@ def read_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """One row per file under ``root``: ``file_path``, ``modified_at``, ``size_bytes`` and the whole ``content``.
 
     A file that cannot be read, or is not UTF-8, has null content instead of failing the job. A file of zero bytes
-    has empty content and no time.
+    has empty content and no time. As everywhere in Spark, names that start with ``_`` or ``.`` are hidden.
     """
     scan = _scan(spark, root, pattern)
     path = relative_path(spark, "_metadata.file_path", root).alias("file_path")

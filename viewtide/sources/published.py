@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtide.functions.columns import or_default
 from viewtide.functions.documents import parse_document
 from viewtide.functions.videos import catalog_field
 from viewtide.schemas import CATALOG_KEYS, COUNTER_HEADERS, SEVEN_COLUMNS, SNAPSHOT_HEADER
@@ -22,7 +23,8 @@ def read_snapshots(spark: SparkSession, root: str, header: Sequence[str] = SEVEN
     """The files of ``write_snapshots`` in the shape of ``video_snapshots``, ready for any of the analyses."""
     records = read_csv(spark, root, f"{_fields(header)}, day string, channel_name string").dropna(subset=["video_id"])
     path = relative_path(spark, F.input_file_name(), root)
-    return records.withColumns({"channel": F.col("channel_name"), "file_path": path}).drop("day", "channel_name")
+    located = records.withColumns({"channel": or_default("channel_name", ""), "file_path": path})
+    return located.drop("day", "channel_name")
 
 
 def scan_bucket(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +41,7 @@ def scan_bucket(spark: SparkSession, root: str) -> DataFrame:
 def scan_catalog(spark: SparkSession, path: str, partitions: Sequence[str] = ()) -> DataFrame:
     """Files with one JSON video per line, typed and renamed, after the columns of any partition folders."""
     lines = load_folder(spark, path, "text", ", ".join(f"{name} string" for name in ("line", *partitions)))
-    videos = lines.withColumn("video", parse_document("line"))
+    videos = lines.fillna("").withColumn("video", parse_document("line"))
     return videos.select(*partitions, *(catalog_field("video", key) for key in CATALOG_KEYS))
 
 
