@@ -63,9 +63,9 @@ def is_good_page() -> Column:
 
 def page_items(responses: DataFrame, resource: str) -> DataFrame:
     """One row per ``item`` of the resource's good pages, with its ``item_no`` in the page. A page counts once."""
-    pages = pages_of(responses, resource).dropDuplicates(list(PAGE))
-    carried = pages.drop("resource", "body", "error").columns
-    return pages.select(*carried, F.posexplode(page_body(resource)["items"]).alias("item_no", "item"))
+    carried = responses.drop("resource", "body", "error").columns
+    pages = pages_of(responses, resource).select(*carried, page_body(resource)["items"].alias("items"))
+    return pages.dropDuplicates(list(PAGE)).select(*carried, F.posexplode("items").alias("item_no", "item"))
 
 
 def latest_complete_runs(responses: DataFrame, resource: str, also_good: Sequence[str] = ()) -> DataFrame:
