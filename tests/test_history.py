@@ -75,14 +75,14 @@ def test_retention_in_steps_equals_retention_at_once(spark, tables, out):
 
 def test_retention_stopped_before_clearing_does_not_count_twice(spark, tables, out, monkeypatch):
     history.snapshot_retention(spark, tables(video_snapshots=season(33)), out)
-    data_dir, replace = tables(video_snapshots=season(50)), StoredTable.replace
+    data_dir, rewrite = tables(video_snapshots=season(50)), StoredTable.rewrite
 
     def stop_at_the_detail(table, *args, **options):
         if table.path.endswith("detail"):
             raise OSError("stopped")
-        replace(table, *args, **options)
+        rewrite(table, *args, **options)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(StoredTable, "replace", stop_at_the_detail)
+        patch.setattr(StoredTable, "rewrite", stop_at_the_detail)
         history.snapshot_retention(spark, data_dir, out)
     assert_matches_sql(history.snapshot_retention(spark, data_dir, out), history_sql.SNAPSHOT_RETENTION, data_dir)

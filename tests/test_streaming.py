@@ -36,14 +36,14 @@ def stop_after_storing(monkeypatch):
     """Lands a batch whose result is stored but whose progress is not, so that the next run gets it again."""
 
     def run(land, batch):
-        replace = StoredTable.replace
+        rewrite = StoredTable.rewrite
 
-        def replace_and_stop(*args, **options):
-            replace(*args, **options)
+        def rewrite_and_stop(*args, **options):
+            rewrite(*args, **options)
             raise OSError("stopped")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-            patch.setattr(StoredTable, "replace", replace_and_stop)
+            patch.setattr(StoredTable, "rewrite", rewrite_and_stop)
             land(batch)
 
     return run

@@ -30,8 +30,8 @@ _MONTHLY_SCHEMA = (
 def snapshot_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the series as the view ``video_statistics`` and, with diff and gap, ``video_statistics_with_diff``.
 
-    Diffs are derived whenever the view is queried, so a corrected file changes its neighbours' diffs at once.
-    Returns the second view.
+    Diffs are derived when queried and never stored, so a corrected file also corrects the diffs around it. The views
+    cover the files that exist when they are registered. Returns the second view.
     """
     series = daily_series(read_table(spark, data_dir, "video_snapshots"), [*COUNTERS, "video_url"])
     series.createOrReplaceTempView("video_statistics")
@@ -138,8 +138,8 @@ def snapshot_retention(
 def _retain(detail: StoredTable, monthly: StoredTable, incoming: DataFrame, first_kept: date) -> None:
     """Fold the stored and incoming days before ``first_kept`` into the months, then swap them for the new days."""
     is_expired = F.col("view_date") < first_kept
-    outgoing, arriving = detail.read().where(is_expired), incoming.where(~is_expired)
+    outgoing = detail.read().where(is_expired)
     expired = outgoing.unionByName(incoming.where(is_expired))
-    months = materialize(expired.select(F.trunc("view_date", "month").alias("period_start")).distinct())
-    monthly.replace(history.fold_into_months(monthly.read(monthly.partitions_of(months)), expired), scope=months)
-    detail.replace(arriving, scope=outgoing.unionByName(arriving).select("view_date").distinct())
+    months = monthly.partitions_of(expired.withColumn("period_start", F.trunc("view_date", "month")))
+    monthly.rewrite(history.fold_into_months(monthly.read(months), expired))
+    detail.rewrite(incoming.where(~is_expired), detail.partitions_of(outgoing))

@@ -67,29 +67,29 @@ class StoredTable:
         return [row[0] for row in self._partitioned(rows).select(self.partition).distinct().collect()]
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace whole partitions by ``rows`` that can be computed again without them; otherwise use ``replace``."""
+        """Replace whole partitions by ``rows`` that can be computed again without them; otherwise use ``rewrite``."""
         self._publish(self._stored_form(rows, vacancies=()))
 
-    def replace(self, rows: DataFrame, scope: DataFrame) -> None:
-        """Put ``rows`` in place of the stored rows that match ``scope`` on all of its columns.
+    def rewrite(self, rows: DataFrame, partitions: Sequence = ()) -> None:
+        """Replace whole partitions by ``rows`` derived from them, emptying any of ``partitions`` that get none.
 
         The new partitions are first written aside in full. If the job stops while they are being swapped in, the
-        next one to open the table swaps them in again, so the untouched rows of a partition are never lost.
-        ``scope`` is read twice, so it should be materialised.
+        next one to open the table swaps them in again, so no stored row is ever lost.
         """
-        touched = self.partitions_of(scope)
-        if not touched:
-            return
-        whole_partitions = scope.columns == [self.partition]
-        kept = self.read([] if whole_partitions else touched).join(scope, scope.columns, "left_anti")
         staged = run_folder(f"{self.path}/_staged")
-        self._stored_form(kept.unionByName(rows.select(*kept.columns)), touched).write.parquet(staged)
+        self._stored_form(rows, partitions).write.parquet(staged)
         touch(self.spark, f"{staged}/_COMPLETE")
         self._swap_in(staged)
         for own_path in (f"{staged}/_COMPLETE", staged):
             file_system, location = hadoop_path(self.spark, own_path)
             file_system.delete(location, True)
 
+    def replace(self, rows: DataFrame, scope: DataFrame) -> None:
+        """Put ``rows`` in place of the stored rows that match ``scope``, which is read twice, on all of its columns."""
+        if touched := self.partitions_of(scope):
+            kept = self.read(touched).join(scope, scope.columns, "left_anti")
+            self.rewrite(kept.unionByName(rows.select(*kept.columns)), touched)
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``rows``, replacing the stored rows with the same ``keys``."""
         self.replace(rows, rows.select(*keys))

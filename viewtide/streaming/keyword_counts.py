@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.operators.comments import keyword_mentions, load_keywords, with_channel
+from viewtide.operators.skew import prefilter
 from viewtide.session import session_setting
 from viewtide.sinks.table import StoredTable
 from viewtide.sources.tables import read_table, stream_table
@@ -30,9 +31,9 @@ def _counts(spark: SparkSession, output_dir: str) -> StoredTable:
 
 def log_mentions(batch: DataFrame, data_dir: str, keywords: Sequence[str], log_dir: str) -> None:
     """Append the mentions in a batch of comments on catalog videos. Appending a batch twice does no harm."""
-    videos = read_table(batch.sparkSession, data_dir, "videos")
-    mentions = with_channel(keyword_mentions(batch, keywords).distinct(), videos)
-    mentions.select(*_KEY, "comment_id").write.mode("append").parquet(log_dir)
+    mentions = materialize(keyword_mentions(batch, keywords).distinct())
+    videos = prefilter(read_table(batch.sparkSession, data_dir, "videos"), mentions, "video_id")
+    with_channel(mentions, videos).select(*_KEY, "comment_id").write.mode("append").parquet(log_dir)
 
 
 def count_mentions(spark: SparkSession, log_dir: str, output_dir: str) -> None:

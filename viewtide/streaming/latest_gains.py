@@ -5,17 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.operators.ranking import top_n
-from viewtide.operators.series import VIDEO, dedup_snapshots, normalize_snapshots
+from viewtide.operators.series import (
+    VIDEO,
+    by_day,
+    diff_with_gap,
+    hot_videos,
+    latest_rows,
+    normalize_snapshots,
+    series_by_video,
+)
 from viewtide.sinks.table import StoredTable
 from viewtide.sources.tables import stream_table
 from viewtide.streaming.runner import catch_up
-from viewtide.workspace import materialize
 
-_OBSERVATION = ("view_date", "file_path", "view_count")
 _SCHEMA = (
     "channel string, video_id string, view_date date, view_count bigint, view_diff bigint, diff_days int, "
-    "observations array<struct<view_date: date, file_path: string, view_count: bigint>>"
+    "observations array<struct<view_date: date, view_count: bigint, file_path: string>>"
 )
 
 
@@ -30,21 +35,12 @@ def update_gains(batch: DataFrame, output_dir: str) -> None:
     this is all the state that late, repeated and corrected rows need, and it does not grow with the history.
     """
     table = _current(batch.sparkSession, output_dir)
-    arrived = materialize(dedup_snapshots(normalize_snapshots(batch), keep_path=True))
-    stored = table.read(table.partitions_of(arrived)).join(arrived, list(VIDEO), "left_semi")
-    known = stored.select(*VIDEO, F.inline("observations")).unionByName(arrived)
-    last_two = top_n(dedup_snapshots(known, keep_path=True), 2, [F.desc("view_date")], per=VIDEO)
-    observations = F.sort_array(F.collect_list(F.struct(*_OBSERVATION)), asc=False)
-    latest, previous = F.get("observations", 0), F.get("observations", 1)
-    current = last_two.groupBy(*VIDEO).agg(observations.alias("observations")).withColumns(
-        {
-            "view_date": latest["view_date"],
-            "view_count": latest["view_count"],
-            "view_diff": latest["view_count"] - previous["view_count"],
-            "diff_days": F.datediff(latest["view_date"], previous["view_date"]),
-        }
-    )
-    table.upsert(materialize(current), VIDEO)
+    stored = table.read().select(*VIDEO, F.inline("observations"))
+    rows = stored.union(normalize_snapshots(batch).select(stored.columns)).withColumn("source", F.col("file_path"))
+    series = diff_with_gap(series_by_video(rows, ["view_count", "source"], hot_videos(batch)))
+    observation = F.struct("view_date", "view_count", F.col("source").alias("file_path"))
+    paired = series.withColumn("previous", F.lag(observation).over(by_day()))
+    table.rewrite(latest_rows(paired).withColumn("observations", F.array_compact(F.array(observation, "previous"))))
 
 
 def stream_latest_gains(
