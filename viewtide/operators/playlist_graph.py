@@ -7,48 +7,13 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewtide.operators.components import connected_components
 from viewtide.operators.skew import join_aggregate
 from viewtide.workspace import materialize, scratch_table
 
 _HOPS_PER_UNION = 8
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Attach each node's higher neighbours to its lowest one."""
-    lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return join_aggregate(edges, lowest, ["low"], "left").select("high", F.coalesce("lowest", "low").alias("low"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach each node, and its lower neighbours, to its lowest one."""
-    joined = join_aggregate(edges, _lowest_neighbours(edges), ["high"])
-    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
-
-
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other neighbour."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("has_lower"), F.count("*").alias("degree"))
-    return nodes.where((F.col("has_lower") == 1) & (F.col("degree") > 1)).isEmpty()
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """From edges ``(high, low)`` with ``high > low``, one edge from every other node to the lowest of its component.
-
-    This alternates the two star operations of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
-    The edges never grow in number, and the passes grow with the logarithm of a chain's length.
-    """
-    edges = scratch_table(edges.distinct())
-    while not _only_stars(edges):
-        edges = scratch_table(_small_star(materialize(_large_star(edges))))
-    return edges
-
-
 def playlist_families(playlist_entries: DataFrame) -> DataFrame:
     """Each playlist's family, the playlists that chains of shared videos tie it to, with the family's size."""
     members = materialize(playlist_entries.select("video_id", "playlist_id").distinct())
