@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -10,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewtide.functions.columns import total
 from viewtide.llm.abuse_detector import FINDING, AbuseDetector, words_of
 from viewtide.llm.support.tasks import map_texts
 from viewtide.operators.ranking import top_n
@@ -23,7 +25,8 @@ SEED_TERMS = ("asshole", "bastard", "cretin", "dumbass", "idiot", "imbecile", "m
 DEFAULT_THRESHOLD = 1.1
 
 # The belief before the labels: so few words are abusive, and so few of the texts that use one are clean.
-_ABUSIVE_ODDS, _CLEAN_USE = 1e-3, 0.05
+_ABUSIVE_LOG_ODDS, _CLEAN_USE = math.log(2e-4), 0.05
+_STEM_LETTERS = 5
 _TERMS_PER_EXAMPLE = 4
 _MIN_WEIGHT = 0.05
 _THRESHOLDS = np.arange(3, 100) / 10
@@ -83,26 +86,39 @@ def _uses_by_class(uses: DataFrame) -> DataFrame:
     return uses.groupBy("word").agg(F.count_if(toxic).alias("n_toxic"), F.count_if(~toxic).alias("n_clean"))
 
 
+def _words_in_context(text: str) -> list[tuple[str, int]]:
+    """Each distinct word of a text, with a hash of the two words around its last use."""
+    words = words_of(text)
+    neighbours = dict(zip(words, zip(["", *words], [*words[1:], ""])))
+    return [(word, zlib.crc32(" ".join(pair).encode())) for word, pair in neighbours.items()]
+
+
 def _learn_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     """Words that keep to toxic texts, each weighted by the probability that this is no accident.
 
-    Only a text's few most telling words are taken from it. Otherwise every rare word of a toxic text that was copied
-    many times would pass for an insult.
+    A word counts once per context, and only a text's few most telling words are taken from it. Otherwise every rare
+    word of a toxic text that was copied many times would pass for an insult. A word whose stem is abusive in other
+    forms needs less evidence of its own.
     """
-    n_toxic, n_examples = examples.agg(F.count_if("toxic"), F.count("*")).first()
-    if not 0 < n_toxic < n_examples:
+    found = F.explode_outer(map_texts("text", _words_in_context, "array<struct<word: string, context: bigint>>"))
+    uses = examples.select("doc_id", "toxic", found.alias("use")).select("doc_id", "toxic", "use.*").dropna()
+    counts = scratch_table(_uses_by_class(uses.drop("doc_id").distinct()))
+    n_toxic, n_clean = counts.agg(total("n_toxic"), total("n_clean")).first()
+    if not n_toxic or not n_clean:
         return {}
-    clean_share = 1 - n_toxic / n_examples
-    for_abuse, against = math.log((1 - _CLEAN_USE * clean_share) / (1 - clean_share)), math.log(_CLEAN_USE)
-    words = map_texts("text", lambda text: list(set(words_of(text))), "array<string>")
-    uses = examples.select("doc_id", "toxic", F.explode_outer(words).alias("word")).dropna()
-    log_odds = math.log(_ABUSIVE_ODDS) + F.col("n_toxic") * for_abuse + F.col("n_clean") * against
-    candidates = _uses_by_class(uses).select("word", log_odds.alias("log_odds"))
-    candidates = candidates.withColumn("weight", 1 / (1 + F.exp(-F.col("log_odds"))))
-    suspects = join_lookup(uses.where("toxic"), candidates.where(F.col("weight") >= _MIN_WEIGHT), ["word"])
+    for_abuse, against = math.log1p((1 - _CLEAN_USE) * n_clean / n_toxic), math.log(_CLEAN_USE)
+    evidence = F.col("n_toxic") * for_abuse + F.col("n_clean") * against
+    words = counts.withColumn("stem", F.left("word", F.lit(_STEM_LETTERS)))
+    stems = words.groupBy("stem").agg(*(F.sum(name).alias(name) for name in ("n_toxic", "n_clean")))
+    stems = stems.select("stem", evidence.alias("of_stem")).where(F.col("of_stem") > -_ABUSIVE_LOG_ODDS)
+    of_siblings = F.greatest(F.col("of_stem") - evidence + _ABUSIVE_LOG_ODDS, F.lit(0.0))
+    log_odds = evidence + F.least(_ABUSIVE_LOG_ODDS + of_siblings, F.lit(0.0))
+    judged = join_lookup(words, stems, ["stem"], "left").select("word", log_odds.alias("log_odds"))
+    candidates = judged.withColumn("weight", 1 / (1 + F.exp(-F.col("log_odds")))).where(F.col("weight") >= _MIN_WEIGHT)
     best_first = [F.desc("log_odds"), "word"]
-    terms = top_n(suspects, _TERMS_PER_EXAMPLE, best_first, ["doc_id"]).select("word", "weight", "log_odds").distinct()
-    return {term.word: term.weight for term in terms.orderBy(*best_first).limit(max_terms).collect()}
+    telling = top_n(join_lookup(uses.where("toxic"), candidates, ["word"]), _TERMS_PER_EXAMPLE, best_first, ["doc_id"])
+    terms = telling.select("word", "weight", "log_odds").distinct().orderBy(*best_first).limit(max_terms)
+    return {term.word: term.weight for term in terms.collect()}
 
 
 def _innocent_words(examples: DataFrame, detector: AbuseDetector, max_innocent: int) -> frozenset[str]:
