@@ -11,6 +11,7 @@ import pytest
 
 from tests.builders import comment, play, rows, snapshot, utc, video
 from tests.compare import run_sql, tuples
+from viewtide.models.themes import channel_themes
 from viewtide.plans import comments, comments_sql, rankings, trends, trends_sql, videos, viewers
 
 
@@ -71,7 +72,7 @@ def test_the_forecast_has_under_half_the_error_of_the_best_constant(spark, sampl
     assert error <= sum(abs(value - statistics.median(actual)) for value in actual) / 2
 
 
-@pytest.mark.parametrize("video_count", [3, 80], ids=["carried forward", "fitted"])
+@pytest.mark.parametrize("video_count", [3, 80], ids=["few examples", "many examples"])
 def test_the_forecast_does_not_see_past_the_cutoff(spark, tables, video_count):
     def predictions(later_factor):
         days = {n: f"{date(2026, 8, 21) + timedelta(n):%Y%m%d}" for n in range(-20, 8)}
@@ -136,3 +137,11 @@ def test_themes_come_from_what_recurs_across_a_channels_videos(spark, tables):
     assert all(set(row.words[:3]) == set(praise[row.channel[:4]].split()) for row in leading)
     assert len({(row.channel[:4], row.theme_id) for row in leading}) == len({row.theme_id for row in leading}) == 2
     assert not any("birthday" in row.words for row in themes)
+
+
+def test_every_recurring_word_gets_a_theme_however_small_the_model(spark):
+    uses = [(f"ch{c}", f"v{c}-{v}", f"word{c}-{w}") for c in range(2) for v in range(3) for w in range(150)]
+    words = spark.createDataFrame(uses, "channel string, video_id string, word string")
+    themes = channel_themes(words, themes=2, shown_words=999, hash_slots=16).collect()
+    assert {word for row in themes if row.theme_id in (0, 1) for word in row.words} == {word for *_, word in uses}
+    assert sum(row.share for row in themes) == pytest.approx(2)

@@ -26,6 +26,9 @@ TABLES = {
     ),
     "genre_rules": "rule_no bigint, genre string, patterns array<string>",
     "vocabulary": "entry_no bigint, preset string, kind string, term string, replacement string",
+    "japanese_comments": "comment_id bigint, video_id string, text string",
+    "word_forms": "form_no bigint, surface string, pos string, link_class string, cost int",
+    "word_links": "link_no bigint, left_class string, right_class string, cost int",
 }
 
 # The cumulative counters of a snapshot, each with the name of its difference from the previous observation.
