@@ -85,16 +85,16 @@ def test_cleaning_is_dry_by_default_keeps_a_backup_and_is_stable(spark, tables,
 
 
 def test_every_fault_of_a_line_is_a_finding(spark, tables, out):
-    content = f"{SIX}\nv1,123.0,abc,1,u,20260101\n\nv2,,１,1,u\nv3,1,1,1,u,20260918\n\n"
-    files = [stored("primary", "20260918", content), stored("primary", "20260919", f"{SEVEN}\nunchecked\n")]
+    content = f"{SIX}\nkiri,8 400,-2,0,,20260306\n\numi,,７,0,\nsora,64,8,0,,20260307\n\n"
+    files = [stored("primary", "20260307", content), stored("primary", "20260308", f"{SEVEN}\nunchecked\n")]
     findings = archive.suspicious_cells(spark, tables(snapshot_files=files), out)
     assert rows(findings, "line_no", "column_name", "cell_value") == [
-        (2, "likeCount", "abc"),
-        (2, "viewCount", "123.0"),
-        (2, "view_date", "20260101"),
+        (2, "likeCount", "-2"),
+        (2, "viewCount", "8 400"),
+        (2, "view_date", "20260306"),
         (3, "view_date", ""),
         (3, "width", "0"),
-        (4, "likeCount", "１"),
+        (4, "likeCount", "７"),
         (4, "view_date", ""),
         (4, "width", "5"),
     ]
@@ -102,7 +102,7 @@ def test_every_fault_of_a_line_is_a_finding(spark, tables, out):
 
 
 def test_a_clean_archive_leaves_no_quarantine(spark, tables, out):
-    data_dir = tables(snapshot_files=[stored("primary", "20260918", f"{SIX}\nv1,10,2,1,u,20260918\n")])
+    data_dir = tables(snapshot_files=[stored("primary", "20260307", f"{SIX}\nsora,4096,,007,,20260307\n")])
     assert archive.suspicious_cells(spark, data_dir, out).isEmpty()
     assert not Path(out).exists()
 

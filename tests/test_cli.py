@@ -12,6 +12,7 @@ def test_options_follow_the_jobs_parameters():
     migration = parse("migrate_snapshots data --apply --channels a b --limit 3".split())
     assert (migration.apply, migration.overwrite, migration.channels, migration.limit) == (True, False, ["a", "b"], 3)
     assert parse("new_arrivals data --today 2027-01-02".split()).today == date(2027, 1, 2)
+    assert parse("quiz_answer_key data --questions a:b:2 :4".split()).questions == [("a:b", 2), ("", 4)]
     assert parse("period_slice data --period 2027-01-01..2027-12-31".split()).period == Period.of_year(2027)
 
 

@@ -23,7 +23,7 @@ def test_snapshots_are_stamped_with_yesterday_and_hidden_counters_are_zero(spark
         (DAY, "b", 0, 0),
         (DAY, "c", None, 3),
     ]
-    (content,) = read_tree(f"{out}/snapshots").values()
+    (content,) = read_tree(f"{out}/bucket").values()
     assert content.startswith(f"{SEVEN}\n")
     assert "a,10,0,0,https://video.example/watch?v=a,20260918,ch\n" in content
 
@@ -44,9 +44,9 @@ def test_a_rerun_replaces_only_its_own_successful_channel_days(spark, tables, ou
 def test_snapshots_published_day_by_day_feed_the_analyses(spark, tables, out):
     pages = daily_run("ch", NIGHT, a=10) + daily_run("ch", NEXT_NIGHT, a=25)
     data_dir = tables(channels=registered("ch"), api_responses=pages)
-    for loaded, day in enumerate([DAY, date(2026, 9, 19)], start=1):
-        assert collection.daily_stats_ingest(spark, data_dir, out, days=Period(day, day)).count() == loaded
-    diffs = add_diffs(daily_series(read_snapshots(spark, f"{out}/snapshots")))
+    for day in (DAY, date(2026, 9, 19)):
+        assert rows(collection.daily_stats_ingest(spark, data_dir, out, days=Period(day, day)), "view_date") == [(day,)]
+    diffs = add_diffs(daily_series(read_snapshots(spark, f"{out}/bucket")))
     assert rows(diffs, "view_diff") == [(None,), (15,)]
 
 

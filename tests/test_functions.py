@@ -1,6 +1,7 @@
 import csv
 import io
 import itertools
+import json
 from datetime import date
 
 import pytest
@@ -57,8 +58,7 @@ def test_week_numbers_do_not_wrap_when_the_year_starts_in_iso_week_53(check):
 
 
 def test_periods():
-    period = Period.parse("2026-01-01..2026-01-05")
-    assert period.without([date(2026, 1, 1), date(2026, 1, 3), date(2027, 1, 1)]) == [
+    assert Period.runs_of(date(2026, 1, day) for day in (5, 2, 4, 5)) == [
         Period.parse("2026-01-02..2026-01-02"),
         Period.parse("2026-01-04..2026-01-05"),
     ]
@@ -99,8 +99,25 @@ def test_csv_lines_read_back(evaluate):
 def test_a_document_is_exactly_one_json_value(check):
     # The broken documents are made up for the test.
     broken = ['{"a": 1} and more', '{"a": 1}{"a": 2}', '{"a": 1}]', '{"a": [1', "{'a': 1}", "1, 2", "<html>", "", None]
-    expected = dict.fromkeys([' {"a": 1}\n', "[]", "null", "3"], True) | dict.fromkeys(broken, False)
-    check(lambda body: documents.parse_document(body).isNotNull(), expected)
+    broken += ['{"a": [\'b\']}', '{"a": NaN}', '{"a": "raw\nbreak"}', '{"a": 1,}', '{"a": 1}, {}', '{"a": "\\x"}']
+    objects, others = [' {"a": 1}\n', '{"a": 1, "a": {"b": 1, "b": 2}}'], ["[]", "[{}]", "null", "3", '"{}"']
+    check(documents.is_json, dict.fromkeys(objects + others, True) | dict.fromkeys(broken, False))
+    check(documents.is_object, dict.fromkeys(objects, True) | dict.fromkeys(others + broken, False))
+
+
+def test_a_mistyped_value_leaves_its_neighbours_alone(check):
+    body = '{"items": [5, {"n": "7", "in": 1, "id": 2}, null, {"n": true, "id": "a", "id": "b", "in": {"x": "y"}}]}'
+    items = [None, {"id": "2", "n": 7, "in": None}, None, {"id": "b", "n": None, "in": {"x": "y"}}]
+    check(
+        lambda text: documents.parse_object(text, "items: array<struct<id: string, n: int, in: struct<x: string>>>"),
+        {body: {"items": items}, '{"items": {"id": "a"}}': {"items": None}, f"{body}.": None},
+    )
+
+
+def test_elements_keep_their_values(evaluate):
+    values = [{"a'": "'b", "c": ['\\"', "$1", 1.5]}, '{"not": "an object"}', "'", "[歌🎈]", 7, True, None, [], ""]
+    (lines,) = evaluate(lambda text: documents.json_elements(text, "key"), [json.dumps({"key": values}, indent=1)])
+    assert list(map(json.loads, lines)) == values and not any("\n" in line for line in lines)
 
 
 def test_durations_and_types(check):

@@ -1,4 +1,6 @@
+import random
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -65,6 +67,35 @@ def test_a_later_load_takes_the_previous_day_from_the_table(spark, tables, out,
         assert_matches_sql(summary, history_sql.STORED_DIFF_APPEND, tables(video_snapshots=everything))
 
 
+def test_a_late_channel_day_is_stored_and_corrects_the_next_diff(spark, tables, out):
+    on_time = [snapshot("a", "20260101", 990), snapshot("z", "20260102", 1, "other"), snapshot("a", "20260103", 1010)]
+    history.stored_diff_append(spark, tables(video_snapshots=on_time), out)
+    untouched = sorted(Path(out, "summary/view_date=2026-01-01").iterdir())
+    summary = history.stored_diff_append(spark, tables(video_snapshots=[snapshot("a", "20260102", 1000)]), out)
+    assert rows(summary, "view_count", "view_diff") == [(1, 1), (990, 990), (1000, 10), (1010, 10)]
+    assert sorted(Path(out, "summary/view_date=2026-01-01").iterdir()) == untouched
+
+
+def test_retention_takes_the_previous_row_from_the_store(spark, tables, out):
+    first = tables(video_snapshots=[snapshot("a", "20260101", 10), snapshot("a", "20260102", 30)])
+    history.snapshot_retention(spark, first, out, keep_days=1)
+    kept = history.snapshot_retention(spark, tables(video_snapshots=[snapshot("a", "20260103", 100)]), out, keep_days=1)
+    assert rows(kept, "grain", "observations", "view_count", "view_gain") == [("day", 1, 100, 70), ("month", 2, 30, 20)]
+
+
+def test_rows_in_any_order_are_retained_like_one_full_load(spark, tables, out):
+    draw = random.Random(5)
+    days, counts = [f"{date(2026, 1, 20) + timedelta(n):%Y%m%d}" for n in range(60)], [None] * 10 + list(range(90))
+    everything = [snapshot(f"v{v}", day, draw.choice(counts)) for v in range(8) for day in days]
+    loads = [[], [], []]
+    for row in everything:
+        for number in draw.choices(range(3), [8, 1, 1], k=draw.choice([1, 1, 2])):
+            loads[number].append(row)
+    for load in loads:
+        kept = history.snapshot_retention(spark, tables(video_snapshots=load), out)
+    assert_matches_sql(kept, history_sql.SNAPSHOT_RETENTION, tables(video_snapshots=everything))
+
+
 def test_retention_in_steps_equals_retention_at_once(spark, tables, out):
     for days in (20, 37, 55, 55):
         data_dir = tables(video_snapshots=season(days))

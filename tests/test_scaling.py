@@ -3,6 +3,7 @@
 import random
 import re
 from contextlib import ExitStack
+from datetime import date
 
 import pytest
 from pyspark.sql import Window
@@ -42,6 +43,39 @@ def test_days_and_columns_are_chosen_at_the_scan(spark, samples):
     assert "like_count" not in re.search(r"ReadSchema: .*", plan)[0]
 
 
+@pytest.fixture
+def snapshot_scans(spark, monkeypatch):
+    """The scans of ``video_snapshots`` that checkpoints and collects go on to carry out."""
+    scans, frame = [], type(spark.range(1))
+
+    def recording(action):
+        def run(self):
+            result = action(self)
+            final_plan = plan_of(self).partition("== Initial Plan ==")[0]
+            scans.extend(re.findall(r"FileScan .*video_snapshots.*", final_plan))
+            return result
+
+        return run
+
+    for name in ("checkpoint", "collect"):
+        monkeypatch.setattr(frame, name, recording(getattr(frame, name)))
+    with session_setting(spark, "spark.sql.maxMetadataStringLength", "5000"):
+        yield scans
+
+
+@pytest.mark.parametrize("job", [trends.monthly_gains, trends.recent_gains, rankings.view_trend_report])
+def test_trend_reports_scan_the_history_twice_and_its_counters_once(spark, samples, snapshot_scans, job):
+    job(spark, str(samples / "sf0.001")).collect()
+    assert ["view_count" in scan for scan in snapshot_scans] == [False, True]
+
+
+@pytest.mark.parametrize("job", [history.stored_diff_append, history.snapshot_retention])
+def test_an_incremental_load_chooses_its_days_at_every_scan(spark, samples, snapshot_scans, job):
+    job(spark, str(samples / "sf0.001"), since=date(2026, 8, 30))
+    assert snapshot_scans
+    assert all(re.search(r"PushedFilters: .*GreaterThanOrEqual\(view_date,20260830\)", scan) for scan in snapshot_scans)
+
+
 def test_top_lists_are_cut_before_the_shuffle(skewed):
     plan = plan_of(top_n(skewed, 10, ["id"], per=["key"]))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)

@@ -3,6 +3,7 @@ from datetime import date
 import pytest
 
 from tests.builders import entry, exported, read_tree, reported, rows, snapshot, video, write_tree
+from viewtide.operators.sheets import Question
 from viewtide.plans import sheets
 from viewtide.schemas import REQUIRED_SHEET_COLUMNS, SHEET_COLUMNS
 
@@ -25,6 +26,24 @@ def folder(tmp_path):
     return write_tree(tmp_path / "in", {"good.tsv": text, "commas.tsv": HEADER.replace(" ", ","), "empty.tsv": ""})
 
 
+@pytest.mark.parametrize(("include_blank", "blank"), [(False, (0, "unknown_playlist")), (True, (1, "ineligible"))])
+def test_each_question_gets_its_answer_or_a_reason(spark, folder, out, include_blank, blank):
+    questions = list(map(Question.parse, ["big:2", "big:3", "small:1", "Big:1", ":1", "big:2"]))
+    key = sheets.quiz_answer_key(
+        spark, folder, out, questions=questions, include_blank=include_blank, size=2, min_pool=3
+    )
+    assert rows(key, "question_no", "pool_size", "status", "title", "view_diff") == [
+        (1, 3, "ok", '"A', 5),
+        (2, 3, "no_such_rank", None, None),
+        (3, 1, "ineligible", None, None),
+        (4, 0, "unknown_playlist", None, None),
+        (5, *blank, None, None),
+        (6, 3, "ok", '"A', 5),
+    ]
+    assert [record[1] for record in exported(f"{out}/answer_key", "\t")] == ["question_no", *"123456"]
+    assert [record[1] for record in reported(out, "unanswered_questions")] == list("2345")
+
+
 def test_sheets_are_checked_by_column_name(spark, folder):
     assert rows(sheets.sheet_validation(spark, folder)) == [
         ("commas.tsv", False, REQUIRED_SHEET_COLUMNS, None, None, None),

@@ -10,10 +10,11 @@ from tests.builders import SEVEN, exported, read_tree, rows, write_tree
 from viewtide.plans.rankings import day_top_twenty
 from viewtide.sinks.delimited import export_report, report_findings, write_csv_partitions
 from viewtide.sinks.files import write_files
+from viewtide.sinks.layers import LayeredTable, latest_update
 from viewtide.sinks.table import StoredTable
 from viewtide.sources.delimited import read_csv
-from viewtide.sources.files import read_files
 from viewtide.sources.tables import read_table
+from viewtide.sources.trees import read_files
 
 SCHEMA = "name string, day date, n int"
 MONDAY, TUESDAY = date(2026, 1, 5), date(2026, 1, 6)
@@ -55,6 +56,25 @@ def test_a_tree_is_read_with_its_empty_and_undecodable_files(spark, tmp_path):
     ]
 
 
+def test_a_deep_tree_is_listed_and_a_file_that_vanishes_is_unreadable(spark, tmp_path):
+    names = ["top.csv", "a/b/c/d/deep.csv", "a/gone.csv", "a/.hidden.csv", "a/_temporary/0/part.csv", "a/notes.txt"]
+    files = read_files(spark, write_tree(tmp_path, dict.fromkeys(names, "x")), ".csv")
+    (tmp_path / "a/gone.csv").unlink()
+    assert rows(files, "file_path", "content") == [("a/b/c/d/deep.csv", "x"), ("a/gone.csv", None), ("top.csv", "x")]
+
+
+def test_layers_are_merged_as_they_pile_up_and_unfinished_ones_do_not_count(spark, out):
+    table, expected = LayeredTable(spark, out, "name string, n int", latest_update(["name"]), fan_in=2), {}
+    write_tree(Path(out), {"000000001-000000008-stopped/part.parquet": "unfinished"})
+    assert table.is_new()
+    for n, name in enumerate("abacbad"):
+        expected[name] = [(name, n), (name, -n - 1)]
+        table.append(spark.createDataFrame(expected[name], table.schema).coalesce(1))
+    assert rows(table.read()) == sorted(row for update in expected.values() for row in update)
+    in_use = {str(folder) for folder in Path(out).iterdir()} - set(table.unused_folders())
+    assert sorted(Path(folder).name[:19].replace("0", "") for folder in in_use) == ["1-4", "5-6", "7-7"]
+
+
 def test_named_files_are_exact_and_can_be_protected(spark, tmp_path):
     def files(**contents):
         return spark.createDataFrame([(f"x/{k}", v) for k, v in contents.items()], "file_path string, content string")

@@ -1,10 +1,12 @@
 from datetime import date
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import comment, daily_run, document, page, reported, rows, snapshot, utc, video, write_table
+from viewtide.sinks.layers import LayeredTable
 from viewtide.sinks.table import StoredTable
 from viewtide.sources.tables import stream_table
 from viewtide.streaming.catalog_upsert import stream_catalog_upsert
@@ -36,14 +38,16 @@ def stop_after_storing(monkeypatch):
     """Lands a batch whose result is stored but whose progress is not, so that the next run gets it again."""
 
     def run(land, batch):
-        rewrite = StoredTable.rewrite
+        def then_stop(store):
+            def store_and_stop(*args):
+                store(*args)
+                raise OSError("stopped")
 
-        def rewrite_and_stop(*args, **options):
-            rewrite(*args, **options)
-            raise OSError("stopped")
+            return store_and_stop
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-            patch.setattr(StoredTable, "rewrite", rewrite_and_stop)
+            patch.setattr(StoredTable, "rewrite", then_stop(StoredTable.rewrite))
+            patch.setattr(LayeredTable, "append", then_stop(LayeredTable.append))
             land(batch)
 
     return run
@@ -80,6 +84,18 @@ def test_late_and_corrected_rows_change_the_latest_gain(follow, stop_after_stori
     ]
 
 
+def test_a_batch_of_one_row_writes_one_row_and_touches_no_other_file(spark, follow, out):
+    def files():
+        return {(str(path), path.stat().st_mtime_ns) for path in Path(out, "latest_gains").rglob("*.parquet")}
+
+    land = follow(stream_latest_gains, "video_snapshots")
+    land([snapshot(f"v{n}", "20260101", n) for n in range(500)])
+    before = files()
+    gains = land([snapshot("v7", "20260102", 10)])
+    assert before < files() and spark.read.parquet(*(path for path, _ in files() - before)).count() == 1
+    assert rows(gains, "view_diff") == [(None,)] * 499 + [(3,)]
+
+
 @pytest.mark.parametrize("file", ["video_snapshots.parquet", "video_snapshots.parquet/part.parquet"])
 def test_a_table_is_followed_in_its_own_place(spark, tmp_path, out, file):
     write_table(tmp_path / "data" / file, "video_snapshots", [snapshot("a", "20260101", 7)])

@@ -1,7 +1,8 @@
+import json
 import random
 from datetime import date
 
-from tests.builders import play, rows, video
+from tests.builders import play, reported, rows, utc, video, write_table, write_tree
 from tests.compare import assert_matches_sql
 from viewtide.plans import videos, viewers, viewers_sql
 
@@ -16,6 +17,23 @@ def test_titles_are_unwrapped_in_either_language(spark, tables):
     ]
 
 
+def test_exported_files_are_summed_up_and_stand_in_for_the_table(spark, tmp_path, out):
+    # The exports are made up for the test.
+    watch, noon = "https://video.example/watch?v=", "2026-05-01T21:00:00+09:00"
+    urls = [f"{watch}a&t=1", f"{watch}a", f"{watch}A", f"{watch}#a", "https://video.example/post/1"]
+    entries = [{"titleUrl": url, "title": "Watched It", "subtitles": 5, "time": noon, "more": [{}]} for url in urls]
+    entries.append({"subtitles": [{"name": "label"}], "time": "2026-04-01T00:00:00.000001Z"})
+    exports = {"7.json": json.dumps(entries, indent=2), "8.json": '[{"title": "cut', "9.json": "[]"}
+    write_tree(tmp_path / "watch_exports", exports | {"mine.json": json.dumps(entries[:1])})
+    write_table(tmp_path / "videos.parquet", "videos", [video("a")])
+
+    summary = viewers.watch_export_import(spark, str(tmp_path), out)
+    assert rows(summary) == [(7, 6, 1, 3, 2, 2, 2, 1, utc("2026-04-01 00:00:00.000001"), utc("2026-05-01 12:00"))]
+    assert reported(out, "unusable_exports") == [["8.json", "1"], ["mine.json", "1"]]
+    plays = viewers.watch_history_match(spark, str(tmp_path))
+    assert rows(plays) == [(7, utc("2026-05-01 12:00"), "a", "ch", "It")] * 2
+
+
 def test_unwatched_videos_can_be_narrowed_to_a_viewer_and_to_long_videos(spark, tables, caplog):
     catalog = [video("mine"), video("theirs"), video("short", is_short=True)]
     data_dir = tables(videos=catalog, watch_history=[play(1, "mine", "2026-05-01"), play(2, "theirs", "2026-06-01")])
@@ -43,7 +61,8 @@ def test_a_favourite_is_suggested_again_after_a_rest(spark, tables):
     last_plays = {"rested": "2026-08-02 15:00", "fresh": "2026-08-03 15:00", "gone": "2026-05-02"}
     history = [play(1, v, at) for v, last in last_plays.items() for at in ("2026-05-01", last)] + [play(1, "once")]
     catalog = [video("rested"), video("fresh"), video("once"), video("gone", available=False)]
-    due = viewers.repeat_suggestions(spark, tables(videos=catalog, watch_history=history))
+    data_dir = tables(videos=catalog, watch_history=history)
+    due = viewers.repeat_suggestions(spark, data_dir, today=date(2026, 9, 2))
     assert rows(due, "video_id", "days_since") == [("rested", 30)]
 
 

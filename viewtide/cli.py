@@ -13,12 +13,14 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame
 
 from viewtide.functions.dates import Period
+from viewtide.operators.sheets import Question
 from viewtide.plans import (
     anniversary,
     archive,
     catalog,
     collection,
     comments,
+    daily,
     history,
     listings,
     migration,
@@ -34,6 +36,7 @@ from viewtide.streaming import catalog_upsert, keyword_counts, latest_gains, sta
 Job = Callable[..., DataFrame]
 
 BATCH_MODULES = (
+    daily,
     collection,
     listings,
     catalog,
@@ -50,7 +53,7 @@ BATCH_MODULES = (
 )
 STREAM_MODULES = (stats_ingest, latest_gains, catalog_upsert, keyword_counts)
 
-_PARSERS = {date: date.fromisoformat, Period: Period.parse}
+_PARSERS = {date: date.fromisoformat, Period: Period.parse, Question: Question.parse}
 
 
 def jobs_of(module: types.ModuleType) -> dict[str, Job]:
@@ -76,7 +79,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind is bool:
         options["action"] = argparse.BooleanOptionalAction
     elif get_origin(kind) is Sequence:
-        options |= {"nargs": "*", "type": get_args(kind)[0]}
+        (element,) = get_args(kind)
+        options |= {"nargs": "*", "type": _PARSERS.get(element, element)}
     else:
         options["type"] = _PARSERS.get(kind, kind)
     command.add_argument(f"--{parameter.name.replace('_', '-')}", **options)

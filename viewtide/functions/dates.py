@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
-from itertools import pairwise
+from itertools import groupby
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -66,11 +66,12 @@ class Period:
         """The period that many days later."""
         return Period(self.first + timedelta(days), self.last + timedelta(days))
 
-    def without(self, days: Iterable[date]) -> list[Period]:
-        """The stretches that remain when the given days are taken out."""
-        inside = sorted(day.toordinal() for day in days if self.first <= day <= self.last)
-        cuts = [self.first.toordinal() - 1, *inside, self.last.toordinal() + 1]
-        return [Period(date.fromordinal(a + 1), date.fromordinal(b - 1)) for a, b in pairwise(cuts) if b - a > 1]
+    @classmethod
+    def runs_of(cls, days: Iterable[date]) -> list[Period]:
+        """The stretches of consecutive days among the given ones, in order."""
+        numbered = enumerate(sorted(set(days)))
+        runs = ([day for _, day in run] for _, run in groupby(numbered, lambda pair: pair[1].toordinal() - pair[0]))
+        return [cls(run[0], run[-1]) for run in runs]
 
 
 def day_start(day: date, zone: str = TOKYO) -> datetime:

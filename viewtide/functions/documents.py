@@ -1,38 +1,126 @@
-"""JSON documents that may be cut off, mistyped or not JSON at all."""
+"""JSON documents that may be cut off, mistyped or not JSON at all.
+
+Everything goes through one streaming parser with its leniencies switched off, so what is valid depends neither on a
+document's size nor on the session. Of a repeated key, the last value counts.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType, TimestampType
 
-from viewtide.functions.columns import ColumnOrName, bind
+from viewtide.functions.columns import ColumnOrName, bind, or_default
+from viewtide.functions.dates import parse_instant
+from viewtide.functions.numbers import parse_whole_decimal
 
-# A variant holds at most 128 MiB. Documents that come near that are read field by field instead.
-MAX_VARIANT_BYTES = 64 * 1024**2
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+_END = "end of document"
 
-_END_MARK = "end of document"
+# Spark reads any JSON value into a string. To tell real strings from the rest, they are first given a mark.
+_MARK = "'"
+_STRING_BODY = r'((?:[^"\\]++|\\.)*+)"'
 
 
-def parse_document(text: ColumnOrName) -> Column:
-    """A variant if the text is exactly one complete JSON value, otherwise null.
+def is_json(text: ColumnOrName) -> Column:
+    """Whether a text is exactly one complete JSON value.
 
-    Spark stops reading after the first value, so the text is put in an array before a mark that has to be reached.
+    Spark stops reading after the first value, so the text is put in an array before an end that has to be reached.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return bind(
-        framed,
-        lambda frame: F.when(
-            F.try_variant_get(frame, "$[1]", "string") == _END_MARK, F.try_variant_get(frame, "$[0]", "variant")
-        ),
-    )
+    frame = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<string>", _STRICT)
+    return or_default(F.get(frame, 1) == _END, False)
+
+
+def is_object(text: ColumnOrName) -> Column:
+    """Whether a text is exactly one complete JSON object. Its values are checked and skipped, not copied."""
+    framed = F.concat(F.lit("["), _if_opens(text, "{"), F.lit(f',{{"{_END}":true}}]'))
+    return or_default(F.get(F.from_json(framed, f"array<struct<`{_END}`: boolean>>", _STRICT), 1)[_END], False)
 
 
 def parse_object(text: ColumnOrName, fields: str) -> Column:
     """A struct of the given ``name: type`` fields; null unless the text is one complete JSON object.
 
     A key that is absent or cannot be converted is null without affecting the others, and unknown keys are ignored.
+    Any value can be read as a string, and an integer may be quoted.
+    """
+    return F.when(is_object(text), _read(text, DataType.fromDDL(f"struct<{fields}>")))
+
+
+def parse_typed(text: ColumnOrName, fields: str) -> Column:
+    """Like ``parse_object`` for a flat object that is known to be valid, but a value must be of its field's kind.
+
+    Strings and instants must be JSON strings, booleans ``true`` or ``false``, and integers whole numbers.
     """
-    schema = f"struct<{fields}>"
-    streamed = F.when(F.json_object_keys(text).isNotNull(), F.from_json(text, schema))
-    whole = F.try_variant_get(parse_document(text), "$", schema)
-    return F.when(F.octet_length(text) > MAX_VARIANT_BYTES, streamed).otherwise(whole)
+    schema = DataType.fromDDL(f"struct<{fields}>")
+    as_text = StructType([StructField(_MARK + field.name, StringType()) for field in schema])
+    return bind(
+        F.from_json(_marked(_if_opens(text, "{")), as_text, _STRICT),
+        lambda raw: F.struct(*(_typed(raw[_MARK + field.name], field.dataType).alias(field.name) for field in schema)),
+    )
+
+
+def json_elements(text: ColumnOrName, key: str) -> Column:
+    """Each element of the array under a key as one line of JSON; null unless the text is an object with that array."""
+
+    def unmarked(element: Column) -> Column:
+        quoted = F.btrim(F.to_json(F.array(_string(element))), F.lit("[]"))
+        nested = F.regexp_replace(element, f'"{_MARK}{_STRING_BODY}', '"$1"')
+        return F.when(element.startswith(_MARK), quoted).otherwise(or_default(nested, "null"))
+
+    elements = F.from_json(_marked(text), f"`{_MARK}{key}` array<string>", _STRICT)[_MARK + key]
+    return F.when(is_object(text), F.transform(elements, unmarked))
+
+
+def _if_opens(text: ColumnOrName, bracket: str) -> Column:
+    trimmed = F.ltrim(text, F.lit(" \t\r\n"))
+    return F.when(trimmed.startswith(bracket), trimmed)
+
+
+def _elements(text: Column) -> Column:
+    return F.from_json(_if_opens(text, "["), "array<string>", _STRICT)
+
+
+def _with_text_leaves(kind: DataType) -> DataType:
+    if not isinstance(kind, StructType):
+        return StringType()
+    return StructType([StructField(field.name, _with_text_leaves(field.dataType)) for field in kind])
+
+
+def _read(text: ColumnOrName, kind: DataType) -> Column:
+    """Arrays are read element by element, because Spark gives up a whole array over one element of another kind."""
+    if not isinstance(kind, StructType):
+        return _converted(text, kind)
+    parsed = F.from_json(_if_opens(text, "{"), _with_text_leaves(kind), _STRICT)
+    return bind(parsed, lambda value: _converted(value, kind))
+
+
+def _converted(value: Column, kind: DataType) -> Column:
+    if kind == _with_text_leaves(kind):
+        return value
+    if isinstance(kind, StructType):
+        fields = (_converted(value[field.name], field.dataType).alias(field.name) for field in kind)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, ArrayType):
+        return F.transform(_elements(value), lambda element: _read(element, kind.elementType))
+    return parse_whole_decimal(value).try_cast(kind)
+
+
+def _marked(text: ColumnOrName) -> Column:
+    return F.regexp_replace(text, f'"{_STRING_BODY}', f'"{_MARK}$1"')
+
+
+def _string(marked: Column) -> Column:
+    return F.when(marked.startswith(_MARK), F.substr(marked, F.lit(2)))
+
+
+def _typed(marked: Column, kind: DataType) -> Column:
+    match kind:
+        case StringType():
+            return _string(marked)
+        case TimestampType():
+            return parse_instant(_string(marked))
+        case BooleanType():
+            return F.when(marked.isin("true", "false"), marked == "true")
+        case ArrayType():
+            return F.transform(_elements(marked), lambda element: _typed(element, kind.elementType))
+    return parse_whole_decimal(F.coalesce(_string(marked), marked)).try_cast(kind)

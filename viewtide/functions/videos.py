@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from viewtide.functions.columns import ColumnOrName, as_column, non_empty, or_default
-from viewtide.functions.dates import parse_instant
+from viewtide.functions.documents import parse_typed
 from viewtide.schemas import CATALOG_KEYS
 
 WATCH_URL = "https://video.example/watch?v="
@@ -55,9 +57,7 @@ def watched_video_id(url: ColumnOrName) -> Column:
     return F.when(url.contains("/watch?") & url.rlike(parameter), F.regexp_extract(url, parameter, 1))
 
 
-def catalog_field(video: ColumnOrName, key: str) -> Column:
-    """One key of a catalog video (a variant) under its column name; null if absent or not convertible."""
-    name, kind = CATALOG_KEYS[key]
-    if kind == "timestamp":
-        return parse_instant(F.try_variant_get(video, f"$.{key}", "string")).alias(name)
-    return F.try_variant_get(video, f"$.{key}", kind).alias(name)
+def catalog_video(json: ColumnOrName, keys: Collection[str] = CATALOG_KEYS) -> Column:
+    """The given keys of a catalog video's JSON under their column names; each is null if absent or of another kind."""
+    fields = ", ".join(f"{key}: {CATALOG_KEYS[key][1]}" for key in keys)
+    return parse_typed(json, fields).cast(f"struct<{', '.join(': '.join(CATALOG_KEYS[key]) for key in keys)}>")

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewtide.functions.columns import total
 from viewtide.functions.dates import Period, local_date
-from viewtide.operators.series import daily_series, dated_in, diff_with_gap
+from viewtide.operators.series import VIDEO, daily_series, dated_in, diff_with_gap
 from viewtide.workspace import materialize
 
-HISTORY_DAYS = 28
-MIN_EXAMPLES = 50
+_RIDGE = 1.0
 # The logarithm of a gain that no counter reaches; it keeps an extrapolation finite.
 _MAX_LOG_GAIN = 40.0
 
@@ -23,57 +22,58 @@ def _log_gain(gain: Column) -> Column:
     return F.log1p(F.greatest(gain, F.lit(0.0)))
 
 
-def _growth_at(cutoff: date, horizon: int) -> Column:
-    """Aggregate: a video's views on ``cutoff``, its daily rates up to then, and what it went on to gain."""
-    days_ago = F.datediff(F.lit(cutoff), "view_date")
-    rate = F.col("view_diff") / F.col("diff_days")
+def _cases(diffs: DataFrame, last_cutoff: date, horizon: int, lookback_days: int) -> DataFrame:
+    """Per video and ``cutoff``, one every ``horizon`` days: its views then, its daily rates, and its later gain."""
+    lead = F.datediff(F.lit(last_cutoff), "view_date")
+    latest, earliest = F.floor((lead - lookback_days) / horizon) + 1, F.floor(lead / horizon) + 1
+    rows = diffs.withColumn("steps_back", F.explode(F.sequence(F.greatest(latest, F.lit(0)), earliest)))
+    rows = rows.withColumn("cutoff", F.date_sub(F.lit(last_cutoff), (F.col("steps_back") * horizon).cast("int")))
+    days_ago, rate = F.datediff("cutoff", "view_date"), F.col("view_diff") / F.col("diff_days")
     views, later_views = (F.max(F.when(days_ago == ago, F.col("view_count"))) for ago in (0, -horizon))
-    return F.struct(
-        F.lit(cutoff).alias("cutoff"),
+    spans = {"latest_rate": 3, "week_rate": 7, "long_rate": lookback_days}
+    return rows.groupBy(*VIDEO, "cutoff").agg(
         views.alias("views_at_cutoff"),
         (later_views - views).alias("actual_gain"),
-        F.median(F.when(days_ago.between(0, 2), rate)).alias("latest_rate"),
-        F.median(F.when(days_ago.between(0, 6), rate)).alias("week_rate"),
-        F.median(F.when(days_ago.between(0, HISTORY_DAYS - 1), rate)).alias("month_rate"),
+        *(F.median(F.when(days_ago.between(0, days - 1), rate)).alias(name) for name, days in spans.items()),
     )
 
 
 def _features(horizon: int) -> list[Column]:
-    """The gains that three recent rates imply, then the video's size and age, all on a log scale."""
+    """The gains that three recent rates imply, then the video's size and age, all on a log scale, and a constant."""
     age = F.greatest(F.datediff("cutoff", local_date("published_at")), F.lit(0)) + 1
     age = F.when(F.col("published_at").isNull(), 365).otherwise(age)
-    month = F.coalesce("month_rate", F.col("views_at_cutoff") / age)
-    week = F.coalesce("week_rate", month)
+    long = F.coalesce("long_rate", F.col("views_at_cutoff") / age)
+    week = F.coalesce("week_rate", long)
     latest = F.coalesce("latest_rate", week)
-    implied = [_log_gain(rate * horizon) for rate in (week, latest, month)]
-    return [*implied, _log_gain(F.col("views_at_cutoff")), F.log(age), 1 / age]
+    implied = [_log_gain(rate * horizon) for rate in (week, latest, long)]
+    return [*implied, _log_gain(F.col("views_at_cutoff")), F.log(age), 1 / age, F.lit(1.0)]
 
 
-def forecast_gains(snapshots: DataFrame, videos: DataFrame, cutoff: date, horizon: int = 7) -> DataFrame:
+def _ridge(examples: DataFrame, features: list[Column], target: Column) -> list[float]:
+    """The weights of a ridge regression, from sums over the examples. All are 0 if there are none."""
+    names = [f"x{number}" for number in range(len(features) + 1)]
+    products = (total(F.col(left) * F.col(right)) for left in names[:-1] for right in names)
+    sums = np.reshape(examples.select(*features, target).toDF(*names).agg(*products).first(), (len(features), -1))
+    return np.linalg.solve(sums[:, :-1] + _RIDGE * np.eye(len(features)), sums[:, -1]).tolist()
+
+
+def forecast_gains(
+    snapshots: DataFrame, videos: DataFrame, cutoff: date, horizon: int = 7, lookback_days: int = 28
+) -> DataFrame:
     """The ``predicted_gain`` over ``horizon`` days of each video counted on ``cutoff``, beside its ``actual_gain``.
 
-    A ridge regression on log gains is fitted to the same question asked one horizon earlier, whose answer is known
-    by the cut-off, so nothing later reaches the model. With too few examples, last week's rate is carried forward.
+    Last week's rate is carried forward and corrected by a ridge regression on log gains, so few examples make a small
+    correction. The examples are the same question asked every ``horizon`` days back through the whole history. Their
+    answers are known by the cut-off, so nothing later reaches the model.
     """
-    earlier = cutoff - timedelta(horizon)
-    span = Period(earlier - timedelta(HISTORY_DAYS), cutoff + timedelta(horizon))
-    growth = (
-        diff_with_gap(daily_series(snapshots.where(dated_in(span))))
-        .groupBy("channel", "video_id")
-        .agg(F.array(_growth_at(earlier, horizon), _growth_at(cutoff, horizon)).alias("cases"))
-        .join(videos.select("video_id", "published_at"), "video_id", "left")
-    )
-    cases = materialize(
-        growth.select("channel", "video_id", "published_at", F.inline("cases")).dropna(subset=["views_at_cutoff"])
-    )
+    diffs = diff_with_gap(daily_series(snapshots.where(dated_in(Period(date.min, cutoff + timedelta(horizon))))))
+    cases = _cases(diffs, cutoff, horizon, lookback_days).dropna(subset=["views_at_cutoff"])
+    cases = materialize(cases.join(videos.select("video_id", "published_at"), "video_id", "left"))
     features = _features(horizon)
-    examples = cases.where((F.col("cutoff") == earlier) & F.col("actual_gain").isNotNull()).select(
-        array_to_vector(F.array(*features)).alias("features"), _log_gain(F.col("actual_gain")).alias("label")
-    )
-    log_gain = features[0]
-    if examples.count() >= MIN_EXAMPLES:
-        model = LinearRegression(regParam=1e-3, solver="normal").fit(examples)
-        log_gain = model.intercept + sum(float(weight) * value for weight, value in zip(model.coefficients, features))
+    carried_forward = features[0]
+    examples = cases.where((F.col("cutoff") < cutoff) & F.col("actual_gain").isNotNull())
+    weights = _ridge(examples, features, _log_gain(F.col("actual_gain")) - carried_forward)
+    log_gain = carried_forward + sum(weight * value for weight, value in zip(weights, features))
     predicted = F.expm1(F.least(F.greatest(log_gain, F.lit(0.0)), F.lit(_MAX_LOG_GAIN)))
     return cases.where(F.col("cutoff") == cutoff).select(
         "channel", "video_id", "views_at_cutoff", "actual_gain", predicted.alias("predicted_gain")

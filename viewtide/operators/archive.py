@@ -1,8 +1,6 @@
 """The store of daily CSV files, as a table with one row per file.
 
-A file is named ``CHANNEL_video_statistics_yyyyMMdd.csv`` and lies in ``primary/CHANNEL/`` (the archive), ``flat/``
-(an older folder) or ``bucket/CHANNEL/`` (the seven-column store). Names are unique, so a channel has at most one
-file per root and date.
+``functions.paths`` describes the layout. Per root and date, a channel has one plain file or one collected folder.
 """
 
 from __future__ import annotations
@@ -12,34 +10,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.functions.columns import ColumnOrName, non_empty, string_array
+from viewtide.functions.columns import non_empty, string_array
 from viewtide.functions.dates import parse_compact_day
-from viewtide.functions.delimited import csv_cells, first_line, first_position, lines
+from viewtide.functions.delimited import BOM, csv_cells, first_line, first_position, lines
 from viewtide.functions.numbers import DIGITS, parse_integer, parse_whole_decimal
+from viewtide.functions.paths import BUCKET, FLAT, NAME_INFIX, PRIMARY, plain_path
 from viewtide.functions.text import strip
 from viewtide.operators.series import add_diffs, dedup_snapshots, hot_videos, series_by_video
 from viewtide.schemas import COUNTER_HEADERS, COUNTERS, SEVEN_COLUMNS, SNAPSHOT_HEADER
 
-PRIMARY, FLAT, BUCKET = "primary", "flat", "bucket"
 FILE_KEY = ("channel", "file_date")
 
-_NAME_INFIX = "_video_statistics_"
-
-
-def snapshot_file_name(channel: ColumnOrName = "channel", file_date: ColumnOrName = "file_date") -> Column:
-    """The name of a channel's file for a ``yyyyMMdd`` date."""
-    return F.concat(channel, F.lit(_NAME_INFIX), file_date, F.lit(".csv"))
-
-
-def path_in_root(root: str = PRIMARY) -> Column:
-    """Where the file of a row's ``channel`` and ``file_date`` belongs inside a root."""
-    return snapshot_file_name() if root == FLAT else F.concat_ws("/", "channel", snapshot_file_name())
-
-
-def path_below(root: str) -> Column:
-    """The ``file_path`` of a file under ``root``, without that root."""
-    return F.substr("file_path", F.lit(len(root) + 2))
-
 
 def parse_snapshot_paths(files: DataFrame, root: str) -> DataFrame:
     """All files under a root, with the ``channel`` and ``file_date`` of their name.
@@ -47,12 +28,12 @@ def parse_snapshot_paths(files: DataFrame, root: str) -> DataFrame:
     Both are null for a file with any other name, or in a folder that disagrees with its name.
     """
     channel = "([^/]+)" if root == FLAT else r"([^/]+)/\1"
-    pattern = rf"^{root}/{channel}{_NAME_INFIX}([0-9]{{8}})\.csv\z"
+    pattern = rf"^{root}/{channel}{NAME_INFIX}([0-9]{{8}})\.csv\z"
     return files.where(F.col("file_path").startswith(f"{root}/")).withColumns(
         {
             "root": F.lit(root),
-            "channel": non_empty(F.regexp_extract("file_path", pattern, 1)),
-            "file_date": non_empty(F.regexp_extract("file_path", pattern, 2)),
+            "channel": non_empty(F.regexp_extract(plain_path(), pattern, 1)),
+            "file_date": non_empty(F.regexp_extract(plain_path(), pattern, 2)),
         }
     )
 
@@ -64,10 +45,16 @@ def snapshot_files(files: DataFrame, root: str = PRIMARY, years: Sequence[int] =
 
 
 def snapshot_manifest(files: DataFrame, years: Sequence[int] = ()) -> DataFrame:
-    """The one file to read per channel and date, the archive's before the flat folder's. Reads no content."""
+    """The one file to read per channel and date, the archive's before the flat folder's. Reads no content.
+
+    A collected folder is listed under its first file, with the size of all of them.
+    """
     both = snapshot_files(files, PRIMARY, years).unionByName(snapshot_files(files, FLAT, years))
+    copies = both.groupBy(*FILE_KEY, "root").agg(
+        F.min("file_path").alias("file_path"), F.sum("size_bytes").alias("size_bytes")
+    )
     pick = F.max_by(F.struct("root", "file_path", "size_bytes"), F.col("root") == PRIMARY)
-    picks = both.groupBy(*FILE_KEY).agg(pick.alias("pick"), (F.count("*") > 1).alias("has_copy"))
+    picks = copies.groupBy(*FILE_KEY).agg(pick.alias("pick"), (F.count("*") > 1).alias("has_copy"))
     return picks.select(*FILE_KEY, "pick.*", "has_copy")
 
 
@@ -78,14 +65,19 @@ def picked_files(files: DataFrame, years: Sequence[int] = ()) -> DataFrame:
     return archived.unionByName(only_flat)
 
 
+def unreadable(files: DataFrame) -> DataFrame:
+    """The paths of the files that could not be read."""
+    return files.where(F.col("content").isNull()).select("file_path")
+
+
 def header_cells() -> Column:
     """The cells of a file's first line, exactly as written."""
     return csv_cells(first_line("content"))
 
 
 def column_names() -> Column:
-    """The cells of a file's first line, trimmed."""
-    return F.transform(header_cells(), strip)
+    """The cells of a file's first line, trimmed, without the byte order mark that spreadsheets add."""
+    return F.transform(csv_cells(F.ltrim(first_line("content"), F.lit(BOM))), strip)
 
 
 def has_header(names: Sequence[str]) -> Column:
@@ -132,7 +124,7 @@ def scan_snapshots(files: DataFrame) -> DataFrame:
 
 def combine_snapshots(records: DataFrame) -> DataFrame:
     """The sound records of ``scan_snapshots`` as one series with its three diffs."""
-    sound = records.where(F.col("fault").isNull())
+    sound = records.where(F.col("fault").isNull()).withColumn("file_path", plain_path())
     return add_diffs(series_by_video(sound, COUNTERS, hot_videos(sound)))
 
 
@@ -144,7 +136,7 @@ def archive_row_counts(files: DataFrame) -> DataFrame:
     """The ``row_count`` of each archive file that is named for a real day; 0 if it is unreadable."""
     records = F.array_remove(F.slice(lines("content"), 2, F.octet_length("content")), "")
     row_count = F.zeroifnull(F.array_size(records)).cast("bigint")
-    return _dated(snapshot_files(files)).select("channel", "view_date", row_count.alias("row_count"))
+    return _dated(snapshot_files(files)).groupBy("channel", "view_date").agg(F.sum(row_count).alias("row_count"))
 
 
 def correction_files(files: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from viewtide.functions.dates import TOKYO, Period, local_date
 from viewtide.operators.gains import period_gains
 from viewtide.operators.ranking import number_rows, top_n
 from viewtide.operators.series import VIDEO
-from viewtide.operators.skew import prefilter
 
 
 def select_cohort(videos: DataFrame, published: Period, zone: str = TOKYO) -> DataFrame:
@@ -19,14 +18,9 @@ def select_cohort(videos: DataFrame, published: Period, zone: str = TOKYO) -> Da
     )
 
 
-def gains_of(cohort: DataFrame, snapshots: DataFrame, window: Period) -> DataFrame:
-    """``period_gains`` for at least the cohort's videos; nearly all others are dropped before the shuffle."""
-    return period_gains(prefilter(snapshots, cohort, "video_id"), window)
-
-
 def cohort_gains(cohort: DataFrame, snapshots: DataFrame, window: Period) -> DataFrame:
     """The cohort videos that have a gain in ``window`` under their own channel, with that gain."""
-    return cohort.join(gains_of(cohort, snapshots, window), list(VIDEO))
+    return cohort.join(period_gains(snapshots, window, cohort), list(VIDEO))
 
 
 def cohort_missing(cohort: DataFrame, gains: DataFrame) -> DataFrame:

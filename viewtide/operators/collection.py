@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.columns import non_empty, or_default, total
 from viewtide.functions.dates import TOKYO, local_date
+from viewtide.functions.documents import parse_object
 from viewtide.functions.numbers import parse_integer
 from viewtide.functions.videos import watch_url
 from viewtide.operators.ranking import top_n
-from viewtide.operators.responses import PAGE, RUN, page_body, page_items, pages_in, pages_of
+from viewtide.operators.responses import PAGE, RUN, is_good_page, page_body, page_items, pages_in, pages_of
 from viewtide.operators.skew import join_lookup
 from viewtide.schemas import COUNTER_HEADERS, SNAPSHOT_HEADER
 from viewtide.workspace import materialize
@@ -32,18 +35,13 @@ def daily_runs(responses: DataFrame, lag_days: int = 1, zone: str = TOKYO) -> Da
 
     It succeeded if all its pages are good and the channel lookup named an uploads playlist.
     """
-    page, is_lookup = F.col("page"), F.col("resource") == "channel"
+    is_lookup = F.col("resource") == "channel"
+    found = F.when(is_lookup, _uploads_playlist(page_body("channel"))).isNotNull()
+    videos = F.when(~is_lookup, F.array_size(parse_object("body", "items: array<string>")["items"]))
     pages = (
         pages_of(responses, *DAILY_RESOURCES)
-        .withColumn("page", page_body("channel"))
-        .select(
-            "resource",
-            *PAGE,
-            page.isNotNull().alias("good"),
-            (is_lookup & _uploads_playlist(page).isNotNull()).alias("found"),
-            F.when(~is_lookup, F.array_size(page["items"])).alias("videos"),
-        )
-        .distinct()
+        .groupBy("resource", *PAGE)
+        .agg(F.bool_and(is_good_page()).alias("good"), F.bool_or(found).alias("found"), F.max(videos).alias("videos"))
     )
     runs = pages.groupBy(*RUN).agg(
         (F.bool_and("good") & F.bool_or("found")).alias("succeeded"), total("videos").alias("video_count")
@@ -56,10 +54,12 @@ def winning_runs(runs: DataFrame) -> DataFrame:
     return runs.where("succeeded").groupBy("channel", "view_date").agg(F.max("run_at").alias("run_at"))
 
 
-def flatten_video_stats(responses: DataFrame, winners: DataFrame) -> DataFrame:
+def flatten_video_stats(
+    responses: DataFrame, winners: DataFrame, parse_counter: Callable[[Column], Column] = parse_integer
+) -> DataFrame:
     """One snapshot row per statistics item of the winning runs. A counter that the owner hides is absent, and 0."""
     counters = (
-        parse_integer(or_default(f"item.statistics.{name}", "0")).alias(SNAPSHOT_HEADER[name])
+        parse_counter(or_default(f"item.statistics.{name}", "0")).alias(SNAPSHOT_HEADER[name])
         for name in COUNTER_HEADERS
     )
     return (

@@ -12,8 +12,9 @@ from viewtide.functions.columns import or_default, total
 from viewtide.functions.dates import Period, year_month
 from viewtide.functions.labels import direction
 from viewtide.functions.numbers import percent
-from viewtide.operators.series import VIDEO, by_day, daily_series, dated_in
-from viewtide.schemas import ALL
+from viewtide.operators.series import VIDEO, by_day, dated_in, hot_videos, normalize_snapshots, series_by_video
+from viewtide.operators.skew import prefilter
+from viewtide.schemas import ALL, VIEWS
 
 GAIN_OF = {"view_diff": "views_gain", "like_diff": "likes_gain", "comment_diff": "comments_gain"}
 _SUM_OF = {
@@ -51,9 +52,14 @@ def recent_gains(diffs: DataFrame, days: int = 3) -> DataFrame:
     )
 
 
-def period_gains(snapshots: DataFrame, window: Period) -> DataFrame:
-    """Per video, the gain between its first and last known view count in ``window``, and its share of the total."""
-    series = daily_series(snapshots.where(dated_in(window))).where(F.col("view_count").isNotNull())
+def period_gains(snapshots: DataFrame, window: Period, videos: DataFrame | None = None) -> DataFrame:
+    """Per video, the gain between its first and last known view count in ``window``, and its share of the total.
+
+    If only some ``videos`` are wanted, nearly all others are dropped before the shuffle.
+    """
+    rows = snapshots.where(dated_in(window))
+    wanted = rows if videos is None else prefilter(rows, videos, "video_id")
+    series = series_by_video(normalize_snapshots(wanted), VIEWS, hot_videos(rows)).dropna(subset=["view_count"])
     ends = series.groupBy("channel", "video_id").agg(
         F.min("view_date").alias("first_date"),
         F.max("view_date").alias("last_date"),

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from viewtide.functions.columns import non_empty, or_default, string_array
 from viewtide.functions.delimited import BOM, cell_or_empty, csv_cells, csv_line, first_line, last_position, lines
+from viewtide.functions.paths import snapshot_file_name
 from viewtide.functions.text import strip
 from viewtide.functions.videos import watch_url
-from viewtide.operators.archive import FILE_KEY, column_names, has_header, snapshot_file_name
+from viewtide.operators.archive import FILE_KEY, column_names, has_header
 from viewtide.operators.ranking import ordered_list
 from viewtide.schemas import SIX_COLUMNS
 from viewtide.workspace import materialize

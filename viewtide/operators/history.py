@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtide.functions.columns import or_default, total
-from viewtide.operators.series import SERIES_KEY, by_day
+from viewtide.functions.columns import or_default
+from viewtide.functions.dates import parse_day
+from viewtide.operators.series import SERIES_KEY, VIDEO, by_day
 
 MONTH_KEY = ("channel", "video_id", "period_start")
 
 
+def day_checksums(snapshots: DataFrame) -> DataFrame:
+    """Each day's ``row_count`` and a ``checksum`` of its rows, by which a load recognises what it has seen before."""
+    texts = snapshots.groupBy("view_date").agg(F.count("*").alias("row_count"), F.sum(F.hash("*")).alias("checksum"))
+    days = texts.groupBy(parse_day("view_date").alias("view_date"))
+    return days.agg(F.sum("row_count").alias("row_count"), F.sum("checksum").alias("checksum")).dropna()
+
+
 def calendar_day_diff(series: DataFrame) -> DataFrame:
     """Add ``view_diff`` against the previous calendar day. A day without a count counts as 0 views."""
     follows_directly = F.datediff("view_date", F.lag("view_date").over(by_day())) == 1
@@ -29,37 +37,69 @@ def merge_actions(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return fresh.join(before, list(SERIES_KEY), "left").withColumn("action", action).drop("before")
 
 
-def as_periods(diffs: DataFrame, period_start: Column) -> DataFrame:
-    """Each detail row in the shape of a monthly figure that holds just that day."""
-    return diffs.select(
-        "channel",
-        "video_id",
-        period_start.alias("period_start"),
-        F.lit(1).cast("bigint").alias("observations"),
-        "view_count",
-        F.zeroifnull("view_diff").alias("view_gain"),
-        F.col("view_date").alias("last_day"),
-    )
+def _day_bit(day: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth(day))
+
+
+def _day_bits(rows: Column) -> Column:
+    return F.aggregate(rows, F.lit(0).cast("bigint"), lambda bits, row: bits.bitwiseOR(_day_bit(row.view_date)))
 
 
 def fold_into_months(monthly: DataFrame, expired: DataFrame) -> DataFrame:
-    """Monthly figures per video with the expired detail rows added.
+    """Monthly figures per video with the expired rows added, in whatever order and however often they come.
 
-    A figure remembers the ``last_day`` that it includes and ignores rows up to there, so a run that stopped between
-    saving the figures and clearing the detail does not count those days twice.
+    Within a run of consecutive counted days the diffs add up to the difference of its ends. So a month keeps only a
+    bit for each of its ``days`` and, as ``anchors``, the ends of its runs and the rows without a count: two rows for
+    a complete month. A late row always falls next to anchors. A second row for a day inside a run is ignored.
     """
-    marks = monthly.select(*MONTH_KEY, F.col("last_day").alias("folded_until"))
+    stored = monthly.select(*VIDEO, "days", F.inline("anchors"))
+    candidates = stored.unionByName(expired.withColumn("days", F.lit(0).cast("bigint")))
+    winners = candidates.groupBy(*SERIES_KEY).agg(
+        F.max("days").alias("days"), F.max(F.struct("file_path", "view_count")).alias("winner")
+    )
+    row = F.struct("view_date", "winner.view_count", "winner.file_path")
+    months = winners.groupBy(*VIDEO, F.trunc("view_date", "month").alias("period_start")).agg(
+        F.sort_array(F.collect_list(row)).alias("rows"),
+        (F.max("days") - F.sum(F.col("days").bitwiseAND(_day_bit(F.col("view_date"))))).alias("dropped"),
+    )
+
+    def outside(days: Column) -> Column:
+        return F.filter("rows", lambda row: days.bitwiseAND(_day_bit(row.view_date)) == 0)
+
+    counted_rows = F.filter("rows", lambda row: row.view_count.isNotNull())
+    counted, counts = F.col("counted"), F.col("anchors.view_count")
+    inside_runs = counted.bitwiseAND(F.shiftleft(counted, 1)).bitwiseAND(F.shiftright(counted, 1))
+    steps = F.zip_with(counts, F.slice(counts, 2, F.size(counts)), lambda before, after: or_default(after - before, 0))
     return (
-        as_periods(expired, F.trunc("view_date", "month"))
-        .join(marks, list(MONTH_KEY), "left")
-        .where(or_default(F.col("last_day") > F.col("folded_until"), True))
-        .drop("folded_until")
-        .unionByName(monthly)
-        .groupBy(*MONTH_KEY)
-        .agg(
-            F.sum("observations").alias("observations"),
-            F.max_by("view_count", F.when(F.col("view_count").isNotNull(), F.col("last_day"))).alias("view_count"),
-            total("view_gain").alias("view_gain"),
-            F.max("last_day").alias("last_day"),
+        months.withColumn("rows", outside(F.col("dropped")))
+        .withColumn("days", F.col("dropped") + _day_bits(F.col("rows")))
+        .withColumn("counted", F.col("dropped") + _day_bits(counted_rows))
+        .withColumn("anchors", outside(inside_runs))
+        .select(
+            *MONTH_KEY,
+            F.bit_count("days").alias("observations"),
+            F.try_element_at(counted_rows, F.lit(-1)).view_count.alias("view_count"),
+            F.aggregate(steps, F.lit(0).cast("bigint"), lambda gain, step: gain + step).alias("inner_gain"),
+            "days",
+            "anchors",
         )
     )
+
+
+def retained_periods(detail: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Days and months as one table. The step into each from the one before is added here, so late rows correct it."""
+    days = detail.select(
+        *VIDEO,
+        F.lit("day").alias("grain"),
+        F.col("view_date").alias("period_start"),
+        F.lit(1).cast("bigint").alias("observations"),
+        "view_count",
+        F.lit(0).cast("bigint").alias("inner_gain"),
+        F.array(F.struct("view_date", "view_count", "file_path")).alias("anchors"),
+    )
+    periods = days.union(monthly.withColumn("grain", F.lit("month")).select(days.columns))
+    first, last = F.element_at("anchors", 1), F.element_at("anchors", -1)
+    ends = periods.withColumns({"first_day": first.view_date, "opening": first.view_count, "closing": last.view_count})
+    step = F.col("opening") - F.lag("closing").over(Window.partitionBy(*VIDEO).orderBy("first_day"))
+    gain = (F.col("inner_gain") + or_default(step, 0)).alias("view_gain")
+    return ends.select("channel", "video_id", "grain", "period_start", "observations", "view_count", gain)

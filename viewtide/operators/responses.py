@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.functions.documents import parse_object
+from viewtide.functions.documents import is_object, parse_object
 from viewtide.operators.skew import join_lookup
 
 RUN = ("channel", "run_at")
@@ -58,7 +58,7 @@ def page_body(resource: str) -> Column:
 
 def is_good_page() -> Column:
     """Whether a page of any resource is good."""
-    return F.col("error").isNull() & parse_object("body", "nextPageToken: string").isNotNull()
+    return F.col("error").isNull() & is_object("body")
 
 
 def page_items(responses: DataFrame, resource: str) -> DataFrame:

@@ -44,15 +44,20 @@ def dated_in(*periods: Period) -> Column:
     """Whether a snapshot's day lies in any of the periods, tested on the text so that it reaches the Parquet scan.
 
     One junk date makes a row group's minimum and maximum useless, so the days are listed where they are few enough:
-    a list is also checked against the row group's dictionary.
+    a list is also checked against the row group's dictionary. Longer periods become a range for each form of a day.
     """
     if not periods:
         return F.lit(False)
     if sum(map(len, periods)) <= _MAX_LISTED_DAYS:
         texts = (f"'{text}'" for period in periods for day in period for text in _day_texts(day))
         return F.expr(f"view_date IN ({', '.join(texts)})")
-    day = F.replace("view_date", F.lit("-"))
-    return reduce(operator.or_, (day.between(_day_texts(p.first)[0], _day_texts(p.last)[0]) for p in periods))
+    return reduce(operator.or_, map(_within, periods))
+
+
+def _within(period: Period) -> Column:
+    (first, iso_first), (last, iso_last), text = _day_texts(period.first), _day_texts(period.last), F.col("view_date")
+    in_either_range = text.between(first, last) | text.between(iso_first, iso_last)
+    return in_either_range & F.replace(text, F.lit("-")).between(first, last)
 
 
 def _day_texts(day: date) -> tuple[str, str]:
@@ -61,7 +66,7 @@ def _day_texts(day: date) -> tuple[str, str]:
 
 def on_days(snapshots: DataFrame, days: Iterable[date]) -> DataFrame:
     """The snapshots of the given days."""
-    return snapshots.where(dated_in(*(Period(day, day) for day in days)))
+    return snapshots.where(dated_in(*Period.runs_of(days)))
 
 
 def in_years(snapshots: DataFrame, years: Iterable[int]) -> DataFrame:
@@ -112,7 +117,7 @@ def hot_videos(snapshots: DataFrame) -> list[str]:
     return _heaviest(counts, _HOT_ROWS * _HOT_SAMPLE)
 
 
-def series_by_video(rows: DataFrame, columns: Sequence[str], hot: Sequence[str]) -> DataFrame:
+def series_by_video(rows: DataFrame, columns: Sequence[str], hot: Sequence[str], keep_path: bool = False) -> DataFrame:
     """The same rows as ``dedup_snapshots``, laid out for work on each video's whole history.
 
     The rows are shuffled and sorted by video once, and later windows and aggregates per video reuse that. So that
@@ -124,12 +129,13 @@ def series_by_video(rows: DataFrame, columns: Sequence[str], hot: Sequence[str])
         rows = rows.where(~is_hot).union(dedup_snapshots(rows.where(is_hot).distinct(), columns, keep_path=True))
     winner_last = Window.partitionBy(*VIDEO).orderBy("view_date", "file_path", *columns)
     beaten = F.lead("view_date").over(winner_last).eqNullSafe(F.col("view_date"))
-    return rows.withColumn("beaten", beaten).where(~F.col("beaten")).select(*SERIES_KEY, *columns)
+    winners = rows.withColumn("beaten", beaten).where(~F.col("beaten")).drop("beaten")
+    return winners if keep_path else winners.drop("file_path")
 
 
-def daily_series(snapshots: DataFrame, columns: Sequence[str] = VIEWS) -> DataFrame:
+def daily_series(snapshots: DataFrame, columns: Sequence[str] = VIEWS, keep_path: bool = False) -> DataFrame:
     """The series of raw snapshots with the given columns, grouped and sorted by video."""
-    return series_by_video(normalize_snapshots(snapshots), columns, hot_videos(snapshots))
+    return series_by_video(normalize_snapshots(snapshots), columns, hot_videos(snapshots), keep_path)
 
 
 def add_diffs(series: DataFrame) -> DataFrame:
@@ -150,19 +156,17 @@ def diffs_within(snapshots: DataFrame, period: Period, counters: Sequence[str] =
 
 
 def diffs_since_channel_start(snapshots: DataFrame, starts: DataFrame, counters: Sequence[str] = VIEWS) -> DataFrame:
-    """Like ``diffs_within``, from each ``channel``'s own ``first_day`` to its ``latest_date``, given in ``starts``.
+    """Like ``diffs_within``, from each ``channel``'s own ``first_day`` on. The columns of ``starts`` are added.
 
-    Most channels start on nearly the same day, so the scan picks their rows by day. Only the tenth or fewer that
-    lag behind are read in full. The columns of ``starts`` are added to the rows.
+    The history is read once. A video's earlier rows all compete for the day before the start, so they shrink to one
+    before the shuffle, as does a flood of copies.
     """
-    starts = materialize(starts)
-    usual_start, last_day = starts.agg(F.percentile_approx("first_day", 0.1), F.max("latest_date")).first()
-    usual = Period(usual_start or date.max, last_day or date.max)
-    rows, hot = _rows_for_diffs(snapshots, usual, counters)
-    lagging = prefilter(fill_channel(snapshots), starts.where(F.col("first_day") < usual.first), "channel")
-    rows = rows.unionByName(dedup_snapshots(normalize_snapshots(lagging), counters, keep_path=True))
-    diffs = join_lookup(add_diffs(series_by_video(rows, counters, hot)), starts, ["channel"])
-    return diffs.where(F.col("view_date") >= F.col("first_day"))
+    rows = join_lookup(normalize_snapshots(snapshots), starts, ["channel"])
+    slotted = rows.withColumn("slot", F.greatest("view_date", F.date_sub("first_day", 1)))
+    per = [*VIDEO, "slot", *starts.drop("channel").columns]
+    winners = _greatest(slotted, ["view_date", "file_path", *counters], per).drop("slot", "file_path")
+    ordered = winners.select(*SERIES_KEY, *winners.drop(*SERIES_KEY).columns)
+    return add_diffs(ordered).where(F.col("view_date") >= F.col("first_day"))
 
 
 def _rows_for_diffs(snapshots: DataFrame, period: Period, counters: Sequence[str]) -> tuple[DataFrame, list[str]]:

@@ -7,6 +7,7 @@ sheet or a pool never holds more than one input row did.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,19 @@ POOL = ("sheet_name", "playlist_name")
 MIN_POOL = 10
 
 
+class Question(NamedTuple):
+    """Which video holds a rank in a playlist."""
+
+    playlist_name: str
+    rank_no: int
+
+    @classmethod
+    def parse(cls, text: str) -> Question:
+        """Read ``PLAYLIST:RANK``."""
+        playlist_name, _, rank_no = text.rpartition(":")
+        return cls(playlist_name, int(rank_no))
+
+
 def _text() -> Column:
     """A sheet from its header on."""
     return F.ltrim("content", F.lit(BOM + "\r\n"))
@@ -88,15 +102,16 @@ def validate_sheets(sheets: DataFrame) -> DataFrame:
     )
 
 
-def rank_pools(rows: DataFrame) -> DataFrame:
+def rank_pools(rows: DataFrame, include_blank: bool = False) -> DataFrame:
     """Each pool's first line per video, with its ``rank_no`` by gain (ties in file order) and its pool's figures.
 
     ``pool_size`` counts the pool's videos, ``pool_lines`` its lines, and ``pool_row`` is its first ``row_no``.
-    One shuffle by pool serves all of this and whatever is grouped by pool afterwards.
+    One shuffle by pool serves all of this and whatever is grouped by pool afterwards. The lines without a playlist
+    name are a pool only with ``include_blank``.
     """
     pool = Window.partitionBy(*POOL)
     return (
-        rows.where(F.col("playlist_name") != "")
+        rows.where((F.col("playlist_name") != "") | include_blank)
         .repartition(*POOL)
         .withColumns({"pool_lines": F.count("*").over(pool), "pool_row": F.min("row_no").over(pool)})
         .transform(dedup_keep_first)
@@ -171,6 +186,32 @@ def pick_ranks(ranked: DataFrame, ranks: Sequence[int], min_pool: int = MIN_POOL
     return answered.select(*POOL, "rank_no", status.alias("status"), "pick.*")
 
 
+def ask_every_sheet(sheets: DataFrame, questions: Sequence[Question]) -> DataFrame:
+    """The questions, numbered from 1, once for each sheet that has the required columns."""
+    asked = F.array(*(F.struct(F.lit(number), *map(F.lit, question)) for number, question in enumerate(questions, 1)))
+    typed = asked.cast("array<struct<question_no: int, playlist_name: string, rank_no: int>>")
+    return sheets.where(F.size(missing_columns()) == 0).select("sheet_name", F.inline(typed))
+
+
+def answer_questions(ranked: DataFrame, questions: DataFrame, size: int = 10, min_pool: int = MIN_POOL) -> DataFrame:
+    """Add to each question (``sheet_name``, ``playlist_name``, ``rank_no``) its ``pool_size`` and its answer.
+
+    ``status`` is the first that applies of ``unknown_playlist``, ``ineligible`` (a pool under ``min_pool``),
+    ``no_such_rank`` (not among the first ``size``) and ``ok``. Only then are video, title and gain given.
+    """
+    pools = ranked.where(F.col("rank_no") == 1).select(*POOL, "pool_size")
+    answers = playlist_top(ranked, size, min_pool).select(*POOL, "rank_no", "video_id", "title", "view_diff")
+    status = (
+        F.when(F.col("pool_size").isNull(), "unknown_playlist")
+        .when(F.col("pool_size") < min_pool, "ineligible")
+        .when(F.col("video_id").isNull(), "no_such_rank")
+        .otherwise("ok")
+    )
+    answered = questions.join(pools, list(POOL), "left").join(answers, [*POOL, "rank_no"], "left")
+    verdict = [F.zeroifnull("pool_size").alias("pool_size"), status.alias("status")]
+    return answered.select(*questions.columns, *verdict, "video_id", "title", "view_diff")
+
+
 def add_ranking_labels(rows: DataFrame) -> DataFrame:
     """Add ``dated_title``, ``views_label`` and the video's ``age_years`` at the end of the line's window."""
     return rows.withColumns(

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.functions.columns import or_default
+from viewtide.functions.columns import non_empty, or_default, total
 from viewtide.functions.dates import TOKYO, local_date
 from viewtide.functions.videos import watched_video_id
 from viewtide.operators.coverage import catalog_counts
@@ -35,6 +35,29 @@ def match_watch_history(history: DataFrame, videos: DataFrame) -> DataFrame:
     return plays.select("viewer_id", "watched_at", "video_id", "channel", bare_title.alias("watched_title"))
 
 
+def export_summary(history: DataFrame, videos: DataFrame) -> DataFrame:
+    """Per viewer: the entries of each kind, the videos that they name and play, and the period that they cover."""
+    per_video = history.groupBy("viewer_id", non_empty(watched_video_id("title_url")).alias("video_id")).agg(
+        F.count("*").alias("entries"),
+        F.count("title_url").alias("with_url"),
+        F.min("watched_at").alias("first"),
+        F.max("watched_at").alias("last"),
+    )
+    matched = per_video.join(videos.select("video_id", F.lit(True).alias("in_catalog")), "video_id", "left")
+    entries, is_video = F.col("entries"), F.isnotnull("video_id")
+    return matched.groupBy("viewer_id").agg(
+        total(entries).alias("entries"),
+        total(entries - F.col("with_url")).alias("no_url"),
+        total(F.when(is_video, entries)).alias("video_entries"),
+        total(F.when(~is_video, F.col("with_url"))).alias("other_entries"),
+        F.count("video_id").alias("distinct_videos"),
+        total(F.when(F.col("in_catalog"), entries)).alias("catalog_plays"),
+        F.count("in_catalog").alias("catalog_videos"),
+        F.min("first").alias("first_watched_at"),
+        F.max("last").alias("last_watched_at"),
+    )
+
+
 def play_counts(history: DataFrame, videos: DataFrame) -> DataFrame:
     """Per viewer and catalog video, the ``plays`` and when it was ``last_played``, with the columns of ``videos``."""
     played = _with_video_id(history).groupBy("viewer_id", "video_id")

@@ -9,6 +9,7 @@ from viewtide.functions.dates import Period
 from viewtide.functions.numbers import exact_percent
 from viewtide.functions.videos import LONG_FORM, classify_video_type
 from viewtide.operators import cohorts, coverage, genres
+from viewtide.operators.gains import period_gains
 from viewtide.plans.defaults import FIRST_YEAR, REPORT_WINDOW
 from viewtide.sinks.delimited import export_report, report_findings
 from viewtide.sources.tables import read_table
@@ -83,7 +84,7 @@ def anniversary_top_fifty(
     long-form, and takes halves of a percentage away from zero.
     """
     cohort = cohorts.select_cohort(read_table(spark, data_dir, "videos"), published, zone="UTC").drop("channel")
-    gains = cohorts.gains_of(cohort, read_table(spark, data_dir, "video_snapshots"), window).join(cohort, "video_id")
+    gains = period_gains(read_table(spark, data_dir, "video_snapshots"), window, cohort).join(cohort, "video_id")
     return cohorts.shared_rank_top(gains, size).select(
         "channel",
         "video_id",

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.functions.delimited import cell_or_empty
+from viewtide.functions.paths import BUCKET, path_below
 from viewtide.operators import archive, headers, quality
-from viewtide.operators.archive import BUCKET, FILE_KEY
+from viewtide.operators.archive import FILE_KEY
 from viewtide.schemas import SIX_COLUMNS, SNAPSHOT_HEADER
 from viewtide.sinks.delimited import report_findings, write_quarantine
 from viewtide.sinks.files import write_files
@@ -29,11 +30,7 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return headers.column_inventory(materialize(headers.file_columns(_archive(spark, data_dir))))
-
-
-def _unreadable(files: DataFrame) -> DataFrame:
-    return files.where(F.col("content").isNull()).select("file_path")
+    return headers.column_inventory(materialize(headers.file_columns(_archive(spark, data_dir)).distinct()))
 
 
 def snapshot_manifest(spark: SparkSession, data_dir: str, *, years: Sequence[int] = (2025, 2026)) -> DataFrame:
@@ -52,7 +49,7 @@ def archive_load(
     output_dir = output_folder(spark, output_dir, "archive_load")
     files = archive.picked_files(read_table(spark, data_dir, "snapshot_files"), years)
     records = materialize(archive.scan_snapshots(files))
-    report_findings(_unreadable(files), output_dir, "unreadable_files")
+    report_findings(archive.unreadable(files), output_dir, "unreadable_files")
     report_findings(records.select("file_path", "line_no", "fault").dropna(), output_dir, "records_left_out")
     return archive.combine_snapshots(records)
 
@@ -91,14 +88,14 @@ def clean_archive(spark: SparkSession, data_dir: str, output_dir: str, *, apply:
     cleaned = headers.align_schema(originals)
     if apply:
         column_inventory(spark, data_dir, output_dir)
-        report_findings(_unreadable(originals), output_dir, "unreadable_files")
+        report_findings(archive.unreadable(originals), output_dir, "unreadable_files")
         write_files(originals, f"{output_dir}/backup", overwrite=False)
         cleaned = materialize(cleaned)
         if not cleaned.where(~archive.has_header(SIX_COLUMNS)).isEmpty():
             raise RuntimeError("a rewritten file does not have the six-column header; nothing was published")
         log.info("published %d files", write_files(cleaned, f"{output_dir}/published"))
     else:
-        log.warning("dry run, nothing is written; %d files cannot be read", _unreadable(originals).count())
+        log.warning("dry run, nothing is written; %d files cannot be read", archive.unreadable(originals).count())
     cells = (cell_or_empty("cells", place).alias(SNAPSHOT_HEADER[name]) for place, name in enumerate(SIX_COLUMNS))
     return archive.csv_records(cleaned).select(*FILE_KEY, *cells)
 
@@ -141,4 +138,4 @@ def bucket_rows(spark: SparkSession, data_dir: str, *, strict: bool = False) ->
     """
     files = _bucket(spark, data_dir)
     rows = quality.scan_snapshots_strict(files if strict else quality.sound_files(files))
-    return rows.withColumn("file_path", archive.path_below(BUCKET))
+    return rows.withColumn("file_path", path_below(BUCKET))

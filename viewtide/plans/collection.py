@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from viewtide.functions.columns import total
 from viewtide.functions.dates import Period, local_date, parse_compact_day
+from viewtide.functions.paths import BUCKET, FLAT, PRIMARY
 from viewtide.operators import collection, quality
-from viewtide.operators.archive import FLAT, PRIMARY
 from viewtide.operators.catalog import is_valid_catalog
+from viewtide.plans.defaults import ARRIVAL_DAY, day_or_default
+from viewtide.plans.runs import judge_runs
 from viewtide.schemas import COUNTERS, SIX_COLUMNS
 from viewtide.sinks.delimited import report_findings
 from viewtide.sinks.snapshots import write_snapshots
@@ -22,36 +24,23 @@ from viewtide.workspace import materialize, output_folder
 
 
 class CollectionFailed(RuntimeError):
-    """Some channel has no successful run on a scheduled day, so the day should be tried again."""
-
-
-def _collect(
-    spark: SparkSession, data_dir: str, output_dir: str, days: Period | None, lag_days: int
-) -> tuple[DataFrame, DataFrame]:
-    """The snapshot rows of the registered channels and the runs that they come from. Failed runs are reported."""
-    responses = read_table(spark, data_dir, "api_responses")
-    if days is not None:
-        responses = responses.where(days.shifted(lag_days).covers_instant("run_at"))
-    registry = read_table(spark, data_dir, "channels")
-    runs = materialize(collection.daily_runs(responses, lag_days).join(registry, "channel", "left_semi"))
-    report_findings(runs.where(~F.col("succeeded")).select("channel", "view_date", "run_at"), output_dir, "failed_runs")
-    winners = collection.winning_runs(runs)
-    return collection.flatten_video_stats(responses, winners), winners
+    """Some channel's day was not collected or not stored, so it should be tried again."""
 
 
 def daily_stats_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, days: Period | None = None
 ) -> DataFrame:
-    """Write one seven-column snapshot per registered channel and day to ``snapshots/`` and read them back.
+    """Write one seven-column snapshot per registered channel and day to ``bucket/`` and read them back.
 
     The scheduled run starts after midnight, so it records the day before. The latest successful attempt replaces
     its channel-day; a failed one writes nothing, removes nothing and does not hold up other channels. A daily
-    schedule passes ``days`` so that only those are read and written.
+    schedule passes ``days`` so that only those are read and written. ``output_dir`` is then a data folder whose
+    ``video_snapshots`` the analyses can read.
     """
     output_dir = output_folder(spark, output_dir, "daily_stats_ingest")
-    rows, winners = _collect(spark, data_dir, output_dir, days, lag_days=1)
-    write_snapshots(rows, f"{output_dir}/snapshots", winners)
-    return read_snapshots(spark, f"{output_dir}/snapshots").select(
+    responses, winners = judge_runs(spark, data_dir, output_dir, days, lag_days=1)
+    write_snapshots(collection.flatten_video_stats(responses, winners), f"{output_dir}/{BUCKET}", winners)
+    return read_snapshots(spark, f"{output_dir}/{BUCKET}", days=days).select(
         "channel", parse_compact_day("view_date").alias("view_date"), "video_id", *COUNTERS, "video_url"
     )
 
@@ -67,15 +56,16 @@ def manual_collect_dual_write(
     """Publish a hand-started collection as six-column snapshots, and confirm its arrival per root, channel and day.
 
     The figures are stamped with the day of the run itself. They go to ``primary/`` and, unless ``dual_write`` is
-    off, to ``flat/`` as well.
+    off, to ``flat/`` as well, where the archive jobs read them together with the older files.
     """
     output_dir = output_folder(spark, output_dir, "manual_collect_dual_write")
-    rows, winners = _collect(spark, data_dir, output_dir, days, lag_days=0)
-    rows = materialize(rows)
+    responses, winners = judge_runs(spark, data_dir, output_dir, days, lag_days=0)
+    rows = materialize(collection.flatten_video_stats(responses, winners))
     arrivals = []
     for root in (PRIMARY, FLAT) if dual_write else (PRIMARY,):
         write_snapshots(rows, f"{output_dir}/{root}", winners, SIX_COLUMNS)
-        arrivals.append(read_snapshots(spark, f"{output_dir}/{root}", SIX_COLUMNS).withColumn("root", F.lit(root)))
+        written = read_snapshots(spark, f"{output_dir}/{root}", SIX_COLUMNS, days)
+        arrivals.append(written.withColumn("root", F.lit(root)))
     return (
         reduce(DataFrame.unionByName, arrivals)
         .groupBy("root", "channel", parse_compact_day("view_date").alias("view_date"))
@@ -115,7 +105,7 @@ def channel_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.flatten_channels(read_table(spark, data_dir, "api_responses"), registry)
 
 
-def arrival_check(spark: SparkSession, data_dir: str, *, day: date = date(2026, 1, 6)) -> DataFrame:
+def arrival_check(spark: SparkSession, data_dir: str, *, day: date | None = None) -> DataFrame:
     """Whether each registered channel's file for a day has arrived in both folders, and how large it is."""
-    registry = read_table(spark, data_dir, "channels")
-    return quality.arrival_check(registry, read_table(spark, data_dir, "snapshot_files"), day)
+    registry, files = read_table(spark, data_dir, "channels"), read_table(spark, data_dir, "snapshot_files")
+    return quality.arrival_check(registry, files, day_or_default(day, ARRIVAL_DAY, "day"))

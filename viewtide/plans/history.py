@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +12,9 @@ from pyspark.sql import functions as F
 
 from viewtide.functions.dates import Period
 from viewtide.operators import archive, collection, history
-from viewtide.operators.coverage import latest_day
-from viewtide.operators.series import SERIES_KEY, add_diffs, daily_series, dated_in, diff_with_gap, diffs_within
-from viewtide.schemas import COUNTERS
+from viewtide.operators.series import SERIES_KEY, daily_series, dated_in, diff_with_gap, on_days
+from viewtide.schemas import COUNTERS, VIEWS
+from viewtide.sinks.layers import LayeredTable
 from viewtide.sinks.table import StoredTable
 from viewtide.sources.tables import read_table
 from viewtide.workspace import materialize, output_folder
@@ -22,9 +24,10 @@ log = logging.getLogger(__name__)
 _KEY_SCHEMA = "channel string, video_id string, view_date date"
 _COUNTER_SCHEMA = "view_count bigint, like_count bigint, comment_count bigint"
 _MONTHLY_SCHEMA = (
-    "channel string, video_id string, period_start date, observations bigint, view_count bigint, view_gain bigint, "
-    "last_day date"
+    "channel string, video_id string, period_start date, observations bigint, view_count bigint, inner_gain bigint, "
+    "days bigint, anchors array<struct<view_date: date, view_count: bigint, file_path: string>>"
 )
+_CHECKSUM_SCHEMA = "view_date date, row_count bigint, checksum bigint"
 
 
 def snapshot_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,62 +87,81 @@ def snapshot_restatement(spark: SparkSession, data_dir: str, output_dir: str | N
     return diff_with_gap(table.read().select(*SERIES_KEY, "view_count", "restated"))
 
 
+@contextmanager
+def _loading(snapshots: DataFrame, counters: Sequence[str], table: StoredTable) -> Iterator[list[date]]:
+    """The days whose snapshots ``table`` has not loaded in this form. They count as loaded after the block."""
+    loaded = LayeredTable(table.spark, f"{table.path}_loads", _CHECKSUM_SCHEMA)
+    checksums = history.day_checksums(snapshots.select(*SERIES_KEY, *counters, "file_path"))
+    news = materialize(checksums.subtract(loaded.read()))
+    days = [row.view_date for row in news.collect()]
+    yield days
+    if days:
+        loaded.append(news)
+
+
+def _merged_series(stored: DataFrame, snapshots: DataFrame, counters: Sequence[str]) -> DataFrame:
+    """Stored rows and new snapshots as one series, in which they compete by their ``file_path`` as usual."""
+    as_snapshots = stored.withColumn("view_date", F.col("view_date").cast("string"))
+    return daily_series(snapshots.unionByName(as_snapshots, allowMissingColumns=True), counters, keep_path=True)
+
+
 def stored_diff_append(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, through: date = date.max
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    since: date = date.min,
+    through: date = date.max,
 ) -> DataFrame:
-    """Append the days up to ``through`` that the table ``summary/`` lacks, each with its diff to the day before.
+    """Add the snapshots from ``since`` to ``through`` to the table ``summary/``, each with its diff to the day before.
 
     The diff is stored, and a missing previous day counts as 0. Rows without a view count are skipped and counted.
+    Only days that bring something new are written; a late row joins its day and corrects the diff of the next.
     """
     output_dir = output_folder(spark, output_dir, "stored_diff_append")
-    schema = f"{_KEY_SCHEMA}, {_COUNTER_SCHEMA}, view_diff bigint"
+    schema = f"{_KEY_SCHEMA}, {_COUNTER_SCHEMA}, view_diff bigint, file_path string"
     table = StoredTable.by_day(spark, f"{output_dir}/summary", schema, "view_date")
-    missing = Period(date.min, through).without(table.days())
-    days_before = [period.first - timedelta(1) for period in missing if period.first > date.min]
-    stored = table.read(days_before).withColumn("view_date", F.col("view_date").cast("string"))
-    snapshots = read_table(spark, data_dir, "video_snapshots").where(dated_in(*missing))
-    series = daily_series(snapshots.unionByName(stored, allowMissingColumns=True), COUNTERS)
-    new_rows = materialize(history.calendar_day_diff(series).where(~F.col("view_date").isin(days_before)))
-
-    if skipped := new_rows.where(F.col("view_count").isNull()).count():
-        log.warning("rows without a view count: %d, not loaded", skipped)
-    table.overwrite_partitions(new_rows.dropna(subset=["view_count"]))
-    return table.read()
+    snapshots = read_table(spark, data_dir, "video_snapshots").where(dated_in(Period(since, through)))
+    with _loading(snapshots, COUNTERS, table) as days:
+        numbers = {day.toordinal() for day in days}
+        following = {day for day in table.days() if day.toordinal() - 1 in numbers}
+        preceding = {day for day in table.days() if day.toordinal() + 1 in numbers} - {*days, *following}
+        series = _merged_series(table.read({*preceding, *days, *following}), on_days(snapshots, days), COUNTERS)
+        rows = materialize(history.calendar_day_diff(series).where(~F.col("view_date").isin(list(preceding))))
+        if skipped := rows.where(F.col("view_count").isNull()).count():
+            log.warning("rows without a view count: %d, not loaded", skipped)
+        table.rewrite(rows.dropna(subset=["view_count"]), {*days, *following})
+    return table.read().drop("file_path")
 
 
 def snapshot_retention(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, keep_days: int = 30
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, keep_days: int = 30, since: date = date.min
 ) -> DataFrame:
     """Keep the last ``keep_days`` days in the table ``detail/`` and reduce older ones to figures in ``monthly/``.
 
-    Each run takes in the days after those already stored. The monthly figures are saved before any day is cleared,
-    and repeating a run, finished or not, changes nothing more.
+    Each run takes in what is new from ``since`` on, however late, and needs no snapshot that an earlier run has seen.
+    The monthly figures are saved before any day is cleared, and repeating a run, finished or not, changes nothing more.
     """
     if keep_days < 1:
         raise ValueError("keep_days must be at least 1")
     output_dir = output_folder(spark, output_dir, "snapshot_retention")
-    schema = f"{_KEY_SCHEMA}, view_count bigint, view_diff bigint"
+    schema = f"{_KEY_SCHEMA}, view_count bigint, file_path string"
     detail = StoredTable.by_day(spark, f"{output_dir}/detail", schema, "view_date")
     monthly = StoredTable.by_day(spark, f"{output_dir}/monthly", _MONTHLY_SCHEMA, "period_start")
-    snapshots = read_table(spark, data_dir, "video_snapshots")
-    stored_days = detail.days()
-    if latest := max(filter(None, [latest_day(snapshots), *stored_days]), default=None):
-        if stored_days:
-            incoming = diffs_within(snapshots, Period(max(stored_days) + timedelta(1), date.max))
-        else:
-            incoming = add_diffs(daily_series(snapshots))
-        _retain(detail, monthly, materialize(incoming), first_kept=latest - timedelta(keep_days - 1))
-
-    days = history.as_periods(detail.read(), F.col("view_date")).withColumn("grain", F.lit("day"))
-    periods = days.unionByName(monthly.read().withColumn("grain", F.lit("month")))
-    return periods.select("channel", "video_id", "grain", "period_start", "observations", "view_count", "view_gain")
-
-
-def _retain(detail: StoredTable, monthly: StoredTable, incoming: DataFrame, first_kept: date) -> None:
-    """Fold the stored and incoming days before ``first_kept`` into the months, then swap them for the new days."""
+    snapshots = read_table(spark, data_dir, "video_snapshots").where(dated_in(Period(since, date.max)))
+    with _loading(snapshots, VIEWS, detail) as days:
+        if latest := max([*days, *detail.days()], default=None):
+            _retain(detail, monthly, snapshots, days, first_kept=latest - timedelta(keep_days - 1))
+    return history.retained_periods(detail.read(), monthly.read())
+
+
+def _retain(
+    detail: StoredTable, monthly: StoredTable, snapshots: DataFrame, days: list[date], first_kept: date
+) -> None:
+    """Fold the stored and new rows before ``first_kept`` into the months, then swap them for the other new ones."""
     is_expired = F.col("view_date") < first_kept
-    outgoing = detail.read().where(is_expired)
-    expired = outgoing.unionByName(incoming.where(is_expired))
-    months = monthly.partitions_of(expired.withColumn("period_start", F.trunc("view_date", "month")))
-    monthly.rewrite(history.fold_into_months(monthly.read(months), expired))
-    detail.rewrite(incoming.where(~is_expired), detail.partitions_of(outgoing))
+    touched = {*days, *detail.partitions_of(detail.read().where(is_expired))}
+    series = materialize(_merged_series(detail.read(touched), on_days(snapshots, days), VIEWS))
+    months = {day.replace(day=1) for day in touched if day < first_kept}
+    monthly.rewrite(history.fold_into_months(monthly.read(months), series.where(is_expired)), months)
+    detail.rewrite(series.where(~is_expired), touched)

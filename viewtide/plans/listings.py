@@ -13,7 +13,7 @@ from viewtide.operators import listings, playlist_graph
 from viewtide.operators.responses import latest_complete_runs, pages_in
 from viewtide.schemas import TABLES
 from viewtide.sinks.delimited import TSV, export_report, report_findings, write_csv_partitions
-from viewtide.sinks.table import StoredTable
+from viewtide.sinks.layers import LayeredTable, latest_update
 from viewtide.sources.delimited import read_csv
 from viewtide.sources.tables import read_table
 from viewtide.workspace import materialize, output_folder
@@ -61,9 +61,9 @@ def playlist_map_cached(
     Returns, per channel, where this call found the map and how large it is.
     """
     output_dir = output_folder(spark, output_dir, "playlist_map_cached")
-    store = StoredTable.by_hash(spark, f"{output_dir}/playlist_maps", TABLES["playlist_entries"], "channel")
-    if not store.is_seeded():
-        store.seed(read_table(spark, data_dir, "playlist_entries"))
+    store = LayeredTable(spark, f"{output_dir}/playlist_maps", TABLES["playlist_entries"], latest_update(["channel"]))
+    if store.is_new():
+        store.append(read_table(spark, data_dir, "playlist_entries"))
     registry = read_table(spark, data_dir, "channels").select("channel")
     saved = store.read().select("channel").distinct().where(~F.col("channel").isin(list(refresh)))
 
@@ -75,7 +75,7 @@ def playlist_map_cached(
         pages = pages_in(responses, runs)
         entries = listings.flatten_memberships(pages, listings.playlist_fetches(pages))
         # A row without a playlist records that the channel's map was built, even if the map is empty.
-        store.replace(entries.unionByName(built, allowMissingColumns=True), scope=built)
+        store.append(entries.unionByName(built, allowMissingColumns=True))
 
     sizes = store.read().groupBy("channel").agg(
         F.count("playlist_id").alias("entry_count"), F.count_distinct(non_empty("playlist_title")).alias("title_count")

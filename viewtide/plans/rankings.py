@@ -16,6 +16,7 @@ from viewtide.models.forecast import forecast_gains
 from viewtide.operators import boards, coverage, enrichment, gains, series
 from viewtide.operators.ranking import top_n
 from viewtide.operators.series import SERIES_KEY, add_diffs, daily_series
+from viewtide.plans.defaults import FORECAST_CUTOFF, day_or_default
 from viewtide.schemas import COUNTERS, VIEWS
 from viewtide.sources.tables import read_table
 from viewtide.workspace import materialize
@@ -48,7 +49,7 @@ def latest_common_snapshots(spark: SparkSession, data_dir: str, *, days: int = 2
 
 
 def daily_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every video's plain view gain between the two latest common days. Reads only those days."""
+    """Every video's plain view gain between the two latest common days. Shuffles only those days."""
     snapshots = read_table(spark, data_dir, "video_snapshots")
     days = _common_days(snapshots)[:2]
     return gains.daily_diff(_series_on(snapshots, days), days)
@@ -85,7 +86,7 @@ def view_trend_report(
     """Each channel's four trend boards: last month's view, like and comment gains, and the latest rise in views."""
     snapshots = series.in_years(read_table(spark, data_dir, "video_snapshots"), years)
     months = gains.last_complete_month(coverage.latest_days(snapshots)).withColumn("first_day", F.col("month_start"))
-    diffs = materialize(series.diffs_since_channel_start(snapshots, months, COUNTERS))
+    diffs = series.diffs_since_channel_start(snapshots, months, COUNTERS)
     entries = boards.monthly_top(gains.monthly_gains(diffs), size).unionByName(
         boards.recent_gain_top(gains.recent_gains(diffs), size)
     )
@@ -103,6 +104,14 @@ def day_top_twenty(spark: SparkSession, data_dir: str, *, day: date | None = Non
     return titled.select("rank_no", "view_date", "channel", "video_id", "title", "view_count", "view_diff")
 
 
+def daily_leaders(spark: SparkSession, data_dir: str, *, size: int = 20) -> DataFrame:
+    """The largest view gains of every day across all channels, with titles and the days that each gain covers."""
+    diffs = series.diff_with_gap(daily_series(read_table(spark, data_dir, "video_snapshots")))
+    leaders = top_n(diffs, size, [F.desc_nulls_last("view_diff"), "channel", "video_id"], per=["view_date"])
+    titled = enrichment.add_titles(leaders, read_table(spark, data_dir, "videos"))
+    return titled.select("view_date", "rank_no", "channel", "video_id", "title", "view_count", "view_diff", "diff_days")
+
+
 def labelled_video_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every video's latest observation with title, type, links and labels, ready for a ranking table."""
     latest = series.latest_rows(add_diffs(daily_series(read_table(spark, data_dir, "video_snapshots"))))
@@ -113,8 +122,11 @@ def labelled_video_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def view_forecast(
-    spark: SparkSession, data_dir: str, *, cutoff: date = date(2026, 8, 21), horizon: int = 7
+    spark: SparkSession, data_dir: str, *, cutoff: date | None = None, horizon: int = 7, lookback_days: int = 28
 ) -> DataFrame:
-    """Predict every video's views over the days after a cut-off, beside what happened where that is known."""
-    snapshots = read_table(spark, data_dir, "video_snapshots")
-    return forecast_gains(snapshots, read_table(spark, data_dir, "videos"), cutoff, horizon)
+    """Predict every video's views over the days after a cut-off, beside what happened where that is known.
+
+    A prediction rests on the ``lookback_days`` up to the cut-off, and the model is fitted on the whole history before.
+    """
+    snapshots, videos = read_table(spark, data_dir, "video_snapshots"), read_table(spark, data_dir, "videos")
+    return forecast_gains(snapshots, videos, day_or_default(cutoff, FORECAST_CUTOFF, "cutoff"), horizon, lookback_days)

@@ -66,6 +66,13 @@ SELECT e.channel, board,
        video_id, coalesce(title, video_id) AS title, score
 FROM entries e LEFT JOIN videos USING (video_id) QUALIFY rank_no <= 10"""
 
+DAILY_LEADERS = f"""
+WITH {DIFFS}
+SELECT view_date,
+       (row_number() OVER (PARTITION BY view_date ORDER BY view_diff DESC, diffs.channel, video_id))::INT AS rank_no,
+       diffs.channel, video_id, title, view_count, view_diff, diff_days
+FROM diffs LEFT JOIN videos USING (video_id) QUALIFY rank_no <= 20"""
+
 DAY_TOP_TWENTY = f"""
 WITH {DIFFS}
 SELECT (row_number() OVER (ORDER BY view_diff DESC, diffs.channel, video_id))::INT AS rank_no, view_date,

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from viewtide.functions.dates import Period
 from viewtide.operators import cohorts, sheets
-from viewtide.operators.sheets import MIN_POOL, POOL
+from viewtide.operators.sheets import MIN_POOL, POOL, Question
 from viewtide.plans.defaults import FIRST_YEAR, REPORT_WINDOW
+from viewtide.schemas import SHEET_COLUMNS
 from viewtide.sinks.delimited import TSV, UNQUOTED_TSV, export_report, report_findings
-from viewtide.sources.files import load_folder
+from viewtide.sources.delimited import read_csv
 from viewtide.sources.tables import read_table
 from viewtide.workspace import materialize, output_folder
 
@@ -58,16 +59,17 @@ def playlist_top_ten(
     min_pool: int = MIN_POOL,
     only_playlists: Sequence[str] = (),
     day_first: bool = False,
+    include_blank: bool = False,
 ) -> DataFrame:
     """The videos with the largest view gain in every large enough playlist of every sheet.
 
     Rejected sheets with their missing columns, skipped playlists, repeated videos, differing windows and odd dates
-    are reported under ``sheet_warnings``.
+    are reported under ``sheet_warnings``. ``include_blank`` ranks the lines without a playlist name too.
     """
     output_dir = output_folder(spark, output_dir, "playlist_top_ten")
     files = read_table(spark, data_dir, "ranking_sheets")
     lines = materialize(sheets.scan_ranking_tsv(files, day_first))
-    ranked = sheets.rank_pools(lines)
+    ranked = sheets.rank_pools(lines, include_blank)
     pools = materialize(sheets.playlist_meta(ranked, min_pool, only_playlists))
     report_findings(_sheet_warnings(files, lines, pools), output_dir, "sheet_warnings")
     leaders = sheets.playlist_top(ranked, size, min_pool, only_playlists)
@@ -101,6 +103,34 @@ def quiz_rank_picks(
     return sheets.pick_ranks(sheets.rank_pools(_lines(spark, data_dir)), ranks, min_pool)
 
 
+def quiz_answer_key(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    questions: Sequence[Question] | DataFrame,
+    include_blank: bool = False,
+    size: int = 10,
+    min_pool: int = MIN_POOL,
+) -> DataFrame:
+    """Answer quiz questions that each name a playlist and a rank, and export the key in question order as TSV.
+
+    A list of questions is put to every sheet that has the required columns. A table of them (``sheet_name``,
+    ``question_no``, ``playlist_name``, ``rank_no``) can ask each sheet its own. Those without an answer are reported
+    with the reason. The empty playlist name is known only with ``include_blank``.
+    """
+    output_dir = output_folder(spark, output_dir, "quiz_answer_key")
+    files = read_table(spark, data_dir, "ranking_sheets")
+    if not isinstance(questions, DataFrame):
+        questions = sheets.ask_every_sheet(files, questions)
+    ranked = sheets.rank_pools(sheets.scan_ranking_tsv(files), include_blank)
+    key = materialize(sheets.answer_questions(ranked, questions, size, min_pool))
+    unanswered = key.where(F.col("status") != "ok").select(*questions.columns, "status")
+    report_findings(unanswered, output_dir, "unanswered_questions")
+    export_report(key.orderBy("sheet_name", "question_no"), f"{output_dir}/answer_key", TSV)
+    return key
+
+
 def sheet_labels(spark: SparkSession, data_dir: str, *, day_first: bool = False) -> DataFrame:
     """Every sheet line with its publish date repaired and its report labels: dated title, views and age."""
     labelled = sheets.add_ranking_labels(_lines(spark, data_dir, day_first))
@@ -130,19 +160,17 @@ def ranking_sheet_build(
     ordered = lines.orderBy("channel", F.desc("view_diff"), "videoid", "playlist_name")
     folder = export_report(ordered, f"{output_dir}/ranking_sheets", UNQUOTED_TSV, per=["channel"])
 
-    texts = load_folder(spark, folder, "text", "content string, channel string", wholetext=True)
-    written = materialize(texts.fillna("").withColumnRenamed("channel", "sheet_name"))
-    if not sheets.rejected_sheets(written).isEmpty():
-        raise RuntimeError(f"a sheet in {folder} lacks required columns")
-    return sheets.scan_ranking_tsv(written).select(
-        F.col("sheet_name").alias("channel"),
-        "video_id",
+    schema = lines.select(*SHEET_COLUMNS, "channel").schema.toNullable().toDDL()
+    written = read_csv(spark, folder, schema, sep="\t", quote="", multiLine=False, enforceSchema=False)
+    return written.fillna("").select(
+        "channel",
+        F.col("videoid").alias("video_id"),
         "playlist_name",
         "title",
-        F.col("publish_text").alias("publish_date"),
+        "publish_date",
         "from_view_date",
-        F.col("from_view_count").cast("bigint"),
+        "from_view_count",
         "to_view_date",
-        F.col("to_view_count").cast("bigint"),
+        "to_view_count",
         "view_diff",
     )

@@ -2,7 +2,7 @@
 
 from viewtide.plans.shared_sql import COHORT
 
-_LINES = r"""
+SHEET_LINES = r"""
 sheets AS (
     SELECT sheet_name,
            [string_split(line, chr(9))
@@ -31,7 +31,7 @@ lines AS (
                     THEN try_strptime(replace(written, '/', '-'), '%m-%d-%Y') END::DATE AS publish_date
     FROM cells)"""
 
-_POOLS = f"""{_LINES},
+_POOLS = f"""{SHEET_LINES},
 kept AS (
     SELECT *, count(*) OVER (PARTITION BY sheet_name, playlist_name, video_id) - 1 AS repeats
     FROM lines WHERE playlist_name <> ''
@@ -42,7 +42,7 @@ ranked AS (
     FROM kept WINDOW pool AS (PARTITION BY sheet_name, playlist_name))"""
 
 SHEET_VALIDATION = f"""
-WITH {_LINES}
+WITH {SHEET_LINES}
 SELECT sheet_name, missing_columns = [] AS accepted, missing_columns, if(accepted, count(row_no), NULL) AS row_count,
        if(accepted, count(DISTINCT video_id), NULL) AS video_count,
        if(accepted, count(*) FILTER (NOT is_number), NULL) AS bad_gains
@@ -82,7 +82,7 @@ SELECT sheet_name, playlist_name, rank_no,
 FROM asked LEFT JOIN ranked USING (sheet_name, playlist_name, rank_no)"""
 
 SHEET_LABELS = f"""
-WITH {_LINES}
+WITH {SHEET_LINES}
 SELECT sheet_name, row_no, publish_date, title || coalesce(strftime(publish_date, '（%Y.%m.%d）'), '') AS dated_title,
        view_diff,
        if(view_diff >= 10000, printf('約%.1f万回', view_diff / 10000),
@@ -91,7 +91,7 @@ SELECT sheet_name, row_no, publish_date, title || coalesce(strftime(publish_date
 FROM lines"""
 
 PUBLISH_DATE_AUDIT = f"""
-WITH {_LINES}
+WITH {SHEET_LINES}
 SELECT sheet_name, if(publish_date IS NULL, 'unparseable', 'nonstandard') AS problem, count(*) AS line_count,
        list(written ORDER BY row_no)[:3] AS examples
 FROM lines WHERE written IS DISTINCT FROM publish_date::VARCHAR GROUP BY ALL"""

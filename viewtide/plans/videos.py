@@ -12,7 +12,7 @@ from viewtide.models.genre_model import predict_genres
 from viewtide.operators import uploads
 from viewtide.operators.genres import UNCLASSIFIED, GenreRule, add_genre, genre_name, load_rules
 from viewtide.operators.playlist_graph import nearest_rules
-from viewtide.plans.defaults import UPLOAD_CALENDAR
+from viewtide.plans.defaults import NEW_ARRIVALS_DAY, UPLOAD_CALENDAR, day_or_default
 from viewtide.sources.tables import read_table
 from viewtide.workspace import materialize
 
@@ -67,7 +67,8 @@ def upload_calendar(spark: SparkSession, data_dir: str, *, period: Period = UPLO
     return uploads.upload_calendar(read_table(spark, data_dir, "videos"), period)
 
 
-def new_arrivals(spark: SparkSession, data_dir: str, *, today: date = date(2026, 8, 27)) -> DataFrame:
+def new_arrivals(spark: SparkSession, data_dir: str, *, today: date | None = None) -> DataFrame:
     """The new videos of yesterday, this week and this month."""
+    today = day_or_default(today, NEW_ARRIVALS_DAY, "today")
     arrivals = uploads.new_arrivals(read_table(spark, data_dir, "videos"), today)
     return arrivals.select("video_id", "channel", "title", "published_date", "bucket")

@@ -8,11 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.functions.dates import Period, day_start, local_text
+from viewtide.functions.dates import Period, day_start, local_date, local_text
 from viewtide.models.suggestions import suggest_unwatched
 from viewtide.operators import viewers
-from viewtide.plans.defaults import WATCH_PERIOD
-from viewtide.sources.tables import read_table
+from viewtide.plans.defaults import SUGGESTIONS_CUTOFF, WATCH_PERIOD, day_or_default
+from viewtide.sinks.delimited import report_findings
+from viewtide.sources.exports import scan_watch_exports
+from viewtide.sources.tables import WATCH_EXPORTS, read_table
+from viewtide.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +24,21 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "watch_history"), read_table(spark, data_dir, "videos")
 
 
+def watch_export_import(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, export_dir: str | None = None
+) -> DataFrame:
+    """Import the viewers' exported JSON files, and report per viewer what was kept, dropped and found in the catalog.
+
+    The files ``VIEWER_ID.json`` lie in ``export_dir``, by default ``watch_exports/`` in the data folder, where the
+    other viewer jobs read them in place of ``watch_history``. Broken and misnamed files are reported and left out.
+    """
+    output_dir = output_folder(spark, output_dir, "watch_export_import")
+    entries = materialize(scan_watch_exports(spark, export_dir or f"{data_dir}/{WATCH_EXPORTS}"))
+    usable = F.isnotnull("viewer_id") & F.isnotnull("watched_at")
+    report_findings(entries.where(~usable).groupBy("file_path").count(), output_dir, "unusable_exports")
+    return viewers.export_summary(entries.where(usable), read_table(spark, data_dir, "videos"))
+
+
 def watch_history_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays in histories of either language, each with the channel of its video."""
     return viewers.match_watch_history(*_inputs(spark, data_dir))
@@ -56,19 +74,25 @@ def repeat_suggestions(
     spark: SparkSession,
     data_dir: str,
     *,
-    today: date = date(2026, 9, 2),
+    today: date | None = None,
     min_plays: int = 2,
     rest_days: int = 30,
     size: int = 10,
 ) -> DataFrame:
-    """Each viewer's favourites that are due for another play: watched repeatedly, but not for ``rest_days``."""
-    return viewers.repeat_suggestions(*_inputs(spark, data_dir), today, min_plays, rest_days, size)
+    """Each viewer's favourites that are due for another play: watched repeatedly, but not for ``rest_days``.
+
+    By default ``today`` is the day after the last entry of any history.
+    """
+    history, videos = _inputs(spark, data_dir)
+    today = today or history.agg(F.date_add(local_date(F.max("watched_at")), 1)).first()[0] or date.min
+    return viewers.repeat_suggestions(history, videos, today, min_plays, rest_days, size)
 
 
 def unwatched_recommendations(
-    spark: SparkSession, data_dir: str, *, learn_before: date = date(2026, 8, 1), size: int = 10
+    spark: SparkSession, data_dir: str, *, learn_before: date | None = None, size: int = 10
 ) -> DataFrame:
     """The unwatched videos to suggest to each viewer first, learned from all plays before a Tokyo day."""
     history, videos = _inputs(spark, data_dir)
+    learn_before = day_or_default(learn_before, SUGGESTIONS_CUTOFF, "learn_before")
     plays = viewers.match_watch_history(history.where(F.col("watched_at") < day_start(learn_before)), videos)
     return suggest_unwatched(plays, size)

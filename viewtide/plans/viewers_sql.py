@@ -39,6 +39,6 @@ WITH {_PLAYS}
 SELECT viewer_id,
        (row_number() OVER (PARTITION BY viewer_id ORDER BY count(*) DESC, max(day), video_id))::INT AS rank_no,
        video_id, channel, title, count(*) AS plays, max(day) AS last_date,
-       (DATE '2026-09-02' - max(day))::INT AS days_since
+       ((SELECT max({TOKYO_DAY.format("watched_at")}) + 1 FROM watch_history) - max(day))::INT AS days_since
 FROM plays WHERE available IS NOT false GROUP BY viewer_id, video_id, channel, title
 HAVING count(*) >= 2 AND days_since >= 30 QUALIFY rank_no <= 10"""

@@ -15,8 +15,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Counter histories compress to a few bytes a row, so a megabyte of Parquet is already worth a task.
     "spark.sql.files.openCostInBytes": "512k",
-    # JSON allows a key to be repeated; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python line behind every column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The passes of a loop and the batches of a stream repeat the same stages; keep their compiled code.

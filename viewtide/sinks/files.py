@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.columns import total
-from viewtide.workspace import hadoop_path
+from viewtide.workspace import arrow_uri
 
 
 def write_files(files: DataFrame, root: str, overwrite: bool = True) -> int:
@@ -18,8 +16,7 @@ def write_files(files: DataFrame, root: str, overwrite: bool = True) -> int:
     once it is complete, so a retried task or a restarted job never leaves half of one. Without ``overwrite``, a
     file that is already there is left alone.
     """
-    _, location = hadoop_path(files.sparkSession, root)
-    root_uri = re.sub(r"^s3[an]:", "s3:", location.toUri().toASCIIString())
+    root_uri = arrow_uri(files.sparkSession, root)
 
     def write_batches(batches):
         import uuid

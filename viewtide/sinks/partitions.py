@@ -16,10 +16,14 @@ def every_core(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def replace_partitions(rows: DataFrame, folder: str, keys: Sequence[str], file_format: str, **options: object) -> None:
-    """Replace the partitions of ``folder`` that ``rows`` fall in and leave the others as they are.
+    """``overwrite_partitions`` after rebalancing, so a small partition becomes one file and a hot one is split."""
+    overwrite_partitions(rows.hint("rebalance", *keys), folder, keys, file_format, **options)
 
-    Rows are rebalanced first, so a small partition becomes one file and a hot one is split among tasks.
-    """
-    writer = rows.hint("rebalance", *keys).write.format(file_format).partitionBy(*keys).mode("overwrite")
+
+def overwrite_partitions(
+    rows: DataFrame, folder: str, keys: Sequence[str], file_format: str, **options: object
+) -> None:
+    """Replace the partitions of ``folder`` that ``rows`` fall in and leave the others as they are."""
+    writer = rows.write.format(file_format).partitionBy(*keys).mode("overwrite")
     with every_core(rows.sparkSession):
         writer.options(partitionOverwriteMode="dynamic", **options).save(folder)

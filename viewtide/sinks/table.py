@@ -1,83 +1,73 @@
-"""A partitioned Parquet table that one job at a time updates in place."""
+"""A Parquet table with a partition per day, which one job at a time updates in place."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.sinks.partitions import replace_partitions
 from viewtide.sources.files import empty_table, load_folder, load_partitions
 from viewtide.workspace import child_names, exists, hadoop_path, run_folder, touch
 
-SHARDS = 8
-
 # Spark replaces only the partitions that it writes to, so an emptied partition is given one row with this flag.
 _VACANT = "_vacant"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """An update rewrites only the partitions that it touches, and can be repeated after a stop at any point.
+    """An update rewrites only the days that it touches, and can be repeated after a stop at any point.
 
-    Open one with ``by_day`` or ``by_hash``; both first finish an update that an earlier run left half done.
+    Open one with ``by_day``, which first finishes an update that an earlier run left half done.
     """
 
     spark: SparkSession
     path: str
     schema: str
     partition: str
-    shard: Column | None = None
 
     @classmethod
     def by_day(cls, spark: SparkSession, path: str, schema: str, day: str) -> StoredTable:
         """A table with a partition for each value of the date column ``day``."""
         return cls(spark, path, schema, day)._recovered()
 
-    @classmethod
-    def by_hash(cls, spark: SparkSession, path: str, schema: str, key: str, shards: int = SHARDS) -> StoredTable:
-        """A table in ``shards`` partitions by the hash of ``key``. Each holds as many files as its size calls for."""
-        shard = F.pmod(F.xxhash64(key), F.lit(shards)).cast("int")
-        return cls(spark, path, f"{schema}, shard int", "shard", shard)._recovered()
-
     def is_seeded(self) -> bool:
         """Whether ``seed`` has run to its end."""
         return exists(self.spark, f"{self.path}/_SEEDED")
 
     def seed(self, rows: DataFrame) -> None:
         """Write the table's first contents."""
-        self.overwrite_partitions(rows)
+        self._publish(self._stored_form(rows, vacancies=()))
         touch(self.spark, f"{self.path}/_SEEDED")
 
-    def read(self, partitions: Sequence | None = None) -> DataFrame:
-        """The table's rows, or those of the given partitions. Read again after an update."""
-        rows = self._scan(self.path, partitions).where(F.col(_VACANT).isNull()).drop(_VACANT)
-        return rows if self.shard is None else rows.drop(self.partition)
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The table's rows, or those of the given days. Read again after an update."""
+        return self._scan(self.path, days).where(F.col(_VACANT).isNull()).drop(_VACANT)
 
     def days(self) -> list[date]:
-        """The days of a ``by_day`` table that have ever been written, in order. Reads no data."""
+        """The days that have ever been written, in order. Reads no data."""
         folders = (name.partition("=") for name in child_names(self.spark, self.path))
         return sorted(date.fromisoformat(value) for column, _, value in folders if column == self.partition)
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that ``rows`` fall in: at most one per calendar day, or per shard."""
-        return [row[0] for row in self._partitioned(rows).select(self.partition).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> list[date]:
+        """The days that ``rows`` fall on."""
+        return [row[0] for row in rows.select(self.partition).distinct().collect()]
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace whole partitions by ``rows`` that can be computed again without them; otherwise use ``rewrite``."""
-        self._publish(self._stored_form(rows, vacancies=()))
-
-    def rewrite(self, rows: DataFrame, partitions: Sequence = ()) -> None:
-        """Replace whole partitions by ``rows`` derived from them, emptying any of ``partitions`` that get none.
+    def rewrite(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Replace whole days by ``rows``, which may be derived from them, emptying those that get none.
 
-        The new partitions are first written aside in full. If the job stops while they are being swapped in, the
-        next one to open the table swaps them in again, so no stored row is ever lost.
+        Unless all of the days are new, the rows are first written aside in full. If the job stops while they are
+        being swapped in, the next one to open the table swaps them in again, so no stored row is ever lost.
         """
+        stored_days = set(days).intersection(self.days())
+        if not stored_days:
+            self._publish(self._stored_form(rows, vacancies=()))
+            return
         staged = run_folder(f"{self.path}/_staged")
-        self._stored_form(rows, partitions).write.parquet(staged)
+        self._stored_form(rows, stored_days).write.parquet(staged)
         touch(self.spark, f"{staged}/_COMPLETE")
         self._swap_in(staged)
         for own_path in (f"{staged}/_COMPLETE", staged):
@@ -112,21 +102,18 @@ class StoredTable:
     def _file_schema(self) -> str:
         return f"{self.schema}, {_VACANT} boolean"
 
-    def _scan(self, path: str, partitions: Sequence | None = None) -> DataFrame:
-        if partitions is None:
+    def _scan(self, path: str, days: Collection[date] | None = None) -> DataFrame:
+        if days is None:
             stored = load_folder(self.spark, path, "parquet", self._file_schema)
         else:
-            stored = load_partitions(self.spark, path, self._file_schema, self.partition, partitions)
+            stored = load_partitions(self.spark, path, "parquet", self._file_schema, self.partition, days)
         return stored.select(empty_table(self.spark, self._file_schema).columns)
 
-    def _partitioned(self, rows: DataFrame) -> DataFrame:
-        return rows if self.shard is None else rows.withColumn(self.partition, self.shard)
-
-    def _stored_form(self, rows: DataFrame, vacancies: Sequence) -> DataFrame:
+    def _stored_form(self, rows: DataFrame, vacancies: Collection[date]) -> DataFrame:
         schema = empty_table(self.spark, self._file_schema).schema
-        values = F.lit(list(vacancies)).cast(f"array<{schema[self.partition].dataType.simpleString()}>")
-        flags = self.spark.range(0, 1, 1, 1).select(F.explode(values).alias(self.partition), F.lit(True).alias(_VACANT))
-        stored = self._partitioned(rows).unionByName(flags, allowMissingColumns=True)
+        days = F.explode(F.lit(list(vacancies)).cast("array<date>")).alias(self.partition)
+        flags = self.spark.range(0, 1, 1, 1).select(days, F.lit(True).alias(_VACANT))
+        stored = rows.unionByName(flags, allowMissingColumns=True)
         return stored.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
     def _publish(self, stored: DataFrame) -> None:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewtide.sources.files import load_folder
 
+CSV_AS_WRITTEN = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n", "nullValue": "\0"}
+
 
 def read_csv(spark: SparkSession, folder: str, schema: str, **options: object) -> DataFrame:
     """Read a folder of CSV files with headers by position.
@@ -13,5 +15,4 @@ def read_csv(spark: SparkSession, folder: str, schema: str, **options: object) -
     An empty cell is null and a quoted empty cell is the empty string, so whatever ``sinks.delimited`` wrote comes
     back unchanged.
     """
-    dialect = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n", "nullValue": "\0"}
-    return load_folder(spark, folder, "csv", schema, **dialect | options)
+    return load_folder(spark, folder, "csv", schema, **CSV_AS_WRITTEN | options)

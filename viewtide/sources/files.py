@@ -1,4 +1,4 @@
-"""Folder trees as tables."""
+"""Folders of Parquet, CSV, JSON or text files as tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.functions.columns import ColumnOrName, or_default
+from viewtide.functions.columns import ColumnOrName
+from viewtide.functions.paths import unescaped
 from viewtide.session import session_setting
 from viewtide.workspace import child_names, hadoop_path
 
@@ -31,12 +32,14 @@ def load_folder(spark: SparkSession, folder: str, file_format: str, schema: str,
     return _load_tree(spark, spark.read.format(file_format).schema(schema).options(**options), folder)
 
 
-def load_partitions(spark: SparkSession, folder: str, schema: str, column: str, values: Iterable) -> DataFrame:
-    """Some partitions of a Parquet table, without listing the files of the others."""
+def load_partitions(
+    spark: SparkSession, folder: str, file_format: str, schema: str, column: str, values: Iterable, **options: object
+) -> DataFrame:
+    """Some partitions of a table, without listing the files of the others."""
     names = {f"{column}={value}" for value in values}.intersection(child_names(spark, folder))
     if not names:
         return empty_table(spark, schema)
-    reader = spark.read.format("parquet").schema(schema).option("basePath", folder)
+    reader = spark.read.format(file_format).schema(schema).options(basePath=folder, **options)
     return _load_tree(spark, reader, [f"{folder}/{name}" for name in sorted(names)])
 
 
@@ -44,45 +47,4 @@ def relative_path(spark: SparkSession, uri: ColumnOrName, root: str) -> Column:
     """The plain path below ``root`` of a file that Spark names by its escaped URI."""
     _, location = hadoop_path(spark, root)
     path = F.regexp_replace(uri, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
-    plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    return F.substr(plain, F.lit(len(location.toUri().getPath().rstrip("/")) + 2))
-
-
-def _scan(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    options = {"recursiveFileLookup": True, "pathGlobFilter": pattern, "ignoreCorruptFiles": True}
-    return _load_tree(spark, spark.read.format("binaryFile").options(**options), root)
-
-
-def _listing(scan: DataFrame, root: str) -> DataFrame:
-    """The paths in a scan's file index. The scan itself yields no row for a file of zero bytes."""
-    spark = scan.sparkSession
-    uris = spark.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri string")
-    return uris.select(relative_path(spark, "uri", root).alias("file_path"))
-
-
-def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """The ``file_path`` of every file under ``root``, without opening any."""
-    return _listing(_scan(spark, root, pattern), root)
-
-
-def read_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """One row per file under ``root``: ``file_path``, ``modified_at``, ``size_bytes`` and the whole ``content``.
-
-    A file that cannot be read, or is not UTF-8, has null content instead of failing the job. A file of zero bytes
-    has empty content and no time. As everywhere in Spark, names that start with ``_`` or ``.`` are hidden.
-    """
-    scan = _scan(spark, root, pattern)
-    path = relative_path(spark, "_metadata.file_path", root).alias("file_path")
-    details = scan.select(path, F.col("modificationTime").alias("modified_at"), "length")
-    texts = scan.select(path, F.try_validate_utf8(F.col("content").cast("string")).alias("text"))
-    return (
-        _listing(scan, root)
-        .join(details, "file_path", "left")
-        .join(texts, "file_path", "left")
-        .select(
-            "file_path",
-            "modified_at",
-            or_default("length", 0).alias("size_bytes"),
-            F.when(F.col("length").isNull(), "").otherwise(F.col("text")).alias("content"),
-        )
-    )
+    return F.substr(unescaped(path), F.lit(len(location.toUri().getPath().rstrip("/")) + 2))

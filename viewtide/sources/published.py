@@ -2,26 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.functions.columns import or_default
-from viewtide.functions.documents import parse_document
-from viewtide.functions.videos import catalog_field
-from viewtide.schemas import CATALOG_KEYS, COUNTER_HEADERS, SEVEN_COLUMNS, SNAPSHOT_HEADER
-from viewtide.sources.delimited import read_csv
-from viewtide.sources.files import load_folder, relative_path
+from viewtide.functions.documents import is_object
+from viewtide.functions.paths import BUCKET, is_collected, path_below, plain_path
+from viewtide.functions.videos import catalog_video
+from viewtide.schemas import COUNTER_HEADERS, SEVEN_COLUMNS, SNAPSHOT_HEADER
+from viewtide.sources.delimited import CSV_AS_WRITTEN
+from viewtide.sources.files import load_folder, load_partitions, relative_path
+from viewtide.workspace import child_names
 
 
 def _fields(header: Sequence[str]) -> str:
     return ", ".join(f"{SNAPSHOT_HEADER[name]} {'bigint' if name in COUNTER_HEADERS else 'string'}" for name in header)
 
 
-def read_snapshots(spark: SparkSession, root: str, header: Sequence[str] = SEVEN_COLUMNS) -> DataFrame:
-    """The files of ``write_snapshots`` in the shape of ``video_snapshots``, ready for any of the analyses."""
-    records = read_csv(spark, root, f"{_fields(header)}, day string, channel_name string").dropna(subset=["video_id"])
+def read_snapshots(
+    spark: SparkSession, root: str, header: Sequence[str] = SEVEN_COLUMNS, days: Iterable[date] | None = None
+) -> DataFrame:
+    """The files of ``write_snapshots``, or those of some days, in the shape of ``video_snapshots``."""
+    schema = f"{_fields(header)}, day string, channel_name string"
+    written = (name.removeprefix("day=") for name in child_names(spark, root))
+    wanted = written if days is None else (f"{day:%Y%m%d}" for day in days)
+    records = load_partitions(spark, root, "csv", schema, "day", wanted, **CSV_AS_WRITTEN).dropna(subset=["video_id"])
     path = relative_path(spark, F.input_file_name(), root)
     located = records.withColumns({"channel": or_default("channel_name", ""), "file_path": path})
     return located.drop("day", "channel_name")
@@ -31,18 +39,33 @@ def scan_bucket(spark: SparkSession, root: str) -> DataFrame:
     """A tree of seven-column CSV files in the shape of ``video_snapshots``, read by position and split among tasks.
 
     A record of the wrong width or with a counter that is no integer fails the query, whichever columns it selects.
+    The files of a collected folder share one ``file_path``, which sorts right after that of the plain file.
     """
     options = {"header": True, "escape": '"', "mode": "FAILFAST", "columnPruning": False}
     tree = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
     records = load_folder(spark, root, "csv", _fields(SEVEN_COLUMNS), **options, **tree)
-    return records.withColumn("file_path", relative_path(spark, F.input_file_name(), root))
+    in_store = F.concat(F.lit(f"{BUCKET}/"), relative_path(spark, F.input_file_name(), root))
+    located = records.withColumn("file_path", in_store)
+    path = F.when(is_collected(), F.concat(plain_path(), F.lit("/"))).otherwise(F.col("file_path"))
+    return located.withColumn("file_path", path_below(BUCKET, path)).fillna("", ["video_id"])
+
+
+def _catalog_lines(spark: SparkSession, path: str, partitions: Sequence[str]) -> DataFrame:
+    lines = load_folder(spark, path, "text", ", ".join(f"{name} string" for name in ("line", *partitions)))
+    return lines.fillna("").withColumn("video", catalog_video(F.when(is_object("line"), F.col("line"))))
 
 
 def scan_catalog(spark: SparkSession, path: str, partitions: Sequence[str] = ()) -> DataFrame:
     """Files with one JSON video per line, typed and renamed, after the columns of any partition folders."""
-    lines = load_folder(spark, path, "text", ", ".join(f"{name} string" for name in ("line", *partitions)))
-    videos = lines.fillna("").withColumn("video", parse_document("line"))
-    return videos.select(*partitions, *(catalog_field("video", key) for key in CATALOG_KEYS))
+    return _catalog_lines(spark, path, partitions).select(*partitions, "video.*")
+
+
+def read_catalog(spark: SparkSession, path: str, partitions: Sequence[str] = ()) -> DataFrame:
+    """``scan_catalog`` in the shape of ``videos``. Of a video's lines, the last in the greatest partition counts."""
+    place = F.struct(*partitions, F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
+    lines = _catalog_lines(spark, path, partitions).withColumn("place", place).where(F.isnotnull("video.video_id"))
+    winners = lines.groupBy("video.video_id").agg(F.max_by("video", "place").alias("video"))
+    return winners.select("video.*").withColumnRenamed("thumbnail_url", "thumbnail")
 
 
 def scan_channels(spark: SparkSession, path: str) -> DataFrame:

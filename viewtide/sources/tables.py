@@ -6,33 +6,32 @@ so that the jobs also run directly on a collector's folder.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.schemas import TABLES
-from viewtide.sources.files import read_files
-from viewtide.sources.published import scan_bucket, scan_catalog, scan_channels
+from viewtide.sources.exports import read_watch_exports
+from viewtide.sources.published import read_catalog, scan_bucket, scan_channels
+from viewtide.sources.trees import read_files, read_store
 from viewtide.workspace import exists
 
-
-def _catalog_file(spark: SparkSession, path: str) -> DataFrame:
-    """One row per video; of a video that is listed twice, the greatest."""
-    listed = scan_catalog(spark, path).withColumnRenamed("thumbnail_url", "thumbnail").dropna(subset=["video_id"])
-    details = F.max(F.struct(*listed.drop("video_id").columns))
-    return listed.groupBy("video_id").agg(details.alias("details")).select("video_id", "details.*")
+WATCH_EXPORTS = "watch_exports"
 
 
 def _sheet_files(spark: SparkSession, folder: str) -> DataFrame:
-    return read_files(spark, folder, "*.tsv").select(F.col("file_path").alias("sheet_name"), "content")
+    return read_files(spark, folder, ".tsv").select(F.col("file_path").alias("sheet_name"), "content")
 
 
-# Where in the data folder a table's raw files lie, and how they are read.
+# Where in the data folder a table's raw files may lie, and how they are read. The first place that exists counts.
 _RAW_FORMS = {
-    "video_snapshots": ("bucket", scan_bucket),
-    "videos": ("videos.ndjson", _catalog_file),
-    "channels": ("channels.json", scan_channels),
-    "snapshot_files": ("", read_files),
-    "ranking_sheets": ("", _sheet_files),
+    "video_snapshots": {"bucket": scan_bucket},
+    "videos": {"videos.ndjson": read_catalog, "videos": partial(read_catalog, partitions=["feed"])},
+    "channels": {"channels.json": scan_channels},
+    "snapshot_files": {"": read_store},
+    "ranking_sheets": {"": _sheet_files},
+    "watch_history": {WATCH_EXPORTS: read_watch_exports},
 }
 
 
@@ -44,9 +43,9 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema, from its raw files if there is no Parquet for it."""
     if name in _RAW_FORMS and not exists(spark, table_path(data_dir, name)):
-        place, read_raw = _RAW_FORMS[name]
-        if exists(spark, f"{data_dir}/{place}"):
-            return read_raw(spark, f"{data_dir}/{place}")
+        for place, read_raw in _RAW_FORMS[name].items():
+            if exists(spark, f"{data_dir}/{place}"):
+                return read_raw(spark, f"{data_dir}/{place}")
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.functions.videos import catalog_field
+from viewtide.functions.videos import catalog_video
 from viewtide.operators.catalog import FETCH, explode_catalog, judge_catalogs
 from viewtide.operators.ranking import top_n
 from viewtide.sinks.delimited import report_findings
-from viewtide.sinks.table import StoredTable
+from viewtide.sinks.layers import LayeredTable
 from viewtide.sources.tables import read_table, stream_table
 from viewtide.streaming.runner import catch_up
 from viewtide.workspace import materialize
@@ -22,8 +22,8 @@ _SCHEMA = (
 _ORIGIN = ("fetched_at", "feed", "place")
 
 
-def _catalog(spark: SparkSession, output_dir: str) -> StoredTable:
-    return StoredTable.by_hash(spark, f"{output_dir}/catalog", _SCHEMA, "video_id")
+def _catalog(spark: SparkSession, output_dir: str) -> LayeredTable:
+    return LayeredTable(spark, f"{output_dir}/catalog", _SCHEMA, _newest)
 
 
 def _newest(videos: DataFrame) -> DataFrame:
@@ -39,11 +39,9 @@ def upsert_documents(batch: DataFrame, output_dir: str) -> None:
     invalid = judge_catalogs(documents).where(F.col("verdict") != "valid").select(*FETCH, "verdict")
     report_findings(invalid, output_dir, "invalid_catalogs")
 
-    table = _catalog(batch.sparkSession, output_dir)
-    listed = explode_catalog(documents).select(*(catalog_field("video", key) for key in _KEYS), *_ORIGIN)
-    arrived = materialize(_newest(listed.dropna(subset=["video_id"])))
-    stored = table.read(table.partitions_of(arrived)).join(arrived, "video_id", "left_semi")
-    table.replace(_newest(stored.unionByName(arrived)), scope=arrived.select("video_id"))
+    listed = explode_catalog(documents).select(catalog_video("video", _KEYS).alias("video"), *_ORIGIN)
+    arrived = _newest(listed.select("video.*", *_ORIGIN).dropna(subset=["video_id"]))
+    _catalog(batch.sparkSession, output_dir).append(arrived)
 
 
 def stream_catalog_upsert(
@@ -51,8 +49,8 @@ def stream_catalog_upsert(
 ) -> DataFrame:
     """Keep the table ``catalog/``, which starts as ``videos``, current with ``catalog_documents``."""
     table = _catalog(spark, output_dir)
-    if not table.is_seeded():
-        table.seed(read_table(spark, data_dir, "videos").withColumns(dict.fromkeys(_ORIGIN, F.lit(None))))
+    if table.is_new():
+        table.append(read_table(spark, data_dir, "videos").withColumns(dict.fromkeys(_ORIGIN, F.lit(None))))
     documents = stream_table(spark, data_dir, "catalog_documents", landing_dir, files_per_batch)
     catch_up(documents, lambda batch: upsert_documents(batch, output_dir), output_dir)
     return table.read().drop("feed", "place")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from viewtide.operators.comments import keyword_mentions, load_keywords, with_channel
 from viewtide.operators.skew import prefilter
 from viewtide.session import session_setting
-from viewtide.sinks.table import StoredTable
+from viewtide.sinks.layers import LayeredTable
 from viewtide.sources.tables import read_table, stream_table
 from viewtide.streaming.runner import catch_up
 from viewtide.workspace import exists, materialize
@@ -25,8 +25,13 @@ _KEY_SCHEMA = "channel string, comment_date date, keyword string"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _counts(spark: SparkSession, output_dir: str) -> StoredTable:
-    return StoredTable.by_hash(spark, f"{output_dir}/keyword_counts", f"{_KEY_SCHEMA}, mentions bigint", "channel")
+def _latest_totals(totals: DataFrame) -> DataFrame:
+    """A count never falls, so its latest value is its greatest."""
+    return totals.groupBy(*_KEY).agg(F.max("mentions").alias("mentions"))
+
+
+def _counts(spark: SparkSession, output_dir: str) -> LayeredTable:
+    return LayeredTable(spark, f"{output_dir}/keyword_counts", f"{_KEY_SCHEMA}, mentions bigint", _latest_totals)
 
 
 def log_mentions(batch: DataFrame, data_dir: str, keywords: Sequence[str], log_dir: str) -> None:
@@ -46,7 +51,7 @@ def count_mentions(spark: SparkSession, log_dir: str, output_dir: str) -> None:
     counts = mentions.distinct().groupBy(*_KEY).agg(F.count("*").alias("mentions"))
 
     def store(totals: DataFrame) -> None:
-        _counts(totals.sparkSession, output_dir).upsert(materialize(totals), _KEY)
+        _counts(totals.sparkSession, output_dir).append(totals)
 
     with session_setting(spark, "spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK):
         catch_up(counts, store, f"{output_dir}/counting", output_mode="update")

@@ -5,16 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.operators.series import (
-    VIDEO,
-    by_day,
-    diff_with_gap,
-    hot_videos,
-    latest_rows,
-    normalize_snapshots,
-    series_by_video,
-)
-from viewtide.sinks.table import StoredTable
+from viewtide.operators.series import VIDEO, by_day, daily_series, diff_with_gap, latest_rows, series_by_video
+from viewtide.schemas import VIEWS
+from viewtide.sinks.layers import LayeredTable
 from viewtide.sources.tables import stream_table
 from viewtide.streaming.runner import catch_up
 
@@ -24,23 +17,28 @@ _SCHEMA = (
 )
 
 
-def _current(spark: SparkSession, output_dir: str) -> StoredTable:
-    return StoredTable.by_hash(spark, f"{output_dir}/latest_gains", _SCHEMA, "video_id")
+def _latest_gains(series: DataFrame) -> DataFrame:
+    """Each video's last row with its diff, and the winning ``observations`` of its two latest days.
 
+    No older row can ever matter again, so this is all the state that late, repeated and corrected rows need.
+    """
+    observation = F.struct("view_date", "view_count", "file_path")
+    paired = diff_with_gap(series).withColumn("previous", F.lag(observation).over(by_day()))
+    return latest_rows(paired).withColumn("observations", F.array_compact(F.array(observation, "previous")))
 
-def update_gains(batch: DataFrame, output_dir: str) -> None:
-    """Fold a batch of snapshot rows into the stored values.
 
-    A video's row keeps the winning observations of its two latest days. No older row can ever matter again, so
-    this is all the state that late, repeated and corrected rows need, and it does not grow with the history.
-    """
-    table = _current(batch.sparkSession, output_dir)
-    stored = table.read().select(*VIDEO, F.inline("observations"))
-    rows = stored.union(normalize_snapshots(batch).select(stored.columns)).withColumn("source", F.col("file_path"))
-    series = diff_with_gap(series_by_video(rows, ["view_count", "source"], hot_videos(batch)))
-    observation = F.struct("view_date", "view_count", F.col("source").alias("file_path"))
-    paired = series.withColumn("previous", F.lag(observation).over(by_day()))
-    table.rewrite(latest_rows(paired).withColumn("observations", F.array_compact(F.array(observation, "previous"))))
+def _merged(gains: DataFrame) -> DataFrame:
+    observations = gains.select(*VIDEO, F.inline("observations"))
+    return _latest_gains(series_by_video(observations, VIEWS, hot=(), keep_path=True))
+
+
+def _current(spark: SparkSession, output_dir: str) -> LayeredTable:
+    return LayeredTable(spark, f"{output_dir}/latest_gains", _SCHEMA, _merged)
+
+
+def update_gains(batch: DataFrame, output_dir: str) -> None:
+    """Store what a batch of snapshot rows says about its own videos. No other video is read or written."""
+    _current(batch.sparkSession, output_dir).append(_latest_gains(daily_series(batch, keep_path=True)))
 
 
 def stream_latest_gains(

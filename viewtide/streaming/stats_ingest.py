@@ -40,7 +40,7 @@ def ingest_pages(batch: DataFrame, output_dir: str) -> None:
 
     table = _snapshots(spark, output_dir)
     touched = materialize(landed.select("channel", "view_date").distinct())
-    logged = load_partitions(spark, log_dir, _LOG_SCHEMA, "view_date", table.partitions_of(touched))
+    logged = load_partitions(spark, log_dir, "parquet", _LOG_SCHEMA, "view_date", table.partitions_of(touched))
     pages = join_lookup(logged, touched, touched.columns, "left_semi").drop("view_date")
     winners = collection.winning_runs(collection.daily_runs(pages))
     table.replace(collection.flatten_video_stats(pages, winners), scope=touched)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -59,6 +60,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return file_system, file_system.makeQualified(location)
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """A path as the URI by which Arrow's file systems find it in a task."""
+    _, location = hadoop_path(spark, path)
+    return re.sub(r"^s3[an]:", "s3:", location.toUri().toASCIIString())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = hadoop_path(spark, path)
