@@ -52,6 +52,7 @@ BATCH_MODULES = (
     viewers,
 )
 STREAM_MODULES = (stats_ingest, latest_gains, catalog_upsert, keyword_counts)
+MODULES = (*BATCH_MODULES, *STREAM_MODULES)
 
 _PARSERS = {date: date.fromisoformat, Period: Period.parse, Question: Question.parse}
 
@@ -86,11 +87,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     command.add_argument(f"--{parameter.name.replace('_', '-')}", **options)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="viewtide", description="Analytics for video channels on Apache Spark.")
+def build_parser(modules: Sequence[types.ModuleType] = MODULES) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job of the modules."""
+    parser = argparse.ArgumentParser(prog="viewtide", description="Run a job on the tables of a data folder.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for module in (*BATCH_MODULES, *STREAM_MODULES):
+    for module in modules:
         for name, job in jobs_of(module).items():
             about = inspect.getdoc(job).replace("``", "")
             command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
@@ -102,9 +103,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[types.ModuleType] = MODULES) -> None:
     """Run one job, and show the first rows of its result or save all of it."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules).parse_args(argv))
     job, save = arguments.pop("job"), arguments.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("viewtide").setLevel(logging.INFO)
