@@ -67,13 +67,9 @@ class Mix:
 
     def blocks(self) -> DataFrame:
         """One row per ``shard`` and ``slot``: its ``source``, ``n_words``, and the ``doc_ids`` and ``texts`` in it."""
-        places = F.collect_list(F.struct("shard", "slot", "position", "first_word", "n_words")).alias("places")
-        wanted = self._rows().join(self.spans.groupBy("key").agg(places), "key")
-
-        def cut(words: Column) -> Column:
-            return F.transform("places", lambda run: run.withField("text", F.array_join(_run_of(words, run), "")))
-
-        pieces = wanted.select("key.doc_id", "key.source", F.inline(bind(_words(F.col("row.text")), cut)))
+        words = self._rows().select("key", "key.doc_id", "key.source", _words(F.col("row.text")).alias("words"))
+        run = _run_of(F.col("words"), F.struct("first_word", "n_words"))
+        pieces = self.spans.join(words, "key").withColumn("text", F.array_join(run, ""))
         return pieces.groupBy("shard", "slot", "source").agg(
             F.sum("n_words").alias("n_words"),
             ordered_list("doc_id", "position").alias("doc_ids"),

@@ -61,13 +61,11 @@ def plan_batches(
 def fill_batches(documents: DataFrame, plan: DataFrame, tokenizer: Tokenizer, pad_id: int) -> DataFrame:
     """The batches of a plan, ready for training: ``doc_ids``, ``lengths`` and padded ``input_ids`` in slot order."""
     places = plan.dropna(subset=["batch_id"]).withColumn("key", F.struct("doc_id", "text_hash"))
-    wanted = places.groupBy("key").agg(F.collect_list(F.struct(*plan.columns)).alias("places"))
     texts = documents.select(document_key().dropFields("unnamed").alias("key"), "text").dropDuplicates(["key"])
-    sequences = texts.join(wanted, "key").select(tokenizer.ids("text").alias("ids"), "places")
     tokens = F.slice("ids", (F.col("token_start") + 1).cast("int"), F.col("n_tokens").cast("int"))
     padded = F.concat(tokens, F.array_repeat(F.lit(pad_id), F.col("padding").cast("int")))
     return (
-        sequences.select("ids", F.inline("places"))
+        places.join(texts.select("key", tokenizer.ids("text").alias("ids")), "key")
         .groupBy("batch_id", "bucket", "padded_length")
         .agg(
             ordered_list("doc_id", "slot").alias("doc_ids"),
