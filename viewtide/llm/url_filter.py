@@ -53,7 +53,7 @@ def filter_urls(
     *,
     blocked_words: Sequence[str] = BLOCKED_WORDS,
     damping: float = 0.85,
-    rounds: int = 20,
+    iterations: int = 20,
     max_distrust: float = 0.2,
 ) -> DataFrame:
     """Judge every row of ``pages`` (``page_id``, ``url``, ``html``); other columns are ignored.
@@ -73,7 +73,7 @@ def filter_urls(
     ruled = _with_rule(located, rules)
     edges = scratch_table(host_edges(located))
     linked = _with_rule(edges.select(F.col("target").alias("host"), F.lit("/").alias("path")), rules)
-    standing = propagate(edges, _seeds(ruled, linked, blocked_words), damping, rounds)
+    standing = propagate(edges, _seeds(ruled, linked, blocked_words), damping, iterations)
     judged = join_lookup(ruled.drop("html"), standing, ["host"], "left").fillna(0.0, ["trust", "distrust"])
     by_standing = F.when(F.col("distrust") > F.greatest("trust", F.lit(max_distrust)), BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("ruling", by_standing).alias("verdict")
@@ -97,10 +97,10 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return links.withColumn("target", ascii_lower("target")).where(F.col("source") != F.col("target")).distinct()
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, damping: float, rounds: int) -> DataFrame:
+def propagate(edges: DataFrame, seeds: DataFrame, damping: float, iterations: int) -> DataFrame:
     """The ``trust`` and ``distrust`` of each ``host`` that the ``seeds`` (``host``, ``trusted``) reach.
 
-    Every seed starts with 1. In each round a host passes ``damping`` of what it last received on to its neighbours
+    Every seed starts with 1. In each iteration a host passes ``damping`` of what it last got on to its neighbours
     in equal shares, and its score is all that it ever received. That is the power series of personalised PageRank,
     scaled so that a threshold means the same whatever the number of seeds.
     """
@@ -109,7 +109,7 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float, rounds: int) -
     shares = arcs.groupBy("trusted", "host").agg((damping / F.count("*")).alias("share"))
     arcs = scratch_table(join_aggregate(arcs, shares, ["trusted", "host"]))
     waves = [scratch_table(seeds.select("trusted", "host", F.lit(1.0).alias("mass")))]
-    for _ in range(rounds):
+    for _ in range(iterations):
         passed = arcs.join(waves[-1], ["trusted", "host"]).groupBy("trusted", F.col("target").alias("host"))
         wave = scratch_table(passed.agg(F.sum(F.col("mass") * F.col("share")).alias("mass")))
         if wave.isEmpty():
