@@ -117,6 +117,7 @@ def test_older_and_broken_documents_overwrite_nothing(follow, stop_after_storing
     saved = tables(videos=[video("a", title="Saved", duration_seconds=5), video("b", title="Untouched")])
     land = follow(stream_catalog_upsert, "catalog_documents", saved)
     newer = [{"videoId": "a", "title": "First mention"}, {"videoId": "a", "title": "Newer"}, {"title": "No id"}]
+    assert rows(land([]), "title") == [("Saved",), ("Untouched",)]
     stop_after_storing(land, [document("feed", "2026-09-02", newer)])
     result = land(
         [document("feed", "2026-09-01", [{"videoId": "a", "title": "Older"}, {"videoId": "c"}])],

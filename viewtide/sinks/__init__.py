@@ -1 +1 @@
-"""Writers: delimited exports, files with fixed names, and tables that are updated in place."""
+"""Writers: delimited exports, files with fixed names, and tables that are updated in place or by appending."""
