@@ -5,8 +5,10 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -19,8 +21,9 @@ from viewtide.llm.support.tasks import map_texts
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
-# The pattern by which the vocabularies expect a text to be split before its bytes are merged.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern by which the vocabularies expect a text to be split before its bytes are merged. Grouping the choices
+# that need no look-ahead lets the regex engine try them all in one step.
+SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
 # A stretch of text that ends where a word does, and so between two tokens, or else after 8,192 characters.
 _STRETCH = re.compile(r".{1,8192}\Z|.{1,8192}(?<=\S)(?=[ \n])|.{8192}", re.DOTALL)
@@ -45,7 +48,7 @@ class Tokenizer:
 
     def count(self, text: ColumnOrName) -> Column:
         """The number of tokens of each text."""
-        return map_texts(text, lambda value: len(self.encode(value)), "bigint")
+        return map_texts(text, lambda value: sum(map(len, self._encode_stretches(value))), "bigint")
 
     def ids(self, text: ColumnOrName) -> Column:
         """The token ids of each text."""
@@ -53,9 +56,10 @@ class Tokenizer:
 
     def encode(self, text: str) -> np.ndarray:
         """The token ids of one text."""
-        encoding = _encoding(self.vocabulary)
-        stretches = [encoding.encode_to_numpy(stretch, disallowed_special=()) for stretch in _STRETCH.findall(text)]
-        return np.concatenate(stretches, dtype=np.int32, casting="unsafe") if stretches else np.empty(0, np.int32)
+        return np.fromiter(chain.from_iterable(self._encode_stretches(text)), np.int32)
+
+    def _encode_stretches(self, text: str) -> Iterator[list[int]]:
+        return map(_encoding(self.vocabulary).encode_ordinary, _STRETCH.findall(text))
 
 
 @lru_cache(maxsize=2)
