@@ -73,14 +73,14 @@ def labels(spark, entries):
 
 
 def test_learned_terms_catch_held_out_and_misspelled_abuse(spark):
-    training = [(n, insulting(n) if n % 8 == 0 else prose(n) + " a buzzard" * (n % 3)) for n in range(400)]
+    training = [(n, insulting(n) if n % 8 == 0 else prose(n) + " a stupid skuzzart" * (n % 3)) for n in range(400)]
     copies = [(n, insulting(0) + " quaint zebras") for n in range(400, 640, 8)]
     known = [(n, int(n % 8 == 0)) for n, _ in training + copies] + [(1, None), (None, 1), (0, 0), (9999, 1)]
     model = fit_toxicity(texts(spark, training + copies + [(3, None)]), labels(spark, known))
     assert set(INSULTS) < dict(model.detector.lexicon).keys() and "zebras" not in dict(model.detector.lexicon)
 
     toxic = [insulting(n) for n in range(1000, 1030)] + [insulting(1, ["gr0bnik", "zwarfl", "plonqueet"])]
-    clean = [prose(n) for n in range(1000, 1030)] + ["a buzzard, " * 9 + "quaint zebras"]
+    clean = [prose(n) for n in range(1000, 1030)] + ["a stupid skuzzart, " * 9 + "quaint zebras"]
     found = rows(model.score(texts(spark, enumerate(toxic + clean))), "doc_id", "score", "predicted")
     assert [predicted for *_, predicted in found] == [1] * len(toxic) + [0] * len(clean)
     assert all(0 <= score <= 1 and predicted == (score >= 0.5) for _, score, predicted in found)

@@ -68,14 +68,15 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn terms, their innocent look-alikes and the threshold from ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
 
-    At most ``sample_size`` labelled ids, chosen by hash, are used. The model holds the seed terms, the ``max_terms``
-    best-supported learned ones and the ``max_innocent`` commonest look-alikes. Null labels, and labels without a
-    document, are ignored; an id with both labels is toxic. Without examples of both classes no term is learned.
+    At most ``sample_size`` labelled ids, chosen by hash, are used. The model holds the seed terms that are not found
+    mostly in clean texts, the ``max_terms`` best-supported learned ones and the ``max_innocent`` commonest
+    look-alikes. Null labels, and labels without a document, are ignored; an id with both labels is toxic. Without
+    examples of both classes no term is learned.
     """
     verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     sample = F.broadcast(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size))
     examples = scratch_table(documents.select("doc_id", "text").join(sample, "doc_id"))
-    weights = _learn_terms(examples, max_terms) | dict.fromkeys(seed_terms, 1.0)
+    weights = _learn_terms(examples, seed_terms, max_terms)
     detector = AbuseDetector(tuple(sorted(weights.items())))
     detector = replace(detector, innocent=_innocent_words(examples, detector, max_innocent))
     return ToxicityModel(detector, _best_threshold(examples, detector))
@@ -93,7 +94,7 @@ def _words_in_context(text: str) -> list[tuple[str, int]]:
     return [(word, zlib.crc32(" ".join(pair).encode())) for word, pair in neighbours.items()]
 
 
-def _learn_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
+def _learn_terms(examples: DataFrame, seed_terms: Sequence[str], max_terms: int) -> dict[str, float]:
     """Words that keep to toxic texts, each weighted by the probability that this is no accident.
 
     A word counts once per context, and only a text's few most telling words are taken from it. Otherwise every rare
@@ -105,7 +106,7 @@ def _learn_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     counts = scratch_table(_uses_by_class(uses.drop("doc_id").distinct()))
     n_toxic, n_clean = counts.agg(total("n_toxic"), total("n_clean")).first()
     if not n_toxic or not n_clean:
-        return {}
+        return dict.fromkeys(seed_terms, 1.0)
     for_abuse, against = math.log1p((1 - _CLEAN_USE) * n_clean / n_toxic), math.log(_CLEAN_USE)
     evidence = F.col("n_toxic") * for_abuse + F.col("n_clean") * against
     words = counts.withColumn("stem", F.left("word", F.lit(_STEM_LETTERS)))
@@ -118,7 +119,9 @@ def _learn_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     best_first = [F.desc("log_odds"), "word"]
     telling = top_n(join_lookup(uses.where("toxic"), candidates, ["word"]), _TERMS_PER_EXAMPLE, best_first, ["doc_id"])
     terms = telling.select("word", "weight", "log_odds").distinct().orderBy(*best_first).limit(max_terms)
-    return {term.word: term.weight for term in terms.collect()}
+    refuted = counts.where(F.col("word").isin(list(seed_terms)) & (F.col("n_clean") > F.col("n_toxic"))).collect()
+    seeds = dict.fromkeys(set(seed_terms) - {row.word for row in refuted}, 1.0)
+    return {term.word: term.weight for term in terms.collect()} | seeds
 
 
 def _innocent_words(examples: DataFrame, detector: AbuseDetector, max_innocent: int) -> frozenset[str]:
