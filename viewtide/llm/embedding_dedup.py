@@ -20,7 +20,7 @@ from viewtide.llm.cap_filters import CapFilters
 from viewtide.llm.support.forest import Forest
 from viewtide.llm.support.tasks import Columns, map_arrays
 from viewtide.llm.support.text import digest
-from viewtide.llm.support.tiles import Tile, join_in_tiles
+from viewtide.llm.support.tiles import Tile, pair_in_tiles
 from viewtide.llm.support.vectors import count_and_width, to_lists, to_matrix, unit_rows, vectors_by_id
 from viewtide.operators.components import connected_components
 from viewtide.workspace import scratch_table
@@ -30,7 +30,7 @@ _MIN_SKETCH = 20
 
 
 def embedding_groups(
-    embeddings: DataFrame, min_cosine: float = 0.95, *, miss: float = 1e-5, tile_size: int = 512, seed: int = 0
+    embeddings: DataFrame, min_cosine: float = 0.95, *, miss: float = 1e-5, tile_size: int = 192, seed: int = 0
 ) -> DataFrame:
     """Link the ``embeddings`` (``vec_id``, ``embedding``) whose cosine is ``min_cosine`` or more, and group them.
 
@@ -80,9 +80,8 @@ def embedding_groups(
 
 def _links(distinct: DataFrame, comparison: _Comparison, tile_size: int) -> DataFrame:
     """Parts of each ``member``'s ``n_links``, each with a ``root`` that the member is connected to."""
-    roles = {"asks": F.lit(True), "answers": F.lit(True)}
     sketches = distinct.select("member", "code.sketch", F.explode("code.filters").alias("bucket"))
-    hopeful = join_in_tiles(sketches.withColumns(roles), comparison.screen, "member long, bucket long", tile_size)
+    hopeful = pair_in_tiles(sketches, comparison.screen, "member long, bucket long", tile_size)
     lists = hopeful.groupBy("member").agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))
     candidates = (
         scratch_table(distinct.select("member", "copies", "vector").join(lists, "member"))
@@ -90,7 +89,7 @@ def _links(distinct: DataFrame, comparison: _Comparison, tile_size: int) -> Data
         .select("member", "copies", "vector", "bucket", F.slice("buckets", 1, F.col("n_earlier")).alias("earlier"))
     )
     schema = "member long, n_links long, root long"
-    return join_in_tiles(candidates.withColumns(roles), comparison.verify, schema, tile_size)
+    return pair_in_tiles(candidates, comparison.verify, schema, tile_size)
 
 
 @dataclass(frozen=True)
@@ -119,9 +118,11 @@ class _Comparison:
         squares = (sketches**2).sum(axis=1)
         reach = math.sqrt(2 - 2 * self.min_cosine) * self._sketch_scale + math.sqrt(self._sketch_width)
         hopeful = np.zeros(len(batch), bool)
-        for askers, answerers in tiles:
+        for tile in tiles:
+            askers, answerers = tile
             distances = squares[askers, None] + squares[answerers] - 2 * sketches[askers] @ sketches[answerers].T
-            hopeful[askers] = ((distances <= reach**2) & (askers[:, None] != answerers)).any(axis=1)
+            close = (distances <= reach**2) & tile.distinct_pairs()
+            hopeful[askers[close.any(axis=1)]] = hopeful[answerers[close.any(axis=0)]] = True
         return {name: batch[name].filter(hopeful) for name in ("member", "bucket")}
 
     def verify(self, batch: pa.RecordBatch, tiles: list[Tile]) -> Columns:
@@ -133,11 +134,12 @@ class _Comparison:
         n_links = np.zeros(len(forest.members), np.int64)
         for tile in tiles:
             askers, answerers = tile
-            linked = (units[askers] @ units[answerers].T >= self.min_cosine) & (askers[:, None] != answerers)
+            linked = (units[askers] @ units[answerers].T >= self.min_cosine) & tile.distinct_pairs()
             left, right = (linked & ~_share_a_filter(tile, owners, earlier)).nonzero()
             if len(left):
-                np.add.at(n_links, forest.node_of_row[askers[left]], copies[answerers[right]])
-                forest.link(askers[left], answerers[right])
+                left, right = askers[left], answerers[right]
+                np.add.at(n_links, forest.node_of_row[np.r_[left, right]], copies[np.r_[right, left]])
+                forest.link(left, right)
         roots = forest.roots()
         news = (n_links > 0) | (roots != forest.members)
         return {"member": forest.members[news], "n_links": n_links[news], "root": roots[news]}

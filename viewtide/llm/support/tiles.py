@@ -25,26 +25,40 @@ class Tile(NamedTuple):
     askers: np.ndarray
     answerers: np.ndarray
 
+    def distinct_pairs(self) -> np.ndarray:
+        """In ``pair_in_tiles``, the mask that leaves each pair of different rows once."""
+        on_diagonal = self.askers[0] == self.answerers[0]
+        return (self.askers[:, None] < self.answerers) | (not on_diagonal)
 
-def join_in_tiles(
-    members: DataFrame, compare: Callable[[pa.RecordBatch, list[Tile]], Columns], schema: str, tile_size: int
-) -> DataFrame:
+
+Comparison = Callable[[pa.RecordBatch, list[Tile]], Columns]
+
+
+def join_in_tiles(members: DataFrame, compare: Comparison, schema: str, tile_size: int) -> DataFrame:
     """What ``compare`` makes of all tiles. It is given a batch of rows at a time, with the whole tiles in it.
 
     ``members`` has the integers ``bucket`` and ``member``, the booleans ``asks`` and ``answers``, and whatever
     ``compare`` needs. It is read twice, the first time to count the buckets.
     """
+    return _compare_dealt(_deal(members, tile_size), compare, schema)
+
+
+def pair_in_tiles(members: DataFrame, compare: Comparison, schema: str, tile_size: int) -> DataFrame:
+    """Like ``join_in_tiles`` for members without roles and a symmetric comparison, which needs half of the tiles."""
+    both_sides = members.withColumns({"asks": F.lit(True), "answers": F.lit(True)})
+    return _compare_dealt(_deal(both_sides, tile_size, upper_half=True), compare, schema)
+
 
+def _compare_dealt(dealt: DataFrame, compare: Comparison, schema: str) -> DataFrame:
     def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in _uncut_batches(batches):
             if tiles := _tiles_with_pairs(batch):
                 yield compare(batch, tiles)
 
-    dealt = _deal(members, tile_size).repartition("bucket", "tile").sortWithinPartitions("bucket", "tile")
-    return map_batches(dealt, compare_all, schema)
+    return map_batches(dealt.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile"), compare_all, schema)
 
 
-def _deal(members: DataFrame, tile_size: int) -> DataFrame:
+def _deal(members: DataFrame, tile_size: int, upper_half: bool = False) -> DataFrame:
     """Copy each asker to one row of its bucket's tiles, and each answerer to one column."""
     shapes = members.groupBy("bucket").agg(
         F.ceil(F.count_if("asks") / tile_size).alias("_height"),
@@ -57,7 +71,10 @@ def _deal(members: DataFrame, tile_size: int) -> DataFrame:
     asks, answers, tile = F.col("asks"), F.col("answers"), F.col("tile")
     tiles = F.when(~answers, along).when(~asks, down).otherwise(F.array_union(along, down))
     roles = {"asks": asks & (F.floor(tile / width) == row), "answers": answers & (tile % width == column)}
-    return shaped.withColumn("tile", F.explode(tiles)).withColumns(roles).drop("_height", "_width")
+    dealt = shaped.withColumn("tile", F.explode(tiles))
+    if upper_half:
+        dealt = dealt.where(F.floor(tile / width) <= tile % width)
+    return dealt.withColumns(roles).drop("_height", "_width")
 
 
 def _tile_starts(batch: pa.RecordBatch) -> np.ndarray:
