@@ -84,7 +84,7 @@ def repeat_suggestions(
     By default ``today`` is the day after the last entry of any history.
     """
     history, videos = _inputs(spark, data_dir)
-    today = today or history.agg(F.date_add(local_date(F.max("watched_at")), 1)).first()[0] or date.min
+    today = today or history.agg(F.date_add(local_date(F.max("watched_at")), 1)).first()[0] or date.max
     return viewers.repeat_suggestions(history, videos, today, min_plays, rest_days, size)
 
 
