@@ -99,12 +99,24 @@ def test_blocks_and_documents_hold_exactly_the_words_taken(mix, usage):
     assert max(Counter(block.source for block in blocks if block.n_words != 16).values()) <= 3
 
 
+def test_the_texts_are_shuffled_once(mix):
+    plan = mix.documents()._jdf.queryExecution().executedPlan().toString()
+    assert "cast(key" not in plan
+
+
 def test_a_rerun_on_other_partitions_agrees(spark, corpus, usage):
     reordered = sourced(spark, corpus[::-1]).repartition(3)
     again = mix_sources(reordered, cycling_weights(1, 2, 3), block_words=16, shard_blocks=8)
     assert Counter(again.usage().collect()) == Counter(usage)
 
 
+def test_the_mix_survives_the_loss_of_all_shuffle_output(spark, mix):
+    spans = mix.spans.select("key", "copy_no", "shard", "slot", "position", "n_words")
+    before, environment = spans.collect(), spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert Counter(spans.collect()) == Counter(before)
+
+
 def test_too_many_sources_are_refused(spark, corpus, monkeypatch):
     monkeypatch.setattr("viewtide.llm.mixing.MAX_SOURCES", 2)
     with pytest.raises(ValueError, match="more than 2 sources"):

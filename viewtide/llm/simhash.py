@@ -48,7 +48,9 @@ def simhash_groups(
     Repeated rows get the same result. A null id sorts last, and texts under one id sort by their hash. Other columns
     are ignored, and no documents give no rows.
     """
-    grouped = _with_leaders(documents, shingle_words, CountGrid(segment_bits, max_distance), tile_size)
+    printed, rooted = _group(documents, shingle_words, CountGrid(segment_bits, max_distance), tile_size)
+    led = join_aggregate(rooted, _leaders(rooted), ["root"]).select("fingerprint", "leader")
+    grouped = printed.join(led, "fingerprint")
     kept = (F.col("document") == F.col("leader")).alias("kept")
     return grouped.select("document.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"), kept)
 
@@ -57,8 +59,8 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 3, *, segment_bits: int = 2, tile_size: int = 512
 ) -> DataFrame:
     """Exactly one row of each group of ``simhash_groups``, with all its columns: the kept document, once."""
-    grouped = _with_leaders(documents, shingle_words, CountGrid(segment_bits, max_distance), tile_size)
-    leaders = grouped.where(F.col("document") == F.col("leader")).select("document")
+    _, rooted = _group(documents, shingle_words, CountGrid(segment_bits, max_distance), tile_size)
+    leaders = _leaders(rooted).select(F.col("leader").alias("document"))
     keyed = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
     once = top_n(keyed, 1, [F.to_json(F.col("row").dropFields("text"))], ["document"])
     return once.join(leaders, "document", "left_semi").select("row.*")
@@ -161,13 +163,15 @@ def link_fingerprints(fingerprints: DataFrame, grid: CountGrid, tile_size: int)
     return connected_components(links).select(F.col("high").alias("fingerprint"), F.col("low").alias("root"))
 
 
-def _with_leaders(documents: DataFrame, shingle_words: int, grid: CountGrid, tile_size: int) -> DataFrame:
-    """Each row's ``document`` key and ``fingerprint``, and the smallest key of its group as ``leader``."""
+def _group(documents: DataFrame, shingle_words: int, grid: CountGrid, tile_size: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``document`` key and ``fingerprint``; and each fingerprint's ``first`` document and ``root``."""
     printed = scratch_table(
         documents.select(document_key().alias("document"), fingerprint("text", shingle_words).alias("fingerprint"))
     )
     distinct = scratch_table(printed.groupBy("fingerprint").agg(F.min("document").alias("first")))
     roots = link_fingerprints(distinct, grid, tile_size)
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    led = join_aggregate(rooted, rooted.groupBy("root").agg(F.min("first").alias("leader")), ["root"])
-    return printed.join(led.select("fingerprint", "leader"), "fingerprint")
+    return printed, distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def _leaders(rooted: DataFrame) -> DataFrame:
+    return rooted.groupBy("root").agg(F.min("first").alias("leader"))

@@ -31,6 +31,8 @@ def digest(*values: ColumnOrName) -> Column:
 def document_key() -> Column:
     """What tells documents apart even where ids are null or reused: the ``doc_id`` with a hash of the ``text``.
 
-    It is never null, so it can be joined on. Keys sort by id, null ids last, and repeated rows share one.
+    It is never null, so it can be joined on. Keys sort by id, null ids last, and repeated rows share one. Its fields
+    are nullable, as they are when read back from a table; otherwise joining the two would cast it and shuffle again.
     """
-    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    unnamed, text_hash = F.when(F.isnull("doc_id"), True), F.when(F.isnotnull("text"), F.xxhash64("text"))
+    return F.struct(unnamed.alias("unnamed"), "doc_id", text_hash.alias("text_hash"))
