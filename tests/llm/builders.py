@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterable
+from contextlib import ExitStack
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from viewtide.session import session_setting
+
 _SYLLABLES = ["ka", "lo", "mi", "ren", "tu", "sha", "vé", "dor", "ni", "pa", "gül", "es"]
 _WORDS = ["".join(parts) for length in (1, 2, 3) for parts in product(_SYLLABLES, repeat=length)]
 
@@ -18,6 +21,14 @@ CLASHING = (
     "path rule fingerprint rank_no measures draw target scan finding toxic epoch runs query_id floor"
 ).split()
 
+# Settings under which a small table is planned like a large one.
+_AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+}
+
 UNUSABLE_VECTORS = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
 
 
@@ -43,6 +54,14 @@ def embeddings(spark: SparkSession, rows: Iterable[tuple], element: str = "doubl
     return with_clashing_columns(spark.createDataFrame(list(rows), f"vec_id bigint, embedding array<{element}>"))
 
 
+def rows_by_task(result: DataFrame) -> list[Row]:
+    """The rows of a result that is planned as if it were large, each with the ``task`` that produced it."""
+    with ExitStack() as settings:
+        for key, value in _AS_IF_LARGE.items():
+            settings.enter_context(session_setting(result.sparkSession, key, value))
+        return result.withColumn("task", F.spark_partition_id()).collect()
+
+
 def components(nodes: Iterable, links: Iterable[tuple]) -> dict:
     """Each node's set of reachable nodes."""
     group = {node: {node} for node in nodes}

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.builders import rows
-from tests.llm.builders import with_clashing_columns
+from tests.llm.builders import rows_by_task, with_clashing_columns
 from viewtide.llm.mixing import capped_targets, cycling_weights, mix_sources
 from viewtide.llm.shard_schedule import ShardSchedule, permute
 
@@ -104,6 +104,17 @@ def test_the_texts_are_shuffled_once(mix):
     assert "cast(key" not in plan
 
 
+def test_a_much_repeated_row_is_drawn_by_many_tasks(spark):
+    flood = spark.range(20_000).selectExpr("7L AS doc_id", "'once more' AS text", "'web' AS source")
+    mix = mix_sources(flood, {"web": 1}, block_words=16)
+    usage, documents = rows_by_task(mix.usage()), rows_by_task(mix.documents())
+    assert Counter(row.taken for row in usage) == {2: 20_000}
+    assert Counter(row.text for row in documents) == {"once more": 20_000}
+    assert mix.spans.select("shard", "slot", "position").distinct().count() == 20_000
+    for result in (usage, documents):
+        assert max(Counter(row.task for row in result).values()) < 12_000
+
+
 def test_a_rerun_on_other_partitions_agrees(spark, corpus, usage):
     reordered = sourced(spark, corpus[::-1]).repartition(3)
     again = mix_sources(reordered, cycling_weights(1, 2, 3), block_words=16, shard_blocks=8)

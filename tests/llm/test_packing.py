@@ -8,7 +8,7 @@ import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.builders import prose, texts
+from tests.llm.builders import prose, rows_by_task, texts
 from viewtide.llm.packing import fill_batches, optimal_boundaries, plan_batches
 from viewtide.llm.tokenizer import FOLDER_VARIABLE, SPLIT_PATTERN, Tokenizer
 
@@ -62,6 +62,16 @@ def test_batches_keep_the_budget_and_only_the_last_of_a_bucket_has_room(packed):
     assert sum(place.padding or 0 for place in plan) == padding(histogram, optimal_boundaries(histogram, 4))
 
 
+def test_a_much_repeated_row_is_placed_by_many_tasks(spark):
+    flood = spark.range(40_000).selectExpr("CAST(NULL AS BIGINT) AS doc_id", "IF(id % 2 = 0, 'again', NULL) AS text")
+    plan = rows_by_task(plan_batches(flood, BYTES, max_length=100, token_budget=500))
+    for n_tokens in (0, 5):
+        places = [place for place in plan if place.n_tokens == n_tokens]
+        assert sorted(place.copy_no for place in places) == list(range(20_000))
+        assert max(Counter(place.task for place in places).values()) < 12_000
+    assert sorted(place.batch_id * 100 + place.slot for place in plan if place.n_tokens) == list(range(20_000))
+
+
 @pytest.mark.parametrize("corpus", [[], [(1, None)]])
 def test_no_tokens_give_no_batches(spark, corpus):
     plan = plan_batches(texts(spark, corpus), BYTES).select("doc_id", "n_tokens", "batch_id")

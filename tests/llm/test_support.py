@@ -5,9 +5,11 @@ from itertools import accumulate
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.builders import rows
 from tests.llm.builders import components
+from viewtide.llm.support.copies import RUN_COPIES, each_copy, runs_of_copies
 from viewtide.llm.support.forest import Forest
 from viewtide.llm.support.offsets import shuffled_offsets
 from viewtide.llm.support.tasks import map_texts
@@ -53,6 +55,15 @@ def test_offsets_lay_each_group_end_to_end_however_it_is_partitioned(spark):
     assert rows(again, "team", "offset", "length", "id") == placed
 
 
+def test_runs_number_every_copy_of_a_row_once(spark):
+    counts = {"single": 1, "full": RUN_COPIES, None: 2 * RUN_COPIES + 1}
+    counted = spark.createDataFrame(list(counts.items()), "name string, n int")
+    runs = runs_of_copies(counted.select(F.explode(F.array_repeat("name", "n")).alias("name")))
+    assert Counter(rows(runs, "copies")) == {(1,): 2, (RUN_COPIES,): 3}
+    numbered = Counter((row.name, row.copy_no) for row in each_copy(runs).collect())
+    assert numbered == Counter((name, number) for name, count in counts.items() for number in range(count))
+
+
 def test_null_and_undecodable_texts_reach_python_as_strings(spark):
     # The undecodable byte is made up for the test.
     odd = spark.sql("SELECT explode(array(NULL, CAST(X'61FF' AS STRING))) AS text")

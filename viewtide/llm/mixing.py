@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from viewtide.functions.columns import bind
 from viewtide.llm.shard_schedule import SLOT_SCHEMA, ShardSchedule
+from viewtide.llm.support.copies import each_copy, runs_of_copies
 from viewtide.llm.support.offsets import shuffled_offsets
 from viewtide.llm.support.tasks import map_batches
 from viewtide.llm.support.text import WHITE_SPACE, WORD, document_key, word_count
 from viewtide.operators.ranking import ordered_list, top_n
+from viewtide.operators.skew import join_aggregate
 from viewtide.workspace import scratch_table
 
 Source = str | None
@@ -47,7 +49,7 @@ class Mix:
     def usage(self) -> DataFrame:
         """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken``, and ``source``."""
         taken = self.spans.groupBy("key", "copy_no").agg(F.sum("n_words").alias("taken"))
-        rows = self.sized.withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+        rows = each_copy(self.sized.repartition("key", "first_copy"))
         used = rows.join(taken, ["key", "copy_no"], "left").fillna(0, ["taken"])
         return used.select("key.doc_id", "size", "source_size", "target", "taken", "key.source")
 
@@ -63,13 +65,14 @@ class Mix:
         text = F.col("row.text")
         part = bind(_words(text), lambda words: F.flatten(F.transform("runs", lambda run: _run_of(words, run))))
         taken = F.when(F.isnull("runs"), text).otherwise(F.array_join(part, ""))
-        return self._rows().join(uses, "key").select(F.col("row").withField("text", taken).alias("row")).select("row.*")
+        used = self._join_texts(uses, self._rows())
+        return used.select(F.col("row").withField("text", taken).alias("row")).select("row.*")
 
     def blocks(self) -> DataFrame:
         """One row per ``shard`` and ``slot``: its ``source``, ``n_words``, and the ``doc_ids`` and ``texts`` in it."""
         words = self._rows().select("key", "key.doc_id", "key.source", _words(F.col("row.text")).alias("words"))
         run = _run_of(F.col("words"), F.struct("first_word", "n_words"))
-        pieces = self.spans.join(words, "key").withColumn("text", F.array_join(run, ""))
+        pieces = self._join_texts(self.spans, words).withColumn("text", F.array_join(run, ""))
         return pieces.groupBy("shard", "slot", "source").agg(
             F.sum("n_words").alias("n_words"),
             ordered_list("doc_id", "position").alias("doc_ids"),
@@ -80,6 +83,12 @@ class Mix:
         keyed = self.corpus.select(_key(), F.struct("*").alias("row"))
         return top_n(keyed, 1, [F.to_json(F.col("row").dropFields("text"))], ["key"])
 
+    def _join_texts(self, uses: DataFrame, texts: DataFrame) -> DataFrame:
+        """Splitting the uses of one row costs the texts a second shuffle, so it takes a much repeated row."""
+        if self.sized.where(F.col("first_copy") > 0).isEmpty():
+            return texts.join(uses, "key")
+        return join_aggregate(uses, texts, ["key"])
+
 
 def mix_sources(
     documents: DataFrame,
@@ -102,8 +111,7 @@ def mix_sources(
     blocks. Repeated rows each count, null and reused ids are told apart by their texts, other columns cannot clash,
     and no documents give no rows. More than ``MAX_SOURCES`` sources is an error: group them first.
     """
-    sized = documents.select(_key(), word_count("text").alias("size"))
-    sized = scratch_table(sized.groupBy("key", "size").agg(F.count("*").alias("copies")))
+    sized = scratch_table(runs_of_copies(documents.select(_key(), word_count("text").alias("size"))))
     sized = sized.withColumn("words", F.col("size") * F.col("copies"))
     sizes = _source_sizes(sized)
     weights = weights(list(sizes)) if callable(weights) else weights
@@ -164,10 +172,9 @@ def _source_sizes(sized: DataFrame) -> dict[Source, int]:
 
 def _block_spans(sized: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Cut each source's run of documents into blocks: one row for each part of a document in a ``block``."""
-    filled = sized.where(F.col("size") > 0).select("key", "source_no", "size", "copies", "words")
-    copies = shuffled_offsets(filled, "source_no", ["key"], "words", seed)
-    copies = copies.withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    start = F.col("offset") + F.col("copy_no") * F.col("size")
+    filled = sized.where(F.col("size") > 0).select("key", "source_no", "size", "first_copy", "copies", "words")
+    copies = each_copy(shuffled_offsets(filled, "source_no", ["key", "first_copy"], "words", seed))
+    start = F.col("offset") + (F.col("copy_no") - F.col("first_copy")) * F.col("size")
     end, block_start = start + F.col("size"), F.col("block") * block_words
     first, last = (F.call_function("div", word, F.lit(block_words)) for word in (start, end - 1))
     begin = F.greatest(start, block_start)

@@ -9,10 +9,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewtide.llm.support.copies import each_copy, runs_of_copies
 from viewtide.llm.support.offsets import shuffled_offsets
 from viewtide.llm.support.text import document_key
 from viewtide.llm.tokenizer import Tokenizer
 from viewtide.operators.ranking import ordered_list
+from viewtide.operators.skew import join_aggregate
 from viewtide.workspace import scratch_table
 
 
@@ -41,17 +43,18 @@ def plan_batches(
     if not 1 <= max_length <= token_budget or n_buckets < 1:
         raise ValueError("there must be a bucket, and max_length must lie between 1 and token_budget")
     counted = documents.select(document_key().alias("document"), tokenizer.count("text").alias("length"))
-    counted = scratch_table(counted.groupBy("document", "length").agg(F.count("*").alias("copies")))
+    counted = scratch_table(runs_of_copies(counted))
     length, start, n_tokens = F.col("length"), F.col("token_start"), F.col("n_tokens")
     sequences = (
         counted.where(length > 0)
         .withColumn("token_start", F.explode(F.sequence(F.lit(0), length - 1, F.lit(max_length))))
-        .select("document", "copies", start, F.least(length - start, F.lit(max_length)).alias("n_tokens"))
+        .select("document", "first_copy", "copies", start, F.least(length - start, F.lit(max_length)).alias("n_tokens"))
     )
     histogram = dict(sequences.groupBy(n_tokens).agg(F.sum("copies")).collect())  # at most max_length rows
     widths = optimal_boundaries(histogram, n_buckets)
     batched = _batched(sequences, histogram, widths, token_budget, seed)
-    empty = _each_copy(counted.where(length == 0)).withColumns({"token_start": length, "n_tokens": length})
+    empty = each_copy(counted.where(length == 0).repartition("document", "first_copy"))
+    empty = empty.withColumns({"token_start": length, "n_tokens": length})
     return batched.unionByName(empty, allowMissingColumns=True).select(
         *("document.doc_id", "document.text_hash", "copy_no", start, n_tokens, "bucket", "padded_length"),
         *((F.col("padded_length") - n_tokens).alias("padding"), "batch_id", "slot"),
@@ -65,7 +68,7 @@ def fill_batches(documents: DataFrame, plan: DataFrame, tokenizer: Tokenizer, pa
     tokens = F.slice("ids", (F.col("token_start") + 1).cast("int"), F.col("n_tokens").cast("int"))
     padded = F.concat(tokens, F.array_repeat(F.lit(pad_id), F.col("padding").cast("int")))
     return (
-        places.join(texts.select("key", tokenizer.ids("text").alias("ids")), "key")
+        join_aggregate(places, texts.select("key", tokenizer.ids("text").alias("ids")), ["key"])
         .groupBy("batch_id", "bucket", "padded_length")
         .agg(
             ordered_list("doc_id", "slot").alias("doc_ids"),
@@ -97,10 +100,6 @@ def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int
     return boundaries[::-1]
 
 
-def _each_copy(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-
-
 def _batched(
     sequences: DataFrame, histogram: Mapping[int, int], widths: list[int], token_budget: int, seed: int
 ) -> DataFrame:
@@ -114,8 +113,8 @@ def _batched(
         F.get(F.lit(values).cast("array<bigint>"), F.col("bucket")) for values in (widths, slots, first_batches)
     )
     placed = shuffled_offsets(
-        sequences.withColumn("bucket", bucket), "bucket", ["document", "token_start"], "copies", seed
+        sequences.withColumn("bucket", bucket), "bucket", ["document", "first_copy", "token_start"], "copies", seed
     )
-    number = F.col("offset") + F.col("copy_no")
+    number = F.col("offset") + F.col("copy_no") - F.col("first_copy")
     batch_id = first_batch + F.call_function("div", number, room)
-    return _each_copy(placed).withColumns({"padded_length": width, "batch_id": batch_id, "slot": number % room})
+    return each_copy(placed).withColumns({"padded_length": width, "batch_id": batch_id, "slot": number % room})
