@@ -33,29 +33,30 @@ def playlist_families(playlist_entries: DataFrame) -> DataFrame:
     return sized.select("playlist_id", "family_id", "family_playlists", "family_videos")
 
 
-def _spread_once(links: DataFrame) -> DataFrame:
-    """The memberships without a ``rule_no``, now with the lowest one that any playlist of their video offers."""
-    waiting = links.where(F.col("rule_no").isNull()).drop("rule_no")
-    offers = links.dropna(subset=["rule_no"]).groupBy("playlist_id").agg(F.min("rule_no").alias("rule_no"))
-    offered = join_aggregate(waiting, offers, ["playlist_id"])
-    accepted = offered.groupBy("video_id").agg(F.min("rule_no").alias("rule_no"))
-    return join_aggregate(waiting, accepted, ["video_id"], "left")
+def _offered_rules(givers: DataFrame, waiting: DataFrame) -> DataFrame:
+    """For each video of the ``waiting`` memberships, the lowest ``rule_no`` of the ``givers`` in its playlists."""
+    lowest = F.min("rule_no").alias("rule_no")
+    offers = givers.groupBy("playlist_id").agg(lowest)
+    return join_aggregate(waiting, offers, ["playlist_id"]).groupBy("video_id").agg(lowest)
 
 
 def nearest_rules(classified: DataFrame, playlist_entries: DataFrame) -> DataFrame:
     """Give each video without a ``rule_no`` the lowest one among the nearest videos that have one, and the ``hops``.
 
-    A breadth-first search through the playlists. Each pass keeps only the memberships of videos not yet reached.
+    A breadth-first search through the playlists. The memberships are written once, and each pass writes only the
+    videos that it reaches. Sharing a playlist is mutual, so a pass can meet again only those of the last two.
     """
     members = playlist_entries.select("video_id", "playlist_id").distinct()
     links = scratch_table(members.join(classified.select("video_id", "rule_no"), "video_id"))
+    givers, waiting = links.dropna(subset=["rule_no"]), links.where(F.col("rule_no").isNull()).drop("rule_no")
     found = classified.dropna(subset=["rule_no"]).select("video_id", "rule_no", F.lit(0).alias("hops"))
+    last = before_last = waiting.select("video_id").limit(0)
     for hops in count(1):
-        links = scratch_table(_spread_once(links))
-        reached = links.dropna(subset=["rule_no"])
-        if reached.isEmpty():
+        frontier = scratch_table(_offered_rules(givers, waiting).join(last.union(before_last), "video_id", "left_anti"))
+        if frontier.isEmpty():
             break
-        found = found.union(reached.select("video_id", "rule_no", F.lit(hops)))
+        givers, last, before_last = waiting.join(frontier, "video_id"), frontier.select("video_id"), last
+        found = found.union(frontier.withColumn("hops", F.lit(hops)))
         if hops % _HOPS_PER_UNION == 0:
             found = scratch_table(found)
     return classified.drop("rule_no").join(found.distinct(), "video_id", "left")
