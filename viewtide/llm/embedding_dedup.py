@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from viewtide.functions.columns import or_default
 from viewtide.llm.cap_filters import CapFilters
 from viewtide.llm.support.forest import Forest
-from viewtide.llm.support.tasks import Columns, map_arrays
+from viewtide.llm.support.tasks import map_arrays
 from viewtide.llm.support.text import digest
 from viewtide.llm.support.tiles import Tile, pair_in_tiles
 from viewtide.llm.support.vectors import count_and_width, to_lists, to_matrix, unit_rows, vectors_by_id
 from viewtide.operators.components import connected_components
+from viewtide.tasks import Columns
 from viewtide.workspace import scratch_table
 
 _VECTORS_PER_FILTER = 24

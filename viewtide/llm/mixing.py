@@ -19,10 +19,10 @@ from viewtide.functions.columns import bind
 from viewtide.llm.shard_schedule import SLOT_SCHEMA, ShardSchedule
 from viewtide.llm.support.copies import each_copy, runs_of_copies
 from viewtide.llm.support.offsets import shuffled_offsets
-from viewtide.llm.support.tasks import map_batches
 from viewtide.llm.support.text import WHITE_SPACE, WORD, document_key, word_count
 from viewtide.operators.ranking import ordered_list, top_n
 from viewtide.operators.skew import join_aggregate
+from viewtide.tasks import map_batches
 from viewtide.workspace import scratch_table
 
 Source = str | None

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.llm.cross_polytope import CrossPolytopeHash
-from viewtide.llm.support.tasks import Columns, map_arrays, map_batches
+from viewtide.llm.support.tasks import map_arrays
 from viewtide.llm.support.tiles import Tile, join_in_tiles
 from viewtide.llm.support.vectors import count_and_width, to_lists, to_matrix, unit_rows, vectors_by_id
 from viewtide.operators.ranking import top_n
+from viewtide.tasks import Columns, map_batches
 from viewtide.workspace import scratch_table
 
 _PAIRS = "query_id long, vec_id long, score double"

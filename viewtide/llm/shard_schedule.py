@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from viewtide.llm.support.tasks import Columns
+from viewtide.tasks import Columns
 
 SLOT_SCHEMA = "shard bigint, slot bigint, source_no int, epoch int, block bigint, length bigint"
 

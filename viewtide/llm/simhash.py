@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 
 from viewtide.functions.columns import ColumnOrName
 from viewtide.llm.support.forest import Forest
-from viewtide.llm.support.tasks import Columns, map_batches, map_texts
+from viewtide.llm.support.tasks import map_texts
 from viewtide.llm.support.text import document_key
 from viewtide.llm.support.tiles import Tile, join_in_tiles
 from viewtide.operators.components import connected_components
 from viewtide.operators.ranking import top_n
 from viewtide.operators.skew import join_aggregate
+from viewtide.tasks import Columns, map_batches
 from viewtide.workspace import scratch_table
 
 HASH_SEED = 42

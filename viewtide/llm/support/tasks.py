@@ -1,57 +1,20 @@
-"""Running Python on the executors."""
+"""Applying Python functions to columns, in pieces of bounded size."""
 
 from __future__ import annotations
 
-import io
-import threading
-import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from pathlib import Path
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from viewtide.functions.columns import ColumnOrName, or_default
-from viewtide.workspace import hadoop_path, output_folder
-
-Columns = Mapping[str, object]
-
-_PACKAGE = Path(__file__).parents[2]
-_ARCHIVE = "viewtide-source.zip"
-_shipping = threading.Lock()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on executors that do not have it installed, once per application."""
-    with _shipping:
-        if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for module in _PACKAGE.rglob("*.py"):
-                archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-        file_system, location = hadoop_path(spark, f"{output_folder(spark, None, 'source')}/{_ARCHIVE}")
-        stream = file_system.create(location)
-        stream.write(content.getvalue())
-        stream.close()
-        spark.sparkContext.addPyFile(location.toString())
-
-
-def map_batches(
-    rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
-) -> DataFrame:
-    """Turn the batches of each partition into batches of ``schema``, given as arrays by column name."""
-    ship_package(rows.sparkSession)
-    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in transform(batches):
-            yield pa.RecordBatch.from_pydict(columns, arrow_schema)
-
-    return rows.mapInArrow(run, schema)
+from viewtide.tasks import ship_package
 
 
 def map_arrays(values: Column, transform: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
@@ -76,3 +39,29 @@ def map_texts(text: ColumnOrName, function: Callable[[str], object], result_type
 def readable(text: ColumnOrName) -> Column:
     """``text`` with the empty string for null, and replacement characters for bytes that are not UTF-8."""
     return F.make_valid_utf8(or_default(text, ""))
+
+
+def slices_by_size(sizes: np.ndarray | pa.Array, limit: int) -> Iterator[slice]:
+    """Cut rows into consecutive slices, each at most ``limit`` in size apart from its last row."""
+    sizes = np.asarray(sizes, np.int64)
+    return slices_by_value((sizes.cumsum() - sizes) // limit)
+
+
+def slices_by_value(values: np.ndarray) -> Iterator[slice]:
+    """Cut rows wherever their value changes."""
+    cuts = [0, *(np.flatnonzero(np.diff(values)) + 1).tolist(), len(values)]
+    return (slice(start, end) for start, end in pairwise(cuts) if start < end)
+
+
+def in_parts(batches: Iterator[pa.RecordBatch], column: str, n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold about ``n_bytes`` of a text or binary column. No value is split."""
+    for batch in batches:
+        for part in slices_by_size(pc.binary_length(batch[column]), n_bytes):
+            yield batch[part]
+
+
+def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts or binary values end to end, without a copy, and the offsets that divide them."""
+    wide = values.cast(pa.large_binary())
+    offsets = np.frombuffer(wide.buffers()[1], np.int64)[wide.offset : wide.offset + len(wide) + 1]
+    return np.frombuffer(wide.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.llm.support.tasks import Columns, map_batches
 from viewtide.operators.skew import join_lookup
+from viewtide.tasks import Columns, map_batches
 
 
 class Tile(NamedTuple):
