@@ -6,10 +6,12 @@ import random
 from collections.abc import Iterable
 from contextlib import ExitStack
 from itertools import product
+from pathlib import Path
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from viewtide.llm.support.tables import CORPUS_COLUMNS
 from viewtide.session import session_setting
 
 _SYLLABLES = ["ka", "lo", "mi", "ren", "tu", "sha", "vé", "dor", "ni", "pa", "gül", "es"]
@@ -18,7 +20,8 @@ _WORDS = ["".join(parts) for length in (1, 2, 3) for parts in product(_SYLLABLES
 # Names that the operators use for columns of their own.
 CLASHING = (
     "document row key spans size words length copies offset member bucket tile vector content root score kept host "
-    "path rule fingerprint rank_no measures draw target scan finding toxic epoch runs query_id floor"
+    "path rule fingerprint rank_no measures draw target scan finding toxic epoch runs query_id floor "
+    "n_bytes n_tokens collapsed groups pairs block doc_no"
 ).split()
 
 # Settings under which a small table is planned like a large one.
@@ -40,6 +43,26 @@ def prose(seed: int, n_words: int = 120) -> str:
     return "".join(sentence + draw.choice(" \n") for sentence in sentences).strip()
 
 
+def awkward_texts(count: int, seed: int = 0) -> list[str]:
+    """Mixtures of what tokenizers treat specially: kinds of white space, marks, cases, scripts and special strings."""
+    parts = [
+        *(" ", " ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x0b", "\x1c", "\x00", "\x85", "\xa0", "\u2003", "\u3000"),
+        *("the", "The", "cat", "unbelievable", "'s", "'LL", "'", "12", "٣", "!?", "...", "</w>", "<0x41>", "<s>"),
+        *("e\u0301", "\u0301", "é", "İ", "ΣΑΣ", "ß", "ﬁ", "歌", "です", "한글", "😊", "©", "—", "\ufeff", "\u200b"),
+        *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|end"),
+    ]
+    draw = random.Random(seed)
+    return ["".join(draw.choices(parts, k=draw.randint(1, 25))) for _ in range(count)]
+
+
+def corpus_folder(folder: Path, **tables: DataFrame) -> str:
+    """A data folder with the given corpus tables. The columns that a table lacks are null."""
+    for name, rows in tables.items():
+        absent = dict.fromkeys(set(CORPUS_COLUMNS[name]) - set(rows.columns), F.lit(None).cast("string"))
+        rows.withColumns(absent).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(F.lit("extra").alias(name) for name in CLASHING if name not in rows.columns))
 
