@@ -11,9 +11,14 @@ from viewtide.llm.line_dedup import remove_repeated_lines
 from viewtide.llm.mixing import cycling_weights, mix_sources
 from viewtide.llm.neighbours import nearest_neighbours
 from viewtide.llm.packing import plan_batches
+from viewtide.llm.pair_index import index_pairs
+from viewtide.llm.periodic_runs import find_runs
 from viewtide.llm.quality import fit_quality
 from viewtide.llm.simhash import simhash_groups
+from viewtide.llm.subwords import TokenizerFile
 from viewtide.llm.support.tables import read_corpus
+from viewtide.llm.token_alignment import align_tokens
+from viewtide.llm.token_counts import count_tokens
 from viewtide.llm.tokenizer import Tokenizer
 from viewtide.llm.toxicity import fit_toxicity
 from viewtide.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
@@ -100,5 +105,29 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_corpus(spark, data_dir, "documents"), SOURCE_WEIGHTS).usage()
 
 
+def token_counts(
+    spark: SparkSession, data_dir: str, tokenizer: str = "word_bpe_49k.json", limit: int = 2048
+) -> DataFrame:
+    """The number of tokens of every document, and whether it is ``over_limit`` for a model's context."""
+    counted = count_tokens(read_corpus(spark, data_dir, "documents"), TokenizerFile.read(tokenizer))
+    over_limit = (F.col("n_tokens") > limit).alias("over_limit")
+    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_whole_tokens")
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of every document that repeat four times or more, and its text with each said only once."""
+    return find_runs(read_corpus(spark, data_dir, "documents"))
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, first: str = "byte_bpe_50k.json", second: str = "piece_bpe_32k.model"
+) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its linked pairs are in the corpus."""
+    aligned = align_tokens(read_corpus(spark, data_dir, "documents"), *map(TokenizerFile.read, (first, second)))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    scores = index_pairs(aligned.withColumn("groups_sha256", digest).drop("groups")).scores()
+    return scores.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % N_FOLDS == 0
