@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from functools import cache
 
+from pyspark.sql import functions as F
+
 from tests.builders import comment, rows
 from viewtide.operators.morphology import add_morphemes, add_words
 from viewtide.plans import comments
@@ -81,13 +83,12 @@ def entries(forms, links):
     }
 
 
-def test_nouns_of_hand_tagged_sentences(spark, samples, record_property):
+def test_nouns_of_hand_tagged_sentences(spark, samples):
     sentences = [line.split() for line in TAGGED.splitlines()]
     analysed = add_words(texts(spark, (text for text, *_ in sentences)), *dictionary(spark, str(samples / "sf0.01")))
     found = Counter((number, noun) for number, nouns in rows(analysed, "id", "tokens") for noun in nouns)
     tagged = Counter((number, noun) for number, (_, *nouns) in enumerate(sentences) for noun in nouns)
     precision, recall = ((found & tagged).total() / whole.total() for whole in (found, tagged))
-    record_property("scores", (precision, recall))
     assert precision >= 0.8 and recall >= 0.85, (precision, recall, found - tagged, tagged - found)
 
 
@@ -125,3 +126,54 @@ def test_its_neighbours_decide_whether_a_spelling_is_a_noun_or_a_verb(spark, tab
     data_dir = tables(video_comments=said, **entries(forms, {("noun", "case"): 0, ("stem", "end"): 0}))
     nouns = rows(comments.comment_nouns(spark, data_dir), "comment_id", "words")
     assert nouns[::2] == nouns[1::2] == [("1", ("踊り",)), ("2", ("ミラ",)), ("3", ())]
+
+
+def test_a_run_of_one_script_stays_whole_at_any_length(spark, samples):
+    words = ["スーパーウルトラハイパーミラクルロマンティックスペシャルデラックスアップデートー", "ヌポ" * 25_000, "x1" * 5000]
+    analysed = add_words(texts(spark, (f"{word}が最高" for word in words)), *dictionary(spark, str(samples / "sf0.01")))
+    assert [nouns[0] for _, nouns in rows(analysed, "id", "tokens")] == words
+
+
+def test_a_million_links_and_many_forms_that_start_alike(spark):
+    def link_cost(left, right):
+        return (left * 37 + right * 101) % 997
+
+    def named(number):
+        return F.when(number == 0, "edge").otherwise(number.cast("string"))
+
+    number = F.col("id")
+    left, right = F.floor(number / 1000), number % 1000
+    links = spark.range(10**6).select(named(left), named(right), link_cost(left, right) / 10)
+    surface = F.translate(F.substr(F.bin(number), F.lit(2)), "01", "あい")
+    forms = spark.range(2, 2**17).select(surface, number.cast("string"), named(1 + number % 999), number % 83)
+    links = links.toDF("left_class", "right_class", "cost").withColumn("cost", F.col("cost").cast("int"))
+
+    @cache
+    def cheapest(bits, before):
+        fitting = ((int(f"1{bits[:length]}", 2), bits[length:]) for length in range(1, min(16, len(bits)) + 1))
+        costs = (link_cost(before, 1 + n % 999) // 10 + n % 83 + cheapest(rest, 1 + n % 999) for n, rest in fitting)
+        return min(costs, default=link_cost(before, 0) // 10)
+
+    draw = random.Random(1)
+    sentences = ["".join(draw.choices("01", k=length)) for length in (1, 17, 40, 90)]
+    spelled = texts(spark, (bits.translate(str.maketrans("01", "あい")) for bits in sentences))
+    analysed = add_morphemes(spelled, forms.toDF("surface", "pos", "link_class", "cost"), links)
+    for place, chosen in rows(analysed, "id", "morphemes.pos"):
+        numbers = list(map(int, chosen))
+        classes = [0, *(1 + n % 999 for n in numbers), 0]
+        assert "".join(f"{n:b}"[1:] for n in numbers) == sentences[place]
+        costs = [*(n % 83 for n in numbers), *(link_cost(*pair) // 10 for pair in zip(classes, classes[1:]))]
+        assert sum(costs) == cheapest(sentences[place], 0)
+
+
+def test_nouns_of_the_further_comments_worked_out_by_hand(spark, tables):
+    forms = [("配信", "名詞", "noun", 300), ("ねこ", "名詞", "noun", 300), ("の", "助詞", "case", 0), ("見た", "動詞", "verb", 9)]
+    said = [(1, "誕生日記念配信の星空散歩"), (2, "ねこの3Dライブ見たwww"), (2, "ねこの3Dライブ見たwww"), (3, None), (4, "😊")]
+    table = [{"comment_id": number, "video_id": "v", "text": text} for number, text in said]
+    data_dir = tables(japanese_comments=table, **entries(forms, {("noun", "case"): 0}))
+    assert rows(comments.japanese_comment_nouns(spark, data_dir)) == [
+        ("v", 1, ("誕生日", "記念", "配信", "星空", "散歩")),
+        *[("v", 2, ("ねこ", "3", "D", "ライブ"))] * 2,
+        ("v", 3, ()),
+        ("v", 4, ()),
+    ]

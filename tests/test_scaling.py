@@ -14,7 +14,7 @@ from viewtide import workspace
 from viewtide.operators import ranking, skew
 from viewtide.operators.ranking import number_rows, top_n
 from viewtide.plans import history, rankings, trends
-from viewtide.session import session_setting
+from viewtide.session import meanwhile, session_setting
 
 
 def plan_of(frame):
@@ -147,10 +147,18 @@ def test_the_prefilter_keeps_every_wanted_row_even_when_crowded(skewed, monkeypa
     assert len(kept) <= most_kept
 
 
-def test_an_oversized_rule_table_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_RULE_ROWS", 3)
-    with pytest.raises(ValueError, match="too many"):
-        skew.collect_rules(spark.range(4), "rules")
+def test_an_applications_scratch_tables_share_one_folder(spark):
+    files = [path for _ in range(2) for path in workspace.scratch_table(spark.range(1)).inputFiles()]
+    assert files and all(f"{workspace.scratch_folder(spark).removeprefix('file:')}/" in path for path in files)
+
+
+def test_actions_beside_a_block_keep_its_job_properties_and_raise_their_errors(spark):
+    context, seen = spark.sparkContext, []
+    context.setLocalProperty("viewtide.test", "inherited")
+    with pytest.raises(ZeroDivisionError):
+        with meanwhile(spark, lambda: seen.append(context.getLocalProperty("viewtide.test")), lambda: 1 / 0):
+            seen.append("block")
+    assert sorted(seen) == ["block", "inherited"]
 
 
 def test_scratch_output_goes_to_the_shared_folder(spark):

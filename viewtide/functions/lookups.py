@@ -16,12 +16,17 @@ _KEYS_PER_BUCKET = 4
 _BRANCHES_TRIED_IN_TURN = 8
 
 
+def constant(value: object, value_type: str) -> Column:
+    """A literal of nested lists and dicts. It is sent as one text, where ``F.lit`` makes a call for each element."""
+    return F.from_json(F.lit(json.dumps(value)), value_type)
+
+
 def lookup(mapping: Mapping[str, object], key: Column, value_type: str = "string") -> Column:
     """The value of a key, or null. Spark searches a map from its start, so the keys are hashed into small maps."""
     buckets = [{} for _ in range(len(mapping) // _KEYS_PER_BUCKET + 1)]
     for name, value in mapping.items():
         buckets[zlib.crc32(name.encode()) % len(buckets)][name] = value
-    table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string, {value_type}>>")
+    table = constant(buckets, f"array<map<string, {value_type}>>")
     return F.try_element_at(table[(F.crc32(key.cast("binary")) % len(buckets)).cast("int")], key)
 
 

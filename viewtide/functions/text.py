@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from viewtide.functions.columns import ColumnOrName, as_column, or_default
+from viewtide.functions.columns import ColumnOrName, or_default
 
 # A token is a longest run of one script: ASCII letters and digits, hiragana, katakana or kanji.
 TOKEN = "[A-Za-z0-9]+|[ぁ-ゖ]+|[ァ-ー]+|[一-鿿]+"
@@ -36,7 +37,28 @@ def script_tokens(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(or_default(text, ""), F.lit(TOKEN), 0)
 
 
-def mentions(text: ColumnOrName, pattern: str, ignore_case: bool = False) -> Column:
-    """Whether a user's regular expression is found in a text. Case, white space and word boundaries follow Unicode."""
-    spelled_out = re.sub(r"\\.", lambda escape: _WORD_BOUNDARY if escape[0] == r"\b" else escape[0], pattern)
-    return as_column(text).rlike(f"(?dU{'i' if ignore_case else ''}){spelled_out}")
+def mentions(column: str, patterns: Sequence[str], ignore_case: bool = False) -> Column:
+    """For each of a user's regular expressions, whether it is found in a column's text.
+
+    Case, white space and word boundaries follow Unicode.
+    """
+    return _on_text(column, f"array({', '.join(_searches(patterns, ignore_case))})").cast("array<boolean>")
+
+
+def first_mention(column: str, patterns: Sequence[str], ignore_case: bool = False) -> Column:
+    """The number, from 0, of the first pattern that ``mentions`` finds; null for none. Later ones are not tried."""
+    cases = (f"WHEN {search} THEN {number}" for number, search in enumerate(_searches(patterns, ignore_case)))
+    return _on_text(column, f"CASE WHEN text IS NULL THEN NULL {' '.join(cases)} END").cast("int")
+
+
+def _searches(patterns: Sequence[str], ignore_case: bool) -> Iterator[str]:
+    """The patterns go into the SQL as bytes, so that no character of theirs needs escaping."""
+    for pattern in patterns:
+        spelled_out = re.sub(r"\\.", lambda escape: _WORD_BOUNDARY if escape[0] == r"\b" else escape[0], pattern)
+        with_flags = f"(?dU{'i' if ignore_case else ''}){spelled_out}"
+        yield f"rlike(text, string(X'{with_flags.encode().hex()}'))"
+
+
+def _on_text(column: str, sql: str) -> Column:
+    """Inside a lambda Spark generates no code, which for thousands of patterns would exceed the size of a method."""
+    return F.expr(f"transform(array(`{column}`), text -> {sql})[0]")

@@ -2,59 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from viewtide.functions.columns import ColumnOrName, as_column, string_array
+from viewtide.functions.columns import non_empty, or_default, string_array
+from viewtide.functions.lookups import constant
 from viewtide.functions.numbers import percent
-from viewtide.functions.text import mentions
+from viewtide.functions.text import first_mention
 from viewtide.operators.ranking import ordered_list, top_n
-from viewtide.operators.skew import collect_rules
+from viewtide.operators.rules import apply_rules, single_group
+from viewtide.operators.skew import join_aggregate, join_lookup
+from viewtide.workspace import scratch_table
 
 UNCLASSIFIED = "未分類"
 PLAYLIST_SEPARATOR = " / "
 
 
-@dataclass(frozen=True)
-class GenreRule:
-    """A genre and the regular expressions that indicate it. Rules with lower numbers are tried first."""
+def classify_genre(rows: DataFrame, text: Column, rules: DataFrame) -> DataFrame:
+    """Add ``rule_no`` and ``genre`` of the lowest of the ``genre_rules`` with a pattern found in a text, in any case.
 
-    rule_no: int
-    genre: str
-    patterns: tuple[str, ...]
+    Without a match or a text they are null and ``UNCLASSIFIED``. There can be any number of rules: beyond one group,
+    each group is tried on the distinct texts, and the lowest match of all groups wins.
+    """
 
+    def matches(texts: DataFrame, group: list[Row]) -> DataFrame:
+        return texts.select("_text", F.explode(F.array_compact(F.array(_first_rule(group)))).alias("_rule"))
 
-def load_rules(genre_rules: DataFrame) -> list[GenreRule]:
-    """The rules of a ``genre_rules`` table."""
-    return [
-        GenreRule(row.rule_no, row.genre, tuple(pattern for pattern in row.patterns if pattern is not None))
-        for row in collect_rules(genre_rules, "genre_rules")
-    ]
+    patterns = rules.select("rule_no", "genre", F.explode("patterns").alias("pattern")).dropna()
+    tested = rows.withColumn("_text", non_empty(text))
+    if (group := single_group(patterns)) is not None:
+        ruled = tested.withColumn("_rule", _first_rule(sorted(group)))
+    else:
+        tested = scratch_table(tested)
+        found = apply_rules(tested.select("_text").dropna().distinct(), patterns, matches)
+        ruled = join_aggregate(tested, found.groupBy("_text").agg(F.min("_rule").alias("_rule")), ["_text"], "left")
+    named = ruled.withColumns({"rule_no": F.col("_rule.rule_no"), "genre": or_default("_rule.genre", UNCLASSIFIED)})
+    return named.drop("_text", "_rule")
 
 
-def classify_genre(text: ColumnOrName, rules: Sequence[GenreRule]) -> Column:
-    """The number of the first rule with a pattern found in the text, in any case; null for none or for no text."""
-    text = as_column(text)
-    rule_no = F.when(text == "", None)
-    for rule in sorted(rules, key=lambda rule: rule.rule_no):
-        for pattern in rule.patterns:
-            rule_no = rule_no.when(mentions(text, pattern, ignore_case=True), rule.rule_no)
-    return rule_no.cast("bigint")
+def _first_rule(group: list[Row]) -> Column:
+    rules = constant([row.asDict() for row in group], "array<struct<rule_no: bigint, genre: string>>")
+    return F.get(rules, first_mention("_text", [row.pattern for row in group], ignore_case=True))
 
 
-def genre_name(rule_no: ColumnOrName, rules: Sequence[GenreRule]) -> Column:
-    """The genre of a rule number; ``UNCLASSIFIED`` for null."""
-    rule_no = as_column(rule_no)
-    name = F.when(rule_no.isNull(), UNCLASSIFIED)
-    for rule in rules:
-        name = name.when(rule_no == rule.rule_no, rule.genre)
-    return name
+def name_genres(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the ``genre`` of each ``rule_no``; ``UNCLASSIFIED`` for null."""
+    return join_lookup(rows, rules.select("rule_no", "genre"), ["rule_no"], "left").fillna(UNCLASSIFIED, ["genre"])
 
 
-def add_genre(videos: DataFrame, playlist_entries: DataFrame, rules: Sequence[GenreRule]) -> DataFrame:
+def add_genre(videos: DataFrame, playlist_entries: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``playlists``, the sorted titles of the channel's own playlists that hold a video, and its genre.
 
     A channel's filing says more than a title does, so the title is tested only for a video in no playlist.
@@ -64,13 +60,9 @@ def add_genre(videos: DataFrame, playlist_entries: DataFrame, rules: Sequence[Ge
         .groupBy("video_id", "channel")
         .agg(F.sort_array(F.collect_set("playlist_title")).alias("playlists"))
     )
-    return (
-        videos.join(titles, ["video_id", "channel"], "left")
-        .withColumn("genre_text", F.coalesce(F.array_join("playlists", PLAYLIST_SEPARATOR), "title"))
-        .withColumn("rule_no", classify_genre("genre_text", rules))
-        .withColumns({"genre": genre_name("rule_no", rules), "playlists": F.coalesce("playlists", string_array([]))})
-        .drop("genre_text")
-    )
+    filed = videos.join(titles, ["video_id", "channel"], "left")
+    classified = classify_genre(filed, F.coalesce(F.array_join("playlists", PLAYLIST_SEPARATOR), "title"), rules)
+    return classified.withColumn("playlists", F.coalesce("playlists", string_array([])))
 
 
 def _leaders(gains: DataFrame, size: int) -> DataFrame:

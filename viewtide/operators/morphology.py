@@ -1,19 +1,21 @@
 """Japanese words with their parts of speech, by a dictionary of forms and of the costs of joining them.
 
 Every place in a text is joined with the dictionary to find the words that can start there, and words outside the
-dictionary are guessed from their script. The analysis is the cheapest chain of those words through the text.
+dictionary are guessed from their script. Each word is paired with the classes of the words that end where it starts,
+and these steps are joined with the links. The analysis is the cheapest chain of steps through the text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions.columns import bind, or_default
-from viewtide.functions.lookups import lookup
-from viewtide.operators.skew import collect_rules, join_aggregate, join_lookup
+from viewtide.operators.skew import TEXT_KEY, join_lookup, once_per_text
+from viewtide.tasks import choose_elements
 
 NOUN, SYMBOL, UNKNOWN_WORD = "名詞", "補助記号", "未知語"
 
@@ -21,29 +23,41 @@ NOUN, SYMBOL, UNKNOWN_WORD = "名詞", "補助記号", "未知語"
 _UNKNOWN, _EDGE = "unknown", "edge"
 _UNLISTED_LINK_COST = 1500
 
+_CHARACTER = "(?s)."
 _KANJI = "[一-鿿々]"
-_LONGEST_GUESS = 32
+_KANJI_COSTS = {1: 1150, 2: 1250, 3: 1450}
 # Pattern, part of speech, class and cost of the words that need no entry. Every character starts at least one.
-_GUESSES = (
-    (r"[^\p{L}\p{N}]|[wｗ]{2,}", SYMBOL, _EDGE, 0),
-    (r"[ァ-ヺ][ァ-ヺー]*|[ｦ-ﾟ]+|\p{IsLatin}[\p{IsLatin}\p{N}]*|\p{N}+", NOUN, _UNKNOWN, 1100),
-    *((f"{_KANJI}{{{length}}}", NOUN, _UNKNOWN, 1000 + 150 * length) for length in (1, 2, 3)),
+# A run is a word from any of its places to its end, however far that is.
+_RUNS = (
+    (r"[ァ-ヺ][ァ-ヺー]*+|[ｦ-ﾟ]++|\p{IsLatin}[\p{IsLatin}\p{N}]*+|\p{N}++", NOUN, _UNKNOWN, 1100),
+    (r"[wｗ]{2,}+", SYMBOL, _EDGE, 0),
+)
+_SHORT_GUESSES = (
+    (r"[^\p{L}\p{N}]", SYMBOL, _EDGE, 0),
+    *((f"{_KANJI}{{{length}}}", NOUN, _UNKNOWN, cost) for length, cost in _KANJI_COSTS.items()),
     (r"[\p{L}\p{N}&&[^一-鿿ァ-ヺ\p{IsLatin}]]", UNKNOWN_WORD, _UNKNOWN, 2000),
 )
+_WORD = ("length", "pos", "link_class", "cost")
 
 
 def add_morphemes(rows: DataFrame, forms: DataFrame, links: DataFrame) -> DataFrame:
     """Add the ``morphemes`` of each ``text`` in order, each with its ``surface`` and ``pos``; together they spell it.
 
-    ``forms`` and ``links`` are tables like ``word_forms`` and ``word_links``. Equal texts are analysed once.
+    ``forms`` and ``links`` are tables like ``word_forms`` and ``word_links``, of any size; of repeated entries the
+    cheapest counts. Equal texts are analysed once, and the work grows in proportion to their length. Of equally cheap
+    analyses, that with the shorter last word wins.
     """
-    keyed = rows.withColumn("_text_key", F.unhex(F.md5(or_default("text", ""))))
-    texts = keyed.select("_text_key", or_default("text", "").alias("text")).distinct()
-    words = F.sort_array(F.collect_list(F.struct("start", "surface", "cost", "link_class", "pos")))
-    lattices = _candidate_words(texts, forms).groupBy("_text_key").agg(words.alias("words"))
-    cheapest = links.groupBy(F.concat_ws("\t", "left_class", "right_class")).agg(F.min("cost"))
-    chains = _cheapest_chain(F.col("words"), dict(collect_rules(cheapest, "word_links"))).alias("morphemes")
-    return join_aggregate(keyed, lattices.select("_text_key", chains), ["_text_key"]).drop("_text_key")
+
+    def morphemes(characters: Column) -> Column:
+        def morpheme(step: Column) -> Column:
+            surface = F.array_join(F.slice(characters, step.start + 1, step.length), "")
+            return F.struct(surface.alias("surface"), step.pos.alias("pos"))
+
+        return F.transform("_steps", morpheme)
+
+    analysed = once_per_text(rows, partial(_cheapest_chains, forms=forms, links=links))
+    characters = F.regexp_extract_all(or_default("text", ""), F.lit(_CHARACTER), 0)
+    return analysed.withColumn("morphemes", bind(characters, morphemes)).drop("_steps")
 
 
 def add_words(rows: DataFrame, forms: DataFrame, links: DataFrame, parts: Sequence[str] = (NOUN,)) -> DataFrame:
@@ -52,49 +66,83 @@ def add_words(rows: DataFrame, forms: DataFrame, links: DataFrame, parts: Sequen
     return add_morphemes(rows, forms, links).withColumn("tokens", chosen.surface).drop("morphemes")
 
 
-def _candidate_words(texts: DataFrame, forms: DataFrame) -> DataFrame:
-    """Every word that can ``start`` at each place of a text. A line break is appended, to end the last phrase."""
-    reach = max(_LONGEST_GUESS, forms.agg(F.max(F.length("surface"))).first()[0] or 0)
-    ahead = F.regexp_extract_all(F.concat("text", F.lit("\n")), F.lit(f"(?s)(?=(.{{1,{reach}}}))."), 1)
-    places = texts.select("_text_key", F.posexplode(ahead).alias("start", "ahead"))
+def _cheapest_chains(texts: DataFrame, forms: DataFrame, links: DataFrame) -> DataFrame:
+    """A line break is appended to each text, to end its last phrase."""
+    words = _candidate_words(texts.withColumn("text", F.concat("text", F.lit("\n"))), forms)
+    step = F.struct("start", "length", "left_class", "right_class", "cost", "pos")
+    lattices = _steps(words, links).groupBy(TEXT_KEY).agg(F.sort_array(F.collect_list(step)).alias("_steps"))
+    chains = choose_elements(lattices, "_steps", _viterbi, ["start", "length", "left_class", "right_class", "cost"])
+    narrow = F.transform("_steps", lambda step: step.dropFields("left_class", "right_class", "cost"))
+    return chains.withColumn("_steps", narrow)
 
-    entries = forms.groupBy("surface", "pos", "link_class").agg(F.min("cost").alias("cost"))
-    heads = F.explode(F.array_distinct(F.array(F.left("ahead", F.lit(1)), F.left("ahead", F.lit(2)))))
-    entries = entries.where(~F.col("surface").endswith("\n")).withColumn("head", F.left("surface", F.lit(2)))
-    listed = join_lookup(places.withColumn("head", heads), entries, ["head"]).where(F.startswith("ahead", "surface"))
 
+def _candidate_words(texts: DataFrame, forms: DataFrame) -> DataFrame:
+    """Every word that can ``start`` at each place of a text, with its ``length``."""
+    reach = max(*_KANJI_COSTS, forms.agg(F.max(F.length("surface"))).first()[0] or 0)
+    ahead = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{1,{reach}}}))."), 1).alias("ahead")
+    rests = {f"rest_{number}": _rest_of_run(pattern) for number, (pattern, *_) in enumerate(_RUNS)}
+    by_place = F.arrays_zip(ahead, *(rest.alias(name) for name, rest in rests.items()))
+    places = texts.select(TEXT_KEY, F.posexplode(by_place).alias("start", "at")).select(TEXT_KEY, "start", "at.*")
+
+    lengths = [*rests, *(F.length(F.regexp_extract("ahead", f"^{pattern}", 0)) for pattern, *_ in _SHORT_GUESSES)]
     guesses = (
-        F.struct(F.regexp_extract("ahead", f"^(?:{pattern})", 0), *map(F.lit, entry)) for pattern, *entry in _GUESSES
+        F.struct(*(value.alias(name) for name, value in zip(_WORD, [or_default(length, 0), *map(F.lit, entry)])))
+        for length, (_, *entry) in zip(lengths, _RUNS + _SHORT_GUESSES)
     )
-    guessed = places.select("_text_key", "start", F.inline(F.array(*guesses)).alias(*entries.columns[:4]))
-    return listed.select(guessed.columns).union(guessed.where(F.col("surface") != ""))
+    guessed = places.select(TEXT_KEY, "start", F.inline(F.array(*guesses))).where(F.col("length") > 0)
+    return guessed.union(_listed_words(places, forms).select(guessed.columns))
 
 
-def _cheapest_chain(words: Column, link_costs: dict[str, int]) -> Column:
-    """The Viterbi path through candidate words that are sorted by their start.
+def _rest_of_run(pattern: str) -> Column:
+    """For each character of ``text``, how many there are from it to the end of its run; 0 outside of runs."""
 
-    The fold keeps, for each word that ends at or after the present place, the cheapest chain that ends in it. A chain
-    lists the numbers of its words as text, which is cheap to copy.
-    """
+    def counting_down(run: Column) -> Column:
+        return F.sequence(F.length(run), F.least(F.length(run), F.lit(1)))
 
-    def chain(end: Column, link_class: Column, cost: Column, numbers: Column) -> Column:
-        return F.struct(end.alias("end"), link_class.alias("link_class"), cost.alias("cost"), numbers.alias("numbers"))
-
-    def take(chains: Column, word: Column) -> Column:
-        def extended(before: Column) -> Column:
-            link = lookup(link_costs, F.concat_ws("\t", before.link_class, word.link_class), "int")
-            cost = before.cost + or_default(link, _UNLISTED_LINK_COST) + word.cost
-            end = word.start + F.length(word.surface)
-            return chain(end, word.link_class, cost, F.concat(before.numbers, word.entry))
-
-        arriving = F.filter(chains, lambda before: before.end == word.start)
-        best = F.slice(F.sort_array(F.transform(arriving, extended)), 1, 1)
-        return F.concat(F.filter(chains, lambda before: before.end >= word.start), best)
-
-    numbered = F.transform(words, lambda word, number: word.withField("entry", F.concat(number, F.lit(" "))))
-    empty = chain(F.lit(0), F.lit(_EDGE), F.lit(0).cast("bigint"), F.lit(""))
-    whole = F.element_at(F.aggregate(numbered, F.array(empty), take), -1)
-    before_the_break = bind(F.split(whole.numbers, " "), lambda numbers: F.slice(numbers, 1, F.size(numbers) - 2))
-    return F.transform(
-        before_the_break, lambda number: words[number.cast("int")].dropFields("start", "cost", "link_class")
-    )
+    runs = F.regexp_extract_all("text", F.lit(f"({pattern})|{_CHARACTER}"), 1)
+    return F.flatten(F.transform(runs, counting_down))
+
+
+def _listed_words(places: DataFrame, forms: DataFrame) -> DataFrame:
+    """The first two characters tell which lengths to look up, so a place never meets all the forms that start alike."""
+    entries = forms.groupBy("surface", "pos", "link_class").agg(F.min("cost").alias("cost"))
+    entries = entries.where(~F.col("surface").endswith("\n"))
+    heads = forms.groupBy(F.left("surface", F.lit(2)).alias("head"))
+    lengths = heads.agg(F.collect_set(F.length("surface")).alias("lengths"))
+    head = F.explode(F.array_distinct(F.array(F.left("ahead", F.lit(1)), F.left("ahead", F.lit(2)))))
+    promising = join_lookup(places.select(TEXT_KEY, "start", "ahead", head.alias("head")), lengths, ["head"])
+    cut = promising.withColumn("length", F.explode("lengths")).where(F.col("length") <= F.length("ahead"))
+    surfaces = cut.select(TEXT_KEY, "start", "length", F.left("ahead", "length").alias("surface"))
+    return join_lookup(surfaces, entries, ["surface"])
+
+
+def _steps(words: DataFrame, links: DataFrame) -> DataFrame:
+    """Each word once for every ``left_class`` that ends at its start, with the ``cost`` of the link added to its own."""
+    start, place = F.col("start"), F.col("place")
+    ends = words.repartition(TEXT_KEY).withColumn("place", F.explode(F.array(start, start + F.col("length"))))
+    arriving = F.collect_set(F.when(place > start, F.col("link_class"))).over(Window.partitionBy(TEXT_KEY, "place"))
+    leaving = ends.withColumn("arriving", arriving).where(place == start).withColumnRenamed("link_class", "right_class")
+    left_class = F.explode(F.when(start == 0, F.lit([_EDGE])).otherwise(F.col("arriving")))
+    steps = leaving.withColumn("left_class", left_class).drop("arriving", "place")
+    cheapest = links.groupBy("left_class", "right_class").agg(F.min("cost").alias("link_cost"))
+    linked = join_lookup(steps, cheapest, ["left_class", "right_class"], "left")
+    return linked.withColumn("cost", F.col("cost").cast("bigint") + or_default("link_cost", _UNLISTED_LINK_COST))
+
+
+def _viterbi(steps: list[tuple[int, int, str, str, int]]) -> list[int]:
+    """The cheapest chain of steps that are sorted by their start, without the line break that ends it.
+
+    For each place and class, ``best`` has the least cost of getting there and a pointer to the step that did.
+    """
+    best = {(0, _EDGE): (0, None)}
+    for number, (start, length, left_class, right_class, cost) in enumerate(steps):
+        if before := best.get((start, left_class)):
+            total, rival = before[0] + cost, best.get((start + length, right_class))
+            if rival is None or total <= rival[0]:
+                best[start + length, right_class] = total, number
+    chain, (_, number) = [], best[steps[-1][0] + 1, _EDGE]
+    while number is not None:
+        chain.append(number)
+        start, _, left_class, *_ = steps[number]
+        _, number = best[start, left_class]
+    return chain[:0:-1]

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.functions.columns import total
+from viewtide.functions.columns import or_default, total
 from viewtide.workspace import materialize
 
 BROADCAST_SETTING = "spark.viewtide.broadcastBytes"
 BROADCAST_BYTES = 64 * 1024**2
-MAX_RULE_ROWS = 100_000
+TEXT_KEY = "_text_key"
 
 # A salted lookup is copied once per salt: as often as fits this many bytes, within these bounds.
 _SALTED_BYTES = 32 * 1024**3
@@ -61,9 +61,10 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return matched.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
 
 
-def collect_rules(rules: DataFrame, name: str) -> list[Row]:
-    """The rows of a hand-written rule table, to be compiled into expressions. Refuses a table of data-like size."""
-    rows = rules.limit(MAX_RULE_ROWS + 1).collect()
-    if len(rows) > MAX_RULE_ROWS:
-        raise ValueError(f"{name} has more than {MAX_RULE_ROWS} rows, too many to compile into a query")
-    return rows
+def once_per_text(rows: DataFrame, analyse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add the columns that ``analyse`` gives for each distinct ``text`` under its ``TEXT_KEY``. Null is empty."""
+    text = or_default("text", "")
+    keyed = rows.withColumn(TEXT_KEY, F.unhex(F.left(F.sha2(text, 256), F.lit(32))))
+    texts = keyed.groupBy(TEXT_KEY).agg(F.first(text).alias("text"))
+    joined = join_aggregate(keyed, analyse(texts), [TEXT_KEY], "left")
+    return joined if TEXT_KEY in rows.columns else joined.drop(TEXT_KEY)

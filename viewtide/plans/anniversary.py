@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from viewtide.functions.videos import LONG_FORM, classify_video_type
 from viewtide.operators import cohorts, coverage, genres
 from viewtide.operators.gains import period_gains
 from viewtide.plans.defaults import FIRST_YEAR, REPORT_WINDOW
+from viewtide.session import meanwhile
 from viewtide.sinks.delimited import export_report, report_findings
 from viewtide.sources.tables import read_table
 from viewtide.workspace import materialize, output_folder
@@ -27,7 +30,7 @@ def _cohort_gains(spark: SparkSession, data_dir: str, published: Period, window:
 
 def _gains_with_genre(spark: SparkSession, data_dir: str, published: Period, window: Period) -> DataFrame:
     """One row per cohort video with its gain, playlists and genre; computed once, as every report reads it twice."""
-    rules = genres.load_rules(read_table(spark, data_dir, "genre_rules"))
+    rules = read_table(spark, data_dir, "genre_rules")
     entries = read_table(spark, data_dir, "playlist_entries")
     gains = genres.add_genre(_cohort_gains(spark, data_dir, published, window), entries, rules)
     return materialize(gains.withColumn("playlists", F.array_join("playlists", genres.PLAYLIST_SEPARATOR)))
@@ -48,12 +51,14 @@ def anniversary_report(
     """
     output_dir = output_folder(spark, output_dir, "anniversary_report")
     days = coverage.channel_days(read_table(spark, data_dir, "video_snapshots"))
-    report_findings(coverage.window_coverage(days, window).where("low_coverage"), output_dir, "low_coverage_channels")
-    gains = _gains_with_genre(spark, data_dir, published, window)
+    thinly_covered = coverage.window_coverage(days, window).where("low_coverage")
+    with meanwhile(spark, partial(report_findings, thinly_covered, output_dir, "low_coverage_channels")):
+        gains = _gains_with_genre(spark, data_dir, published, window)
     missing = cohorts.cohort_missing(_cohort(spark, data_dir, published), gains)
-    report_findings(missing, output_dir, "videos_without_snapshots")
+    with meanwhile(spark, partial(report_findings, missing, output_dir, "videos_without_snapshots")):
+        ranked = cohorts.cohort_ranking(gains)
 
-    ranking = cohorts.cohort_ranking(gains).select(
+    ranking = ranked.select(
         "channel",
         "video_id",
         "rank_no",

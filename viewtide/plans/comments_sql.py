@@ -6,7 +6,7 @@ _TOKENS = "regexp_extract_all(coalesce({}, ''), '[A-Za-z0-9]+|[ぁ-ゖ]+|[ァ-
 
 # Every place where a compound matches is a candidate; the scan takes the first one after each that it has taken.
 _WORDS = f"""
-entries AS (SELECT * FROM vocabulary WHERE preset IN ({{presets}})),
+entries AS ({{entries}}),
 numbered AS MATERIALIZED (SELECT row_number() OVER () AS n, *, {_TOKENS.format("text")} AS tokens FROM video_comments),
 places AS (SELECT n, video_id, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place FROM numbered),
 candidates AS (
@@ -14,7 +14,7 @@ candidates AS (
     FROM places JOIN (SELECT *, {_TOKENS.format("term")} AS parts FROM entries WHERE kind = 'compound')
       ON token = parts[1] JOIN numbered USING (n)
     WHERE tokens[place:place + len(parts) - 1] = parts
-    QUALIFY row_number() OVER (PARTITION BY n, place ORDER BY len(parts) DESC, entry_no) = 1),
+    QUALIFY row_number() OVER (PARTITION BY n, place ORDER BY len(parts) DESC, entry_no, term) = 1),
 taken AS (
     SELECT n, 0::BIGINT AS place, '' AS term, 1::BIGINT AS next_place FROM numbered
     UNION ALL
@@ -32,8 +32,13 @@ words AS (
     WHERE word NOT IN (SELECT term FROM entries WHERE kind = 'stop')
       AND (length(word) > 1 OR word IN (SELECT term FROM entries WHERE kind = 'compound')))"""
 
-_DEFAULT_WORDS = _WORDS.format(presets="'default'")
-_EXTENDED_WORDS = _WORDS.format(presets="'default', 'extra'")
+DEFAULT_WORDS = _WORDS.format(entries="SELECT * FROM vocabulary WHERE preset = 'default'")
+_EXTENDED_WORDS = _WORDS.format(entries="SELECT * FROM vocabulary WHERE preset IN ('default', 'extra')")
+_CATALOG_NAMES = """
+    SELECT 0 AS entry_no, 'compound' AS kind, term, NULL::VARCHAR AS replacement
+    FROM (SELECT title AS term FROM videos UNION SELECT unnest(tags) FROM videos
+          UNION SELECT playlist_title FROM playlist_entries)
+    WHERE term IS NOT NULL"""
 
 COMMENT_HARVEST = f"""
 WITH {PAGES},
@@ -72,7 +77,7 @@ SELECT video_id, comment_id, {CLEAN.format("coalesce(text, '')")} AS clean_text,
 FROM numbered LEFT JOIN (SELECT n, list(word ORDER BY place) AS terms FROM words GROUP BY n) USING (n)"""
 
 COMMENT_WORD_REPORT = f"""
-WITH RECURSIVE {_DEFAULT_WORDS}
+WITH RECURSIVE {DEFAULT_WORDS}
 SELECT video_id, word, count(*) AS occurrences,
        (row_number() OVER (PARTITION BY video_id ORDER BY count(*) DESC, word))::INT AS rank_no
 FROM words GROUP BY video_id, word"""
@@ -80,12 +85,17 @@ FROM words GROUP BY video_id, word"""
 TOP_WORDS = f"{COMMENT_WORD_REPORT} QUALIFY rank_no <= 20"
 
 CHANNEL_WORD_FREQUENCY = f"""
-WITH RECURSIVE {_DEFAULT_WORDS}
+WITH RECURSIVE {DEFAULT_WORDS}
 SELECT channel, word, count(*) AS occurrences, (sum(count(*)) OVER (PARTITION BY channel))::BIGINT AS total_words,
        total_words < 200 AS few_words
 FROM (SELECT unnest([channel, '(all)']) AS channel, word FROM words JOIN videos USING (video_id))
 GROUP BY channel, word"""
 
+CATALOG_MENTIONS = f"""
+WITH RECURSIVE {_WORDS.format(entries=_CATALOG_NAMES)}
+SELECT channel, word AS name, count(*) AS mentions, count(DISTINCT video_id) AS videos
+FROM words JOIN videos USING (video_id) WHERE word IN (SELECT term FROM entries) GROUP BY ALL"""
+
 APPROX_FREQUENT_WORDS = f"""
 SELECT word, count(*) AS occurrences, (sum(count(*)) OVER ())::BIGINT AS total_words
 FROM (SELECT unnest({_TOKENS.format("text")}) AS word FROM video_comments)

@@ -10,31 +10,27 @@ from pyspark.sql import functions as F
 from viewtide.functions.dates import Period, local_date
 from viewtide.models.genre_model import predict_genres
 from viewtide.operators import uploads
-from viewtide.operators.genres import UNCLASSIFIED, GenreRule, add_genre, genre_name, load_rules
+from viewtide.operators.genres import UNCLASSIFIED, add_genre, name_genres
 from viewtide.operators.playlist_graph import nearest_rules
 from viewtide.plans.defaults import NEW_ARRIVALS_DAY, UPLOAD_CALENDAR, day_or_default
 from viewtide.sources.tables import read_table
 from viewtide.workspace import materialize
 
 
-def _classified(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[GenreRule]]:
-    rules = load_rules(read_table(spark, data_dir, "genre_rules"))
-    entries = read_table(spark, data_dir, "playlist_entries")
-    return add_genre(read_table(spark, data_dir, "videos"), entries, rules), rules
+def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
+    return add_genre(*(read_table(spark, data_dir, name) for name in ("videos", "playlist_entries", "genre_rules")))
 
 
 def video_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalog video's playlist names and its genre by the ordered rules."""
-    videos, _ = _classified(spark, data_dir)
-    return videos.select("video_id", "channel", "playlists", "genre", "rule_no")
+    return _classified(spark, data_dir).select("video_id", "channel", "playlists", "genre", "rule_no")
 
 
 def genre_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest genres for unclassified videos from the nearest classified videos that they share playlists with."""
-    videos, rules = _classified(spark, data_dir)
-    seeds = materialize(videos.select("video_id", "channel", "rule_no"))
+    seeds = materialize(_classified(spark, data_dir).select("video_id", "channel", "rule_no"))
     spread = nearest_rules(seeds, read_table(spark, data_dir, "playlist_entries"))
-    return spread.select("video_id", "channel", genre_name("rule_no", rules).alias("genre"), "hops")
+    return name_genres(spread, read_table(spark, data_dir, "genre_rules")).select("video_id", "channel", "genre", "hops")
 
 
 def genre_classifier(spark: SparkSession, data_dir: str, *, test_from: date = date(2026, 1, 1)) -> DataFrame:
@@ -42,7 +38,7 @@ def genre_classifier(spark: SparkSession, data_dir: str, *, test_from: date = da
 
     Classified videos published from ``test_from`` on are held out, so that the predictions can be checked.
     """
-    videos, _ = _classified(spark, data_dir)
+    videos = _classified(spark, data_dir)
     split = (
         F.when(F.col("genre") == UNCLASSIFIED, "unlabelled")
         .when(local_date("published_at") >= test_from, "test")

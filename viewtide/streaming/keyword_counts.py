@@ -7,12 +7,10 @@ that log, remembering which comments it has seen.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.operators.comments import keyword_mentions, load_keywords, with_channel
+from viewtide.operators.comments import keyword_mentions, select_keywords, with_channel
 from viewtide.operators.skew import prefilter
 from viewtide.session import session_setting
 from viewtide.sinks.layers import LayeredTable
@@ -34,7 +32,7 @@ def _counts(spark: SparkSession, output_dir: str) -> LayeredTable:
     return LayeredTable(spark, f"{output_dir}/keyword_counts", f"{_KEY_SCHEMA}, mentions bigint", _latest_totals)
 
 
-def log_mentions(batch: DataFrame, data_dir: str, keywords: Sequence[str], log_dir: str) -> None:
+def log_mentions(batch: DataFrame, data_dir: str, keywords: DataFrame, log_dir: str) -> None:
     """Append the mentions in a batch of comments on catalog videos. Appending a batch twice does no harm."""
     mentions = materialize(keyword_mentions(batch, keywords).distinct())
     videos = prefilter(read_table(batch.sparkSession, data_dir, "videos"), mentions, "video_id")
@@ -62,7 +60,7 @@ def stream_keyword_counts(
 ) -> DataFrame:
     """Keep ``keyword_counts/`` current with ``video_comments``, counting a comment that is fetched twice once."""
     comments = stream_table(spark, data_dir, "video_comments", landing_dir, files_per_batch)
-    keywords, log_dir = load_keywords(read_table(spark, data_dir, "vocabulary")), f"{output_dir}/mentions"
+    keywords, log_dir = select_keywords(read_table(spark, data_dir, "vocabulary")), f"{output_dir}/mentions"
     catch_up(comments, lambda batch: log_mentions(batch, data_dir, keywords, log_dir), output_dir)
     if exists(spark, log_dir):
         count_mentions(spark, log_dir, output_dir)

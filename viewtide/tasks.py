@@ -5,7 +5,8 @@ from __future__ import annotations
 import io
 import threading
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from viewtide.workspace import hadoop_path, output_folder
+from viewtide.workspace import hadoop_path, scratch_path
 
 Columns = Mapping[str, object]
 
@@ -31,7 +32,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for module in _PACKAGE.rglob("*.py"):
                 archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-        file_system, location = hadoop_path(spark, f"{output_folder(spark, None, 'source')}/{_ARCHIVE}")
+        file_system, location = hadoop_path(spark, f"{scratch_path(spark)}/{_ARCHIVE}")
         stream = file_system.create(location)
         stream.write(content.getvalue())
         stream.close()
@@ -50,3 +51,29 @@ def map_batches(
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
     return rows.mapInArrow(run, schema)
+
+
+def choose_elements(
+    rows: DataFrame, column: str, choose: Callable[[list[tuple]], list[int]], fields: Sequence[str]
+) -> DataFrame:
+    """Reduce each array of structs in a column to the elements whose numbers ``choose`` picks, given their ``fields``.
+
+    This is for choices that depend on all earlier ones. Spark's own fold copies what it has gathered at every step,
+    which takes quadratic time on a long array.
+    """
+
+    def reduced(arrays: pa.ListArray) -> pa.ListArray:
+        elements, starts = arrays.flatten(), accumulate(arrays.value_lengths().to_pylist(), initial=0)
+        values = [elements.field(name).to_pandas().to_numpy() for name in fields]
+        chosen = [
+            [start + number for number in choose(list(zip(*(field[start:end].tolist() for field in values))))]
+            for start, end in pairwise(starts)
+        ]
+        kept = elements.take(pa.array(chain.from_iterable(chosen), pa.int64()))
+        return pa.ListArray.from_arrays(list(accumulate(map(len, chosen), initial=0)), kept)
+
+    def transform(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            yield dict(zip(batch.column_names, batch.columns)) | {column: reduced(batch[column])}
+
+    return map_batches(rows, transform, rows.schema.toNullable().toDDL())

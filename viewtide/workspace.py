@@ -38,11 +38,21 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     A checkpoint inherits its plan's size estimate, which every join multiplies until planning itself takes hours.
     A table starts afresh from its real size.
     """
-    path = output_folder(rows.sparkSession, None, "scratch")
+    path = scratch_path(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """The one folder with all of an application's intermediate tables. It can be deleted once that has ended."""
+    return f"{shared_folder(spark).rstrip('/')}/scratch/{spark.sparkContext.applicationId}"
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """A new path in the ``scratch_folder``."""
+    return run_folder(scratch_folder(spark))
+
+
 def run_folder(parent: str) -> str:
     """A path under ``parent`` that no other run uses. Names sort by time of creation."""
     return f"{parent.rstrip('/')}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
