@@ -105,6 +105,19 @@ def test_a_document_is_exactly_one_json_value(check):
     check(documents.is_object, dict.fromkeys(objects, True) | dict.fromkeys(others + broken, False))
 
 
+def test_no_document_can_imitate_its_own_end(check):
+    # The crafted documents are made up for the test.
+    marks = list(map(str, documents._END_MARKS))
+    escaped = ["".join(f"\\u{ord(digit):04x}" for digit in mark) for mark in marks]
+    values = [*marks, *(f'"{mark}"' for mark in marks + escaped), *(f"{m[0]}.{m[1:]}e{len(m) - 1}" for m in marks)]
+    ends = [*values, *(f'{{"{key}":{value}}}' for key in marks + escaped for value in values)]
+    ends += ['"end of document"', '{"end of document":true}']
+    crafted = [f"{start},{end}{rest}" for start in ("1", '{"a":[{}]}') for end in ends for rest in ("", "]", "] x", ",1")]
+    honest = [f'{{"a":{end}}}' for end in ends]
+    for test in (documents.is_json, documents.is_object):
+        check(test, dict.fromkeys(crafted, False) | dict.fromkeys(honest, True))
+
+
 def test_a_mistyped_value_leaves_its_neighbours_alone(check):
     body = '{"items": [5, {"n": "7", "in": 1, "id": 2}, null, {"n": true, "id": "a", "id": "b", "in": {"x": "y"}}]}'
     items = [None, {"id": "2", "n": 7, "in": None}, None, {"id": "b", "n": None, "in": {"x": "y"}}]

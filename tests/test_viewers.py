@@ -29,7 +29,7 @@ def test_exported_files_are_summed_up_and_stand_in_for_the_table(spark, tmp_path
 
     summary = viewers.watch_export_import(spark, str(tmp_path), out)
     assert rows(summary) == [(7, 6, 1, 3, 2, 2, 2, 1, utc("2026-04-01 00:00:00.000001"), utc("2026-05-01 12:00"))]
-    assert reported(out, "unusable_exports") == [["8.json", "1"], ["mine.json", "1"]]
+    assert reported(out, "unusable_exports") == [["8.json", "cut_off", "1", "1"], ["mine.json", "bad_name", "1", "1"]]
     plays = viewers.watch_history_match(spark, str(tmp_path))
     assert rows(plays) == [(7, utc("2026-05-01 12:00"), "a", "ch", "It")] * 2
 

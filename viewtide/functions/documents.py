@@ -15,7 +15,10 @@ from viewtide.functions.dates import parse_instant
 from viewtide.functions.numbers import parse_whole_decimal
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
-_END = "end of document"
+
+# Spark stops reading after the first value, so a text is put in an array before an end mark that has to be reached.
+# A text can close that array itself and supply one of these marks, but never both in the same place.
+_END_MARKS = (7_041_592_653_589_793_238, 2_718_281_828_459_045_235)
 
 # Spark reads any JSON value into a string. To tell real strings from the rest, they are first given a mark.
 _MARK = "'"
@@ -23,18 +26,24 @@ _STRING_BODY = r'((?:[^"\\]++|\\.)*+)"'
 
 
 def is_json(text: ColumnOrName) -> Column:
-    """Whether a text is exactly one complete JSON value.
+    """Whether a text is exactly one complete JSON value."""
 
-    Spark stops reading after the first value, so the text is put in an array before an end that has to be reached.
-    """
-    frame = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<string>", _STRICT)
-    return or_default(F.get(frame, 1) == _END, False)
+    def reaches(mark: int) -> Column:
+        frame = F.from_json(F.concat(F.lit("["), text, F.lit(f",{mark}]")), "array<string>", _STRICT)
+        return F.get(frame, 1).eqNullSafe(str(mark))
+
+    return reaches(_END_MARKS[0]) & reaches(_END_MARKS[1])
 
 
 def is_object(text: ColumnOrName) -> Column:
-    """Whether a text is exactly one complete JSON object. Its values are checked and skipped, not copied."""
-    framed = F.concat(F.lit("["), _if_opens(text, "{"), F.lit(f',{{"{_END}":true}}]'))
-    return or_default(F.get(F.from_json(framed, f"array<struct<`{_END}`: boolean>>", _STRICT), 1)[_END], False)
+    """Whether a text is exactly one complete JSON object. Its values are checked and skipped, not copied.
+
+    An integer has only one spelling, so only a text with the digits of a mark needs the slower test with both marks.
+    """
+    opened, mark = _if_opens(text, "{"), _END_MARKS[0]
+    framed = F.concat(F.lit("["), opened, F.lit(f',{{"{mark}":{mark}}}]'))
+    end = F.get(F.from_json(framed, f"array<struct<`{mark}`: bigint>>", _STRICT), 1)[str(mark)]
+    return F.when(F.contains(text, F.lit(str(mark))), is_json(opened)).otherwise(end.eqNullSafe(mark))
 
 
 def parse_object(text: ColumnOrName, fields: str) -> Column:
@@ -43,7 +52,12 @@ def parse_object(text: ColumnOrName, fields: str) -> Column:
     A key that is absent or cannot be converted is null without affecting the others, and unknown keys are ignored.
     Any value can be read as a string, and an integer may be quoted.
     """
-    return F.when(is_object(text), _read(text, DataType.fromDDL(f"struct<{fields}>")))
+    return F.when(is_object(text), read_object(text, fields))
+
+
+def read_object(text: ColumnOrName, fields: str) -> Column:
+    """Like ``parse_object`` for a text that is known to be one complete object, which saves checking it."""
+    return _read(text, DataType.fromDDL(f"struct<{fields}>"))
 
 
 def parse_typed(text: ColumnOrName, fields: str) -> Column:

@@ -13,7 +13,7 @@ from viewtide.models.suggestions import suggest_unwatched
 from viewtide.operators import viewers
 from viewtide.plans.defaults import SUGGESTIONS_CUTOFF, WATCH_PERIOD, day_or_default
 from viewtide.sinks.delimited import report_findings
-from viewtide.sources.exports import scan_watch_exports
+from viewtide.sources.exports import faults_by_file, scan_watch_exports, usable
 from viewtide.sources.tables import WATCH_EXPORTS, read_table
 from viewtide.workspace import materialize, output_folder
 
@@ -30,13 +30,13 @@ def watch_export_import(
     """Import the viewers' exported JSON files, and report per viewer what was kept, dropped and found in the catalog.
 
     The files ``VIEWER_ID.json`` lie in ``export_dir``, by default ``watch_exports/`` in the data folder, where the
-    other viewer jobs read them in place of ``watch_history``. Broken and misnamed files are reported and left out.
+    other viewer jobs read them in place of ``watch_history``. Misnamed files and bad entries are reported and left
+    out; the other entries of a damaged or cut-off file are kept.
     """
     output_dir = output_folder(spark, output_dir, "watch_export_import")
     entries = materialize(scan_watch_exports(spark, export_dir or f"{data_dir}/{WATCH_EXPORTS}"))
-    usable = F.isnotnull("viewer_id") & F.isnotnull("watched_at")
-    report_findings(entries.where(~usable).groupBy("file_path").count(), output_dir, "unusable_exports")
-    return viewers.export_summary(entries.where(usable), read_table(spark, data_dir, "videos"))
+    report_findings(faults_by_file(entries), output_dir, "unusable_exports")
+    return viewers.export_summary(usable(entries), read_table(spark, data_dir, "videos"))
 
 
 def watch_history_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,35 +1,101 @@
-"""The watch histories that viewers export from the platform."""
+"""The watch histories and comments that viewers export from the platform.
+
+Tasks list the folders and stream the files, so neither the number of viewers nor the size of a file is limited.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtide.functions.columns import non_empty
 from viewtide.functions.dates import parse_instant
-from viewtide.sources.files import load_folder, relative_path
+from viewtide.functions.documents import parse_object
+from viewtide.sources.records import array_elements, named_cells
+from viewtide.sources.trees import ORIGIN, list_files, read_records
 
-_ENTRY = "header string, title string, titleUrl string, subtitles string, time string"
+_ENTRY = "header: string, title: string, titleUrl: string, subtitles: array<struct<name: string>>, time: string"
+
+# The header of a comment export, with the column that each name becomes. Only the first three must be there.
+COMMENT_HEADER = {
+    "Channel ID": "author",
+    "Video ID": "video_id",
+    "Comment Text": "text",
+    "Comment ID": "comment_id",
+    "Parent Comment ID": "parent_id",
+    "Comment Create Timestamp": "published_at",
+}
+REQUIRED_COMMENT_HEADER = tuple(COMMENT_HEADER)[:3]
 
 
 def scan_watch_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The entries of the files ``VIEWER_ID.json``, each one JSON array, as ``watch_history`` with a ``file_path``.
+    """The elements of the files ``VIEWER_ID.json``, each one JSON array, as ``watch_history`` with their ``ORIGIN``.
 
-    Unknown keys are ignored. A file with another name gives rows without a viewer, and one that is not such an array
-    gives a single row without a time.
+    Unknown keys are ignored. The ``fault`` of an element is ``not_object`` or ``no_time``, and that of all elements in
+    a file with another name ``bad_name``. A file that is ``unreadable``, ``not_array`` or ``cut_off`` gets a row for it.
     """
-    tree = {"recursiveFileLookup": True, "pathGlobFilter": "*.json"}
-    entries = load_folder(spark, folder, "json", _ENTRY, multiLine=True, **tree)
-    return entries.withColumn("file_path", relative_path(spark, F.input_file_name(), folder)).select(
-        F.regexp_extract("file_path", r"(?:^|/)(-?[0-9]+)\.json\z", 1).try_cast("bigint").alias("viewer_id"),
-        F.col("header").alias("product"),
-        "title",
-        F.col("titleUrl").alias("title_url"),
-        F.get_json_object("subtitles", "$[0].name").alias("subtitle"),
-        parse_instant("time").alias("watched_at"),
-        "file_path",
+    listing = list_files(spark, folder).where(F.col("file_path").endswith(".json"))
+    entry = parse_object(F.try_validate_utf8(F.col("element").cast("string")), _ENTRY)
+    entries = read_records(listing, folder, array_elements, "element binary").withColumn("entry", entry)
+    viewer_id = F.regexp_extract("file_path", r"(?:^|/)(-?[0-9]+)\.json\z", 1).try_cast("bigint")
+    fault = (
+        F.when(F.isnull("viewer_id"), "bad_name")
+        .when(F.isnull("entry"), "not_object")
+        .when(F.isnull("watched_at"), "no_time")
+    )
+    typed = entries.withColumns({"viewer_id": viewer_id, "watched_at": parse_instant("entry.time")})
+    return typed.withColumn("fault", F.coalesce("fault", fault)).select(
+        "viewer_id",
+        F.col("entry.header").alias("product"),
+        "entry.title",
+        F.col("entry.titleUrl").alias("title_url"),
+        F.get("entry.subtitles", 0)["name"].alias("subtitle"),
+        "watched_at",
+        *ORIGIN,
     )
 
 
+def scan_comment_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of the files ``comments*.csv`` as ``video_comments`` with their ``ORIGIN``.
+
+    ``Channel ID`` is the viewer's own channel and becomes the ``author``; the video's channel is not in an export. A
+    comment without an id is named for its file and record. Beside the faults of ``named_cells`` and ``read_records``,
+    a record without a viewer has the ``fault`` ``no_viewer``.
+    """
+    listing = list_files(spark, folder).where(F.col("file_path").rlike(r"(^|/)comments[^/]*\.csv\z"))
+    parse = partial(named_cells, columns=COMMENT_HEADER, required=REQUIRED_COMMENT_HEADER)
+    records = read_records(listing, folder, parse, ", ".join(f"{name} string" for name in COMMENT_HEADER.values()))
+    return records.withColumn("fault", F.coalesce("fault", F.when(F.col("author") == "", "no_viewer"))).select(
+        "video_id",
+        F.coalesce(non_empty("comment_id"), F.concat_ws("#", "file_path", "record_no")).alias("comment_id"),
+        non_empty("parent_id").alias("parent_id"),
+        "author",
+        "text",
+        F.lit(0).cast("bigint").alias("like_count"),
+        parse_instant("published_at").alias("published_at"),
+        non_empty("parent_id").isNotNull().alias("is_reply"),
+        *ORIGIN,
+    )
+
+
+def usable(scanned: DataFrame) -> DataFrame:
+    """The records without a fault, in the shape of the table that they stand in for."""
+    return scanned.where(F.isnull("fault")).drop(*ORIGIN)
+
+
+def faults_by_file(scanned: DataFrame) -> DataFrame:
+    """For each file and fault, the number of ``records`` and the first of them."""
+    faulty = scanned.dropna(subset=["fault"]).groupBy("file_path", "fault")
+    return faulty.agg(F.count("*").alias("records"), F.min("record_no").alias("first_record"))
+
+
 def read_watch_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The entries of ``scan_watch_exports`` that have a viewer and a time, in place of ``watch_history``."""
-    return scan_watch_exports(spark, folder).dropna(subset=["viewer_id", "watched_at"]).drop("file_path")
+    """The usable entries of ``scan_watch_exports``, in place of ``watch_history``."""
+    return usable(scan_watch_exports(spark, folder))
+
+
+def read_comment_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The usable records of ``scan_comment_exports``, in place of ``video_comments``."""
+    return usable(scan_comment_exports(spark, folder))

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.schemas import TABLES
-from viewtide.sources.exports import read_watch_exports
+from viewtide.sources.exports import read_comment_exports, read_watch_exports
 from viewtide.sources.published import read_catalog, scan_bucket, scan_channels
 from viewtide.sources.trees import read_files, read_store
 from viewtide.workspace import exists
 
-WATCH_EXPORTS = "watch_exports"
+WATCH_EXPORTS, COMMENT_EXPORTS = "watch_exports", "comment_exports"
 
 
 def _sheet_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,6 +32,7 @@ _RAW_FORMS = {
     "snapshot_files": {"": read_store},
     "ranking_sheets": {"": _sheet_files},
     "watch_history": {WATCH_EXPORTS: read_watch_exports},
+    "video_comments": {COMMENT_EXPORTS: read_comment_exports},
 }
 
 

@@ -6,24 +6,33 @@ readers would keep the whole listing in one process, and would pass over empty f
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import islice
+from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from viewtide.functions.columns import total
 from viewtide.functions.paths import is_collected, plain_path
+from viewtide.sources.records import Record
+from viewtide.tasks import Columns, map_batches
 from viewtide.workspace import arrow_uri, materialize
 
+# Where a record was found, and what is wrong with it, if anything.
+ORIGIN = ("file_path", "record_no", "fault")
+
 _ENTRY = "file_path string, is_folder boolean, modified_at timestamp, size_bytes bigint"
 _HIDDEN = r"(^|/)(\.|_SUCCESS\z|_temporary(/|\z))"
 # The folders of this many levels are dealt out anew; a task lists whatever lies below its own.
 _DEALT_LEVELS = 2
 _BYTES_PER_TASK = 64 * 1024**2
+_RECORDS_PER_BATCH = 2000
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -59,8 +68,7 @@ def with_contents(listing: DataFrame, root: str) -> DataFrame:
 
     A file is opened only if a query uses its content.
     """
-    spark = listing.sparkSession
-    root_uri = arrow_uri(spark, root)
+    root_uri = arrow_uri(listing.sparkSession, root)
 
     @F.arrow_udf("binary")
     def read(paths: pa.Array) -> pa.Array:
@@ -74,9 +82,40 @@ def with_contents(listing: DataFrame, root: str) -> DataFrame:
                 contents.append(None)
         return pa.array(contents, pa.binary())
 
-    tasks = max(spark.sparkContext.defaultParallelism, listing.agg(total("size_bytes")).first()[0] // _BYTES_PER_TASK)
-    content = F.try_validate_utf8(read("file_path").cast("string"))
-    return listing.repartition(tasks, "file_path").withColumn("content", content)
+    return _dealt_by_size(listing).withColumn("content", F.try_validate_utf8(read("file_path").cast("string")))
+
+
+def read_records(
+    listing: DataFrame, root: str, parse: Callable[[BinaryIO], Iterator[Record]], fields: str
+) -> DataFrame:
+    """One row for each record that ``parse`` finds in the listed files, with its ``fields`` and its ``ORIGIN``.
+
+    Records are numbered from 1 and passed on while the file is being read, so it need not fit in memory. If reading
+    fails, a last record has the ``fault`` ``unreadable``.
+    """
+    root_uri = arrow_uri(listing.sparkSession, root)
+    schema = f"{fields}, file_path string, record_no bigint, fault string"
+    names = StructType.fromDDL(schema).names
+
+    def records_of(file_system: FileSystem, path: str) -> Iterator[Record]:
+        try:
+            with file_system.open_input_stream(path, compression=None) as file:
+                yield from parse(file)
+        except OSError:
+            yield {"fault": "unreadable"}
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        file_system, base = FileSystem.from_uri(root_uri)
+        records = (
+            record | {"file_path": path, "record_no": number}
+            for batch in batches
+            for path in batch["file_path"].to_pylist()
+            for number, record in enumerate(records_of(file_system, f"{base}/{path}"), 1)
+        )
+        while some := list(islice(records, _RECORDS_PER_BATCH)):
+            yield {name: [record.get(name) for record in some] for name in names}
+
+    return map_batches(_dealt_by_size(listing).select("file_path"), read, schema)
 
 
 def read_files(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
@@ -84,8 +123,17 @@ def read_files(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
     return with_contents(list_files(spark, root).where(F.col("file_path").endswith(suffix)), root)
 
 
-def read_store(spark: SparkSession, root: str) -> DataFrame:
-    """The store of daily CSV files, without the plain files that a collected folder replaces."""
-    listing = list_files(spark, root)
+def without_replaced(listing: DataFrame) -> DataFrame:
+    """A listing of the store of daily CSV files, without the plain files that a collected folder replaces."""
     replaced = listing.where(is_collected()).select(plain_path().alias("file_path"))
-    return with_contents(listing.join(replaced, "file_path", "left_anti"), root)
+    return listing.join(replaced, "file_path", "left_anti")
+
+
+def read_store(spark: SparkSession, root: str) -> DataFrame:
+    """The files of the store that count, with their contents."""
+    return with_contents(without_replaced(list_files(spark, root)), root)
+
+
+def _dealt_by_size(listing: DataFrame) -> DataFrame:
+    tasks = listing.agg(total("size_bytes")).first()[0] // _BYTES_PER_TASK
+    return listing.repartition(max(listing.sparkSession.sparkContext.defaultParallelism, tasks), "file_path")
