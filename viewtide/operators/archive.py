@@ -20,6 +20,7 @@ from viewtide.operators.series import add_diffs, dedup_snapshots, hot_videos, se
 from viewtide.schemas import COUNTER_HEADERS, COUNTERS, SEVEN_COLUMNS, SNAPSHOT_HEADER
 
 FILE_KEY = ("channel", "file_date")
+UNREADABLE = "unreadable"
 
 
 def parse_snapshot_paths(files: DataFrame, root: str) -> DataFrame:
@@ -85,19 +86,24 @@ def has_header(names: Sequence[str]) -> Column:
     return header_cells() == string_array(names)
 
 
-def csv_records(files: DataFrame) -> DataFrame:
-    """One row per line after the header, trailing empty ones aside, with its ``line_no`` and ``cells``."""
-    carried = files.drop("content").columns
-    numbered = files.select(*carried, F.posexplode(lines("content")).alias("place", "line")).where(F.col("place") > 0)
-    line_no = (F.col("place") + 1).cast("bigint")
-    return numbered.select(*carried, line_no.alias("line_no"), "line", csv_cells("line").alias("cells"))
+def csv_records(files: DataFrame, mark_unreadable: bool = False) -> DataFrame:
+    """One row per line after the header, trailing empty ones aside, with its ``line_no`` and ``cells``.
+
+    With ``mark_unreadable`` such a file gets one row with a null ``line``, so that nothing is opened twice to find it.
+    """
+    carried, explode = files.drop("content").columns, F.posexplode_outer if mark_unreadable else F.posexplode
+    numbered = files.select(*carried, explode(lines("content")).alias("place", "line"))
+    line_no = (F.col("place") + 1).cast("bigint").alias("line_no")
+    after_header = numbered.where(~F.col("place").eqNullSafe(0))
+    return after_header.select(*carried, line_no, "line", csv_cells("line").alias("cells"))
 
 
 def scan_snapshots(files: DataFrame) -> DataFrame:
     """The records of files in any mix of layouts, each file read by its own header.
 
     A counter that is absent or no whole number is null. A file without a date column takes the date of its name.
-    ``fault`` is ``bad_id`` or ``bad_date`` for a record that cannot be placed in a series.
+    ``fault`` is ``bad_id`` or ``bad_date`` for a record that cannot be placed in a series, and ``unreadable`` for
+    the one row of such a file.
     """
     wanted = ("videoId", *COUNTER_HEADERS, "view_date")
     positions = F.struct(*(first_position("header", name).alias(name) for name in wanted))
@@ -107,8 +113,8 @@ def scan_snapshots(files: DataFrame) -> DataFrame:
     cell = {name: F.get("cells", F.col("at")[name]) for name in wanted}
     day = F.when(F.col("at.view_date") < 0, F.col("file_date")).otherwise(cell["view_date"])
     records = (
-        csv_records(located)
-        .where(F.col("line") != "")
+        csv_records(located, mark_unreadable=True)
+        .where(~F.col("line").eqNullSafe(""))
         .select(
             "file_path",
             "line_no",
@@ -118,10 +124,19 @@ def scan_snapshots(files: DataFrame) -> DataFrame:
             *(parse_whole_decimal(cell[name]).alias(SNAPSHOT_HEADER[name]) for name in COUNTER_HEADERS),
         )
     )
-    fault = F.when(F.col("video_id").isNull(), "bad_id").when(F.col("view_date").isNull(), "bad_date")
+    fault = (
+        F.when(F.isnull("line_no"), UNREADABLE)
+        .when(F.isnull("video_id"), "bad_id")
+        .when(F.isnull("view_date"), "bad_date")
+    )
     return records.withColumn("fault", fault)
 
 
+def marked_unreadable(records: DataFrame) -> DataFrame:
+    """The paths of the files that a scan could not read."""
+    return records.where(F.col("fault") == UNREADABLE).select("file_path")
+
+
 def combine_snapshots(records: DataFrame) -> DataFrame:
     """The sound records of ``scan_snapshots`` as one series with its three diffs."""
     sound = records.where(F.col("fault").isNull()).withColumn("file_path", plain_path())

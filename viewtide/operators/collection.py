@@ -63,7 +63,7 @@ def flatten_video_stats(
         for name in COUNTER_HEADERS
     )
     return (
-        page_items(pages_in(responses, winners), "statistics")
+        page_items(pages_in(responses, winners), "statistics", known_good=True)
         .where(F.col("item.id").isNotNull())
         .select(
             "channel",

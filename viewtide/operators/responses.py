@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.functions.documents import is_object, parse_object
+from viewtide.functions.documents import is_object, parse_object, read_object
 from viewtide.operators.skew import join_lookup
 
 RUN = ("channel", "run_at")
@@ -51,9 +51,10 @@ def pages_of(responses: DataFrame, *resources: str) -> DataFrame:
     return responses.where(F.col("resource").isin(*resources))
 
 
-def page_body(resource: str) -> Column:
+def page_body(resource: str, known_good: bool = False) -> Column:
     """A page as a struct with ``items`` typed for ``resource``; null if the page is not good."""
-    return F.when(F.col("error").isNull(), parse_object("body", f"items: array<struct<{ITEM_FIELDS[resource]}>>"))
+    fields = f"items: array<struct<{ITEM_FIELDS[resource]}>>"
+    return read_object("body", fields) if known_good else F.when(F.col("error").isNull(), parse_object("body", fields))
 
 
 def is_good_page() -> Column:
@@ -61,10 +62,10 @@ def is_good_page() -> Column:
     return F.col("error").isNull() & is_object("body")
 
 
-def page_items(responses: DataFrame, resource: str) -> DataFrame:
+def page_items(responses: DataFrame, resource: str, known_good: bool = False) -> DataFrame:
     """One row per ``item`` of the resource's good pages, with its ``item_no`` in the page. A page counts once."""
     carried = responses.drop("resource", "body", "error").columns
-    pages = pages_of(responses, resource).select(*carried, page_body(resource)["items"].alias("items"))
+    pages = pages_of(responses, resource).select(*carried, page_body(resource, known_good)["items"].alias("items"))
     return pages.dropDuplicates(list(PAGE)).select(*carried, F.posexplode("items").alias("item_no", "item"))
 
 

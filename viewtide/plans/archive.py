@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from viewtide.functions.paths import BUCKET, path_below
 from viewtide.operators import archive, headers, quality
 from viewtide.operators.archive import FILE_KEY
 from viewtide.schemas import SIX_COLUMNS, SNAPSHOT_HEADER
+from viewtide.session import meanwhile
 from viewtide.sinks.delimited import report_findings, write_quarantine
 from viewtide.sinks.files import write_files
 from viewtide.sources.tables import read_table
@@ -49,9 +51,12 @@ def archive_load(
     output_dir = output_folder(spark, output_dir, "archive_load")
     files = archive.picked_files(read_table(spark, data_dir, "snapshot_files"), years)
     records = materialize(archive.scan_snapshots(files))
-    report_findings(archive.unreadable(files), output_dir, "unreadable_files")
-    report_findings(records.select("file_path", "line_no", "fault").dropna(), output_dir, "records_left_out")
-    return archive.combine_snapshots(records)
+    findings = {
+        "unreadable_files": archive.marked_unreadable(records),
+        "records_left_out": records.select("file_path", "line_no", "fault").dropna(),
+    }
+    with meanwhile(spark, *(partial(report_findings, rows, output_dir, name) for name, rows in findings.items())):
+        return archive.combine_snapshots(records)
 
 
 def column_inventory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

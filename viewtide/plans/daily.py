@@ -20,7 +20,7 @@ from viewtide.sinks.files import write_files
 from viewtide.sinks.snapshots import write_snapshots
 from viewtide.sources.tables import read_table
 from viewtide.sources.trees import read_store
-from viewtide.workspace import materialize, output_folder
+from viewtide.workspace import materialize, output_folder, scratch_table
 
 
 def collect_and_rank(
@@ -60,6 +60,6 @@ def collect_and_extend_archive(
     expected = collected.select("channel", compact_day("view_date").alias("file_date")).distinct()
     if lost := expected.join(files, list(archive.FILE_KEY), "left_anti").count():
         raise CollectionFailed(f"{lost} collected channel-days have not arrived in {output_dir}/{PRIMARY}")
-    files = materialize(files)
-    report_findings(archive.unreadable(files), output_dir, "unreadable_files")
-    return archive.combine_snapshots(archive.scan_snapshots(files)).select(*SERIES_KEY, "view_count", "view_diff")
+    records = scratch_table(archive.scan_snapshots(files).drop("line_no"))
+    report_findings(archive.marked_unreadable(records), output_dir, "unreadable_files")
+    return archive.combine_snapshots(records).select(*SERIES_KEY, "view_count", "view_diff")
