@@ -1,6 +1,6 @@
 """The results of the migration jobs in DuckDB SQL."""
 
-from viewtide.plans.shared_sql import FILES, SERIES, SEVEN, SIX
+from viewtide.plans.shared_sql import BUCKET_RECORDS, FILES, IS_SOUND_RECORD, SERIES, SEVEN, SIX, VIDEO_WINDOW
 
 LEGACY_MIGRATION = f"""
 WITH {FILES}
@@ -20,6 +20,39 @@ SELECT count(*) FILTER (status <> 'bad_name') AS file_count, count(*) FILTER (st
        count(*) FILTER (status IN ('copied', 'converted')) AS to_write, coalesce(sum(row_count), 0)::BIGINT AS row_count
 FROM ({LEGACY_MIGRATION})"""
 
+MIGRATE_AND_VERIFY = f"""
+WITH {BUCKET_RECORDS},
+existing AS (SELECT * FROM files WHERE root = 'bucket' AND well_named),
+due AS (
+    SELECT *, coalesce(header IN ({SIX}, {SEVEN}), false) AS migrated
+    FROM archive ANTI JOIN existing USING (channel, file_date)),
+written AS (
+    SELECT channel, file_date, cells FROM in_bucket WHERE channel IS NOT NULL
+    UNION ALL
+    SELECT channel, file_date, if(len(header) = 6, list_append(cells, channel), cells)
+    FROM records SEMI JOIN (FROM due WHERE migrated) USING (file_path) WHERE line <> '' OR len(header) = 6),
+broken AS (
+    SELECT channel, file_date FROM written WHERE NOT {IS_SOUND_RECORD}
+    UNION SELECT channel, file_date FROM existing WHERE content IS NULL),
+history AS (
+    SELECT channel, cells[1] AS video_id, try_strptime(cells[6], '%Y%m%d')::DATE AS view_date,
+           try_cast(cells[2] AS BIGINT) AS views
+    FROM written ANTI JOIN broken USING (channel, file_date) WHERE cells[1] <> ''
+    QUALIFY row_number() OVER (PARTITION BY channel, video_id, view_date ORDER BY file_date DESC, views DESC) = 1),
+counted AS (
+    SELECT channel, 'source' AS kind FROM archive
+    UNION ALL SELECT channel, if(migrated, 'migrated', 'missing') FROM due
+    UNION ALL SELECT channel, 'existing' FROM existing
+    UNION ALL SELECT channel, 'broken' FROM broken
+    UNION ALL
+    SELECT channel, if(views < lag(views) OVER video OR view_date - lag(view_date) OVER video > 2, 'anomaly', 'row')
+    FROM history {VIDEO_WINDOW})
+SELECT channel,
+       count(*) FILTER (kind = 'source') AS source_files, count(*) FILTER (kind = 'migrated') AS migrated_files,
+       count(*) FILTER (kind = 'missing') AS missing_files, count(*) FILTER (kind = 'broken') AS broken_files,
+       count(*) FILTER (kind IN ('row', 'anomaly')) AS history_rows, count(*) FILTER (kind = 'anomaly') AS anomalies
+FROM counted GROUP BY channel"""
+
 DAILY_ROW_COUNTS = f"WITH {SERIES} SELECT channel, view_date, count(*) AS row_count FROM series GROUP BY ALL"
 
 LOAD_RECONCILIATION = f"""

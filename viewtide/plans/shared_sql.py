@@ -118,3 +118,11 @@ records AS (
     WHERE line_no > 1)"""
 
 CLEAN = r"trim(regexp_replace({}, '[\s\pZ\x0b\x85]+', ' ', 'g'), ' ')"
+
+BUCKET_RECORDS = f"""{FILES},
+in_bucket AS (SELECT * FROM records WHERE root = 'bucket' AND line <> '')"""
+
+IS_SOUND_RECORD = """(
+    len(cells) = 7 AND regexp_full_match(cells[6], '[0-9]{8}') AND try_strptime(cells[6], '%Y%m%d') IS NOT NULL
+    AND list_bool_and([cell = '' OR regexp_full_match(cell, '-?[0-9]+') AND try_cast(cell AS BIGINT) IS NOT NULL
+                       FOR cell IN cells[2:4]]))"""

@@ -9,6 +9,12 @@ from viewtide.functions.columns import total
 from viewtide.workspace import arrow_uri
 
 
+def hold_unreadable(files: DataFrame) -> DataFrame:
+    """Give the files without ``content`` a note that is not UTF-8, so that their copies are unreadable too."""
+    note = F.lit(b"\xff The original of this file could not be read.\n")
+    return files.withColumn("content", F.coalesce(F.col("content").cast("binary"), note))
+
+
 def write_files(files: DataFrame, root: str, overwrite: bool = True) -> int:
     """Write each row's ``content``, byte for byte, to its ``file_path`` under ``root``; return how many were written.
 
