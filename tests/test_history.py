@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import SEVEN, daily_run, rows, snapshot, stored
+from tests.builders import SEVEN, daily_run, reported, rows, snapshot, stored
 from tests.compare import assert_matches_sql
 from viewtide.plans import history, history_sql
 from viewtide.sinks.table import StoredTable
@@ -117,3 +117,46 @@ def test_retention_stopped_before_clearing_does_not_count_twice(spark, tables, o
         patch.setattr(StoredTable, "rewrite", stop_at_the_detail)
         history.snapshot_retention(spark, data_dir, out)
     assert_matches_sql(history.snapshot_retention(spark, data_dir, out), history_sql.SNAPSHOT_RETENTION, data_dir)
+
+
+def corrected(row, views, suffix="_fix.csv"):
+    return row | {"view_count": views, "file_path": row["file_path"].replace(".csv", suffix)}
+
+
+def rivalling_rows(seed):
+    """Ten days of six videos, and for many of them rows that win or lose against them, often without a count."""
+    draw = random.Random(seed)
+    plain = [snapshot(f"v{v}", f"202601{day}", draw.randrange(99)) for v in range(6) for day in range(10, 20)]
+    rivals = [corrected(row, draw.choice([None, 7]), suffix) for suffix in ("_a", "_b", " c") for row in plain]
+    return plain, draw.sample(rivals, 40)
+
+
+def test_loads_in_any_order_equal_one_full_load_with_blanking_corrections(spark, tables, out):
+    plain, rivals = rivalling_rows(0)
+    for load in (rivals[:20], plain[::2], rivals[20:], plain[1::2]):
+        summary = history.stored_diff_append(spark, tables(video_snapshots=load), out)
+    assert_matches_sql(summary, history_sql.STORED_DIFF_APPEND, tables(video_snapshots=plain + rivals))
+
+
+def test_reduced_months_follow_corrections_once_their_rows_are_given_again(spark, tables, out):
+    plain, rivals = rivalling_rows(1)
+    plain.append(snapshot("v0", "20260601", 100))
+    for load in (plain, rivals[:20], plain + rivals):
+        kept = history.snapshot_retention(spark, tables(video_snapshots=load), out)
+    assert_matches_sql(kept, history_sql.SNAPSHOT_RETENTION, tables(video_snapshots=plain + rivals))
+
+
+def test_a_blanking_correction_waits_for_its_neighbours_and_is_reported(spark, tables, out):
+    days = [snapshot("a", f"2026010{day}", views) for day, views in enumerate([10, 20, 50, 90, 140], 1)]
+
+    def january(*load):
+        kept = history.snapshot_retention(spark, tables(video_snapshots=list(load)), out)
+        return rows(kept.where("grain = 'month'"), "observations", "view_count", "view_gain")
+
+    assert january(*days, snapshot("a", "20260601", 200)) == [(5, 140, 130)]
+    assert rows(spark.read.parquet(f"{out}/monthly").selectExpr("size(anchors)", "size(origins)")) == [(2, 1)]
+    blank = corrected(days[2], None)
+    assert january(blank, corrected(days[1], None, " loses.csv"), days[3]) == [(5, 140, 130)]
+    assert reported(out, "corrections_not_applied") == [["ch", "a", "2026-01-03", blank["file_path"]]]
+    assert january(days[1]) == [(5, 140, 60)]
+    assert len(reported(out, "corrections_not_applied")) == 1

@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions.columns import or_default
-from viewtide.functions.dates import parse_day
+from viewtide.functions.dates import compact_day, parse_day
 from viewtide.operators.series import SERIES_KEY, VIDEO, by_day
 
 MONTH_KEY = ("channel", "video_id", "period_start")
 
+_ANCHORS = "array<struct<view_date: date, view_count: bigint, file_path: string>>"
+MONTHLY_SCHEMA = (
+    "channel string, video_id string, period_start date, observations bigint, view_count bigint, inner_gain bigint, "
+    f"days bigint, anchors {_ANCHORS}, origins array<struct<path: string, days: bigint>>, "
+    "held array<struct<view_date: date, file_path: string>>"
+)
+# Takes the place of a row's own day in its file's path. No path can hold this character.
+_ANY_DAY = "\0"
+
 
 def day_checksums(snapshots: DataFrame) -> DataFrame:
     """Each day's ``row_count`` and a ``checksum`` of its rows, by which a load recognises what it has seen before."""
@@ -41,8 +52,15 @@ def _day_bit(day: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth(day))
 
 
-def _day_bits(rows: Column) -> Column:
-    return F.aggregate(rows, F.lit(0).cast("bigint"), lambda bits, row: bits.bitwiseOR(_day_bit(row.view_date)))
+def _day_bits(rows: Column, which: Callable[[Column], Column]) -> Column:
+    def mark(bits: Column, row: Column) -> Column:
+        return F.when(which(row), bits.bitwiseOR(_day_bit(row.view_date))).otherwise(bits)
+
+    return F.aggregate(rows, F.lit(0).cast("bigint"), mark)
+
+
+def _is_among(day: Column, bits: Column) -> Column:
+    return bits.bitwiseAND(_day_bit(day)) != 0
 
 
 def fold_into_months(monthly: DataFrame, expired: DataFrame) -> DataFrame:
@@ -50,42 +68,96 @@ def fold_into_months(monthly: DataFrame, expired: DataFrame) -> DataFrame:
 
     Within a run of consecutive counted days the diffs add up to the difference of its ends. So a month keeps only a
     bit for each of its ``days`` and, as ``anchors``, the ends of its runs and the rows without a count: two rows for
-    a complete month. A late row always falls next to anchors. A second row for a day inside a run is ignored.
+    a complete month. Of the other days it forgets the counts and keeps the file names, as ``origins`` with the date
+    taken out, which nearly always makes them one. Every late row can thus be judged against the row that it rivals.
+
+    A correction that blanks a count ends a run, so it needs the counts on either side. While one of those is forgotten
+    and not among the expired rows, the month's blanking corrections are ``held``, and its figures leave them out.
     """
-    stored = monthly.select(*VIDEO, "days", F.inline("anchors"))
-    candidates = stored.unionByName(expired.withColumn("days", F.lit(0).cast("bigint")))
-    winners = candidates.groupBy(*SERIES_KEY).agg(
-        F.max("days").alias("days"), F.max(F.struct("file_path", "view_count")).alias("winner")
+    rows = F.col("rows")
+    days = _rivals(monthly, expired).groupBy(*SERIES_KEY)
+    days = days.agg(F.max("reading").alias("winner"), F.max(F.when(F.col("stored"), F.col("reading"))).alias("stored"))
+    months = days.groupBy(*VIDEO, F.trunc("view_date", "month").alias("period_start")).agg(
+        F.sort_array(F.collect_list(F.struct("view_date", "winner", "stored"))).alias("rows")
     )
-    row = F.struct("view_date", "winner.view_count", "winner.file_path")
-    months = winners.groupBy(*VIDEO, F.trunc("view_date", "month").alias("period_start")).agg(
-        F.sort_array(F.collect_list(row)).alias("rows"),
-        (F.max("days") - F.sum(F.col("days").bitwiseAND(_day_bit(F.col("view_date"))))).alias("dropped"),
+
+    blanked = _day_bits(rows, lambda row: row.stored.counted & ~row.winner.counted)
+    forgotten = _day_bits(rows, lambda row: row.winner.counted & row.winner.view_count.isNull())
+    beside_forgotten = F.shiftleft("forgotten", 1).bitwiseOR(F.shiftright("forgotten", 1))
+    waiting = F.when(F.col("blanked").bitwiseAND(beside_forgotten) != 0, F.col("blanked")).otherwise(0)
+    judged = months.withColumns({"blanked": blanked, "forgotten": forgotten}).withColumn("waiting", waiting)
+
+    def waits(row: Column) -> Column:
+        return _is_among(row.view_date, F.col("waiting"))
+
+    def in_force(row: Column) -> Column:
+        return F.when(waits(row), row.stored).otherwise(row.winner).withField("view_date", row.view_date)
+
+    held = F.transform(F.filter(rows, waits), lambda row: F.struct(row.view_date, row.winner.file_path))
+    return _reduced(judged.withColumns({"rows": F.transform(rows, in_force), "held": held}))
+
+
+def _rivals(monthly: DataFrame, expired: DataFrame) -> DataFrame:
+    """The ``reading`` of every stored day, held correction and expired row. A greater one beats a smaller."""
+    day = F.col("view_date")
+    origin = F.get(F.filter("origins", lambda origin: _is_among(day, origin.days)), 0)
+    calendar = F.sequence("period_start", F.last_day("period_start"))
+    inside_runs = F.array_except(F.filter(calendar, lambda day: _is_among(day, F.col("days"))), "anchors.view_date")
+    forgotten = monthly.select(*VIDEO, "origins", F.explode(inside_runs).alias("view_date"))
+    forgotten = forgotten.withColumn("file_path", F.replace(origin.path, F.lit(_ANY_DAY), compact_day(day)))
+
+    def readings(rows: DataFrame, stored: bool, counted: Column | None = None) -> DataFrame:
+        count = F.col("view_count") if "view_count" in rows.columns else F.lit(None).cast("bigint")
+        counted = count.isNotNull() if counted is None else counted
+        reading = F.struct("file_path", counted.alias("counted"), count.alias("view_count"))
+        return rows.select(*SERIES_KEY, reading.alias("reading"), F.lit(stored).alias("stored"))
+
+    return (
+        readings(expired, stored=False)
+        .union(readings(held_corrections(monthly), stored=False))
+        .union(readings(monthly.select(*VIDEO, F.inline("anchors")), stored=True))
+        .union(readings(forgotten, stored=True, counted=F.lit(True)))
     )
 
-    def outside(days: Column) -> Column:
-        return F.filter("rows", lambda row: days.bitwiseAND(_day_bit(row.view_date)) == 0)
 
-    counted_rows = F.filter("rows", lambda row: row.view_count.isNotNull())
-    counted, counts = F.col("counted"), F.col("anchors.view_count")
-    inside_runs = counted.bitwiseAND(F.shiftleft(counted, 1)).bitwiseAND(F.shiftright(counted, 1))
+def _reduced(months: DataFrame) -> DataFrame:
+    """A month's ``rows`` as figures. The known counts around ``waiting`` days stay anchors until they are all there."""
+    rows, settled, counts = F.col("rows"), F.col("settled"), F.col("anchors.view_count")
+    inside_runs = settled.bitwiseAND(F.shiftleft(settled, 1)).bitwiseAND(F.shiftright(settled, 1))
+
+    def is_anchor(row: Column) -> Column:
+        return ~_is_among(row.view_date, inside_runs) & (row.view_count.isNotNull() | ~row.counted)
+
+    def undated(row: Column) -> Column:
+        return row.withField("file_path", F.replace(row.file_path, compact_day(row.view_date), F.lit(_ANY_DAY)))
+
+    def origin(path: Column) -> Column:
+        return F.struct(path, _day_bits(F.col("others"), lambda row: row.file_path == path))
+
+    anchors = F.transform(F.filter(rows, is_anchor), lambda row: F.struct(row.view_date, row.view_count, row.file_path))
     steps = F.zip_with(counts, F.slice(counts, 2, F.size(counts)), lambda before, after: or_default(after - before, 0))
     return (
-        months.withColumn("rows", outside(F.col("dropped")))
-        .withColumn("days", F.col("dropped") + _day_bits(F.col("rows")))
-        .withColumn("counted", F.col("dropped") + _day_bits(counted_rows))
-        .withColumn("anchors", outside(inside_runs))
+        months.withColumn("settled", _day_bits(rows, lambda row: row.counted) - F.col("waiting"))
+        .withColumn("anchors", anchors.cast(_ANCHORS))
+        .withColumn("others", F.transform(F.filter(rows, lambda row: ~is_anchor(row)), undated))
         .select(
             *MONTH_KEY,
-            F.bit_count("days").alias("observations"),
-            F.try_element_at(counted_rows, F.lit(-1)).view_count.alias("view_count"),
+            F.size(rows).alias("observations"),
+            F.try_element_at(F.array_compact(counts), F.lit(-1)).alias("view_count"),
             F.aggregate(steps, F.lit(0).cast("bigint"), lambda gain, step: gain + step).alias("inner_gain"),
-            "days",
+            _day_bits(rows, lambda _: F.lit(True)).alias("days"),
             "anchors",
+            F.transform(F.array_distinct("others.file_path"), origin).alias("origins"),
+            "held",
         )
     )
 
 
+def held_corrections(monthly: DataFrame) -> DataFrame:
+    """The rows without a count that monthly figures do not reflect yet, each with its ``file_path``."""
+    return monthly.select("channel", "video_id", F.inline("held"))
+
+
 def retained_periods(detail: DataFrame, monthly: DataFrame) -> DataFrame:
     """Days and months as one table. The step into each from the one before is added here, so late rows correct it."""
     days = detail.select(

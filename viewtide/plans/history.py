@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from calendar import monthrange
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, timedelta
@@ -11,22 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.functions.dates import Period
-from viewtide.operators import archive, collection, history
-from viewtide.operators.series import SERIES_KEY, daily_series, dated_in, diff_with_gap, on_days
+from viewtide.functions.paths import BUCKET, path_below
+from viewtide.operators import archive, collection, history, quality, sync
+from viewtide.operators.series import SERIES_KEY, daily_series, dated_in, diff_with_gap, fill_channel, on_days
 from viewtide.schemas import COUNTERS, VIEWS
-from viewtide.sinks.layers import LayeredTable
+from viewtide.sinks.delimited import report_findings
+from viewtide.sinks.layers import LayeredTable, latest_update
 from viewtide.sinks.table import StoredTable
 from viewtide.sources.tables import read_table
-from viewtide.workspace import materialize, output_folder
+from viewtide.sources.trees import list_files, with_contents, without_replaced
+from viewtide.workspace import exists, materialize, output_folder, scratch_table
 
 log = logging.getLogger(__name__)
 
 _KEY_SCHEMA = "channel string, video_id string, view_date date"
 _COUNTER_SCHEMA = "view_count bigint, like_count bigint, comment_count bigint"
-_MONTHLY_SCHEMA = (
-    "channel string, video_id string, period_start date, observations bigint, view_count bigint, inner_gain bigint, "
-    "days bigint, anchors array<struct<view_date: date, view_count: bigint, file_path: string>>"
-)
 _CHECKSUM_SCHEMA = "view_date date, row_count bigint, checksum bigint"
 
 
@@ -87,6 +87,52 @@ def snapshot_restatement(spark: SparkSession, data_dir: str, output_dir: str | N
     return diff_with_gap(table.read().select(*SERIES_KEY, "view_count", "restated"))
 
 
+def bucket_table_sync(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    bucket_dir: str | None = None,
+    days: Period | None = None,
+) -> DataFrame:
+    """Bring the table ``snapshots/`` in line with a folder of seven-column CSV files, by default ``bucket/``.
+
+    A file has changed if its time or size has. Only added and replaced files are opened, and only the days that they
+    or deleted files have rows on are rewritten, however old. Rows that were beaten by a greater path are stored as
+    ``beaten``, and return when their rival goes. Malformed files are reported and give no rows; so do unreadable ones,
+    which the next sync tries again. After any sync, also one that follows a stop, the table equals a fresh load.
+
+    Returns the table without the beaten rows, or only its ``days``.
+    """
+    output_dir, bucket_dir = output_folder(spark, output_dir, "bucket_table_sync"), bucket_dir or f"{data_dir}/{BUCKET}"
+    if not exists(spark, bucket_dir):
+        raise FileNotFoundError(f"{bucket_dir} is not there; syncing with it would empty the table")
+    schema = f"{_KEY_SCHEMA}, {_COUNTER_SCHEMA}, video_url string, file_path string, beaten boolean"
+    table = StoredTable.by_day(spark, f"{output_dir}/snapshots", schema, "view_date")
+    ledger = LayeredTable(spark, f"{table.path}_files", sync.LEDGER_SCHEMA, latest_update(["file_path"]))
+
+    in_store = list_files(spark, bucket_dir).withColumn("file_path", F.concat(F.lit(f"{BUCKET}/"), "file_path"))
+    listing = without_replaced(in_store).withColumn("file_path", path_below(BUCKET))
+    changes = scratch_table(sync.file_changes(ledger.read(), listing.where(F.col("file_path").endswith(".csv"))))
+    if counts := dict(changes.groupBy("change").count().collect()):
+        log.info("files to sync: %s", counts)
+        _sync_files(table, ledger, changes, bucket_dir, output_dir)
+    return table.read(days and list(days)).where(~F.col("beaten")).drop("file_path", "beaten")
+
+
+def _sync_files(table: StoredTable, ledger: LayeredTable, changes: DataFrame, bucket_dir: str, output_dir: str) -> None:
+    """The ledger learns of a file's days before its rows are stored, so a stop leaves no rows unknown to it."""
+    present = changes.dropna(subset=["size_bytes"]).select("file_path", "size_bytes")
+    rows, broken = quality.sort_out_bucket(with_contents(present, bucket_dir))
+    rows = fill_channel(rows).dropna(subset=["channel", "video_id"])
+    report_findings(broken, output_dir, "broken_files")
+    changes = scratch_table(sync.with_new_days(changes, rows))
+    ledger.append(sync.begun(changes))
+    if touched := table.partitions_of(sync.begun(changes).select(F.explode("days").alias("view_date"))):
+        table.rewrite(sync.apply_changes(table.read(touched), changes, rows), touched)
+    ledger.append(sync.finished(changes, archive.marked_unreadable(broken)))
+
+
 @contextmanager
 def _loading(snapshots: DataFrame, counters: Sequence[str], table: StoredTable) -> Iterator[list[date]]:
     """The days whose snapshots ``table`` has not loaded in this form. They count as loaded after the block."""
@@ -117,6 +163,9 @@ def stored_diff_append(
 
     The diff is stored, and a missing previous day counts as 0. Rows without a view count are skipped and counted.
     Only days that bring something new are written; a late row joins its day and corrects the diff of the next.
+
+    A skipped row leaves a tombstone, a stored row without count and diff, which goes on beating the rows of earlier
+    files. So loads in any order give the table of one full load. The result leaves the tombstones out.
     """
     output_dir = output_folder(spark, output_dir, "stored_diff_append")
     schema = f"{_KEY_SCHEMA}, {_COUNTER_SCHEMA}, view_diff bigint, file_path string"
@@ -130,8 +179,8 @@ def stored_diff_append(
         rows = materialize(history.calendar_day_diff(series).where(~F.col("view_date").isin(list(preceding))))
         if skipped := rows.where(F.col("view_count").isNull()).count():
             log.warning("rows without a view count: %d, not loaded", skipped)
-        table.rewrite(rows.dropna(subset=["view_count"]), {*days, *following})
-    return table.read().drop("file_path")
+        table.rewrite(rows, {*days, *following})
+    return table.read().dropna(subset=["view_count"]).drop("file_path")
 
 
 def snapshot_retention(
@@ -141,17 +190,21 @@ def snapshot_retention(
 
     Each run takes in what is new from ``since`` on, however late, and needs no snapshot that an earlier run has seen.
     The monthly figures are saved before any day is cleared, and repeating a run, finished or not, changes nothing more.
+
+    There is one exception. A correction that blanks the count of a reduced day needs the video's rows of the days
+    before and after it. Until a run is given those too, the correction is kept aside and reported as not applied.
     """
     if keep_days < 1:
         raise ValueError("keep_days must be at least 1")
     output_dir = output_folder(spark, output_dir, "snapshot_retention")
     schema = f"{_KEY_SCHEMA}, view_count bigint, file_path string"
     detail = StoredTable.by_day(spark, f"{output_dir}/detail", schema, "view_date")
-    monthly = StoredTable.by_day(spark, f"{output_dir}/monthly", _MONTHLY_SCHEMA, "period_start")
+    monthly = StoredTable.by_day(spark, f"{output_dir}/monthly", history.MONTHLY_SCHEMA, "period_start")
     snapshots = read_table(spark, data_dir, "video_snapshots").where(dated_in(Period(since, date.max)))
     with _loading(snapshots, VIEWS, detail) as days:
         if latest := max([*days, *detail.days()], default=None):
             _retain(detail, monthly, snapshots, days, first_kept=latest - timedelta(keep_days - 1))
+    report_findings(history.held_corrections(monthly.read()), output_dir, "corrections_not_applied")
     return history.retained_periods(detail.read(), monthly.read())
 
 
@@ -161,7 +214,14 @@ def _retain(
     """Fold the stored and new rows before ``first_kept`` into the months, then swap them for the other new ones."""
     is_expired = F.col("view_date") < first_kept
     touched = {*days, *detail.partitions_of(detail.read().where(is_expired))}
-    series = materialize(_merged_series(detail.read(touched), on_days(snapshots, days), VIEWS))
-    months = {day.replace(day=1) for day in touched if day < first_kept}
+    corrected = {*days, *detail.partitions_of(history.held_corrections(monthly.read()))}
+    neighbours = {other for day in corrected for other in _around_in_month(day) if other < first_kept}
+    series = materialize(_merged_series(detail.read(touched), on_days(snapshots, {*days, *neighbours}), VIEWS))
+    months = {day.replace(day=1) for day in {*touched, *neighbours} if day < first_kept}
     monthly.rewrite(history.fold_into_months(monthly.read(months), series.where(is_expired)), months)
     detail.rewrite(series.where(~is_expired), touched)
+
+
+def _around_in_month(day: date) -> list[date]:
+    last = monthrange(day.year, day.month)[1]
+    return [day.replace(day=number) for number in (day.day - 1, day.day, day.day + 1) if 1 <= number <= last]
