@@ -107,3 +107,18 @@ def test_a_built_sheet_is_unquoted_and_can_be_ranked(spark, tables, out):
     assert tuple(header) == SHEET_COLUMNS
     assert [line[1:3] for line in lines] == [["b", ""], ["a", '"Raw" tab\\']]
     assert rows(sheets.playlist_top_ten(spark, out, min_pool=1), "video_id") == [("a",)]
+
+
+def test_dated_titles_and_ages_worked_out_by_hand(spark, tmp_path):
+    cases = {
+        ("2023-05-12", "20260831"): ("T（2023.05.12）", 3),
+        (" 8/31/2025 ", "20260831"): ("T（2025.08.31）", 0),
+        ("20250830", "20260831"): ("T（2025.08.30）", 1),
+        ("2022/9/1", "20260901"): ("T（2022.09.01）", 4),
+        ("2026-09-01", "20260831"): ("T（2026.09.01）", -1),
+        ("2023-05-12", "20260231"): ("T（2023.05.12）", None),
+        ("2023-02-29", "20260831"): ("T", None),
+    }
+    lines = [HEADER.replace(" ", "|"), *(f"p|v|1|{published}|T|20260101|{until}" for published, until in cases)]
+    labels = sheets.sheet_labels(spark, write_tree(tmp_path, {"s.tsv": "\n".join(lines).replace("|", "\t")}))
+    assert [row[1:] for row in rows(labels, "row_no", "dated_title", "age_years")] == list(cases.values())
