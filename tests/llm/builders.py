@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from contextlib import ExitStack
 from itertools import product
@@ -85,6 +86,23 @@ def rows_by_task(result: DataFrame) -> list[Row]:
         return result.withColumn("task", F.spark_partition_id()).collect()
 
 
+def unpacked(batches: DataFrame) -> Counter:
+    """How often each ``(doc_id, token ids)`` is in some batches. Of texts under one id, only one may be long."""
+    pieces = [
+        (start, doc_id, copy_no, tuple(ids[:length]))
+        for batch in batches.toArrow().to_pylist()
+        for start, doc_id, copy_no, ids, length in zip(
+            *(batch[name] for name in ("token_starts", "doc_ids", "copy_nos", "input_ids", "lengths"))
+        )
+    ]
+    found = defaultdict(list)
+    for start, doc_id, copy_no, ids in sorted(pieces, key=lambda piece: (piece[0], len(piece[3]))):
+        so_far = found[doc_id, copy_no].pop() if start else ()
+        assert len(so_far) == start
+        found[doc_id, copy_no].append(so_far + ids)
+    return Counter((doc_id, ids) for (doc_id, _), texts in found.items() for ids in texts)
+
+
 def components(nodes: Iterable, links: Iterable[tuple]) -> dict:
     """Each node's set of reachable nodes."""
     group = {node: {node} for node in nodes}

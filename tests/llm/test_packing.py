@@ -8,8 +8,9 @@ import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.builders import prose, rows_by_task, texts
-from viewtide.llm.packing import fill_batches, optimal_boundaries, plan_batches
+from tests.llm.builders import awkward_texts, corpus_folder, prose, rows_by_task, texts, unpacked
+from viewtide.llm import queries
+from viewtide.llm.packing import fill_batches, optimal_boundaries, pack_batches, plan_batches
 from viewtide.llm.tokenizer import FOLDER_VARIABLE, SPLIT_PATTERN, Tokenizer
 
 # A vocabulary made up for the tests, in which every byte is its own token.
@@ -83,12 +84,29 @@ def test_a_sequence_must_fit_a_batch(spark):
         plan_batches(texts(spark, []), BYTES, max_length=10, token_budget=9)
 
 
-@pytest.mark.skipif(FOLDER_VARIABLE not in os.environ, reason="needs the published vocabularies")
-def test_encoding_in_stretches_equals_encoding_at_once():
-    tokenizer = Tokenizer.from_file()
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, tokenizer.vocabulary.splitlines())}
-    at_once = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    text = " it's  \n\n <|endoftext|> 歌 12 ".join(prose(n, 30) for n in range(300))
-    assert tokenizer.encode(text).tolist() == at_once.encode_ordinary(text)
-    unbroken = "ab" * 100_000 + " " * 100_000
-    assert at_once.decode(tokenizer.encode(unbroken).tolist()) == unbroken
+def test_the_copies_of_a_much_repeated_row_are_all_filled_in(spark):
+    flood = spark.range(5000).selectExpr("7L AS doc_id", "'again' AS text")
+    batches = pack_batches(flood, BYTES, max_length=4, token_budget=400)
+    assert unpacked(batches) == {(7, tuple(b"again")): 5000}
+
+
+@pytest.fixture(scope="module")
+def at_once():
+    if FOLDER_VARIABLE not in os.environ:
+        pytest.skip("needs the published vocabularies")
+    lines = map(bytes.split, Tokenizer.from_file().vocabulary.splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def test_the_job_delivers_the_tokens_of_encoding_each_text_at_once(spark, tmp_path, at_once):
+    words = prose(0, 8000).split()
+    values = [*(separator.join(words) for separator in ("\t", ",", " it's  \n\n <|endoftext|> 歌 ")), *awkward_texts(500)]
+    values += ["ab" * 100_000 + " " * 100_000, "a" + "\n\xa0 " * 50_000 + "b\x1c" + "\n" * 20_001 + "\x1c"]
+    batches = queries.length_bucket_batches(spark, corpus_folder(tmp_path, documents=texts(spark, enumerate(values))))
+    assert unpacked(batches) == Counter((n, tuple(at_once.encode_ordinary(text))) for n, text in enumerate(values))
+
+
+def test_more_white_space_than_the_library_can_split(at_once):
+    text = "a" + " " * 1_200_000 + "word"
+    assert at_once.decode(Tokenizer.from_file().encode(text).tolist()) == text

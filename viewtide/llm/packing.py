@@ -2,21 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.llm.support.copies import each_copy, runs_of_copies
+from viewtide.llm.support.copies import RUN_COPIES, each_copy, join_to_copies, runs_of_copies
 from viewtide.llm.support.offsets import shuffled_offsets
+from viewtide.llm.support.tasks import bytes_of, slices_by_size
 from viewtide.llm.support.text import document_key
 from viewtide.llm.tokenizer import Tokenizer
 from viewtide.operators.ranking import ordered_list
-from viewtide.operators.skew import join_aggregate
+from viewtide.tasks import Columns, map_batches
 from viewtide.workspace import scratch_table
 
+_BATCH = ("batch_id", "bucket", "padded_length")
+_LISTS = {"doc_ids": "doc_id", "copy_nos": "copy_no", "token_starts": "token_start", "lengths": "n_tokens"}
+_TOKENS_AT_ONCE = 2**20
+
+
+def pack_batches(documents: DataFrame, tokenizer: Tokenizer, **limits: int) -> DataFrame:
+    """``plan_batches`` with the given limits, and then ``fill_batches``."""
+    return fill_batches(documents, plan_batches(documents, tokenizer, **limits), tokenizer)
+
 
 def plan_batches(
     documents: DataFrame,
@@ -61,21 +73,40 @@ def plan_batches(
     )
 
 
-def fill_batches(documents: DataFrame, plan: DataFrame, tokenizer: Tokenizer, pad_id: int) -> DataFrame:
-    """The batches of a plan, ready for training: ``doc_ids``, ``lengths`` and padded ``input_ids`` in slot order."""
-    places = plan.dropna(subset=["batch_id"]).withColumn("key", F.struct("doc_id", "text_hash"))
-    texts = documents.select(document_key().dropFields("unnamed").alias("key"), "text").dropDuplicates(["key"])
-    tokens = F.slice("ids", (F.col("token_start") + 1).cast("int"), F.col("n_tokens").cast("int"))
-    padded = F.concat(tokens, F.array_repeat(F.lit(pad_id), F.col("padding").cast("int")))
-    return (
-        join_aggregate(places, texts.select("key", tokenizer.ids("text").alias("ids")), ["key"])
-        .groupBy("batch_id", "bucket", "padded_length")
-        .agg(
-            ordered_list("doc_id", "slot").alias("doc_ids"),
-            ordered_list("n_tokens", "slot").alias("lengths"),
-            ordered_list(padded, "slot").alias("input_ids"),
-        )
-    )
+def fill_batches(documents: DataFrame, plan: DataFrame, tokenizer: Tokenizer, pad_id: int | None = None) -> DataFrame:
+    """The batches of a plan, ready for training. They are padded with ``pad_id``, by default the first free id.
+
+    Returns ``batch_id``, ``bucket`` and ``padded_length``, and in slot order the sequences' ``doc_ids``, ``copy_nos``,
+    ``token_starts``, ``lengths`` and padded ``input_ids``. Texts without tokens are in no batch.
+
+    Tokens are shuffled in packed form, and are unpacked and padded only once their batch is together.
+    """
+    key, width = document_key().dropFields("unnamed").alias("key"), tokenizer.id_type.itemsize
+    places = scratch_table(plan.dropna(subset=["batch_id"]).withColumn("key", F.struct("doc_id", "text_hash")))
+    encoded = documents.select(key, tokenizer.packed_ids("text").alias("ids")).dropDuplicates(["key"])
+    placed = join_to_copies(places, encoded, "key", much_repeated=places.where(F.col("copy_no") >= RUN_COPIES))
+    ids = F.substr("ids", (F.col("token_start") * width + 1).cast("int"), (F.col("n_tokens") * width).cast("int"))
+    sequence = F.struct("doc_id", "copy_no", "token_start", "n_tokens", ids.alias("ids")).alias("sequence")
+    dealt = placed.select(*_BATCH, "slot", sequence).repartition("batch_id")
+    batches = dealt.groupBy(*_BATCH).agg(ordered_list("sequence", "slot").alias("sequences"))
+    lists = (F.col("sequences")[field].alias(name) for name, field in _LISTS.items())
+    pad = partial(_padded, id_type=tokenizer.id_type, pad_id=tokenizer.size if pad_id is None else pad_id)
+    packed = batches.select(*_BATCH, *lists, "sequences.ids")
+    return map_batches(packed, pad, f"{packed.drop('ids').schema.toNullable().toDDL()}, input_ids array<array<int>>")
+
+
+def _padded(batches: Iterator[pa.RecordBatch], id_type: np.dtype, pad_id: int) -> Iterator[Columns]:
+    for batch in batches:
+        sizes = batch["ids"].value_lengths().to_numpy() * batch["padded_length"].to_numpy()
+        for part in (batch[rows] for rows in slices_by_size(sizes, _TOKENS_AT_ONCE)):
+            n_sequences, lengths = part["ids"].value_lengths().to_numpy(), part["lengths"].flatten().to_numpy()
+            widths = part["padded_length"].to_numpy().repeat(n_sequences)
+            is_token = np.tile([True, False], len(widths)).repeat(np.column_stack([lengths, widths - lengths]).ravel())
+            ids = np.full(len(is_token), pad_id, np.int32)
+            ids[is_token] = bytes_of(part["ids"].flatten())[0].view(id_type)
+            sequences = pa.ListArray.from_arrays(np.r_[0, widths.cumsum()], ids)
+            input_ids = pa.ListArray.from_arrays(np.r_[0, n_sequences.cumsum()], sequences)
+            yield dict(zip(part.column_names, part.columns), input_ids=input_ids)
 
 
 def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int]:

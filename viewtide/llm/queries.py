@@ -10,7 +10,7 @@ from viewtide.llm.licenses import labels_of, scan_licenses
 from viewtide.llm.line_dedup import remove_repeated_lines
 from viewtide.llm.mixing import cycling_weights, mix_sources
 from viewtide.llm.neighbours import nearest_neighbours
-from viewtide.llm.packing import plan_batches
+from viewtide.llm.packing import pack_batches
 from viewtide.llm.pair_index import index_pairs
 from viewtide.llm.periodic_runs import find_runs
 from viewtide.llm.quality import fit_quality
@@ -61,8 +61,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def length_bucket_batches(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
-    """The bucket, batch and slot of every sequence of tokens of every document."""
-    return plan_batches(read_corpus(spark, data_dir, "documents"), Tokenizer.from_file(vocabulary))
+    """All tokens of all documents, as padded batches of sequences of similar length."""
+    return pack_batches(read_corpus(spark, data_dir, "documents"), Tokenizer.from_file(vocabulary))
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewtide.operators.skew import join_aggregate
+
 RUN_COPIES = 1024
 
 
@@ -24,3 +26,12 @@ def each_copy(runs: DataFrame) -> DataFrame:
     """One row for every copy in the runs, with its ``copy_no`` among all copies of its row."""
     first = F.col("first_copy")
     return runs.withColumn("copy_no", F.explode(F.sequence(first, first + F.col("copies") - 1)))
+
+
+def join_to_copies(uses: DataFrame, rows: DataFrame, key: str, much_repeated: DataFrame) -> DataFrame:
+    """Join large ``rows``, one per ``key``, to their uses.
+
+    Splitting the uses of one row over tasks costs all rows a second shuffle, so that is done only if there are
+    ``much_repeated`` ones.
+    """
+    return rows.join(uses, key) if much_repeated.isEmpty() else join_aggregate(uses, rows, [key])

@@ -5,18 +5,21 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import lru_cache
-from itertools import chain
+from functools import cached_property, lru_cache
+from itertools import cycle
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column
 
 from viewtide.functions.columns import ColumnOrName
-from viewtide.llm.support.tasks import map_texts
+from viewtide.llm.support.segments import BYTES_AT_ONCE, Segments
+from viewtide.llm.support.tasks import map_arrays, readable, slices_by_size
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -25,16 +28,19 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # that need no look-ahead lets the regex engine try them all in one step.
 SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
-# A stretch of text that ends where a word does, and so between two tokens, or else after 8,192 characters.
-_STRETCH = re.compile(r".{1,8192}\Z|.{1,8192}(?<=\S)(?=[ \n])|.{8192}", re.DOTALL)
+# A run of white space, as far as that pattern takes it, that is too long for the stack of the library's regex engine.
+_LONG_SPACE = re.compile(r"(?<![^\S\x1c-\x1f])([^\S\x1c-\x1f]{10000,})(?![\S\x1c-\x1f])")
+_SAFE_LENGTH = 100_000
+_UNSPLIT = "(?s).+"
+_ENCODED_BYTES = 2**19
 
 
 @dataclass(frozen=True)
 class Tokenizer:
     """Token counts and ids as columns. The vocabulary travels with the job, so executors need no copy of its file.
 
-    Texts are encoded whole but in stretches, which keeps the time linear. That changes the tokens only inside a run
-    of more than 8,192 characters in which no word ends. Null has no tokens, and no string is a special token.
+    Texts are cut only where ``SPLIT_PATTERN`` cuts them too, so the tokens are those of the whole text, and a word
+    that recurs in a batch of texts is encoded once. Null has no tokens, and no string is a special token.
     """
 
     vocabulary: bytes = field(repr=False)
@@ -46,23 +52,67 @@ class Tokenizer:
             raise ValueError(f"name a vocabulary file, or set {FOLDER_VARIABLE} to a folder with {DEFAULT_VOCABULARY}")
         return cls(Path(path or Path(os.environ[FOLDER_VARIABLE], DEFAULT_VOCABULARY)).read_bytes())
 
+    @cached_property
+    def size(self) -> int:
+        """The number of ids, and so the first id that is free."""
+        return max(map(int, self.vocabulary.split()[1::2])) + 1
+
+    @property
+    def id_type(self) -> np.dtype:
+        """The narrowest type that ``packed_ids`` can hold the ids in."""
+        return np.dtype("<u2" if self.size <= 2**16 else "<u4")
+
     def count(self, text: ColumnOrName) -> Column:
         """The number of tokens of each text."""
-        return map_texts(text, lambda value: sum(map(len, self._encode_stretches(value))), "bigint")
 
-    def ids(self, text: ColumnOrName) -> Column:
-        """The token ids of each text."""
-        return map_texts(text, self.encode, "array<int>")
+        def count(segments: Segments, ids: pa.Array) -> pa.Array:
+            return pa.array(segments.totals(pc.binary_length(ids)) // self.id_type.itemsize)
+
+        return self._by_segments(text, count, "bigint")
+
+    def packed_ids(self, text: ColumnOrName) -> Column:
+        """The token ids of each text as one binary value, which is much cheaper to shuffle than an array."""
+
+        def join(segments: Segments, ids: pa.Array) -> pa.Array:
+            return pc.binary_join(pa.ListArray.from_arrays(segments.starts, ids.take(segments.codes)), b"")
+
+        return self._by_segments(text, join, "binary")
 
     def encode(self, text: str) -> np.ndarray:
         """The token ids of one text."""
-        return np.fromiter(chain.from_iterable(self._encode_stretches(text)), np.int32)
+        return np.array(self._encode_all([text])[0], np.int32)
+
+    def _by_segments(
+        self, text: ColumnOrName, combine: Callable[[Segments, pa.Array], pa.Array], result_type: str
+    ) -> Column:
+        """What ``combine`` makes of the segments of texts and the packed ids of the distinct ones."""
+
+        def of_part(texts: pa.Array) -> pa.Array:
+            segments = Segments.of(texts)
+            parts = list(slices_by_size(pc.binary_length(segments.distinct), _ENCODED_BYTES)) or [slice(0)]
+            return combine(segments, pa.concat_arrays([self._pack(segments.distinct[part]) for part in parts]))
+
+        def of_batch(texts: pa.Array) -> pa.Array:
+            parts = slices_by_size(pc.binary_length(texts), BYTES_AT_ONCE)
+            return pa.concat_arrays([of_part(texts[part]) for part in parts])
+
+        return map_arrays(readable(text), of_batch, result_type)
+
+    def _pack(self, texts: pa.Array) -> pa.Array:
+        ids = pa.array(self._encode_all(texts.to_pylist()), pa.list_(pa.uint32()))
+        offsets, data = ids.offsets.to_numpy() * self.id_type.itemsize, ids.values.to_numpy().astype(self.id_type)
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+    def _encode_all(self, texts: list[str]) -> list[list[int]]:
+        encode = _encoding(self.vocabulary, SPLIT_PATTERN).encode_ordinary
+        return [encode(text) if len(text) <= _SAFE_LENGTH else self._encode_long(text) for text in texts]
 
-    def _encode_stretches(self, text: str) -> Iterator[list[int]]:
-        return map(_encoding(self.vocabulary).encode_ordinary, _STRETCH.findall(text))
+    def _encode_long(self, text: str) -> list[int]:
+        parts = zip(_LONG_SPACE.split(text), cycle([SPLIT_PATTERN, _UNSPLIT]))
+        return [token for part, pattern in parts for token in _encoding(self.vocabulary, pattern).encode_ordinary(part)]
 
 
 @lru_cache(maxsize=2)
-def _encoding(vocabulary: bytes) -> tiktoken.Encoding:
+def _encoding(vocabulary: bytes, pattern: str) -> tiktoken.Encoding:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
