@@ -1,25 +1,37 @@
+import random
 from collections import Counter
 from fractions import Fraction
 
 import numpy as np
-import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.builders import rows
 from tests.llm.builders import rows_by_task, with_clashing_columns
 from viewtide.llm.mixing import capped_targets, cycling_weights, mix_sources
-from viewtide.llm.shard_schedule import ShardSchedule, permute
+from viewtide.llm.shard_schedule import permute, schedule_slots
+from viewtide.workspace import scratch_table
 
 
 def sourced(spark, corpus):
     return with_clashing_columns(spark.createDataFrame(corpus, "doc_id bigint, text string, source string"))
 
 
-def all_slots(schedule):
-    stages = list(schedule.slots([pa.record_batch({"id": pa.array(range(schedule.n_stages), pa.int64())})]))
-    return [slot for stage in stages for slot in pa.table(stage).to_pylist()]
+def all_slots(spark, sizes, quotas, **shape):
+    sources = [(number, *source) for number, source in enumerate(zip(sizes, quotas))]
+    table = spark.createDataFrame(sources, "source_no bigint, source_size bigint, quota bigint")
+    return schedule_slots(table, seed=0, **shape).toArrow().to_pylist()
+
+
+def plain_targets(sizes, weights, budget=1):
+    targets, rest = dict.fromkeys(sizes, 0), budget * Fraction(sum(sizes.values()))
+    unfilled = {source for source in sizes if weights[source]}
+    while unfilled:
+        open_weight = sum(weights[source] for source in unfilled)
+        offers = {s: rest * weights[s] / open_weight for s in unfilled}
+        settled = {s: 3 * sizes[s] for s in unfilled if offers[s] > 3 * sizes[s]} or offers
+        targets, rest, unfilled = targets | settled, rest - sum(settled.values()), unfilled - set(settled)
+    return targets
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 16, 17, 1000])
@@ -29,30 +41,30 @@ def test_every_key_names_a_permutation(size):
     assert size < 16 or (orders[0] != orders[1]).mean() > 0.7
 
 
-@given(st.lists(st.tuples(st.integers(0, 1000), st.integers(1, 3)), min_size=1, max_size=7))
-def test_targets_equal_those_of_resharing_again_and_again(sources):
-    sizes, weights = (dict(enumerate(column)) for column in zip(*sources))
-    expected, rest, unfilled = {}, Fraction(sum(sizes.values())), set(sizes)
-    while unfilled:
-        offers = {s: rest * weights[s] / sum(weights[other] for other in unfilled) for s in unfilled}
-        settled = {s: 3 * sizes[s] for s in unfilled if offers[s] > 3 * sizes[s]} or offers
-        expected, rest, unfilled = expected | settled, rest - sum(settled.values()), unfilled - set(settled)
-    assert capped_targets(sizes, weights, Fraction(sum(sizes.values())), 3) == expected
+@pytest.mark.parametrize(("n_sources", "budget"), [(1, 1), (3, 1), (40, 1), (300, 1), (300, 2), (40, 5), (7, 0)])
+def test_targets_equal_those_of_resharing_again_and_again(spark, n_sources, budget):
+    draw = random.Random(n_sources)
+    sizes = {n: int(2 ** draw.uniform(-2, 20)) for n in range(n_sources)}
+    weights = {n: draw.choice([0, 1, 1, 2, 2, 3, 3]) for n in sizes}
+    sources = spark.createDataFrame([(n, sizes[n], weights[n]) for n in sizes], "n int, source_size bigint, weight int")
+    found = dict(rows(capped_targets(scratch_table(sources), budget, 3), "n", "target"))
+    assert found == pytest.approx({n: float(target) for n, target in plain_targets(sizes, weights, budget).items()})
 
 
-@settings(deadline=None, max_examples=40)
-@given(st.lists(st.tuples(st.integers(0, 500), st.floats(0, 3)), min_size=1, max_size=5))
-def test_the_schedule_meets_each_quota_without_drawing_a_block_twice_in_an_epoch(sources):
-    sizes, quotas = [size for size, _ in sources], [int(size * epochs) for size, epochs in sources]
-    slots = all_slots(ShardSchedule(sizes, quotas, block_words=7, shard_blocks=4, seed=0))
+@pytest.mark.parametrize("n_sources", [1, 200])
+def test_the_schedule_meets_each_quota_without_drawing_a_block_twice_in_an_epoch(spark, n_sources):
+    draw = random.Random(0)
+    sizes = [draw.choice([draw.randrange(16), draw.randrange(500)]) for _ in range(n_sources)]
+    quotas = [int(size * draw.choice([1, 3, draw.uniform(0, 3)])) for size in sizes]
+    slots = all_slots(spark, sizes, quotas, block_words=7, shard_blocks=4)
     assert len({(slot["shard"], slot["slot"]) for slot in slots}) == len(slots)
     assert len({(slot["source_no"], slot["epoch"], slot["block"]) for slot in slots}) == len(slots)
     assert all(slot["epoch"] < 3 and slot["block"] * 7 + slot["length"] <= sizes[slot["source_no"]] for slot in slots)
     assert [sum(slot["length"] for slot in slots if slot["source_no"] == n) for n in range(len(sizes))] == quotas
 
 
-def test_source_counts_vary_from_shard_to_shard_like_a_multinomial():
-    slots = all_slots(ShardSchedule([10**12] * 2, [8000, 24_000], block_words=1, shard_blocks=100, seed=0))
+def test_source_counts_vary_from_shard_to_shard_like_a_multinomial(spark):
+    slots = all_slots(spark, [10**12] * 2, [24_000, 72_000], block_words=1, shard_blocks=100)
     assert set(Counter(slot["shard"] for slot in slots).values()) == {100}
     counts = list(Counter(slot["shard"] for slot in slots if slot["source_no"] == 0).values())
     assert np.mean(counts) == 25 and 0.7 < np.var(counts) / (100 * 0.25 * 0.75) < 1.5
@@ -128,10 +140,21 @@ def test_the_mix_survives_the_loss_of_all_shuffle_output(spark, mix):
     assert Counter(spans.collect()) == Counter(before)
 
 
-def test_too_many_sources_are_refused(spark, corpus, monkeypatch):
-    monkeypatch.setattr("viewtide.llm.mixing.MAX_SOURCES", 2)
-    with pytest.raises(ValueError, match="more than 2 sources"):
-        mix_sources(sourced(spark, corpus), {})
+def test_200_000_sources_with_a_table_of_weights(spark):
+    source = F.format_string("s%06d", "id").alias("source")
+    documents = spark.range(200_000).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text"), source)
+    weights = spark.range(200_000).select(source, (F.col("id") % 4).alias("weight"))
+    usage = mix_sources(documents, weights).usage()
+    assert rows(usage.groupBy(F.col("doc_id") % 4, "target", "taken").count()) == [
+        (weight, 2 * weight, 2 * weight, 50_000) for weight in range(4)
+    ]
+
+
+def test_the_slots_of_a_trillion_words_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("viewtide.llm.mixing.word_count", lambda _: F.lit(10**12))
+    spans = mix_sources(sourced(spark, [(1, "stands for very many words", "web")]), {"web": 1}).spans
+    joins = [line for line in spans._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [" in line]
+    assert [("SortMergeJoin" in line) for line in joins if "block" in line] == [True]
 
 
 def test_no_documents(spark):

@@ -7,29 +7,23 @@ shuffled until a caller asks for the texts.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.functions.columns import bind
-from viewtide.llm.shard_schedule import SLOT_SCHEMA, ShardSchedule
-from viewtide.llm.support.copies import each_copy, runs_of_copies
+from viewtide.functions.columns import bind, total
+from viewtide.llm.shard_schedule import schedule_slots
+from viewtide.llm.support.copies import each_copy, join_to_copies, runs_of_copies
 from viewtide.llm.support.offsets import shuffled_offsets
 from viewtide.llm.support.text import WHITE_SPACE, WORD, document_key, word_count
-from viewtide.operators.ranking import ordered_list, top_n
-from viewtide.operators.skew import join_aggregate
-from viewtide.tasks import map_batches
+from viewtide.operators.ranking import number_rows, ordered_list, top_n
+from viewtide.operators.skew import join_lookup
 from viewtide.workspace import scratch_table
 
-Source = str | None
-Weigher = Callable[[Sequence[Source]], Mapping[Source, float]]
-
-# Every task of the schedule holds a few numbers per source, so their number is checked.
-MAX_SOURCES = 100_000
+# A weight per source, a table of ``source`` and ``weight``, or the weight as an expression of a source's number.
+Weights = Mapping[str | None, float] | DataFrame | Callable[[Column], Column]
 
 _WORD_AND_SPACE = f"{WORD}[{WHITE_SPACE}]*"
 
@@ -84,15 +78,12 @@ class Mix:
         return top_n(keyed, 1, [F.to_json(F.col("row").dropFields("text"))], ["key"])
 
     def _join_texts(self, uses: DataFrame, texts: DataFrame) -> DataFrame:
-        """Splitting the uses of one row costs the texts a second shuffle, so it takes a much repeated row."""
-        if self.sized.where(F.col("first_copy") > 0).isEmpty():
-            return texts.join(uses, "key")
-        return join_aggregate(uses, texts, ["key"])
+        return join_to_copies(uses, texts, "key", much_repeated=self.sized.where(F.col("first_copy") > 0))
 
 
 def mix_sources(
     documents: DataFrame,
-    weights: Mapping[Source, float] | Weigher,
+    weights: Weights,
     *,
     budget: float = 1.0,
     max_epochs: int = 3,
@@ -102,52 +93,64 @@ def mix_sources(
 ) -> Mix:
     """Draw ``budget`` times the words of ``documents`` (``doc_id``, ``text``, ``source``), shared out by weight.
 
-    ``weights`` gives the weight of each source, or is a function that does so for the list of all sources, in order
-    of code points with null last. A source without a weight is not drawn. No source is read more than ``max_epochs``
-    times; what it cannot supply goes to the others. Each source yields its target to the nearest word, and a rerun
-    gives the same mix however the rows are partitioned.
+    Sources are numbered from 0 in order of code points, with null last. They stay a table, so there can be any number.
+    One without a positive weight is not drawn, and of several weights the greatest counts. No source is read more than
+    ``max_epochs`` times; what it cannot supply goes to the others. Each source yields its target to the nearest word,
+    and a rerun gives the same mix however the rows are partitioned.
 
     Null is a source like any other. Null and blank texts have no words and are never taken; a long text spans many
     blocks. Repeated rows each count, null and reused ids are told apart by their texts, other columns cannot clash,
-    and no documents give no rows. More than ``MAX_SOURCES`` sources is an error: group them first.
+    and no documents give no rows.
     """
     sized = scratch_table(runs_of_copies(documents.select(_key(), word_count("text").alias("size"))))
-    sized = sized.withColumn("words", F.col("size") * F.col("copies"))
-    sizes = _source_sizes(sized)
-    weights = weights(list(sizes)) if callable(weights) else weights
-    targets = capped_targets(sizes, weights, Fraction(budget) * sum(sizes.values()), max_epochs)
-    sources = documents.sparkSession.createDataFrame(
-        [(source, number, size, float(targets[source])) for number, (source, size) in enumerate(sizes.items())],
-        "source string, source_no int, source_size bigint, target double",
-    )
-    sized = sized.join(F.broadcast(sources), F.col("key.source").eqNullSafe(sources.source)).drop("source")
-
-    quotas = [round(targets[source]) for source in sizes]
-    schedule = ShardSchedule(list(sizes.values()), quotas, block_words, shard_blocks, seed)
-    slots = map_batches(documents.sparkSession.range(schedule.n_stages), schedule.slots, SLOT_SCHEMA)
-    spans = _block_spans(sized, block_words, seed).join(slots, ["source_no", "block"])
+    sized = sized.withColumns({"words": F.col("size") * F.col("copies"), "name": F.struct("key.source")})
+    sources = _weighed(sized.groupBy("name").agg(F.sum("words").alias("source_size")), weights)
+    sources = capped_targets(scratch_table(sources), budget, max_epochs)
+    sized = join_lookup(sized, sources, ["name"])
+
+    quotas = sources.withColumn("quota", F.rint("target").cast("bigint"))
+    slots = schedule_slots(quotas, block_words, shard_blocks, seed)
+    # The slots grow with the corpus, but Spark would estimate their size from the few rows that they are made of.
+    spans = _block_spans(sized, block_words, seed).join(slots.hint("merge"), ["source_no", "block"])
     spans = spans.withColumn("n_words", F.least("n_words", F.col("length") - F.col("position")))
     return Mix(documents, sized, spans.where(F.col("n_words") > 0).drop("length"))
 
 
-def cycling_weights(*weights: float) -> Weigher:
+def cycling_weights(*weights: float) -> Weights:
     """Hand out ``weights`` to the sources in their order, starting again when they run out."""
-    return lambda sources: dict(zip(sources, cycle(weights)))
+    return lambda source_no: F.lit(list(map(float, weights)))[(source_no % len(weights)).cast("int")]
 
 
-def capped_targets(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], budget: Fraction, max_epochs: int
-) -> dict[Source, Fraction]:
-    """Share ``budget`` by weight, stopping each source at ``max_epochs`` times its size and resharing the excess.
+def capped_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
+    """Replace each source's ``weight`` by its ``target``: its share of ``budget`` times all of the ``source_size``.
 
-    Sources are served in the order in which they fill up, so one pass settles all of them.
+    A source stops at ``max_epochs`` times its size, and the excess is shared out again until no further source fills
+    up. Each time takes one sum over the sources. Weights are summed as decimals, so their order makes no difference.
     """
-    shares = {source: Fraction(weights[source]) for source in sizes if weights.get(source, 0) > 0}
-    targets, open_shares = dict.fromkeys(sizes, Fraction(0)), sum(shares.values())
-    for source in sorted(shares, key=lambda source: sizes[source] / shares[source]):
-        targets[source] = min(budget * shares[source] / open_shares, Fraction(max_epochs * sizes[source]))
-        budget, open_shares = budget - targets[source], open_shares - shares[source]
-    return targets
+    weight, room = F.col("weight").cast("decimal(28,15)"), F.col("source_size") * max_epochs
+    wanted = budget * sources.agg(total("source_size")).first()[0]
+    share, filled_before = F.lit(0.0), -1
+    while True:
+        is_full = (weight > 0) & (share >= room)
+        filled, open_weight = sources.agg(total(F.when(is_full, room)), total(F.when(~is_full, weight))).first()
+        if filled <= filled_before or not open_weight:
+            return sources.withColumn("target", F.least(share, room.cast("double"))).drop("weight")
+        share, filled_before = weight.cast("double") * float(wanted - filled) / float(open_weight), filled
+
+
+def _weighed(sizes: DataFrame, weights: Weights) -> DataFrame:
+    """Add the ``source_no`` and ``weight`` of each source. Its ``name`` is a struct, so that null can be joined on."""
+    numbered = number_rows(sizes, [F.asc_nulls_last("name.source")], [], "source_no")
+    sources = numbered.withColumn("source_no", F.col("source_no") - 1)
+    if isinstance(weights, Mapping):
+        listed = [(source, float(weight)) for source, weight in weights.items()]
+        weights = sizes.sparkSession.createDataFrame(listed, "source string, weight double")
+    if isinstance(weights, DataFrame):
+        given = weights.groupBy(F.struct("source").alias("name")).agg(F.max("weight").alias("weight"))
+        sources = sources.join(given, "name", "left")
+    else:
+        sources = sources.withColumn("weight", weights(F.col("source_no")))
+    return sources.withColumn("weight", F.greatest("weight", F.lit(0.0)))
 
 
 def _key() -> Column:
@@ -162,14 +165,6 @@ def _run_of(words: Column, run: Column) -> Column:
     return F.slice(words, (run.first_word + 1).cast("int"), run.n_words.cast("int"))
 
 
-def _source_sizes(sized: DataFrame) -> dict[Source, int]:
-    totals = sized.groupBy("key.source").agg(F.sum("words"))
-    sizes = dict(totals.orderBy(F.asc_nulls_last("source")).limit(MAX_SOURCES + 1).collect())
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"there are more than {MAX_SOURCES} sources; group them before mixing")
-    return sizes
-
-
 def _block_spans(sized: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Cut each source's run of documents into blocks: one row for each part of a document in a ``block``."""
     filled = sized.where(F.col("size") > 0).select("key", "source_no", "size", "first_copy", "copies", "words")

@@ -2,75 +2,76 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from viewtide.tasks import Columns
-
-SLOT_SCHEMA = "shard bigint, slot bigint, source_no int, epoch int, block bigint, length bigint"
+from viewtide.functions.columns import total
+from viewtide.tasks import ship_package
 
+_SLOTS = "shard bigint, slot bigint, source_no bigint, epoch bigint, block bigint, length bigint"
 _STAGE_SHARDS = 16
+_DRAWS_PER_RUN = 2**16
 _FEISTEL_ROUNDS = 4
 
+_div = partial(F.call_function, "div")
+
 
-class ShardSchedule:
-    """Draws ``quotas[s]`` words from the source with ``sizes[s]`` words, in shards of about ``shard_blocks`` blocks.
+def schedule_slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
+    """Draw the ``quota`` of words from each ``source_no`` of ``source_size`` words, in shards of about ``shard_blocks``.
 
-    The shards come in stages, and each stage owes an equal part of every source's draws. So any task can work out any
-    stage from its number alone. Within a stage, each shard draws its source counts from a multinomial over what is
-    still owed, which makes the counts random and their totals exact.
+    Returns each ``slot`` of each ``shard`` with its ``source_no``, ``epoch`` and ``block``, and the ``length`` taken.
+
+    The shards come in stages, and each stage owes an equal part of every source's draws. Each source rounds at a point
+    of its own, so that the small ones do not all fall due together. A stage is thus a small group, however many
+    sources there are and however large one is. Within it, each shard draws its source counts from a multinomial over
+    what is still owed, which makes the counts random and their totals exact.
 
     A source's draws run through its blocks epoch after epoch, in a new pseudorandom order each time. The short block
     at the end of a source closes each epoch, and the very last draw stops at the quota; all other blocks are full.
     """
-
-    def __init__(
-        self, sizes: Sequence[int], quotas: Sequence[int], block_words: int, shard_blocks: int, seed: int
-    ) -> None:
-        self.sizes, self.quotas = np.maximum(np.array(sizes, np.int64), 1), np.array(quotas, np.int64)
-        self.block_words, self.seed = block_words, seed
-        self.n_blocks = -(-self.sizes // block_words)
-        epochs, rest = np.divmod(self.quotas, self.sizes)
-        self.n_draws = epochs * self.n_blocks - (-rest // block_words)
-        self.n_shards = -(-int(self.n_draws.sum()) // shard_blocks)
-        self.n_stages = -(-self.n_shards // _STAGE_SHARDS)
-
-    def slots(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """The slots of the stages whose numbers are in the column ``id``."""
-        for batch in batches:
-            for stage in batch["id"].to_pylist():
-                yield self._stage(stage)
-
-    def _stage(self, stage: int) -> Columns:
-        shards = range(stage * _STAGE_SHARDS, min((stage + 1) * _STAGE_SHARDS, self.n_shards))
-        drawn, due = self._draws_before(shards.start), self._draws_before(shards.stop)
-        parts = []
-        for shard in shards:
-            random = np.random.default_rng([self.seed, shard])
-            counts = _multinomial_within(random, (due - drawn).sum() // (shards.stop - shard), due - drawn)
-            source = np.repeat(np.arange(len(counts)), counts)
-            draw = np.arange(len(source)) + (drawn + counts - counts.cumsum())[source]
-            parts.append((np.full(len(source), shard), random.permutation(len(source)), source, draw))
-            drawn = drawn + counts
-        shard, slot, source, draw = map(np.concatenate, zip(*parts))
-        return {"shard": shard, "slot": slot, "source_no": source, **self._blocks(source, draw)}
-
-    def _draws_before(self, shard: int) -> np.ndarray:
-        """Each source rounds at a point of its own, so that the small ones do not all fall due together."""
-        phases = np.random.default_rng(self.seed).integers(self.n_shards, size=len(self.n_draws))
-        return ((self.n_draws.astype(object) * shard + phases) // self.n_shards).astype(np.int64)
-
-    def _blocks(self, source: np.ndarray, draw: np.ndarray) -> Columns:
-        size = self.sizes[source]
-        epoch, place = np.divmod(draw, self.n_blocks[source])
-        left = np.minimum(size, self.quotas[source] - epoch * size) - place * self.block_words
-        n_full = size // self.block_words
-        keys = _scramble(_scramble(_scramble(source) + np.uint64(self.seed)) + epoch.astype(np.uint64))
-        block, full = place.copy(), place < n_full
-        block[full] = permute(place[full], n_full[full], keys[full])
-        return {"epoch": epoch, "block": block, "length": np.minimum(left, self.block_words)}
+    size, quota, n_draws, first = map(F.col, ("source_size", "quota", "n_draws", "first_draw"))
+    per_epoch, in_last = (_div(words + block_words - 1, F.lit(block_words)) for words in (size, quota % size))
+    drawn = sources.where(quota > 0).withColumn("n_draws", _div(quota, size) * per_epoch + in_last)
+    n_shards = max(1, -(-drawn.agg(total("n_draws")).first()[0] // shard_blocks))
+
+    runs = drawn.withColumn("first_draw", F.explode(F.sequence(F.lit(0), n_draws - 1, F.lit(_DRAWS_PER_RUN))))
+    dealt = runs.repartition(n_shards * shard_blocks // (16 * _DRAWS_PER_RUN) + 1, "source_no", "first_draw")
+    draws = dealt.withColumn("draw", F.explode(F.sequence(first, F.least(first + _DRAWS_PER_RUN, n_draws) - 1)))
+    phase = F.pmod(F.xxhash64(F.lit(seed), "source_no"), F.lit(n_shards))
+    due_in_shard = _div((F.col("draw") + 1).cast("decimal(19,0)") * n_shards - phase - 1, n_draws)
+    stages = draws.select(_div(due_in_shard, F.lit(_STAGE_SHARDS)).alias("stage"), "source_no", size, quota, "draw")
+
+    def fill(stage: pa.Table) -> pa.Table:
+        return _fill_stage(stage, n_shards, block_words, seed)
+
+    ship_package(sources.sparkSession)
+    return stages.groupBy("stage").applyInArrow(fill, _SLOTS)
+
+
+def _fill_stage(draws: pa.Table, n_shards: int, block_words: int, seed: int) -> pa.Table:
+    ordered = draws.sort_by([("source_no", "ascending"), ("draw", "ascending")])
+    stage, source, size, quota, draw = (column.to_numpy() for column in ordered.columns)
+    shards = range(stage[0] * _STAGE_SHARDS, min((stage[0] + 1) * _STAGE_SHARDS, n_shards))
+    _, next_row, owed = np.unique(source, return_index=True, return_counts=True)
+    shard_of, slot_of = np.zeros((2, len(source)), np.int64)
+    for shard in shards:
+        random = np.random.default_rng([seed, shard])
+        counts = _multinomial_within(random, owed.sum() // (shards.stop - shard), owed)
+        rows = np.arange(counts.sum()) + np.repeat(next_row + counts - counts.cumsum(), counts)
+        shard_of[rows], slot_of[rows] = shard, random.permutation(len(rows))
+        next_row, owed = next_row + counts, owed - counts
+
+    epoch, place = np.divmod(draw, -(-size // block_words))
+    length = np.minimum(np.minimum(size, quota - epoch * size) - place * block_words, block_words)
+    keys = _scramble(_scramble(_scramble(source) + np.uint64(seed)) + epoch.astype(np.uint64))
+    block, full = place.copy(), place < size // block_words
+    block[full] = permute(place[full], size[full] // block_words, keys[full])
+    columns = {"shard": shard_of, "slot": slot_of, "source_no": source}
+    return pa.table(columns | {"epoch": epoch, "block": block, "length": length})
 
 
 def permute(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
