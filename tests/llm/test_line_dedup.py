@@ -1,9 +1,10 @@
 import random
+from collections import Counter
 
 import pytest
 
 from tests.builders import rows
-from tests.llm.builders import texts
+from tests.llm.builders import rows_by_task, texts
 from viewtide.llm.line_dedup import remove_repeated_lines
 
 
@@ -48,5 +49,12 @@ def test_overlapping_windows_merge_and_odd_rows_stay(spark):
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
 
 
+def test_the_copies_of_a_much_repeated_row_are_spread_over_tasks(spark):
+    flood = spark.range(0, 20_000, 1, 8).selectExpr("least(id, 9) AS doc_id", "'a\nb\nc\n' AS text", "id AS copy")
+    found = rows_by_task(remove_repeated_lines(flood))
+    assert Counter(row.n_removed_lines for row in found) == {0: 1, 3: 19_999}
+    assert max(Counter(row.task for row in found).values()) < 12_000
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(texts(spark, [])).collect() == []

@@ -29,7 +29,7 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFr
     and texts under one id sort by their hash. No documents give no rows.
     """
     keyed = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
-    marked = keyed.join(repeated_spans(documents, window_lines), "document", "left")
+    marked = join_aggregate(keyed, repeated_spans(documents, window_lines), ["document"], "left")
     spans, text = F.coalesce("spans", F.array().cast(_SPANS)), F.col("row.text")
     result = (
         F.col("row")
