@@ -51,19 +51,22 @@ def filter_urls(
     pages: DataFrame,
     rules: Sequence[Rule] = (),
     *,
+    seeds: DataFrame | None = None,
     blocked_words: Sequence[str] = BLOCKED_WORDS,
     damping: float = 0.85,
-    iterations: int = 20,
+    tolerance: float = 1e-3,
     max_distrust: float = 0.2,
 ) -> DataFrame:
     """Judge every row of ``pages`` (``page_id``, ``url``, ``html``); other columns are ignored.
 
-    Returns ``page_id``, ``host``, ``path``, the longest ``rule`` that fits, the ``verdict``, and the host's ``trust``
-    and ``distrust``. Of equally long rules the first wins. A page that no rule fits is blocked if its host's distrust
-    exceeds both ``max_distrust`` and its trust; a tie allows it.
+    Returns ``page_id``, ``host``, ``path``, the longest ``rule`` that fits, the ``verdict``, the host's ``trust`` and
+    ``distrust`` to within ``tolerance``, and what it was ``decided_by``: the ``rule``, the host being a ``seed``, its
+    ``links``, or the ``default``. Of equally long rules the first wins. A page that no rule fits is blocked if its
+    host's distrust exceeds both ``max_distrust`` and its trust; a tie allows it.
 
-    A host is a blocked seed if its name holds one of ``blocked_words`` or the rules block most of its pages, and
-    otherwise a trusted seed if they allow most. A host that is only linked to is judged by its front page.
+    ``seeds`` is a table of any size that says which ``host`` is ``trusted`` and which is not; one listed as both is
+    not. Any other host is a blocked seed if its name holds one of ``blocked_words`` or the rules block most of its
+    pages, and otherwise a trusted seed if they allow most. A host that is only linked to is judged by its front page.
 
     A URL that is null or lacks ``://`` has an empty host and path, takes no part in the graph and is allowed. Null or
     empty HTML has no links, and long HTML is read to its end. Repeated rows and null ids are judged like any other,
@@ -73,11 +76,19 @@ def filter_urls(
     ruled = _with_rule(located, rules)
     edges = scratch_table(host_edges(located))
     linked = _with_rule(edges.select(F.col("target").alias("host"), F.lit("/").alias("path")), rules)
-    standing = propagate(edges, _seeds(ruled, linked, blocked_words), damping, iterations)
+    implied = _seeds(ruled, linked, blocked_words)
+    standing = propagate(edges, implied if seeds is None else _overruled(implied, seeds), damping, tolerance)
     judged = join_lookup(ruled.drop("html"), standing, ["host"], "left").fillna(0.0, ["trust", "distrust"])
-    by_standing = F.when(F.col("distrust") > F.greatest("trust", F.lit(max_distrust)), BLOCK).otherwise(ALLOW)
-    verdict = F.coalesce("ruling", by_standing).alias("verdict")
-    return judged.select("page_id", "host", "path", "rule", verdict, "trust", "distrust")
+    distrusted = F.col("distrust") > F.greatest("trust", F.lit(max_distrust))
+    verdict = F.coalesce("ruling", F.when(distrusted, BLOCK).otherwise(ALLOW)).alias("verdict")
+    decided_by = (
+        F.when(F.isnotnull("ruling"), "rule")
+        .when(F.col("trusted") != distrusted, "seed")
+        .when(F.col("trust") + F.col("distrust") > 0, "links")
+        .otherwise("default")
+        .alias("decided_by")
+    )
+    return judged.select("page_id", "host", "path", "rule", verdict, "trust", "distrust", decided_by)
 
 
 def host_of(url: str) -> Column:
@@ -97,27 +108,27 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return links.withColumn("target", ascii_lower("target")).where(F.col("source") != F.col("target")).distinct()
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, damping: float, iterations: int) -> DataFrame:
+def propagate(edges: DataFrame, seeds: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """The ``trust`` and ``distrust`` of each ``host`` that the ``seeds`` (``host``, ``trusted``) reach.
 
     Every seed starts with 1. In each iteration a host passes ``damping`` of what it last got on to its neighbours
     in equal shares, and its score is all that it ever received. That is the power series of personalised PageRank,
-    scaled so that a threshold means the same whatever the number of seeds.
+    scaled so that a threshold means the same whatever the number of seeds. It is summed until all that is still to be
+    passed on, over all hosts together, is within ``tolerance``. ``trusted`` is null for a host that is no seed.
     """
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("damping must be at least 0 and below 1, and the tolerance must be positive")
     forward = edges.select(F.lit(True).alias("trusted"), F.col("source").alias("host"), "target")
     arcs = forward.union(edges.select(F.lit(False), "target", "source"))
     shares = arcs.groupBy("trusted", "host").agg((damping / F.count("*")).alias("share"))
     arcs = scratch_table(join_aggregate(arcs, shares, ["trusted", "host"]))
     waves = [scratch_table(seeds.select("trusted", "host", F.lit(1.0).alias("mass")))]
-    for _ in range(iterations):
+    while waves[-1].agg(total("mass")).first()[0] * damping / (1 - damping) > tolerance:
         passed = arcs.join(waves[-1], ["trusted", "host"]).groupBy("trusted", F.col("target").alias("host"))
-        wave = scratch_table(passed.agg(F.sum(F.col("mass") * F.col("share")).alias("mass")))
-        if wave.isEmpty():
-            break
-        waves.append(wave)
+        waves.append(scratch_table(passed.agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))))
     trusted, mass = F.col("trusted"), F.col("mass")
-    received = reduce(DataFrame.union, waves).groupBy("host")
-    return received.agg(total(F.when(trusted, mass)).alias("trust"), total(F.when(~trusted, mass)).alias("distrust"))
+    scores = total(F.when(trusted, mass)).alias("trust"), total(F.when(~trusted, mass)).alias("distrust")
+    return reduce(DataFrame.union, waves).groupBy("host").agg(*scores).join(waves[0].drop("mass"), "host", "left")
 
 
 def _with_rule(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -144,3 +155,9 @@ def _seeds(pages: DataFrame, front_pages: DataFrame, blocked_words: Sequence[str
     if blocked_words:
         blocked |= F.col("host").rlike(f"(?<![a-z])(?:{'|'.join(map(re.escape, blocked_words))})(?![a-z])")
     return hosts.where(blocked | F.col("allowed")).select("host", (~blocked).alias("trusted"))
+
+
+def _overruled(implied: DataFrame, seeds: DataFrame) -> DataFrame:
+    named = seeds.select(ascii_lower("host").alias("host"), "trusted").dropna().where(F.col("host") != "")
+    listed = named.groupBy("host").agg(F.bool_and("trusted").alias("trusted"))
+    return listed.union(implied.join(listed, "host", "left_anti"))
