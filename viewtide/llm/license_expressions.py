@@ -35,6 +35,9 @@ LINKING_EXCEPTIONS = ("autoconf-", "bison-", "classpath-", "font-", "gcc-", "lin
 _TERMS_OF_FAMILY = {family: terms for terms, families in FAMILIES.items() for family in families}
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 _TOKEN = re.compile(r"[ \t]*+([()]|[A-Za-z0-9]++(?:[.-][A-Za-z0-9]++)*+\+?)")
+_OR_LATER = re.compile(r"(?i)[ \t]++or[ \t]++(?:any[ \t]++)?(?:later|newer|higher|above)\b(?:[ \t]++version\b)?")
+# An operator and two further words, all of which could be those of a sentence.
+_PROSE = re.compile(r"[ \t]*+(?:and|or|with)[ \t(]++([a-z-]++)(?:['’,]|[ \t]++(?!(?i:and|or|with)\b)\w)")
 
 
 class Grant(NamedTuple):
@@ -58,15 +61,34 @@ def terms_of(label: str) -> Terms:
 
 
 def tokens_at(text: str, start: int, end: int) -> Iterator[str]:
-    """The lower-cased tokens of the expression at ``start``. It ends with its line, or where prose takes over."""
+    """The lower-cased tokens of the expression at ``start``."""
+    return (token for token, _ in located_tokens(text, start, end))
+
+
+def located_tokens(text: str, start: int, end: int) -> Iterator[tuple[str, int]]:
+    """Each token of the expression at ``start`` and where it ends. "Or later" belongs to the licence before it.
+
+    The expression ends with its line, or where prose takes over: at a word in the place of an operator, or at an
+    operator in lower case that is followed by ordinary words instead of a licence.
+    """
     after_operand, depth = False, 0
     while match := _TOKEN.match(text, start, end):
+        if after_operand and depth == 0 and _is_prose(text, start, end):
+            return
         token, start = match[1].lower(), match.end()
         depth += (token == "(") - (token == ")")
         if after_operand and (depth < 0 or token != ")" and token not in _PRECEDENCE):
             return
         after_operand = token != "(" and token not in _PRECEDENCE
-        yield token
+        if after_operand and (later := _OR_LATER.match(text, start, end)):
+            start = later.end()
+        yield token, start
+
+
+def _is_prose(text: str, start: int, end: int) -> bool:
+    if not (match := _PROSE.match(text, start, end)):
+        return False
+    return terms_of(match[1]) == Terms.UNKNOWN and not match[1].startswith(("licenseref-", *LINKING_EXCEPTIONS))
 
 
 def to_postfix(tokens: Iterable[str]) -> list[str]:

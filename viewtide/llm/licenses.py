@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.columns import string_array
-from viewtide.llm.license_expressions import Grant, Terms, evaluate, terms_of, to_postfix, tokens_at
+from viewtide.llm.license_expressions import Grant, Terms, evaluate, located_tokens, terms_of, to_postfix
 from viewtide.llm.support.tasks import map_texts
 
 # Wordings of common licence notices, and the label of each.
@@ -66,7 +66,8 @@ def scan_licenses(documents: DataFrame, notices: Mapping[str, str] = NOTICES) ->
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. A notice is found
     wherever its words stand one after the other. After an ``SPDX-License-Identifier`` tag, the expression on the rest
-    of the line is evaluated; one that is malformed is a ``broken_tag`` with unknown terms.
+    of the line is evaluated; one that is malformed is a ``broken_tag`` with unknown terms. A notice inside an evaluated
+    expression is still a finding, but has no ``strictness``: the expression has already weighed it.
 
     Returns ``doc_id``, ``n_words``, the ``findings`` in order (first ``word`` from 0, ``kind``, ``phrase``, ``labels``
     and ``strictness``), their distinct sorted ``labels``, the strictest of their ``terms`` or null, and as ``score``
@@ -119,17 +120,24 @@ class _Scanner:
                 tags.append(range(words_before - length, words_before))
             else:
                 findings.append((words_before - length, "notice", phrase, [label], terms_of(label)))
-        return n_words, sorted([*findings, *(_read_tags(text, tags) if tags else ())])
+        weighed, evaluated = set(), []
+        for finding, words in _read_tags(text, tags) if tags else ():
+            evaluated.append(finding)
+            weighed.update(words)
+        notices = ((*notice[:-1], None) if notice[0] in weighed else notice for notice in findings)
+        return n_words, sorted([*notices, *evaluated])
 
 
-def _read_tags(text: str, tags: list[range]) -> Iterator[tuple]:
-    """Evaluate what follows each tag, given as its range of words, up to the next one."""
+def _read_tags(text: str, tags: list[range]) -> Iterator[tuple[tuple, range]]:
+    """For each tag, given as its range of words: its finding, and the words evaluated, at most up to the next tag."""
     edges = {word for tag in tags for word in (tag[0], tag[-1])}
     spans = {number: word.span() for number, word in enumerate(_WORD.finditer(text)) if number in edges}
     for tag, end in zip(tags, [*(spans[later[0]][0] for later in tags[1:]), len(text)]):
         start = _AFTER_TAG.match(text, spans[tag[-1]][1]).end()
+        tokens = list(located_tokens(text, start, end))
         try:
-            kind, grant = "tag", evaluate(to_postfix(tokens_at(text, start, end)))
+            kind, grant = "tag", evaluate(to_postfix(token for token, _ in tokens))
+            n_words = len(_WORD.findall(text, start, tokens[-1][1]))
         except ValueError:
-            kind, grant = "broken_tag", Grant(frozenset(), Terms.UNKNOWN)
-        yield tag.start, kind, TAG, sorted(grant.labels), grant.terms
+            kind, grant, n_words = "broken_tag", Grant(frozenset(), Terms.UNKNOWN), 0
+        yield (tag.start, kind, TAG, sorted(grant.labels), grant.terms), range(tag.stop, tag.stop + n_words)
