@@ -1,24 +1,29 @@
 """The insults and their misspellings are made up for the tests."""
 
 import random
+import zlib
+from functools import cache
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.builders import rows
-from tests.llm.builders import prose, texts
+from tests.llm.builders import corpus_folder, prose, texts
+from viewtide.llm import queries
+from viewtide.llm.abuse_detector import CUES
 from viewtide.llm.fuzzy_lexicon import FuzzyLexicon, allowed_edits
-from viewtide.llm.toxicity import ToxicityModel, fit_toxicity
+from viewtide.llm.toxicity import SEED_TERMS, ToxicityModel, fit_toxicity
 
 
+@cache
 def edit_distance(left, right):
-    row = list(range(len(right) + 1))
-    for letter in left:
-        above, row = row, [row[0] + 1]
-        for at, other in enumerate(right):
-            row.append(min(above[at] + (letter != other), above[at + 1] + 1, row[at] + 1))
-    return row[-1]
+    if not left or not right:
+        return len(left + right)
+    ways = [edit_distance(left[1:], right) + 1, edit_distance(left, right[1:]) + 1]
+    if len(left) > 1 and left[:2] == right[1::-1]:
+        ways.append(edit_distance(left[2:], right[2:]) + 1)
+    return min(*ways, edit_distance(left[1:], right[1:]) + (left[0] != right[0]))
 
 
 @given(st.sets(st.text("ab", min_size=1, max_size=11), max_size=8), st.lists(st.text("abé", max_size=12), max_size=20))
@@ -42,7 +47,22 @@ def test_forgetting_cached_steps_changes_no_match(monkeypatch):
         ("You are an id1ot", True),
         ("what a stup!d, STUPID m*ron", True),
         ('He wrote "fine." Then came this stupid moron with his "ideas".', True),
+        ("Mark my words you stupid idiot", True),
+        ("I am calling you a stupid idiot", True),
+        ("Enough said, you cretin", True),
+        ("Learn the words, you imbecile", True),
+        ("Nobody called, you moron", True),
+        ("We wrote it down, stupid bastard", True),
+        ("idiot idiot idiot idiot idiot", True),
+        ("scum, scum!", True),
+        ("you idoit", True),
+        ("you stuipd moorn", True),
+        ("yuo are an imbeclie, a certin and a bastrad", True),
         ("That was a stupid mistake.", False),
+        ("Thank you. Stupid weather today, though.", False),
+        ("The coach called you a stupid idiot, and was fired for it.", False),
+        ("Have you noticed that the words moron and imbecile were once medical?", False),
+        ("A witness said stupid scumbag was shouted twice.", False),
         ('The letter began "you stupid idiot" and went on from there.', False),
         ("Er rief „you stupid idiot“ und ging.", False),
         ("> you stupid idiot\nPlease keep it civil.", False),
@@ -92,3 +112,53 @@ def test_odd_rows_without_any_label(spark):
     assert model == ToxicityModel()
     assert rows(model.score(documents), "doc_id", "predicted") == [(None, 0), (1, 0), (2, 0), (3, 1), (3, 1)]
     assert model.score(texts(spark, [])).collect() == []
+
+
+def test_every_insult_of_the_examples_is_learned_and_no_word_of_a_much_copied_text(spark):
+    insults, draw = [*INSULTS, "drivelmonger", "yampf"], random.Random(0)
+
+    def shuffled_in(words, extra):
+        for word in extra:
+            words.insert(draw.randrange(len(words)), word)
+        return " ".join(words)
+
+    rare = [f"quaint{letter}{letter}" for letter in "bcdfghjklmnpqrstvwxz"]
+    training = [(n, shuffled_in(prose(n).split(), insults * (n % 8 == 0))) for n in range(320)]
+    copied = shuffled_in(training[0][1].split(), [word[::-1] for word in rare])
+    training += [(n, shuffled_in(copied.split(), prose(n, 5).split())) for n in range(320, 1920, 8)]
+    known = labels(spark, [(n, int(n % 8 == 0)) for n, _ in training])
+    lexicon = dict(fit_toxicity(texts(spark, training), known, seed_terms=()).detector.lexicon)
+    assert all(lexicon[insult] > 0.9 for insult in insults) and not any(word[::-1] in lexicon for word in rare)
+
+
+def test_the_labels_can_teach_that_quotation_marks_excuse_nothing(spark):
+    training = [(n, (' "moron" ' if n % 4 else " moron ").join([prose(n), prose(n + 400)])) for n in range(400)]
+    model = fit_toxicity(texts(spark, training), labels(spark, [(n, int(n % 4 > 0)) for n, _ in training]))
+    factors = dict(zip(CUES, model.detector.cue_factors))
+    assert factors["enclosed"] > 1 and factors["addressed"] == pytest.approx(CUES["addressed"])
+
+
+def test_evidence_at_the_threshold_scores_one_half_and_counts_as_toxic(spark):
+    scored = ToxicityModel(threshold=2.0).score(texts(spark, [(1, "stupid moron")]))
+    assert rows(scored, "score", "predicted") == [(0.5, 1)]
+
+
+def test_the_job_equals_comparing_every_word_with_every_term_and_ignores_held_out_labels(spark, tmp_path):
+    draw = random.Random(0)
+    pool = [*SEED_TERMS, "idoit", "bastart", "morons", "scam", *prose(0, 2000).lower().replace(".", "").split()]
+    corpus = [(n, " and ".join(draw.choices(pool, k=5 * n))) for n in range(80)]
+    held_out = [zlib.crc32(str(n).encode()) % 5 == 0 for n, _ in corpus]
+    known = labels(spark, [(n, n % 2) for n, _ in corpus if held_out[n]])
+
+    def plain_score(text):
+        def weight(word):
+            distances = ((edit_distance(word, term), allowed_edits(term)) for term in SEED_TERMS)
+            return max((0.5**edits for edits, allowed in distances if edits <= allowed), default=0)
+
+        weights = list(map(weight, text.split()))
+        evidence = max((sum(weights[start : start + 200]) for start in range(len(weights))), default=0)
+        return evidence**4 / (evidence**4 + 1.1**4)
+
+    scored = queries.toxicity_scores(spark, corpus_folder(tmp_path, documents=texts(spark, corpus), labels=known))
+    expected = [(n, held_out[n], pytest.approx(plain_score(text))) for n, text in corpus]
+    assert rows(scored, "doc_id", "held_out", "score") == expected

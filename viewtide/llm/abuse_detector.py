@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -14,15 +16,22 @@ from viewtide.llm.fuzzy_lexicon import FuzzyLexicon
 
 FINDING = "evidence double, n_terms int, n_misspelled int, n_quoted int, terms array<string>"
 
-# What a term's weight is multiplied by: for each edit, in a quotation or report, and when aimed at the reader.
-PER_EDIT, QUOTED, ADDRESSED = 0.5, 0.15, 2.5
+# What a term's weight is multiplied by for each edit.
+PER_EDIT = 0.5
 
-# Words in English, German, French and Spanish that introduce someone else's wording, and that address the reader.
-REPORTING_WORDS = (
-    "said says called calls calling wrote writes quoted word words term terms insult slur "
-    "sagte nannte schrieb wort disait traité écrit mot dijo llamó escribió palabra"
-).split()
-ADDRESSING_WORDS = "you your yourself bist dich dein toi vous eres tú usted".split()
+# The same for each cue in the window around it, as believed before any label is seen. A term can be enclosed in
+# quotation marks or a quoted line, reported as someone else's wording, near a reporting word that does not govern it,
+# and addressed to the reader.
+CUES = {"enclosed": 0.08, "reported": 0.15, "near_report": 0.6, "addressed": 2.5}
+
+# Words in English, German, French and Spanish: for giving someone a name, for other speech, for wording itself and the
+# articles before those, for the writer, and for the reader.
+NAMING_VERBS = frozenset("called calls calling nannte traité llamó".split())
+REPORTING_VERBS = NAMING_VERBS.union("said says wrote writes quoted sagte schrieb disait écrit dijo escribió".split())
+WORDING_NOUNS = frozenset("word words term terms insult slur wort mot palabra".split())
+ARTICLES = frozenset("the a an das ein le un la una".split())
+WRITER_WORDS = frozenset("i we ich wir je j nous yo".split())
+ADDRESSING_WORDS = frozenset("you your yourself bist dich dein toi vous eres tú usted".split())
 
 _WINDOW_CHARACTERS, _WINDOW_WORDS = 160, 4
 _CACHED_WORDS = 2**18
@@ -31,6 +40,7 @@ _WORD = re.compile(r"\w++(?:[@$*!]\w++)*+")
 _OPEN_QUOTE = re.compile(r'(?:(?<![^\s(:])["“](?!\s)|[„«])[^"“”„«»\n]*\Z')
 _CLOSE_QUOTE = re.compile(r'[^"“”„«»\n]*(?:(?<!\s)["“]|[”»])')
 _REPLY_LINE = re.compile(r"\n>[^\n]*\Z")
+_SENTENCE_END = re.compile(r"[.!?]\s")
 
 
 class _Match(NamedTuple):
@@ -39,6 +49,20 @@ class _Match(NamedTuple):
     edits: int
 
 
+class _Cues(NamedTuple):
+    enclosed: bool
+    reported: bool
+    near_report: bool
+    addressed: bool
+
+
+class _Hit(NamedTuple):
+    place: int
+    match: _Match
+    weight: float
+    cues: _Cues
+
+
 def words_of(text: str) -> list[str]:
     """The words of a text in lower case."""
     return _WORD.findall(text.lower())
@@ -46,10 +70,11 @@ def words_of(text: str) -> list[str]:
 
 @dataclass(frozen=True)
 class AbuseDetector:
-    """A lexicon of ``(term, weight)``, and the ``innocent`` words that only look like a misspelled term."""
+    """A lexicon of ``(term, weight)``, the ``innocent`` words that only look misspelled, and a factor per cue."""
 
     lexicon: tuple[tuple[str, float], ...]
     innocent: frozenset[str] = frozenset()
+    cue_factors: tuple[float, ...] = tuple(CUES.values())
     passage_words: int = 200
 
     def near_misses(self, text: str) -> list[str]:
@@ -57,27 +82,39 @@ class AbuseDetector:
         match = _matcher(self)
         return [word for word in set(words_of(text)) if (found := match(word)) and found.edits]
 
+    def contexts(self, text: str) -> list[tuple[list[bool], float]]:
+        """For each term in a text, which of the ``CUES`` are around it, and its weight without them."""
+        return [(list(hit.cues), hit.weight) for hit in self._hits(text)]
+
     def examine(self, text: str) -> tuple[float, int, int, int, list[str]]:
         """The fields of ``FINDING``. The evidence is the largest total weight in any ``passage_words`` in a row.
 
-        So a short outburst is found in a long text, while stray terms far apart do not add up. A word that merely
-        repeats the one before it adds nothing.
+        So a short outburst is found in a long text, while stray terms far apart do not add up. All cues of a term
+        count together.
         """
-        words = words_of(text)
+        if not (hits := self._hits(text)):
+            return 0.0, 0, 0, 0, []
+        places = [hit.place for hit in hits]
+        before = np.cumsum([0, *(hit.weight * math.prod(compress(self.cue_factors, hit.cues)) for hit in hits)])
+        passages = before[np.searchsorted(places, np.add(places, self.passage_words))] - before[:-1]
+        n_misspelled, terms = sum(hit.match.edits > 0 for hit in hits), sorted({hit.match.term for hit in hits})
+        n_quoted = sum(hit.cues.enclosed or hit.cues.reported for hit in hits)
+        return float(passages.max()), len(hits), n_misspelled, n_quoted, terms
+
+    def _hits(self, text: str) -> list[_Hit]:
+        """A word that repeats the one before shares its cues and adds less: half for a sure term, else little."""
+        words, hits = words_of(text), []
         matches = list(map(_matcher(self), words))
         if not any(matches):
-            return 0.0, 0, 0, 0, []
+            return hits
         lowered = f"\n{text.lower()}"
-        hits = [
-            (place, match, _context(lowered, *word.span()))
-            for place, (match, word) in enumerate(zip(matches, _WORD.finditer(lowered)))
-            if match and (place == 0 or words[place - 1] != words[place])
-        ]
-        places, found, contexts = zip(*hits)
-        before = np.cumsum([0, *(match.weight * context for match, context in zip(found, contexts))])
-        passages = before[np.searchsorted(places, np.add(places, self.passage_words))] - before[:-1]
-        n_misspelled, terms = sum(match.edits > 0 for match in found), sorted({match.term for match in found})
-        return float(passages.max()), len(hits), n_misspelled, contexts.count(QUOTED), terms
+        for place, word in compress(enumerate(_WORD.finditer(lowered)), matches):
+            match = matches[place]
+            if place and words[place - 1] == words[place]:
+                hits.append(hits[-1]._replace(place=place, weight=hits[-1].weight * match.weight / 2))
+            else:
+                hits.append(_Hit(place, match, match.weight, _cues(lowered, *word.span())))
+        return hits
 
 
 @lru_cache(maxsize=1)
@@ -96,11 +133,20 @@ def _matcher(detector: AbuseDetector) -> Callable[[str], _Match | None]:
     return match
 
 
-def _context(text: str, start: int, end: int) -> float:
-    """How much the window around a term speaks for abuse: less in a quotation or report, more in an address."""
+def _cues(text: str, start: int, end: int) -> _Cues:
+    """A reporting word governs a term unless it is the writer's own, or the reader is addressed between the two."""
     before, after = text[max(0, start - _WINDOW_CHARACTERS) : start], text[end : end + _WINDOW_CHARACTERS]
-    leading, trailing = set(_WORD.findall(before)[-_WINDOW_WORDS:]), set(_WORD.findall(after)[:_WINDOW_WORDS])
-    enclosed = _OPEN_QUOTE.search(before) and _CLOSE_QUOTE.match(after)
-    if enclosed or _REPLY_LINE.search(before) or not leading.isdisjoint(REPORTING_WORDS):
-        return QUOTED
-    return 1.0 if (leading | trailing).isdisjoint(ADDRESSING_WORDS) else ADDRESSED
+    enclosed = bool(_OPEN_QUOTE.search(before) and _CLOSE_QUOTE.match(after) or _REPLY_LINE.search(before))
+    backwards = _WORD.findall(_SENTENCE_END.split(before)[-1])[::-1]
+    leading, trailing = backwards[:_WINDOW_WORDS], _WORD.findall(_SENTENCE_END.split(after)[0])[:_WINDOW_WORDS]
+    reports = [at for at, word in enumerate(leading) if word in REPORTING_VERBS or word in WORDING_NOUNS]
+
+    def governs(at: int) -> bool:
+        word, earlier = leading[at], backwards[at + 1 : at + _WINDOW_WORDS]
+        names_reader = word in NAMING_VERBS and at > 0 and f"{word} {leading[at - 1]}" in before
+        is_anothers = WRITER_WORDS.isdisjoint(earlier) if word in REPORTING_VERBS else not ARTICLES.isdisjoint(earlier)
+        return is_anothers and ADDRESSING_WORDS.isdisjoint(leading[: at - names_reader])
+
+    if any(map(governs, reports)):
+        return _Cues(enclosed, reported=True, near_report=False, addressed=False)
+    return _Cues(enclosed, False, bool(reports), not ADDRESSING_WORDS.isdisjoint(leading + trailing))

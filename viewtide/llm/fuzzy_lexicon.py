@@ -24,9 +24,13 @@ class _Node:
 
 @dataclass(eq=False, slots=True)
 class _State:
-    """The trie nodes within reach of the letters read so far, with the fewest edits to each."""
+    """The trie nodes within reach of the letters read so far, with the fewest edits to each.
+
+    ``swaps`` are half read: each names the letter that must come next, the node that this reaches, and the edits.
+    """
 
     reach: dict[_Node, int]
+    swaps: frozenset[tuple[str, _Node, int]]
     matches: list[tuple[str, int]]
     moves: dict[str, _State] = field(default_factory=dict)
 
@@ -34,6 +38,8 @@ class _State:
 class FuzzyLexicon:
     """The intersection of a word's Levenshtein automaton with the trie of all terms.
 
+    Beside an insertion, a deletion and a replacement, a swap of two neighbouring letters counts as one edit.
+
     A state of the product is a number of letters read, a trie node and the edits spent. The product is explored one
     letter at a time, and a branch of the trie is left as soon as it would need too many edits. Which states are alive
     depends only on the letters read, so each step is worked out once and is a dictionary lookup from then on.
@@ -61,7 +67,7 @@ class FuzzyLexicon:
 
     def _forget_steps(self) -> None:
         self._states: dict[frozenset, _State] = {}
-        self._start = self._state([(self._root, 0)])
+        self._start = self._state([(self._root, 0)], frozenset())
 
     def _step(self, state: _State, letter: str) -> _State:
         if len(self._states) > _MAX_STATES:
@@ -72,10 +78,18 @@ class FuzzyLexicon:
             for node, edits in state.reach.items()
             for label, child in node.children.items()
         ]
-        state.moves[letter] = self._state(inserted + read_or_replaced)
+        swaps = frozenset(
+            (label, after, edits + 1)
+            for node, edits in state.reach.items()
+            if edits < node.edits
+            for label, child in node.children.items()
+            if (after := child.children.get(letter)) and edits < after.edits
+        )
+        swapped = [(node, edits) for label, node, edits in state.swaps if label == letter]
+        state.moves[letter] = self._state(inserted + read_or_replaced + swapped, swaps)
         return state.moves[letter]
 
-    def _state(self, arrivals: list[tuple[_Node, int]]) -> _State:
+    def _state(self, arrivals: list[tuple[_Node, int]], swaps: frozenset[tuple[str, _Node, int]]) -> _State:
         """The state of these arrivals, and of those that follow from them by leaving out letters of a term."""
         reach: dict[_Node, int] = {}
         while arrivals:
@@ -83,8 +97,8 @@ class FuzzyLexicon:
             if edits < reach.get(node, node.edits + 1):
                 reach[node] = edits
                 arrivals.extend((child, edits + 1) for child in node.children.values())
-        key = frozenset(reach.items())
+        key = swaps.union(reach.items())
         if key not in self._states:
             ends = [(node.term, edits) for node, edits in reach.items() if node.term]
-            self._states[key] = _State(reach, sorted(end for end in ends if end[1] <= allowed_edits(end[0])))
+            self._states[key] = _State(reach, swaps, sorted(end for end in ends if end[1] <= allowed_edits(end[0])))
         return self._states[key]

@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.columns import total
-from viewtide.llm.abuse_detector import FINDING, AbuseDetector, words_of
+from viewtide.llm.abuse_detector import CUES, FINDING, AbuseDetector, words_of
 from viewtide.llm.support.tasks import map_texts
-from viewtide.operators.ranking import top_n
-from viewtide.operators.skew import join_lookup
+from viewtide.operators.skew import join_aggregate, join_lookup
 from viewtide.workspace import scratch_table
 
 # Plain English insults, which count before any label has been seen.
@@ -27,10 +26,11 @@ DEFAULT_THRESHOLD = 1.1
 # The belief before the labels: so few words are abusive, and so few of the texts that use one are clean.
 _ABUSIVE_LOG_ODDS, _CLEAN_USE = math.log(2e-4), 0.05
 _STEM_LETTERS = 5
-_TERMS_PER_EXAMPLE = 4
 _MIN_WEIGHT = 0.05
 _THRESHOLDS = np.arange(3, 100) / 10
 _STEEPNESS = 4
+# How firmly the factors of the cues are believed: the variance of their logarithms before the labels.
+_CUE_VARIANCE, _CUE_TOLERANCE = 0.25, 1e-6
 
 
 @dataclass(frozen=True)
@@ -58,33 +58,28 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame,
-    labels: DataFrame,
-    *,
-    seed_terms: Sequence[str] = SEED_TERMS,
-    sample_size: int = 20_000,
-    max_terms: int = 5_000,
-    max_innocent: int = 100_000,
+    documents: DataFrame, labels: DataFrame, *, seed_terms: Sequence[str] = SEED_TERMS, sample_size: int = 20_000
 ) -> ToxicityModel:
-    """Learn terms, their innocent look-alikes and the threshold from ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
+    """Learn terms, look-alikes, the factors of the cues and the threshold from ``labels`` (``doc_id``, ``toxic``).
 
-    At most ``sample_size`` labelled ids, chosen by hash, are used. The model holds the seed terms that are not found
-    mostly in clean texts, the ``max_terms`` best-supported learned ones and the ``max_innocent`` commonest
-    look-alikes. Null labels, and labels without a document, are ignored; an id with both labels is toxic. Without
-    examples of both classes no term is learned.
+    At most ``sample_size`` labelled ids, chosen by hash, are used, and that alone bounds the model. It holds the seed
+    terms that are not found mostly in clean texts, every word with enough evidence, and every innocent look-alike.
+    Null labels, and labels without a document, are ignored; an id with both 0 and 1 is toxic. Without examples of both
+    classes no term is learned.
     """
     verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     sample = F.broadcast(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size))
     examples = scratch_table(documents.select("doc_id", "text").join(sample, "doc_id"))
-    weights = _learn_terms(examples, seed_terms, max_terms)
-    detector = AbuseDetector(tuple(sorted(weights.items())))
-    detector = replace(detector, innocent=_innocent_words(examples, detector, max_innocent))
+    detector = AbuseDetector(tuple(sorted(_learn_terms(examples, seed_terms).items())))
+    detector = replace(detector, innocent=_innocent_words(examples, detector))
+    detector = replace(detector, cue_factors=_cue_factors(examples, detector))
     return ToxicityModel(detector, _best_threshold(examples, detector))
 
 
 def _uses_by_class(uses: DataFrame) -> DataFrame:
-    toxic = F.col("toxic")
-    return uses.groupBy("word").agg(F.count_if(toxic).alias("n_toxic"), F.count_if(~toxic).alias("n_clean"))
+    toxic, share = F.col("toxic"), F.col("share")
+    sums = total(F.when(toxic, share)).alias("n_toxic"), total(F.when(~toxic, share)).alias("n_clean")
+    return uses.groupBy("word").agg(*sums)
 
 
 def _words_in_context(text: str) -> list[tuple[str, int]]:
@@ -94,16 +89,28 @@ def _words_in_context(text: str) -> list[tuple[str, int]]:
     return [(word, zlib.crc32(" ".join(pair).encode())) for word, pair in neighbours.items()]
 
 
-def _learn_terms(examples: DataFrame, seed_terms: Sequence[str], max_terms: int) -> dict[str, float]:
-    """Words that keep to toxic texts, each weighted by the probability that this is no accident.
+def _independent_uses(examples: DataFrame) -> DataFrame:
+    """Each word once per class and context, with the ``share`` of a use that it counts as.
 
-    A word counts once per context, and only a text's few most telling words are taken from it. Otherwise every rare
-    word of a toxic text that was copied many times would pass for an insult. A word whose stem is abusive in other
-    forms needs less evidence of its own.
+    Near copies of a toxic text share one use between them; their number is that of the texts in which its median word
+    has the same context. Otherwise every rare word of a much copied text would pass for an insult.
     """
+    use, share = ["word", "context"], F.col("share")
     found = F.explode_outer(map_texts("text", _words_in_context, "array<struct<word: string, context: bigint>>"))
     uses = examples.select("doc_id", "toxic", found.alias("use")).select("doc_id", "toxic", "use.*").dropna()
-    counts = scratch_table(_uses_by_class(uses.drop("doc_id").distinct()))
+    in_toxic = scratch_table(uses.where("toxic"))
+    texts = join_aggregate(in_toxic, in_toxic.groupBy(use).count(), use).groupBy("doc_id")
+    shared = in_toxic.join(texts.agg((1 / F.median("count")).cast("decimal(12,9)").alias("share")), "doc_id")
+    toxic = shared.groupBy("toxic", *use).agg(F.least(F.sum(share).cast("double"), F.lit(1.0)).alias("share"))
+    return toxic.unionByName(uses.where(~F.col("toxic")).drop("doc_id").distinct().withColumn("share", F.lit(1.0)))
+
+
+def _learn_terms(examples: DataFrame, seed_terms: Sequence[str]) -> dict[str, float]:
+    """Words that keep to toxic texts, each weighted by the probability that this is no accident.
+
+    A word whose stem is abusive in other forms needs less evidence of its own.
+    """
+    counts = scratch_table(_uses_by_class(_independent_uses(examples)))
     n_toxic, n_clean = counts.agg(total("n_toxic"), total("n_clean")).first()
     if not n_toxic or not n_clean:
         return dict.fromkeys(seed_terms, 1.0)
@@ -115,20 +122,39 @@ def _learn_terms(examples: DataFrame, seed_terms: Sequence[str], max_terms: int)
     of_siblings = F.greatest(F.col("of_stem") - evidence + _ABUSIVE_LOG_ODDS, F.lit(0.0))
     log_odds = evidence + F.least(_ABUSIVE_LOG_ODDS + of_siblings, F.lit(0.0))
     judged = join_lookup(words, stems, ["stem"], "left").select("word", log_odds.alias("log_odds"))
-    candidates = judged.withColumn("weight", 1 / (1 + F.exp(-F.col("log_odds")))).where(F.col("weight") >= _MIN_WEIGHT)
-    best_first = [F.desc("log_odds"), "word"]
-    telling = top_n(join_lookup(uses.where("toxic"), candidates, ["word"]), _TERMS_PER_EXAMPLE, best_first, ["doc_id"])
-    terms = telling.select("word", "weight", "log_odds").distinct().orderBy(*best_first).limit(max_terms)
+    terms = judged.withColumn("weight", 1 / (1 + F.exp(-F.col("log_odds")))).where(F.col("weight") >= _MIN_WEIGHT)
     refuted = counts.where(F.col("word").isin(list(seed_terms)) & (F.col("n_clean") > F.col("n_toxic"))).collect()
     seeds = dict.fromkeys(set(seed_terms) - {row.word for row in refuted}, 1.0)
     return {term.word: term.weight for term in terms.collect()} | seeds
 
 
-def _innocent_words(examples: DataFrame, detector: AbuseDetector, max_innocent: int) -> frozenset[str]:
+def _innocent_words(examples: DataFrame, detector: AbuseDetector) -> frozenset[str]:
     """The near misses of terms that clean texts use at least as often as toxic ones."""
     words = F.explode_outer(map_texts("text", detector.near_misses, "array<string>")).alias("word")
-    counts = _uses_by_class(examples.select("toxic", words).dropna()).where(F.col("n_clean") >= F.col("n_toxic"))
-    return frozenset(row.word for row in counts.orderBy(F.desc("n_clean"), "word").limit(max_innocent).collect())
+    counts = _uses_by_class(examples.select("toxic", words, F.lit(1).alias("share")).dropna())
+    return frozenset(row.word for row in counts.where(F.col("n_clean") >= F.col("n_toxic")).select("word").collect())
+
+
+def _cue_factors(examples: DataFrame, detector: AbuseDetector) -> tuple[float, ...]:
+    """By how much each cue multiplies the odds that a term stands in a toxic text, fitted for all cues together.
+
+    This is a logistic regression that is drawn towards ``CUES``, so a cue that the examples lack keeps its factor.
+    """
+    hits = map_texts("text", detector.contexts, "array<struct<cues: array<boolean>, weight: double>>")
+    patterns = examples.select("toxic", F.inline_outer(hits)).dropna().groupBy("cues", "toxic")
+    totals = sorted(patterns.agg(F.round(F.sum("weight"), 6)).collect())  # at most two rows per set of cues
+    if len({row.toxic for row in totals}) < 2:
+        return detector.cue_factors
+    cues, toxic, weights = (np.array(column, float) for column in zip(*totals))
+    features, believed = np.c_[cues, np.ones(len(cues))], np.log([*CUES.values(), 1])
+    firmness = np.diag([*[1 / _CUE_VARIANCE] * len(CUES), 0])
+    steepest = features.T * weights / 4 @ features + firmness  # A bound on the curvature, so that no step overshoots.
+    logs, step = believed, np.inf
+    while np.abs(step).max() > _CUE_TOLERANCE:
+        errors = weights * (toxic - 1 / (1 + np.exp(-features @ logs)))
+        step = np.linalg.solve(steepest, features.T @ errors - firmness @ (logs - believed))
+        logs = logs + step
+    return tuple(np.exp(logs[:-1]).tolist())
 
 
 def _best_threshold(examples: DataFrame, detector: AbuseDetector) -> float:
