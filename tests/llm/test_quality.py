@@ -1,3 +1,7 @@
+import math
+import random
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,7 +12,10 @@ from tests.builders import rows
 from tests.llm.builders import prose, texts
 from viewtide.llm.label_model import ABSTAIN, LabelModel
 from viewtide.llm.quality import LABELLERS, fit_quality
-from viewtide.llm.word_features import Words
+from viewtide.llm.spelling import Spelling
+from viewtide.llm.word_features import N_SLOTS, Words
+
+NO_SPELLING = Spelling(np.zeros((256, 256)))
 
 # Ways to spoil a text, made up for the tests.
 SPOILERS = [
@@ -33,19 +40,37 @@ def test_expectation_maximisation_recovers_unknown_accuracies():
     assert model.class_shares == pytest.approx([0.3, 0.7], abs=0.015)
 
 
+def test_the_label_model_equals_expectation_maximisation_document_by_document():
+    draw = random.Random(0)
+    votes = [[draw.choice([n % 3 > 0] * (5 - j) + [0, 1, ABSTAIN]) for j in range(4)] for n in range(120)]
+    imagined = [[1.0, 0.5, 1.0], [0.05, 1.45, 1.0]]
+    beliefs = [[0, 0] for _ in votes]
+    for _ in range(300):
+        sizes = [1 + sum(belief[kind] for belief in beliefs) for kind in (0, 1)]
+        tallies = [[imagined[kind].copy() for kind in (0, 1)] for _ in range(4)]
+        for cast, belief in zip(votes, beliefs):
+            for labeller, kind in product(range(4), (0, 1)):
+                tallies[labeller][kind][cast[labeller]] += belief[kind]
+        confusion = [[[count / sum(row) for count in row] for row in tally] for tally in tallies]
+        joint = [[sizes[k] * math.prod(confusion[j][k][cast[j]] for j in range(4)) for k in (0, 1)] for cast in votes]
+        beliefs = [[part / sum(parts) for part in parts] for parts in joint]
+    model = LabelModel.fit(*np.unique(np.array(votes, int), axis=0, return_counts=True))
+    assert model.confusion == pytest.approx(np.array(confusion), abs=1e-4)
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("ab \n", max_size=40), min_size=1, max_size=5))
 def test_repeats_are_found_within_each_text_alone(batch):
     split = [text.split() for text in batch]
     places = [(words, at) for words in split for at in range(len(words))]
-    found = Words(pa.array(["before", *batch])[1:])
+    found = Words(pa.array(["before", *batch])[1:], NO_SPELLING)
     assert found.counts.tolist() == list(map(len, split))
     assert found.traits["stutter"].tolist() == [at > 0 and words[at] == words[at - 1] for words, at in places]
     assert found.traits["echo"].tolist() == [
         any(words[earlier - 2 : earlier + 1] == words[at - 2 : at + 1] for earlier in range(2, at))
         for words, at in places
     ]
-    alone = [Words(pa.array([text])).sparse_features()[0].as_py() for text in batch]
+    alone = [Words(pa.array([text]), NO_SPELLING).sparse_features()[0].as_py() for text in batch]
     assert found.sparse_features().to_pylist() == alone
 
 
@@ -63,6 +88,24 @@ def test_unseen_junk_goes_and_unseen_prose_stays(spark, model):
     assert rows(kept, "doc_id") == [(n,) for n in range(2000, 2300) if n % 5]
 
 
+def test_scores_equal_a_plain_sum_over_the_features_of_each_text_alone(spark, model):
+    corpus = [(n, sample_text(n)) for n in range(3000, 3060)]
+    for (_, text), (_, score, _) in zip(corpus, rows(model.score(texts(spark, corpus))), strict=True):
+        features = Words(pa.array([text]), model.spelling).sparse_features()[0].as_py()
+        margin = model.weights[N_SLOTS] + sum(model.weights[slot] * value for slot, value in zip(*features.values()))
+        assert score == pytest.approx(1 / (1 + math.exp(-margin)), abs=1e-5)
+
+
+def test_gibberish_goes_although_the_corpus_had_none_and_another_script_stays(spark, model):
+    draw = random.Random(0)
+    alphabets = ["bcdfghjklmnpqrstvwxz", "abcdefghijklmnopqrstuvwxyz", "asdfghjkl"]
+    garbled = [" ".join("".join(draw.choices(keys, k=draw.randint(3, 9))) for _ in range(300)) for keys in alphabets]
+    greek = prose(1).lower().translate(str.maketrans("kalomirentushvédpgü", "καλομιρεντυσηβέδπγϋ"))
+    assert rows(model.score(texts(spark, enumerate([*garbled, greek]))), "doc_id", "kept") == [
+        (n, n == 3) for n in range(4)
+    ]
+
+
 def test_a_labeller_that_knows_nothing_is_found_out(model):
     assert model.accuracies["coin"] < 0.65 < 0.95 < model.accuracies["prose"]
 

@@ -7,6 +7,7 @@ trusted, and its posteriors are the targets of a linear scorer on hashed feature
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -18,8 +19,11 @@ from pyspark.sql import functions as F
 
 from viewtide.functions.columns import ColumnOrName
 from viewtide.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel
+from viewtide.llm.spelling import Spelling
+from viewtide.llm.support.tasks import map_texts
 from viewtide.llm.word_features import N_SLOTS, TRAITS, Words, map_words
 from viewtide.operators.ranking import top_n
+from viewtide.workspace import scratch_table
 
 # From a text's ``n_words`` and shares of traits to true for good, false for bad and null for no opinion.
 Labeller = Callable[[Column], Column]
@@ -28,6 +32,7 @@ MAX_LABELLERS = 12
 
 _MEASURES = ", ".join(["n_words bigint", *(f"{trait} double" for trait in TRAITS)])
 _SHARD_SIZE = 1000
+_ONE_GARBLED_IN = 20
 _STEPS, _STEP_SIZE, _MOMENTUM = 150, 4.0, 0.9
 
 
@@ -42,7 +47,7 @@ def share_labeller(*traits: str, good_below: float, bad_above: float) -> Labelle
 
 
 def _reads_as_prose(measures: Column) -> Column:
-    fresh_words = measures.plain - measures.echo
+    fresh_words = measures.plain - F.greatest(measures.echo, measures.garbled)
     return F.when((measures.n_words >= 40) & (fresh_words < 0.5), False).when(fresh_words > 0.6, True)
 
 
@@ -54,15 +59,17 @@ LABELLERS: Mapping[str, Labeller] = {
     "shouting": share_labeller("capitals", good_below=0.1, bad_above=0.4),
     "stutter": share_labeller("stutter", good_below=0.05, bad_above=0.2),
     "repeated_phrases": share_labeller("echo", good_below=0.2, bad_above=0.5),
+    "spelling": share_labeller("garbled", good_below=0.2, bad_above=0.6),
     "clutter": share_labeller("letterless", "decorated", "capitals", "stutter", good_below=0.1, bad_above=0.3),
 }
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The scorer's ``weights``, with the bias last, and the estimated ``accuracies`` of the labellers."""
+    """The scorer's ``weights``, with the bias last, the corpus's ``spelling``, and the labellers' ``accuracies``."""
 
     weights: np.ndarray
+    spelling: Spelling
     accuracies: Mapping[str, float]
 
     def probability(self, text: ColumnOrName) -> Column:
@@ -73,7 +80,7 @@ class QualityModel:
             margins = words.shares(weights[words.slots()].sum(axis=0)) + weights[N_SLOTS]
             return pa.array(_sigmoid(margins) * (words.counts > 0))
 
-        return map_words(text, judge, "double")
+        return map_words(text, self.spelling, judge, "double")
 
     def score(self, documents: DataFrame, min_score: float = 0.5) -> DataFrame:
         """Every row's ``doc_id``, the ``score`` of its ``text``, and whether that is enough to be ``kept``.
@@ -95,14 +102,16 @@ def fit_quality(
     """Learn what is good from the ``text`` of ``documents`` alone.
 
     The label model sees the votes on all documents, as counts of the at most ``3 ** len(labellers)`` patterns. The
-    scorer is fitted on at most ``sample_size`` distinct texts, chosen by hash. Without documents every text that has
-    a word scores 0.5.
+    scorer is fitted on at most ``sample_size`` distinct texts, chosen by hash. A few of them are first garbled and
+    then voted on like the others, so that the scorer knows gibberish even if the corpus has none. Without documents
+    every text that has a word scores 0.5.
     """
     if not 0 < len(labellers) <= MAX_LABELLERS:
         raise ValueError(f"there must be between 1 and {MAX_LABELLERS} labellers")
     opinions = [labeller(F.col("measures")) for labeller in labellers.values()]
     votes = F.array(*(F.when(good, GOOD).when(~good, BAD).otherwise(ABSTAIN) for good in opinions))
-    measures = map_words("text", Words.measures, _MEASURES).alias("measures")
+    spelling = Spelling.fit(documents)
+    measures = map_words("text", spelling, Words.measures, _MEASURES).alias("measures")
     histogram = sorted(documents.select(measures).groupBy(votes.alias("votes")).count().collect())
     patterns = np.array([row.votes for row in histogram], int).reshape(-1, len(labellers))
     counts = np.array([row["count"] for row in histogram])
@@ -110,13 +119,20 @@ def fit_quality(
 
     n_documents = max(1, int(counts.sum()))
     drawn = documents.select("text", F.xxhash64("text").alias("draw"))
-    sample = drawn.where(F.pmod(F.xxhash64("draw"), F.lit(n_documents)) < sample_size)
-    features = map_words("text", Words.sparse_features, "slots array<int>, values array<float>").alias("features")
-    examples = sample.select("draw", measures, features).select(
-        "draw", "features.*", label_model.posterior(votes).alias("target")
-    )
+    sample = scratch_table(drawn.where(F.pmod(F.xxhash64("draw"), F.lit(n_documents)) < sample_size))
+    is_garbled = F.pmod(F.xxhash64("draw", F.lit(1)), F.lit(_ONE_GARBLED_IN)) == 0
+    garbled = sample.where(is_garbled).withColumn("text", map_texts("text", _with_random_letters, "string"))
+    features = map_words("text", spelling, Words.sparse_features, "slots array<int>, values array<float>")
+    described = sample.where(~is_garbled).union(garbled).select("draw", measures, features.alias("features"))
+    examples = described.select("draw", "features.*", label_model.posterior(votes).alias("target"))
     weights = _fit_scorer(examples, min(sample_size, n_documents))
-    return QualityModel(weights, dict(zip(labellers, label_model.accuracies.tolist())))
+    return QualityModel(weights, spelling, dict(zip(labellers, label_model.accuracies.tolist())))
+
+
+def _with_random_letters(text: str) -> str:
+    data = np.frombuffer(text.encode(), np.uint8)
+    letters = np.random.default_rng(zlib.crc32(data)).integers(ord("a"), ord("z") + 1, len(data), np.uint8)
+    return np.where((data >= ord("a")) & (data <= ord("z")), letters, data).tobytes().decode()
 
 
 def _fit_scorer(examples: DataFrame, sample_size: int) -> np.ndarray:

@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from viewtide.functions.columns import ColumnOrName
-from viewtide.llm.support.tasks import map_arrays, readable
+from viewtide.llm.spelling import Spelling
+from viewtide.llm.support.tasks import map_arrays, readable, slices_by_size
 
 N_SLOTS = 2**18
 
@@ -23,8 +24,9 @@ WORD_KINDS = {
     "symbolic": r"[#$%&*|~=^<>{}\\]",
     "capitals": r"^\P{Ll}*\p{Lu}{2}\P{Ll}*$",
 }
-# Besides those: the word repeats the one before it, and it ends three words that the text has had before.
-TRAITS = (*WORD_KINDS, "stutter", "echo")
+# Besides those: the word is spelled like nothing in the corpus, it repeats the one before it, and it ends three words
+# that the text has had before.
+TRAITS = (*WORD_KINDS, "garbled", "stutter", "echo")
 
 # Shares are taken of so many more words than there are, so that a very short text cannot look extreme.
 _EXTRA_WORDS = 10
@@ -35,7 +37,7 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 class Words:
     """The words of some texts, end to end: the text that is the ``owner`` of each, and its ``traits``."""
 
-    def __init__(self, texts: pa.Array) -> None:
+    def __init__(self, texts: pa.Array, spelling: Spelling) -> None:
         pieces = pc.ascii_split_whitespace(texts)
         filled = pc.not_equal(pieces.flatten(), "")
         encoded = pieces.flatten().filter(filled).dictionary_encode()
@@ -46,6 +48,7 @@ class Words:
             kind: pc.match_substring_regex(self._vocabulary, pattern).to_numpy(zero_copy_only=False)[self._ids]
             for kind, pattern in WORD_KINDS.items()
         }
+        self.traits["garbled"] = spelling.is_garbled(self._vocabulary)[self._ids]
         in_text = _mix(self.owner, self._ids)
         self.traits["stutter"] = in_text == self._previous(in_text)
         self.traits["echo"] = _seen_before(_mix(self._previous(_mix(self._previous(in_text), in_text)), in_text))
@@ -63,8 +66,8 @@ class Words:
         spellings = self._vocabulary.cast(pa.binary()).to_pylist()
         word = np.fromiter(map(zlib.crc32, spellings), np.uint64, len(spellings))
         ending = np.fromiter((zlib.crc32(spelling[-2:]) for spelling in spellings), np.uint64, len(spellings))
-        shape = sum(trait.astype(np.uint16) << bit for bit, trait in enumerate(self.traits.values())) + 1
-        pair = shape << 8 | self._previous(shape)
+        shape = sum(trait.astype(np.uint32) << bit for bit, trait in enumerate(self.traits.values())) + 1
+        pair = shape << 16 | self._previous(shape)
         return np.stack([_slot(1, word)[self._ids], _slot(2, ending)[self._ids], _slot(3, shape), _slot(4, pair)])
 
     def sparse_features(self) -> pa.StructArray:
@@ -83,13 +86,14 @@ class Words:
         return shifted
 
 
-def map_words(text: ColumnOrName, describe: Callable[[Words], pa.Array], result_type: str) -> Column:
+def map_words(
+    text: ColumnOrName, spelling: Spelling, describe: Callable[[Words], pa.Array], result_type: str
+) -> Column:
     """One value per whole text, computed from the words of a few megabytes of texts at a time."""
 
     def in_parts(texts: pa.Array) -> pa.Array:
-        part = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _BYTES_AT_ONCE
-        cuts = [*np.unique(part, return_index=True)[1], len(texts)]
-        return pa.concat_arrays([describe(Words(texts[start:end])) for start, end in zip(cuts, cuts[1:])])
+        parts = slices_by_size(pc.binary_length(texts), _BYTES_AT_ONCE)
+        return pa.concat_arrays([describe(Words(texts[part], spelling)) for part in parts])
 
     return map_arrays(readable(text), in_parts, result_type)
 
