@@ -1,6 +1,7 @@
 """The queries and the pipeline on the sample tables, against labels, SQL and brute force."""
 
 import os
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -10,7 +11,10 @@ import pytest
 
 import corpus_pipeline
 from tests.builders import rows
-from tests.llm.builders import prose, with_clashing_columns
+from tests.llm.builders import components, corpus_folder, embeddings, prose, unpacked, with_clashing_columns
+from tests.llm.test_line_dedup import one_after_the_other
+from tests.llm.test_mixing import plain_targets
+from tests.llm.test_simhash import groups_of, plain_fingerprint
 from viewtide.llm import queries
 from viewtide.llm.tokenizer import FOLDER_VARIABLE, Tokenizer
 
@@ -50,6 +54,48 @@ def test_neighbours_reach_their_recall(spark, data_dir):
     assert len(found) == len(nearest) and len(nearest.intersection(found)) >= 0.95 * len(nearest)
 
 
+@pytest.fixture(scope="module")
+def documents(data_dir):
+    return sorted(pq.read_table(f"{data_dir}/documents.parquet").to_pylist(), key=lambda doc: doc["doc_id"])
+
+
+def test_simhash_groups_and_their_hexadecimal_fingerprints_equal_all_pairs(spark, data_dir, documents):
+    prints = {doc["doc_id"]: plain_fingerprint(doc["text"]) for doc in documents}
+    groups = groups_of(set(prints.values()))
+    first = {fingerprint: doc_id for doc_id, fingerprint in reversed(prints.items())}
+    expected = [(doc_id, f"{value:016x}", min(map(first.get, groups[value]))) for doc_id, value in prints.items()]
+    assert rows(queries.simhash_duplicates(spark, data_dir), "doc_id", "fingerprint", "component_id") == expected
+
+
+def test_deduplicated_lines_equal_reading_in_order(spark, data_dir, documents):
+    expected = list(one_after_the_other([(doc["doc_id"], doc["text"]) for doc in documents], 3))
+    assert rows(queries.deduplicated_lines(spark, data_dir), "doc_id", "text", "n_removed_lines") == expected
+
+
+def test_the_source_mix_meets_plainly_computed_targets(spark, data_dir, documents):
+    sizes, taken = Counter(), Counter()
+    for doc in documents:
+        sizes[doc["source"]] += len(doc["text"].encode().split())
+    targets = plain_targets(sizes, {source: 1 + number % 3 for number, source in enumerate(sorted(sizes))})
+    for doc, row in zip(documents, sorted(queries.source_mix(spark, data_dir).collect()), strict=True):
+        source, size = doc["source"], len(doc["text"].encode().split())
+        assert row[:4] == (doc["doc_id"], size, sizes[source], pytest.approx(float(targets[source])))
+        assert row.taken <= 3 * size
+        taken[source] += row.taken
+    assert taken == {source: round(target) for source, target in targets.items()}
+
+
+def test_embedding_duplicates_equal_all_pairs(spark, tmp_path):
+    random = np.random.default_rng(0)
+    vectors = random.normal(size=(30, 32)).repeat(6, axis=0) + 0.24 * random.normal(size=(180, 32))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = units @ units.T - np.eye(180) >= 0.95
+    groups = components(range(180), np.argwhere(linked).tolist())
+    folder = corpus_folder(tmp_path, embeddings=embeddings(spark, enumerate(vectors.tolist())))
+    found = rows(queries.embedding_duplicates(spark, folder), "vec_id", "n_links", "component_id", "kept")
+    assert found == [(n, linked[n].sum(), min(groups[n]), n == min(groups[n])) for n in range(180)] and linked.any()
+
+
 def test_base_notices_agree_with_sql(spark, data_dir):
     expected = duckdb.sql(rf"""
         WITH split AS (
@@ -80,7 +126,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     corpus = [(n, text, None, "b" if n and n % 2 and n < 30 else None, None) for n, text in written.items()]
     documents = with_clashing_columns(spark.createDataFrame(corpus + corpus[:1], DOCUMENTS))
     documents.write.parquet(f"{tmp_path}/documents.parquet")
-    plan = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages").collect()
+    batches = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages")
 
     (folder,) = Path(tmp_path, "stages").iterdir()
     stages = [pq.read_table(folder / name) for name, _ in corpus_pipeline.STAGES[:-1]]
@@ -97,7 +143,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert words(mixed, "b") == round(words(distinct, "b", None) / 3) > words(distinct, "b")
     assert all(doc["n_chars"] == len(doc["text"]) for doc in mixed)
     encode = Tokenizer.from_file().encode
-    assert sum(place.n_tokens for place in plan) == sum(len(encode(doc["text"])) for doc in mixed)
+    assert unpacked(batches) == Counter((doc["doc_id"], tuple(encode(doc["text"]).tolist())) for doc in mixed)
 
 
 @needs_vocabulary
