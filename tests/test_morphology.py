@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from functools import cache
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import comment, rows
@@ -67,6 +68,36 @@ TAGGED = """
 祭りの夜を思い出しました 祭り 夜
 """.strip()
 
+# Likewise, with many verbs and adjectives that a small dictionary lacks.
+TAGGED_LATER = """
+風が窓を揺らしている 風 窓
+弟が自転車を磨いています 弟 自転車
+川で魚を釣りました 川 魚
+狭い部屋に本を並べた 部屋 本
+駅まで急いで走った 駅
+祖母が手紙を書いてくれた 祖母 手紙
+温かいスープを飲みたい スープ
+星が空に輝いている 星 空
+先生が質問に答えました 先生 質問
+重い荷物を運びます 荷物
+犬が庭で眠っている 犬 庭
+古い写真を探しています 写真
+雪が屋根に積もった 雪 屋根
+鋭い指摘に驚きました 指摘
+朝の光がまぶしい 朝 光
+橋を渡って公園に着いた 橋 公園
+甘い香りが漂う 香り
+兄と将棋を指した 兄 将棋
+ドアの鍵を閉めました ドア 鍵
+夢を追いかけてほしい 夢
+舞台の幕が開いた 舞台 幕
+涼しい夜に散歩をします 夜 散歩
+靴の紐を結んだ 靴 紐
+名前を呼ばれてうれしかった 名前
+苦いコーヒーが飲めない コーヒー
+花の種を植えました 花 種
+""".strip()
+
 
 def texts(spark, values):
     return spark.createDataFrame(list(enumerate(values)), "id int, text string")
@@ -83,13 +114,14 @@ def entries(forms, links):
     }
 
 
-def test_nouns_of_hand_tagged_sentences(spark, samples):
-    sentences = [line.split() for line in TAGGED.splitlines()]
+@pytest.mark.parametrize("lines", [TAGGED, TAGGED_LATER], ids=["comments", "everyday"])
+def test_nouns_of_hand_tagged_sentences(spark, samples, lines):
+    sentences = [line.split() for line in lines.splitlines()]
     analysed = add_words(texts(spark, (text for text, *_ in sentences)), *dictionary(spark, str(samples / "sf0.01")))
     found = Counter((number, noun) for number, nouns in rows(analysed, "id", "tokens") for noun in nouns)
     tagged = Counter((number, noun) for number, (_, *nouns) in enumerate(sentences) for noun in nouns)
     precision, recall = ((found & tagged).total() / whole.total() for whole in (found, tagged))
-    assert precision >= 0.8 and recall >= 0.85, (precision, recall, found - tagged, tagged - found)
+    assert precision >= 0.9 and recall >= 0.95, (precision, recall, found - tagged, tagged - found)
 
 
 def test_the_analysis_is_the_cheapest_of_all_segmentations(spark, tables):

@@ -1,8 +1,9 @@
 """Japanese words with their parts of speech, by a dictionary of forms and of the costs of joining them.
 
-Every place in a text is joined with the dictionary to find the words that can start there, and words outside the
-dictionary are guessed from their script. Each word is paired with the classes of the words that end where it starts,
-and these steps are joined with the links. The analysis is the cheapest chain of steps through the text.
+Every place in a text is joined with the dictionary to find the words that can start there. Words outside the
+dictionary are guessed from their script, or from the listed words that end like them. Each word is paired with the
+classes of the words that end where it starts, and these steps are joined with the links. The analysis is the cheapest
+chain of steps through the text.
 """
 
 from __future__ import annotations
@@ -37,6 +38,11 @@ _SHORT_GUESSES = (
     *((f"{_KANJI}{{{length}}}", NOUN, _UNKNOWN, cost) for length, cost in _KANJI_COSTS.items()),
     (r"[\p{L}\p{N}&&[^一-鿿ァ-ヺ\p{IsLatin}]]", UNKNOWN_WORD, _UNKNOWN, 2000),
 )
+
+# A kanji with an ending in hiragana can be whatever the dictionary has with another kanji and that ending, such as the
+# stem of a verb. Such patterns are listed among the forms, with the kanji for "a certain" in place of the stem.
+_STEM, _ANY_STEM, _ANALOGY_COST = f"^{_KANJI}(?=[ぁ-ゖ])", "某", 1450
+
 _WORD = ("length", "pos", "link_class", "cost")
 
 
@@ -90,7 +96,17 @@ def _candidate_words(texts: DataFrame, forms: DataFrame) -> DataFrame:
         for length, (_, *entry) in zip(lengths, _RUNS + _SHORT_GUESSES)
     )
     guessed = places.select(TEXT_KEY, "start", F.inline(F.array(*guesses))).where(F.col("length") > 0)
-    return guessed.union(_listed_words(places, forms).select(guessed.columns))
+    readings = places.withColumn("ahead", F.explode(F.array_distinct(F.array("ahead", _any_stem("ahead")))))
+    return guessed.union(_listed_words(readings, _with_patterns(forms)).select(guessed.columns))
+
+
+def _any_stem(text: str) -> Column:
+    return F.regexp_replace(text, _STEM, _ANY_STEM)
+
+
+def _with_patterns(forms: DataFrame) -> DataFrame:
+    inflected = forms.where(F.col("surface").rlike(rf"{_STEM}[ぁ-ゖ]+\z"))
+    return forms.union(inflected.withColumns({"surface": _any_stem("surface"), "cost": F.lit(_ANALOGY_COST)}))
 
 
 def _rest_of_run(pattern: str) -> Column:
@@ -117,7 +133,7 @@ def _listed_words(places: DataFrame, forms: DataFrame) -> DataFrame:
 
 
 def _steps(words: DataFrame, links: DataFrame) -> DataFrame:
-    """Each word once for every ``left_class`` that ends at its start, with the ``cost`` of the link added to its own."""
+    """Each word once for every ``left_class`` that ends at its start, with the link's ``cost`` added to its own."""
     start, place = F.col("start"), F.col("place")
     ends = words.repartition(TEXT_KEY).withColumn("place", F.explode(F.array(start, start + F.col("length"))))
     arriving = F.collect_set(F.when(place > start, F.col("link_class"))).over(Window.partitionBy(TEXT_KEY, "place"))
