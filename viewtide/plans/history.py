@@ -15,7 +15,7 @@ from viewtide.functions.dates import Period
 from viewtide.functions.paths import BUCKET, path_below
 from viewtide.operators import archive, collection, history, quality, sync
 from viewtide.operators.series import SERIES_KEY, daily_series, dated_in, diff_with_gap, fill_channel, on_days
-from viewtide.schemas import COUNTERS, VIEWS
+from viewtide.schemas import COUNTERS, SYNCED_SCHEMA, SYNCED_TABLE, VIEWS
 from viewtide.sinks.delimited import report_findings
 from viewtide.sinks.layers import LayeredTable, latest_update
 from viewtide.sinks.table import StoredTable
@@ -102,13 +102,13 @@ def bucket_table_sync(
     ``beaten``, and return when their rival goes. Malformed files are reported and give no rows; so do unreadable ones,
     which the next sync tries again. After any sync, also one that follows a stop, the table equals a fresh load.
 
-    Returns the table without the beaten rows, or only its ``days``.
+    Returns the table without the beaten rows, or only its ``days``. The analyses read it in place of
+    ``video_snapshots`` when ``output_dir`` is their data folder.
     """
     output_dir, bucket_dir = output_folder(spark, output_dir, "bucket_table_sync"), bucket_dir or f"{data_dir}/{BUCKET}"
     if not exists(spark, bucket_dir):
         raise FileNotFoundError(f"{bucket_dir} is not there; syncing with it would empty the table")
-    schema = f"{_KEY_SCHEMA}, {_COUNTER_SCHEMA}, video_url string, file_path string, beaten boolean"
-    table = StoredTable.by_day(spark, f"{output_dir}/snapshots", schema, "view_date")
+    table = StoredTable.by_day(spark, f"{output_dir}/{SYNCED_TABLE}", SYNCED_SCHEMA, "view_date")
     ledger = LayeredTable(spark, f"{table.path}_files", sync.LEDGER_SCHEMA, latest_update(["file_path"]))
 
     in_store = list_files(spark, bucket_dir).withColumn("file_path", F.concat(F.lit(f"{BUCKET}/"), "file_path"))

@@ -31,6 +31,13 @@ TABLES = {
     "word_links": "link_no bigint, left_class string, right_class string, cost int",
 }
 
+# The table that is kept in step with a bucket. A row is ``beaten`` while a file with a greater path has its key.
+SYNCED_TABLE = "snapshots"
+SYNCED_SCHEMA = (
+    "channel string, video_id string, view_date date, view_count bigint, like_count bigint, comment_count bigint, "
+    "video_url string, file_path string, beaten boolean"
+)
+
 # The cumulative counters of a snapshot, each with the name of its difference from the previous observation.
 DIFF_OF = {"view_count": "view_diff", "like_count": "like_diff", "comment_count": "comment_diff"}
 COUNTERS = tuple(DIFF_OF)

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.functions.columns import or_default
+from viewtide.functions.dates import compact_day
 from viewtide.functions.documents import is_object
 from viewtide.functions.paths import BUCKET, is_collected, path_below, plain_path
 from viewtide.functions.videos import catalog_video
-from viewtide.schemas import COUNTER_HEADERS, SEVEN_COLUMNS, SNAPSHOT_HEADER
+from viewtide.schemas import COUNTER_HEADERS, SEVEN_COLUMNS, SNAPSHOT_HEADER, SYNCED_SCHEMA
 from viewtide.sources.delimited import CSV_AS_WRITTEN
 from viewtide.sources.files import load_folder, load_partitions, relative_path
 from viewtide.workspace import child_names
@@ -50,6 +51,12 @@ def scan_bucket(spark: SparkSession, root: str) -> DataFrame:
     return located.withColumn("file_path", path_below(BUCKET, path)).fillna("", ["video_id"])
 
 
+def read_synced(spark: SparkSession, path: str) -> DataFrame:
+    """The table of ``bucket_table_sync`` in the shape of ``video_snapshots``. A filter on days reads only those."""
+    winners = load_folder(spark, path, "parquet", SYNCED_SCHEMA).where(~F.col("beaten"))
+    return winners.withColumn("view_date", compact_day("view_date")).select(*SNAPSHOT_HEADER.values(), "file_path")
+
+
 def _catalog_lines(spark: SparkSession, path: str, partitions: Sequence[str]) -> DataFrame:
     lines = load_folder(spark, path, "text", ", ".join(f"{name} string" for name in ("line", *partitions)))
     return lines.fillna("").withColumn("video", catalog_video(F.when(is_object("line"), F.col("line"))))

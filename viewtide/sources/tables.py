@@ -11,9 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.schemas import TABLES
+from viewtide.schemas import SYNCED_TABLE, TABLES
 from viewtide.sources.exports import read_comment_exports, read_watch_exports
-from viewtide.sources.published import read_catalog, scan_bucket, scan_channels
+from viewtide.sources.published import read_catalog, read_synced, scan_bucket, scan_channels
 from viewtide.sources.trees import read_files, read_store
 from viewtide.workspace import exists
 
@@ -26,7 +26,7 @@ def _sheet_files(spark: SparkSession, folder: str) -> DataFrame:
 
 # Where in the data folder a table's raw files may lie, and how they are read. The first place that exists counts.
 _RAW_FORMS = {
-    "video_snapshots": {"bucket": scan_bucket},
+    "video_snapshots": {"bucket": scan_bucket, SYNCED_TABLE: read_synced},
     "videos": {"videos.ndjson": read_catalog, "videos": partial(read_catalog, partitions=["feed"])},
     "channels": {"channels.json": scan_channels},
     "snapshot_files": {"": read_store},
