@@ -101,7 +101,7 @@ def at_once():
 
 def test_the_job_delivers_the_tokens_of_encoding_each_text_at_once(spark, tmp_path, at_once):
     words = prose(0, 8000).split()
-    values = [*(separator.join(words) for separator in ("\t", ",", " it's  \n\n <|endoftext|> 歌 ")), *awkward_texts(500)]
+    values = [gap.join(words) for gap in ("\t", ",", " it's  \n\n <|endoftext|> 歌 ")] + awkward_texts(500)
     values += ["ab" * 100_000 + " " * 100_000, "a" + "\n\xa0 " * 50_000 + "b\x1c" + "\n" * 20_001 + "\x1c"]
     batches = queries.length_bucket_batches(spark, corpus_folder(tmp_path, documents=texts(spark, enumerate(values))))
     assert unpacked(batches) == Counter((n, tuple(at_once.encode_ordinary(text))) for n, text in enumerate(values))

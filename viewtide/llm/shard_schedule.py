@@ -21,7 +21,7 @@ _div = partial(F.call_function, "div")
 
 
 def schedule_slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
-    """Draw the ``quota`` of words from each ``source_no`` of ``source_size`` words, in shards of about ``shard_blocks``.
+    """Draw a ``quota`` of the ``source_size`` words of each ``source_no``, in shards of about ``shard_blocks``.
 
     Returns each ``slot`` of each ``shard`` with its ``source_no``, ``epoch`` and ``block``, and the ``length`` taken.
 
