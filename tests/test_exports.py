@@ -43,7 +43,8 @@ def test_elements_come_back_wherever_the_chunks_end(values, indent, chunk_bytes)
 
 
 @pytest.mark.parametrize(
-    "bad", [b"null", b"7", b"{'a': 1}", b'{"a": [1}', b'{"a": 1]}', b'{"a": 1', b'{"a": "open\n}', b'{"a": "\xff"}', b"}"]
+    "bad",
+    [b"null", b"7", b"{'a': 1}", b'{"a": [1}', b'{"a": 1]}', b'{"a": 1', b'{"a": "open\n}', b'{"a": "\xff"}', b"}"],
 )
 def test_a_bad_element_leaves_its_neighbours_whole(bad):
     first, _, last = split(b'\xef\xbb\xbf [{"n": [1]}, ' + bad + b', {"n": [{}, {}]}]\n')
@@ -81,7 +82,8 @@ def test_a_file_that_vanishes_after_the_listing_is_unreadable(spark, tmp_path):
     listing = list_files(spark, folder)
     (tmp_path / "gone").unlink()
     found = read_records(listing, folder, records.array_elements, "element binary")
-    assert rows(found.groupBy("file_path", "fault").max("record_no")) == [("gone", "unreadable", 1), ("long", None, 5000)]
+    last_records = rows(found.groupBy("file_path", "fault").max("record_no"))
+    assert last_records == [("gone", "unreadable", 1), ("long", None, 5000)]
 
 
 @given(st.lists(st.tuples(TEXTS, TEXTS), max_size=5))

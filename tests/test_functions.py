@@ -112,7 +112,8 @@ def test_no_document_can_imitate_its_own_end(check):
     values = [*marks, *(f'"{mark}"' for mark in marks + escaped), *(f"{m[0]}.{m[1:]}e{len(m) - 1}" for m in marks)]
     ends = [*values, *(f'{{"{key}":{value}}}' for key in marks + escaped for value in values)]
     ends += ['"end of document"', '{"end of document":true}']
-    crafted = [f"{start},{end}{rest}" for start in ("1", '{"a":[{}]}') for end in ends for rest in ("", "]", "] x", ",1")]
+    starts, rests = ["1", '{"a":[{}]}'], ["", "]", "] x", ",1"]
+    crafted = [f"{start},{end}{rest}" for start in starts for end in ends for rest in rests]
     honest = [f'{{"a":{end}}}' for end in ends]
     for test in (documents.is_json, documents.is_object):
         check(test, dict.fromkeys(crafted, False) | dict.fromkeys(honest, True))

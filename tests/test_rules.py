@@ -39,24 +39,28 @@ def test_keywords_in_groups_equal_a_plain_loop(spark, tables, n_patterns, group_
     draw = random.Random(1)
     patterns = [*AWKWARD, *(f"k{n}x?y" for n in range(n_patterns))]
     pieces = ["aa", "b", "it's", "${x}", "\\", "歌歌声", "B", "123", *(f"k{n}y" for n in range(0, 5000, 61))]
-    said = [comment(f"v{n % 3}", " ".join(draw.choices(pieces, k=5)), str(n)) for n in range(60)] + [comment("v9", None)]
+    said = [comment(f"v{n % 3}", " ".join(draw.choices(pieces, k=5)), str(n)) for n in range(60)]
+    said.append(comment("v9", None))
     data_dir = tables(video_comments=said, vocabulary=keywords(patterns + AWKWARD))
     hits = {p: [row for row in said if re.search(p, row["text"] or "")] for p in patterns}
     with session_setting(spark, GROUP_SETTING, str(group_size)):
         counts = rows(comments.keyword_daily_counts(spark, data_dir), "video_id", "keyword", "mentions")
         watched = select_keywords(read_table(spark, data_dir, "vocabulary"))
-        mentions = rows(keyword_mentions(read_table(spark, data_dir, "video_comments"), watched), "comment_id", "keyword")
+        mentions = keyword_mentions(read_table(spark, data_dir, "video_comments"), watched)
     on_videos = ((v, p) for v in ("v0", "v1", "v2", "v9") for p in patterns)
     assert counts == sorted((v, p, sum(row["video_id"] == v for row in hits[p])) for v, p in on_videos)
-    assert mentions == sorted((row["comment_id"], p) for p in patterns for row in hits[p])
+    assert rows(mentions, "comment_id", "keyword") == sorted((row["comment_id"], p) for p in patterns for row in hits[p])
 
 
 @pytest.mark.parametrize(("n_rules", "group_size"), [(12, 100), (12, 5), (GROUP_SIZE + 1, GROUP_SIZE)])
 def test_the_first_rule_wins_across_groups(spark, tables, n_rules, group_size):
     draw = random.Random(2)
     numbers = draw.sample(range(-5, 10**6), n_rules)
-    rules = [{"rule_no": no, "genre": f"g{n}", "patterns": [rf"\bw{n}\b", None, f"é{n}!"]} for n, no in enumerate(numbers)]
-    titles = [" ".join(draw.choice(["W{}", "É{}!"]).format(draw.randrange(2 * n_rules)) for _ in "abc") for _ in range(99)]
+    rules = [
+        {"rule_no": no, "genre": f"g{n}", "patterns": [rf"\bw{n}\b", None, f"é{n}!"]} for n, no in enumerate(numbers)
+    ]
+    words = [form.format(n) for form in ("W{}", "É{}!") for n in range(2 * n_rules)]
+    titles = [" ".join(draw.choices(words, k=3)) for _ in range(99)]
     titles += [None, "", titles[0]]
     compiled = [re.compile("|".join(rule["patterns"][::2]), re.IGNORECASE) for rule in rules]
 

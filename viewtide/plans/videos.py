@@ -30,7 +30,8 @@ def genre_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest genres for unclassified videos from the nearest classified videos that they share playlists with."""
     seeds = materialize(_classified(spark, data_dir).select("video_id", "channel", "rule_no"))
     spread = nearest_rules(seeds, read_table(spark, data_dir, "playlist_entries"))
-    return name_genres(spread, read_table(spark, data_dir, "genre_rules")).select("video_id", "channel", "genre", "hops")
+    named = name_genres(spread, read_table(spark, data_dir, "genre_rules"))
+    return named.select("video_id", "channel", "genre", "hops")
 
 
 def genre_classifier(spark: SparkSession, data_dir: str, *, test_from: date = date(2026, 1, 1)) -> DataFrame:

@@ -34,7 +34,7 @@ def scan_watch_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The elements of the files ``VIEWER_ID.json``, each one JSON array, as ``watch_history`` with their ``ORIGIN``.
 
     Unknown keys are ignored. The ``fault`` of an element is ``not_object`` or ``no_time``, and that of all elements in
-    a file with another name ``bad_name``. A file that is ``unreadable``, ``not_array`` or ``cut_off`` gets a row for it.
+    a file with another name ``bad_name``. A file that is ``unreadable``, ``not_array`` or ``cut_off`` gets a row too.
     """
     listing = list_files(spark, folder).where(F.col("file_path").endswith(".json"))
     entry = parse_object(F.try_validate_utf8(F.col("element").cast("string")), _ENTRY)

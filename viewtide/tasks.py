@@ -64,6 +64,7 @@ def choose_elements(
 
     def reduced(arrays: pa.ListArray) -> pa.ListArray:
         elements, starts = arrays.flatten(), accumulate(arrays.value_lengths().to_pylist(), initial=0)
+        # By way of pandas, equal strings become one object.
         values = [elements.field(name).to_pandas().to_numpy() for name in fields]
         chosen = [
             [start + number for number in choose(list(zip(*(field[start:end].tolist() for field in values))))]
