@@ -7,7 +7,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import comment, rows
+from tests.builders import comment, rows, write_table, write_tree
 from viewtide.operators.morphology import add_morphemes, add_words
 from viewtide.plans import comments
 from viewtide.sources.tables import read_table
@@ -209,3 +209,26 @@ def test_nouns_of_the_further_comments_worked_out_by_hand(spark, tables):
         ("v", 3, ()),
         ("v", 4, ()),
     ]
+
+
+def test_an_unlisted_verb_is_recognised_by_the_ending_of_a_listed_one(spark, tables):
+    forms = [("書き", "動詞", "stem", 300), ("ます", "助動詞", "end", 0), ("が", "助詞", "case", 0), ("泳が", "動詞", "not", 300)]
+    links = {("stem", "end"): 0, ("unknown", "case"): 0}
+    analysed = add_morphemes(texts(spark, ["鳥が鳴きます"]), *dictionary(spark, tables(**entries(forms, links))))
+    assert analysed.first().morphemes == [("鳥", "名詞"), ("が", "助詞"), ("鳴き", "動詞"), ("ます", "助動詞")]
+
+
+def test_a_dictionary_in_source_files_links_by_two_ids_and_prices_unknown_words_itself(spark, tmp_path):
+    cheap = {(4, 2): -900, (1, 3): -900}
+    matrix = ["5 5", *(f"{left} {right} {cheap.get((left, right), 0)}" for left in range(5) for right in range(5))]
+    files = {
+        "nouns.csv": '東京,1,1,3000,名詞,固有名詞,*\n都,1,1,4000,名詞,*\nピアノ,1,1,3000,名詞\nソロ,1,1,3000,名詞\n",",1,1,9,記号',
+        "others.csv": "この,1,4,2000,連体詞,*\n踊り,2,2,5000,名詞,*\n踊り,3,3,5000,動詞,*\ncut off,1",
+        "matrix.def": "\n".join(matrix),
+        "unk.def": "DEFAULT,0,0,10,記号,*\nKATAKANA,2,2,12000,名詞,*\nKATAKANA,1,1,9000,名詞,*",
+    }
+    write_tree(tmp_path / "dictionary", files)
+    said = ["東京都", "この踊り", "ピアノソロ", "ヌポヌポ踊り"]
+    write_table(tmp_path / "video_comments.parquet", "video_comments", [comment(text, text) for text in said])
+    nouns = dict(rows(comments.comment_nouns(spark, str(tmp_path)), "video_id", "words"))
+    assert list(map(nouns.get, said)) == [("東京", "都"), ("踊り",), ("ピアノ", "ソロ"), ("ヌポヌポ",)]

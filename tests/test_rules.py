@@ -49,7 +49,8 @@ def test_keywords_in_groups_equal_a_plain_loop(spark, tables, n_patterns, group_
         mentions = keyword_mentions(read_table(spark, data_dir, "video_comments"), watched)
     on_videos = ((v, p) for v in ("v0", "v1", "v2", "v9") for p in patterns)
     assert counts == sorted((v, p, sum(row["video_id"] == v for row in hits[p])) for v, p in on_videos)
-    assert rows(mentions, "comment_id", "keyword") == sorted((row["comment_id"], p) for p in patterns for row in hits[p])
+    expected = sorted((row["comment_id"], p) for p in patterns for row in hits[p])
+    assert rows(mentions, "comment_id", "keyword") == expected
 
 
 @pytest.mark.parametrize(("n_rules", "group_size"), [(12, 100), (12, 5), (GROUP_SIZE + 1, GROUP_SIZE)])

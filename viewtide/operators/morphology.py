@@ -21,37 +21,42 @@ from viewtide.tasks import choose_elements
 NOUN, SYMBOL, UNKNOWN_WORD = "名詞", "補助記号", "未知語"
 
 # The classes that the table of links keeps for words outside the dictionary and for either end of a phrase.
-_UNKNOWN, _EDGE = "unknown", "edge"
+UNKNOWN, EDGE = "unknown", "edge"
 _UNLISTED_LINK_COST = 1500
 
 _CHARACTER = "(?s)."
 _KANJI = "[一-鿿々]"
+RUN_COST = 1100
 _KANJI_COSTS = {1: 1150, 2: 1250, 3: 1450}
 # Pattern, part of speech, class and cost of the words that need no entry. Every character starts at least one.
 # A run is a word from any of its places to its end, however far that is.
 _RUNS = (
-    (r"[ァ-ヺ][ァ-ヺー]*+|[ｦ-ﾟ]++|\p{IsLatin}[\p{IsLatin}\p{N}]*+|\p{N}++", NOUN, _UNKNOWN, 1100),
-    (r"[wｗ]{2,}+", SYMBOL, _EDGE, 0),
+    (r"[ァ-ヺ][ァ-ヺー]*+|[ｦ-ﾟ]++|\p{IsLatin}[\p{IsLatin}\p{N}]*+|\p{N}++", NOUN, UNKNOWN, RUN_COST),
+    (r"[wｗ]{2,}+", SYMBOL, EDGE, 0),
 )
 _SHORT_GUESSES = (
-    (r"[^\p{L}\p{N}]", SYMBOL, _EDGE, 0),
-    *((f"{_KANJI}{{{length}}}", NOUN, _UNKNOWN, cost) for length, cost in _KANJI_COSTS.items()),
-    (r"[\p{L}\p{N}&&[^一-鿿ァ-ヺ\p{IsLatin}]]", UNKNOWN_WORD, _UNKNOWN, 2000),
+    (r"[^\p{L}\p{N}]", SYMBOL, EDGE, 0),
+    *((f"{_KANJI}{{{length}}}", NOUN, UNKNOWN, cost) for length, cost in _KANJI_COSTS.items()),
+    (r"[\p{L}\p{N}&&[^一-鿿ァ-ヺ\p{IsLatin}]]", UNKNOWN_WORD, UNKNOWN, 2000),
 )
 
 # A kanji with an ending in hiragana can be whatever the dictionary has with another kanji and that ending, such as the
-# stem of a verb. Such patterns are listed among the forms, with the kanji for "a certain" in place of the stem.
+# stem of a verb. Such patterns are listed among the forms, with the kanji for "a certain" in place of the stem. They
+# cost at least this much, and always more than any form.
 _STEM, _ANY_STEM, _ANALOGY_COST = f"^{_KANJI}(?=[ぁ-ゖ])", "某", 1450
 
 _WORD = ("length", "pos", "link_class", "cost")
+_STEP = ("start", "length", "left_class", "end_class", "cost")
 
 
 def add_morphemes(rows: DataFrame, forms: DataFrame, links: DataFrame) -> DataFrame:
     """Add the ``morphemes`` of each ``text`` in order, each with its ``surface`` and ``pos``; together they spell it.
 
     ``forms`` and ``links`` are tables like ``word_forms`` and ``word_links``, of any size; of repeated entries the
-    cheapest counts. Equal texts are analysed once, and the work grows in proportion to their length. Of equally cheap
-    analyses, that with the shorter last word wins.
+    cheapest counts. Forms may have an ``end_class``, by which they link to the next word instead of by their own.
+
+    Equal texts are analysed once, and the work grows in proportion to their length. Of equally cheap analyses, that
+    with the shorter last word wins.
     """
 
     def morphemes(characters: Column) -> Column:
@@ -75,16 +80,17 @@ def add_words(rows: DataFrame, forms: DataFrame, links: DataFrame, parts: Sequen
 def _cheapest_chains(texts: DataFrame, forms: DataFrame, links: DataFrame) -> DataFrame:
     """A line break is appended to each text, to end its last phrase."""
     words = _candidate_words(texts.withColumn("text", F.concat("text", F.lit("\n"))), forms)
-    step = F.struct("start", "length", "left_class", "right_class", "cost", "pos")
+    step = F.struct(*_STEP, "pos")
     lattices = _steps(words, links).groupBy(TEXT_KEY).agg(F.sort_array(F.collect_list(step)).alias("_steps"))
-    chains = choose_elements(lattices, "_steps", _viterbi, ["start", "length", "left_class", "right_class", "cost"])
-    narrow = F.transform("_steps", lambda step: step.dropFields("left_class", "right_class", "cost"))
+    chains = choose_elements(lattices, "_steps", _viterbi, _STEP)
+    narrow = F.transform("_steps", lambda step: step.dropFields("left_class", "end_class", "cost"))
     return chains.withColumn("_steps", narrow)
 
 
 def _candidate_words(texts: DataFrame, forms: DataFrame) -> DataFrame:
     """Every word that can ``start`` at each place of a text, with its ``length``."""
-    reach = max(*_KANJI_COSTS, forms.agg(F.max(F.length("surface"))).first()[0] or 0)
+    longest, dearest = forms.agg(F.max(F.length("surface")), F.max("cost")).fillna(0).first()
+    reach = max(*_KANJI_COSTS, longest)
     ahead = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{1,{reach}}}))."), 1).alias("ahead")
     rests = {f"rest_{number}": _rest_of_run(pattern) for number, (pattern, *_) in enumerate(_RUNS)}
     by_place = F.arrays_zip(ahead, *(rest.alias(name) for name, rest in rests.items()))
@@ -97,16 +103,21 @@ def _candidate_words(texts: DataFrame, forms: DataFrame) -> DataFrame:
     )
     guessed = places.select(TEXT_KEY, "start", F.inline(F.array(*guesses))).where(F.col("length") > 0)
     readings = places.withColumn("ahead", F.explode(F.array_distinct(F.array("ahead", _any_stem("ahead")))))
-    return guessed.union(_listed_words(readings, _with_patterns(forms)).select(guessed.columns))
+    listed = _listed_words(readings, _with_patterns(_with_end_class(forms), max(_ANALOGY_COST, dearest + 1)))
+    return _with_end_class(guessed).unionByName(listed.drop("surface"))
+
+
+def _with_end_class(words: DataFrame) -> DataFrame:
+    return words if "end_class" in words.columns else words.withColumn("end_class", F.col("link_class"))
 
 
 def _any_stem(text: str) -> Column:
     return F.regexp_replace(text, _STEM, _ANY_STEM)
 
 
-def _with_patterns(forms: DataFrame) -> DataFrame:
+def _with_patterns(forms: DataFrame, cost: int) -> DataFrame:
     inflected = forms.where(F.col("surface").rlike(rf"{_STEM}[ぁ-ゖ]+\z"))
-    return forms.union(inflected.withColumns({"surface": _any_stem("surface"), "cost": F.lit(_ANALOGY_COST)}))
+    return forms.union(inflected.withColumns({"surface": _any_stem("surface"), "cost": F.lit(cost)}))
 
 
 def _rest_of_run(pattern: str) -> Column:
@@ -121,7 +132,7 @@ def _rest_of_run(pattern: str) -> Column:
 
 def _listed_words(places: DataFrame, forms: DataFrame) -> DataFrame:
     """The first two characters tell which lengths to look up, so a place never meets all the forms that start alike."""
-    entries = forms.groupBy("surface", "pos", "link_class").agg(F.min("cost").alias("cost"))
+    entries = forms.groupBy("surface", "pos", "link_class", "end_class").agg(F.min("cost").alias("cost"))
     entries = entries.where(~F.col("surface").endswith("\n"))
     heads = forms.groupBy(F.left("surface", F.lit(2)).alias("head"))
     lengths = heads.agg(F.collect_set(F.length("surface")).alias("lengths"))
@@ -136,9 +147,9 @@ def _steps(words: DataFrame, links: DataFrame) -> DataFrame:
     """Each word once for every ``left_class`` that ends at its start, with the link's ``cost`` added to its own."""
     start, place = F.col("start"), F.col("place")
     ends = words.repartition(TEXT_KEY).withColumn("place", F.explode(F.array(start, start + F.col("length"))))
-    arriving = F.collect_set(F.when(place > start, F.col("link_class"))).over(Window.partitionBy(TEXT_KEY, "place"))
+    arriving = F.collect_set(F.when(place > start, F.col("end_class"))).over(Window.partitionBy(TEXT_KEY, "place"))
     leaving = ends.withColumn("arriving", arriving).where(place == start).withColumnRenamed("link_class", "right_class")
-    left_class = F.explode(F.when(start == 0, F.lit([_EDGE])).otherwise(F.col("arriving")))
+    left_class = F.explode(F.when(start == 0, F.lit([EDGE])).otherwise(F.col("arriving")))
     steps = leaving.withColumn("left_class", left_class).drop("arriving", "place")
     cheapest = links.groupBy("left_class", "right_class").agg(F.min("cost").alias("link_cost"))
     linked = join_lookup(steps, cheapest, ["left_class", "right_class"], "left")
@@ -150,13 +161,13 @@ def _viterbi(steps: list[tuple[int, int, str, str, int]]) -> list[int]:
 
     For each place and class, ``best`` has the least cost of getting there and a pointer to the step that did.
     """
-    best = {(0, _EDGE): (0, None)}
-    for number, (start, length, left_class, right_class, cost) in enumerate(steps):
+    best = {(0, EDGE): (0, None)}
+    for number, (start, length, left_class, end_class, cost) in enumerate(steps):
         if before := best.get((start, left_class)):
-            total, rival = before[0] + cost, best.get((start + length, right_class))
+            total, rival = before[0] + cost, best.get((start + length, end_class))
             if rival is None or total <= rival[0]:
-                best[start + length, right_class] = total, number
-    chain, (_, number) = [], best[steps[-1][0] + 1, _EDGE]
+                best[start + length, end_class] = total, number
+    chain, (_, number) = [], best[steps[-1][0] + 1, EDGE]
     while number is not None:
         chain.append(number)
         start, _, left_class, *_ = steps[number]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.schemas import SYNCED_TABLE, TABLES
+from viewtide.sources.dictionary import read_forms, read_links
 from viewtide.sources.exports import read_comment_exports, read_watch_exports
 from viewtide.sources.published import read_catalog, read_synced, scan_bucket, scan_channels
 from viewtide.sources.trees import read_files, read_store
@@ -33,6 +34,8 @@ _RAW_FORMS = {
     "ranking_sheets": {"": _sheet_files},
     "watch_history": {WATCH_EXPORTS: read_watch_exports},
     "video_comments": {COMMENT_EXPORTS: read_comment_exports},
+    "word_forms": {"dictionary": read_forms},
+    "word_links": {"dictionary": read_links},
 }
 
 
