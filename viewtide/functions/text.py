@@ -15,6 +15,7 @@ TOKEN = "[A-Za-z0-9]+|[ぁ-ゖ]+|[ァ-ー]+|[一-鿿]+"
 
 # Java's own boundary also takes marks and joiners for word characters, and so misses a word right after an emoji.
 _WORD_BOUNDARY = r"(?:(?<=[\p{L}\p{N}_])(?![\p{L}\p{N}_])|(?<![\p{L}\p{N}_])(?=[\p{L}\p{N}_]))"
+_SPECIAL = re.compile(r"[\\.^$|?*+()\[\]{}]")
 
 
 def strip(text: ColumnOrName) -> Column:
@@ -54,6 +55,9 @@ def first_mention(column: str, patterns: Sequence[str], ignore_case: bool = Fals
 def _searches(patterns: Sequence[str], ignore_case: bool) -> Iterator[str]:
     """The patterns go into the SQL as bytes, so that no character of theirs needs escaping."""
     for pattern in patterns:
+        if not ignore_case and not _SPECIAL.search(pattern):
+            yield f"contains(text, string(X'{pattern.encode().hex()}'))"
+            continue
         spelled_out = re.sub(r"\\.", lambda escape: _WORD_BOUNDARY if escape[0] == r"\b" else escape[0], pattern)
         with_flags = f"(?dU{'i' if ignore_case else ''}){spelled_out}"
         yield f"rlike(text, string(X'{with_flags.encode().hex()}'))"
