@@ -173,3 +173,10 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="every executor"):
         workspace.shared_folder(spark)
+
+
+def test_each_distinct_text_is_analysed_once_and_on_every_task(spark):
+    texts = spark.range(300).select(F.when(F.col("id") < 200, (F.col("id") % 100).cast("string")).alias("text"))
+    figures = F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("call")
+    analysed = skew.once_per_text(texts, lambda distinct: distinct.select(skew.TEXT_KEY, *figures))
+    assert analysed.agg(F.count("call"), F.count_distinct("call"), F.count_distinct("task")).first() == (300, 101, 4)

@@ -19,6 +19,7 @@ _SALTED_BYTES = 32 * 1024**3
 _MIN_SALTS, _MAX_SALTS = 2, 32
 
 _BITMAP_WORD_BITS = 21
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -62,9 +63,14 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def once_per_text(rows: DataFrame, analyse: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Add the columns that ``analyse`` gives for each distinct ``text`` under its ``TEXT_KEY``. Null is empty."""
-    text = or_default("text", "")
-    keyed = rows.withColumn(TEXT_KEY, F.unhex(F.left(F.sha2(text, 256), F.lit(32))))
-    texts = keyed.groupBy(TEXT_KEY).agg(F.first(text).alias("text"))
-    joined = join_aggregate(keyed, analyse(texts), [TEXT_KEY], "left")
+    """Add the columns that ``analyse`` gives for each distinct ``text`` under its ``TEXT_KEY``. Null counts as empty.
+
+    An analysis makes many rows of a text, so the texts are dealt out to a fixed number of tasks. Going by their bytes,
+    adaptive execution would give them too few.
+    """
+    text, settings = or_default("text", ""), rows.sparkSession.conf
+    tasks = settings.get(_INITIAL_PARTITIONS, None) or settings.get("spark.sql.shuffle.partitions")
+    key = F.unhex(F.left(F.sha2(text, 256), F.lit(32)))
+    texts = rows.select(text.alias("text")).distinct().withColumn(TEXT_KEY, key).repartition(int(tasks), TEXT_KEY)
+    joined = join_aggregate(rows.withColumn(TEXT_KEY, key), analyse(texts), [TEXT_KEY], "left")
     return joined if TEXT_KEY in rows.columns else joined.drop(TEXT_KEY)
