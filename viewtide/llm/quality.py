@@ -121,7 +121,8 @@ def fit_quality(
     drawn = documents.select("text", F.xxhash64("text").alias("draw"))
     sample = scratch_table(drawn.where(F.pmod(F.xxhash64("draw"), F.lit(n_documents)) < sample_size))
     is_garbled = F.pmod(F.xxhash64("draw", F.lit(1)), F.lit(_ONE_GARBLED_IN)) == 0
-    garbled = sample.where(is_garbled).withColumn("text", map_texts("text", _with_random_letters, "string"))
+    # Written out, because two Python steps in one task would need two worker processes for each core.
+    garbled = scratch_table(sample.where(is_garbled).withColumn("text", map_texts("text", _garbled, "string")))
     features = map_words("text", spelling, Words.sparse_features, "slots array<int>, values array<float>")
     described = sample.where(~is_garbled).union(garbled).select("draw", measures, features.alias("features"))
     examples = described.select("draw", "features.*", label_model.posterior(votes).alias("target"))
@@ -129,7 +130,7 @@ def fit_quality(
     return QualityModel(weights, spelling, dict(zip(labellers, label_model.accuracies.tolist())))
 
 
-def _with_random_letters(text: str) -> str:
+def _garbled(text: str) -> str:
     data = np.frombuffer(text.encode(), np.uint8)
     letters = np.random.default_rng(zlib.crc32(data)).integers(ord("a"), ord("z") + 1, len(data), np.uint8)
     return np.where((data >= ord("a")) & (data <= ord("z")), letters, data).tobytes().decode()

@@ -18,7 +18,7 @@ import tiktoken
 from pyspark.sql import Column
 
 from viewtide.functions.columns import ColumnOrName
-from viewtide.llm.support.segments import BYTES_AT_ONCE, Segments
+from viewtide.llm.support.segments import Segments
 from viewtide.llm.support.tasks import map_arrays, readable, slices_by_size
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -32,7 +32,7 @@ SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 _LONG_SPACE = re.compile(r"(?<![^\S\x1c-\x1f])([^\S\x1c-\x1f]{10000,})(?![\S\x1c-\x1f])")
 _SAFE_LENGTH = 100_000
 _UNSPLIT = "(?s).+"
-_ENCODED_BYTES = 2**19
+_BYTES_AT_ONCE, _ENCODED_BYTES = 2**23, 2**17
 
 
 @dataclass(frozen=True)
@@ -93,13 +93,13 @@ class Tokenizer:
             return combine(segments, pa.concat_arrays([self._pack(segments.distinct[part]) for part in parts]))
 
         def of_batch(texts: pa.Array) -> pa.Array:
-            parts = slices_by_size(pc.binary_length(texts), BYTES_AT_ONCE)
+            parts = slices_by_size(pc.binary_length(texts), _BYTES_AT_ONCE)
             return pa.concat_arrays([of_part(texts[part]) for part in parts])
 
         return map_arrays(readable(text), of_batch, result_type)
 
     def _pack(self, texts: pa.Array) -> pa.Array:
-        ids = pa.array(self._encode_all(texts.to_pylist()), pa.list_(pa.uint32()))
+        ids = pa.array(self._encode_all(texts.to_numpy(zero_copy_only=False).tolist()), pa.list_(pa.uint32()))
         offsets, data = ids.offsets.to_numpy() * self.id_type.itemsize, ids.values.to_numpy().astype(self.id_type)
         return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
