@@ -17,6 +17,7 @@ from viewtide.llm.support.tasks import bytes_of, slices_by_size
 from viewtide.llm.support.text import document_key
 from viewtide.llm.tokenizer import Tokenizer
 from viewtide.operators.ranking import ordered_list
+from viewtide.session import session_setting
 from viewtide.tasks import Columns, map_batches
 from viewtide.workspace import scratch_table
 
@@ -25,21 +26,27 @@ _LISTS = {"doc_ids": "doc_id", "copy_nos": "copy_no", "token_starts": "token_sta
 _TOKENS_AT_ONCE = 2**20
 
 
-def pack_batches(documents: DataFrame, tokenizer: Tokenizer, **limits: int) -> DataFrame:
-    """``plan_batches`` with the given limits, and then ``fill_batches``."""
-    return fill_batches(documents, plan_batches(documents, tokenizer, **limits), tokenizer)
+def pack_batches(documents: DataFrame, tokenizer: Tokenizer, pad_id: int | None = None, **limits: int) -> DataFrame:
+    """The result of ``plan_batches`` and then ``fill_batches``, with every text encoded only once.
+
+    In between, the token ids lie compressed in the shared folder.
+    """
+    length = (F.octet_length("ids") / tokenizer.id_type.itemsize).cast("bigint")
+    with session_setting(documents.sparkSession, "spark.sql.parquet.compression.codec", "zstd"):
+        encoded = scratch_table(_encoded(documents, tokenizer).withColumn("length", length))
+    return _fill(encoded.drop("length"), plan_lengths(encoded.drop("ids"), **limits), tokenizer, pad_id)
+
+
+def plan_batches(documents: DataFrame, tokenizer: Tokenizer, **limits: int) -> DataFrame:
+    """``plan_lengths`` for ``documents`` (``doc_id``, ``text``). Their tokens are counted, and none is moved."""
+    counted = documents.select(document_key().alias("document"), tokenizer.count("text").alias("length"))
+    return plan_lengths(counted, **limits)
 
 
-def plan_batches(
-    documents: DataFrame,
-    tokenizer: Tokenizer,
-    *,
-    max_length: int = 4096,
-    n_buckets: int = 16,
-    token_budget: int = 65_536,
-    seed: int = 0,
+def plan_lengths(
+    counted: DataFrame, *, max_length: int = 4096, n_buckets: int = 16, token_budget: int = 65_536, seed: int = 0
 ) -> DataFrame:
-    """Give every token of ``documents`` (``doc_id``, ``text``) a place in a batch, one row per sequence.
+    """Give each of the ``length`` tokens of every ``document`` a place in a batch, one row per sequence.
 
     A document longer than ``max_length`` becomes several sequences; nothing is cut off. The bucket boundaries are
     those that need the least padding over the whole corpus. Each bucket is shuffled and dealt into batches of at most
@@ -54,8 +61,7 @@ def plan_batches(
     """
     if not 1 <= max_length <= token_budget or n_buckets < 1:
         raise ValueError("there must be a bucket, and max_length must lie between 1 and token_budget")
-    counted = documents.select(document_key().alias("document"), tokenizer.count("text").alias("length"))
-    counted = scratch_table(runs_of_copies(counted))
+    counted = scratch_table(runs_of_copies(counted.select("document", "length")))
     length, start, n_tokens = F.col("length"), F.col("token_start"), F.col("n_tokens")
     sequences = (
         counted.where(length > 0)
@@ -81,10 +87,18 @@ def fill_batches(documents: DataFrame, plan: DataFrame, tokenizer: Tokenizer, pa
 
     Tokens are shuffled in packed form, and are unpacked and padded only once their batch is together.
     """
-    key, width = document_key().dropFields("unnamed").alias("key"), tokenizer.id_type.itemsize
+    return _fill(_encoded(documents, tokenizer), plan, tokenizer, pad_id)
+
+
+def _encoded(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    return documents.select(document_key().alias("document"), tokenizer.packed_ids("text").alias("ids"))
+
+
+def _fill(encoded: DataFrame, plan: DataFrame, tokenizer: Tokenizer, pad_id: int | None) -> DataFrame:
+    key, width = F.struct("document.doc_id", "document.text_hash").alias("key"), tokenizer.id_type.itemsize
     places = scratch_table(plan.dropna(subset=["batch_id"]).withColumn("key", F.struct("doc_id", "text_hash")))
-    encoded = documents.select(key, tokenizer.packed_ids("text").alias("ids")).dropDuplicates(["key"])
-    placed = join_to_copies(places, encoded, "key", much_repeated=places.where(F.col("copy_no") >= RUN_COPIES))
+    once = encoded.select(key, "ids").dropDuplicates(["key"])
+    placed = join_to_copies(places, once, "key", much_repeated=places.where(F.col("copy_no") >= RUN_COPIES))
     ids = F.substr("ids", (F.col("token_start") * width + 1).cast("int"), (F.col("n_tokens") * width).cast("int"))
     sequence = F.struct("doc_id", "copy_no", "token_start", "n_tokens", ids.alias("ids")).alias("sequence")
     dealt = placed.select(*_BATCH, "slot", sequence).repartition("batch_id")
