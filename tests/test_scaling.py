@@ -13,7 +13,7 @@ from tests.builders import rows
 from viewtide import workspace
 from viewtide.operators import ranking, skew
 from viewtide.operators.ranking import number_rows, top_n
-from viewtide.plans import history, rankings, trends
+from viewtide.plans import anniversary, history, rankings, trends
 from viewtide.session import meanwhile, session_setting
 
 
@@ -63,8 +63,17 @@ def snapshot_scans(spark, monkeypatch):
         yield scans
 
 
-@pytest.mark.parametrize("job", [trends.monthly_gains, trends.recent_gains, rankings.view_trend_report])
-def test_trend_reports_scan_the_history_twice_and_its_counters_once(spark, samples, snapshot_scans, job):
+@pytest.mark.parametrize(
+    "job",
+    [
+        trends.monthly_gains,
+        trends.recent_gains,
+        rankings.view_trend_report,
+        rankings.daily_ranking_report,
+        anniversary.anniversary_report,
+    ],
+)
+def test_reports_scan_the_history_twice_and_its_counters_once(spark, samples, snapshot_scans, job):
     job(spark, str(samples / "sf0.001")).collect()
     assert ["view_count" in scan for scan in snapshot_scans] == [False, True]
 

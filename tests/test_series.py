@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import exported, rows, snapshot, video
 from viewtide.functions.dates import Period
-from viewtide.operators import gains, series
+from viewtide.operators import coverage, gains, series
 from viewtide.operators.skew import BROADCAST_SETTING
 from viewtide.plans import history, rankings, trends
 from viewtide.session import session_setting
@@ -183,3 +183,14 @@ def test_a_flood_of_copies_is_found_and_changes_nothing(spark, tables):
     snapshots = read_table(spark, tables(video_snapshots=random_snapshots(2) + flood), "video_snapshots")
     assert series.hot_videos(snapshots) == ["v1"]
     assert rows(series.daily_series(snapshots)) == rows(series.dedup_snapshots(series.normalize_snapshots(snapshots)))
+
+
+@pytest.mark.parametrize(("period", "expected"), [(None, ["v1"]), (Period.parse("2026-01-06..2026-01-31"), [])])
+def test_one_scan_gives_every_channel_day_and_the_hot_videos_of_a_period(spark, tables, period, expected):
+    flood = [snapshot("v1", "20260105", n % 1000) for n in range(40_000)]
+    lone_rows = [snapshot(f"w{n}", "2026-01-07", n, f"channel{n}") for n in range(2000)]
+    odd = [snapshot("x", "junk", 1), snapshot("x", None, 1), snapshot(None, "20250101", 1, None)]
+    snapshots = read_table(spark, tables(video_snapshots=flood + lone_rows + odd), "video_snapshots")
+    days, hot = series.days_and_hot_videos(snapshots, period)
+    assert hot == expected
+    assert rows(days) == rows(coverage.channel_days(snapshots))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +20,11 @@ def select_cohort(videos: DataFrame, published: Period, zone: str = TOKYO) -> Da
     )
 
 
-def cohort_gains(cohort: DataFrame, snapshots: DataFrame, window: Period) -> DataFrame:
+def cohort_gains(
+    cohort: DataFrame, snapshots: DataFrame, window: Period, hot: Sequence[str] | None = None
+) -> DataFrame:
     """The cohort videos that have a gain in ``window`` under their own channel, with that gain."""
-    return cohort.join(period_gains(snapshots, window, cohort), list(VIDEO))
+    return cohort.join(period_gains(snapshots, window, cohort, hot), list(VIDEO))
 
 
 def cohort_missing(cohort: DataFrame, gains: DataFrame) -> DataFrame:

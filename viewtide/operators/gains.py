@@ -52,14 +52,17 @@ def recent_gains(diffs: DataFrame, days: int = 3) -> DataFrame:
     )
 
 
-def period_gains(snapshots: DataFrame, window: Period, videos: DataFrame | None = None) -> DataFrame:
+def period_gains(
+    snapshots: DataFrame, window: Period, videos: DataFrame | None = None, hot: Sequence[str] | None = None
+) -> DataFrame:
     """Per video, the gain between its first and last known view count in ``window``, and its share of the total.
 
-    If only some ``videos`` are wanted, nearly all others are dropped before the shuffle.
+    If only some ``videos`` are wanted, nearly all others are dropped before the shuffle. A caller that knows the
+    window's ``hot`` videos saves the scan for them.
     """
     rows = snapshots.where(dated_in(window))
-    wanted = rows if videos is None else prefilter(rows, videos, "video_id")
-    series = series_by_video(normalize_snapshots(wanted), VIEWS, hot_videos(rows)).dropna(subset=["view_count"])
+    wanted = normalize_snapshots(rows if videos is None else prefilter(rows, videos, "video_id"))
+    series = series_by_video(wanted, VIEWS, hot_videos(rows) if hot is None else hot).dropna(subset=["view_count"])
     ends = series.groupBy("channel", "video_id").agg(
         F.min("view_date").alias("first_date"),
         F.max("view_date").alias("last_date"),

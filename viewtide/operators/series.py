@@ -117,6 +117,23 @@ def hot_videos(snapshots: DataFrame) -> list[str]:
     return _heaviest(counts, _HOT_ROWS * _HOT_SAMPLE)
 
 
+def days_and_hot_videos(snapshots: DataFrame, period: Period | None = None) -> tuple[DataFrame, list[str]]:
+    """The distinct ``(channel, view_date)`` of the whole series, and the ``hot_videos`` of a period, from one scan.
+
+    Every row is counted under its channel and day, and a sampled row once more under its video. Only the days and the
+    heavy videos are kept.
+    """
+    in_sample = (F.rand(seed=0) < _HOT_SAMPLE) & (F.lit(True) if period is None else dated_in(period))
+    roles = F.when(F.col("in_sample"), F.lit([False, True])).otherwise(F.lit([False]))
+    rows = fill_channel(snapshots).withColumn("in_sample", in_sample).withColumn("as_video", F.explode(roles))
+    as_video, at_least = F.col("as_video"), _HOT_ROWS * _HOT_SAMPLE
+    day = (F.when(~as_video, F.col(name)).alias(name) for name in ("channel", "view_date"))
+    counts = rows.groupBy(*day, F.when(as_video, F.col("video_id")).alias("video_id")).count()
+    kept = materialize(counts.where(F.isnull("video_id") | (F.col("count") >= at_least)))
+    days = normalize_snapshots(kept.withColumn("file_path", F.lit(""))).select("channel", "view_date").distinct()
+    return days, _heaviest(kept.dropna(subset=["video_id"]), at_least)
+
+
 def series_by_video(rows: DataFrame, columns: Sequence[str], hot: Sequence[str], keep_path: bool = False) -> DataFrame:
     """The same rows as ``dedup_snapshots``, laid out for work on each video's whole history.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from viewtide.functions.numbers import exact_percent
 from viewtide.functions.videos import LONG_FORM, classify_video_type
 from viewtide.operators import cohorts, coverage, genres
 from viewtide.operators.gains import period_gains
+from viewtide.operators.series import days_and_hot_videos
 from viewtide.plans.defaults import FIRST_YEAR, REPORT_WINDOW
 from viewtide.session import meanwhile
 from viewtide.sinks.delimited import export_report, report_findings
@@ -23,16 +25,20 @@ def _cohort(spark: SparkSession, data_dir: str, published: Period) -> DataFrame:
     return cohorts.select_cohort(read_table(spark, data_dir, "videos"), published)
 
 
-def _cohort_gains(spark: SparkSession, data_dir: str, published: Period, window: Period) -> DataFrame:
+def _cohort_gains(
+    spark: SparkSession, data_dir: str, published: Period, window: Period, hot: Sequence[str] | None = None
+) -> DataFrame:
     snapshots = read_table(spark, data_dir, "video_snapshots")
-    return cohorts.cohort_gains(_cohort(spark, data_dir, published), snapshots, window)
+    return cohorts.cohort_gains(_cohort(spark, data_dir, published), snapshots, window, hot)
 
 
-def _gains_with_genre(spark: SparkSession, data_dir: str, published: Period, window: Period) -> DataFrame:
+def _gains_with_genre(
+    spark: SparkSession, data_dir: str, published: Period, window: Period, hot: Sequence[str] | None = None
+) -> DataFrame:
     """One row per cohort video with its gain, playlists and genre; computed once, as every report reads it twice."""
     rules = read_table(spark, data_dir, "genre_rules")
     entries = read_table(spark, data_dir, "playlist_entries")
-    gains = genres.add_genre(_cohort_gains(spark, data_dir, published, window), entries, rules)
+    gains = genres.add_genre(_cohort_gains(spark, data_dir, published, window, hot), entries, rules)
     return materialize(gains.withColumn("playlists", F.array_join("playlists", genres.PLAYLIST_SEPARATOR)))
 
 
@@ -50,10 +56,10 @@ def anniversary_report(
     cohort videos that have no snapshots.
     """
     output_dir = output_folder(spark, output_dir, "anniversary_report")
-    days = coverage.channel_days(read_table(spark, data_dir, "video_snapshots"))
+    days, hot = days_and_hot_videos(read_table(spark, data_dir, "video_snapshots"), window)
     thinly_covered = coverage.window_coverage(days, window).where("low_coverage")
     with meanwhile(spark, partial(report_findings, thinly_covered, output_dir, "low_coverage_channels")):
-        gains = _gains_with_genre(spark, data_dir, published, window)
+        gains = _gains_with_genre(spark, data_dir, published, window, hot)
     missing = cohorts.cohort_missing(_cohort(spark, data_dir, published), gains)
     with meanwhile(spark, partial(report_findings, missing, output_dir, "videos_without_snapshots")):
         ranked = cohorts.cohort_ranking(gains)

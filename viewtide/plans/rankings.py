@@ -31,7 +31,9 @@ def _series_on(snapshots: DataFrame, days: Sequence[date], counters: Sequence[st
 
 
 def _growth(snapshots: DataFrame) -> DataFrame:
-    return gains.surge_scores(add_diffs(daily_series(snapshots)), _common_days(snapshots))
+    days, hot = series.days_and_hot_videos(snapshots)
+    history = series.series_by_video(series.normalize_snapshots(snapshots), VIEWS, hot)
+    return gains.surge_scores(add_diffs(history), coverage.common_dates(days))
 
 
 def latest_common_snapshots(spark: SparkSession, data_dir: str, *, days: int = 2) -> DataFrame:
