@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.functions.columns import total
-from viewtide.workspace import arrow_uri
+from viewtide.workspace import arrow_uri, materialize
 
 
 def hold_unreadable(files: DataFrame) -> DataFrame:
@@ -22,6 +21,19 @@ def write_files(files: DataFrame, root: str, overwrite: bool = True) -> int:
     once it is complete, so a retried task or a restarted job never leaves half of one. Without ``overwrite``, a
     file that is already there is left alone.
     """
+    filled = files.select(F.col("file_path").alias("destination"), "content").dropna(subset=["content"])
+    return _writing(filled, root, overwrite).agg(F.count_if("written")).first()[0]
+
+
+def write_and_list(files: DataFrame, root: str, overwrite: bool = True) -> DataFrame:
+    """Like ``write_files``, to each row's ``destination``; return its other columns and whether it was ``written``.
+
+    A row without ``content`` is only listed. So what a job finds out about its files needs no pass of its own.
+    """
+    return materialize(_writing(files, root, overwrite))
+
+
+def _writing(files: DataFrame, root: str, overwrite: bool) -> DataFrame:
     root_uri = arrow_uri(files.sparkSession, root)
 
     def write_batches(batches):
@@ -31,22 +43,26 @@ def write_files(files: DataFrame, root: str, overwrite: bool = True) -> int:
         from pyarrow.fs import FileSystem, FileType
 
         file_system, base = FileSystem.from_uri(root_uri)
-        written = 0
+
+        def write(path, content):
+            if {"", ".", ".."} & set(path.split("/")):
+                raise ValueError(f"{path!r} is not a plain path below the output folder")
+            target = f"{base}/{path}"
+            if not overwrite and file_system.get_file_info(target).type != FileType.NotFound:
+                return False
+            folder = target.rpartition("/")[0]
+            file_system.create_dir(folder)
+            partial = f"{folder}/.{uuid.uuid4().hex}.partial"
+            with file_system.open_output_stream(partial) as stream:
+                stream.write(content.as_buffer())
+            file_system.move(partial, target)
+            return True
+
         for batch in batches:
-            for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
-                if {"", ".", ".."} & set(path.split("/")):
-                    raise ValueError(f"{path!r} is not a plain path below the output folder")
-                target = f"{base}/{path}"
-                if not overwrite and file_system.get_file_info(target).type != FileType.NotFound:
-                    continue
-                folder = target.rpartition("/")[0]
-                file_system.create_dir(folder)
-                partial = f"{folder}/.{uuid.uuid4().hex}.partial"
-                with file_system.open_output_stream(partial) as stream:
-                    stream.write(content.as_buffer())
-                file_system.move(partial, target)
-                written += 1
-        yield pa.record_batch({"written": [written]})
-
-    counts = files.select("file_path", "content").where(F.col("content").isNotNull())
-    return counts.mapInArrow(write_batches, "written bigint").agg(total("written")).first()[0]
+            due = zip(batch["destination"].to_pylist(), batch["content"])
+            written = pa.array([content.is_valid and write(path, content) for path, content in due], pa.bool_())
+            carried = {name: batch[name] for name in batch.schema.names if name not in ("destination", "content")}
+            yield pa.record_batch(carried | {"written": written})
+
+    listed = files.drop("destination", "content").withColumn("written", F.lit(False))
+    return files.mapInArrow(write_batches, listed.schema.toNullable())
