@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import comment, rows, video
+from viewtide.functions import text
 from viewtide.operators.comments import keyword_mentions, select_keywords
 from viewtide.operators.genres import UNCLASSIFIED
 from viewtide.operators.rules import GROUP_SETTING, GROUP_SIZE, apply_rules
@@ -73,3 +74,33 @@ def test_the_first_rule_wins_across_groups(spark, tables, n_rules, group_size):
     with session_setting(spark, GROUP_SETTING, str(group_size)):
         found = rows(videos.video_genres(spark, data_dir), "video_id", "rule_no", "genre")
     assert [row[1:] for row in found] == list(map(first_rule, titles))
+
+
+@pytest.mark.parametrize("ignore_case", [False, True])
+def test_words_that_overlap_or_hold_each_other_are_all_found_in_one_scan(spark, ignore_case):
+    draw, letters = random.Random(3), "aAbiIsk 歌-'#😀😁"
+
+    def word(alphabet, longest):
+        return "".join(draw.choices(alphabet, k=draw.randint(1, longest)))
+
+    patterns = ["|".join(word(letters, 4) + draw.choice(letters) for _ in range(1 + n % 3)) for n in range(300)]
+    patterns += ["é", "İb", "a+b", "ab" * 40, *("a" * n for n in range(1, 70))]
+    draw.shuffle(patterns)
+    patterns += ["", "zz|"]
+    texts = [None, "", "ab" * 5000, "a" * 100, *(word(letters + "éÉİıſ\N{KELVIN SIGN}\n", 30) for _ in range(400))]
+    compiled = [re.compile(pattern, re.IGNORECASE if ignore_case else 0) for pattern in patterns]
+    expected = [[n for n, one in enumerate(compiled) if said is not None and one.search(said)] for said in texts]
+
+    found = spark.createDataFrame(list(enumerate(texts)), "id int, said string").select(
+        "id",
+        F.sort_array(text.mentions("said", patterns, ignore_case)).alias("all"),
+        text.first_mention("said", patterns, ignore_case).alias("first"),
+    )
+    assert [(list(hits), first) for _, hits, first in rows(found)] == [(e, min(e, default=None)) for e in expected]
+
+
+def test_word_lists_need_no_search_of_their_own(spark):
+    patterns = [*(f"w{n}|歌{n}" for n in range(500)), "a+b"]
+    found = spark.range(1).selectExpr("string(id) AS said").select(text.mentions("said", patterns).alias("found"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert (plan.count("regexp_extract_all("), plan.count("rlike("), plan.count("from_json(")) == (1, 1, 0)

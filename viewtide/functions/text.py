@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from viewtide.functions.columns import ColumnOrName, or_default
+from viewtide.functions.lookups import longest_of, lookup
 
 # A token is a longest run of one script: ASCII letters and digits, hiragana, katakana or kanji.
 TOKEN = "[A-Za-z0-9]+|[ぁ-ゖ]+|[ァ-ー]+|[一-鿿]+"
@@ -17,6 +20,12 @@ TOKEN = "[A-Za-z0-9]+|[ぁ-ゖ]+|[ァ-ー]+|[一-鿿]+"
 _WORD_BOUNDARY = r"(?:(?<=[\p{L}\p{N}_])(?![\p{L}\p{N}_])|(?<![\p{L}\p{N}_])(?=[\p{L}\p{N}_]))"
 _SPECIAL = re.compile(r"[\\.^$|?*+()\[\]{}]")
 
+# The letters that a regular expression takes for ASCII ones when it ignores case, and what it takes them for.
+_FOLDED_FROM = ascii_uppercase + "İıſ\N{KELVIN SIGN}"
+_FOLDED_TO = ascii_lowercase + "iisk"
+# Fewer words are found sooner one by one, and longer ones could nest a trie too deeply. Neither changes a result.
+_TRIE_MIN_PATTERNS, _TRIE_MAX_LETTERS = 16, 64
+
 
 def strip(text: ColumnOrName) -> Column:
     """Text without Unicode white space at either end."""
@@ -39,28 +48,59 @@ def script_tokens(text: ColumnOrName) -> Column:
 
 
 def mentions(column: str, patterns: Sequence[str], ignore_case: bool = False) -> Column:
-    """For each of a user's regular expressions, whether it is found in a column's text.
+    """The numbers, from 0, of a user's regular expressions that are found in a column's text; each once, in any order.
 
-    Case, white space and word boundaries follow Unicode.
+    Case, white space and word boundaries follow Unicode. Patterns that only list words, such as ``puppy|kitten``, are
+    all found in one scan of the text, however many there are. Each of the others costs a search. Null matches nothing.
     """
-    return _on_text(column, f"array({', '.join(_searches(patterns, ignore_case))})").cast("array<boolean>")
+    listed, searches = _divide(column, patterns, ignore_case)
+    hits = ", ".join(f"if({search}, {number}, NULL)" for number, search in searches.items())
+    return F.concat(listed, F.array_compact(_on_text(column, f"array({hits})").cast("array<int>")))
 
 
 def first_mention(column: str, patterns: Sequence[str], ignore_case: bool = False) -> Column:
-    """The number, from 0, of the first pattern that ``mentions`` finds; null for none. Later ones are not tried."""
-    cases = (f"WHEN {search} THEN {number}" for number, search in enumerate(_searches(patterns, ignore_case)))
-    return _on_text(column, f"CASE WHEN text IS NULL THEN NULL {' '.join(cases)} END").cast("int")
-
-
-def _searches(patterns: Sequence[str], ignore_case: bool) -> Iterator[str]:
-    """The patterns go into the SQL as bytes, so that no character of theirs needs escaping."""
-    for pattern in patterns:
-        if not ignore_case and not _SPECIAL.search(pattern):
-            yield f"contains(text, string(X'{pattern.encode().hex()}'))"
-            continue
-        spelled_out = re.sub(r"\\.", lambda escape: _WORD_BOUNDARY if escape[0] == r"\b" else escape[0], pattern)
-        with_flags = f"(?dU{'i' if ignore_case else ''}){spelled_out}"
-        yield f"rlike(text, string(X'{with_flags.encode().hex()}'))"
+    """The lowest of the ``mentions``; null for none. No search is made after one that succeeds."""
+    listed, searches = _divide(column, patterns, ignore_case)
+    cases = " ".join(f"WHEN {search} THEN {number}" for number, search in searches.items())
+    return F.least(F.array_min(listed), _on_text(column, f"CASE WHEN text IS NULL THEN NULL {cases} END").cast("int"))
+
+
+def _divide(column: str, patterns: Sequence[str], ignore_case: bool) -> tuple[Column, dict[int, str]]:
+    """The numbers of the word lists that a text mentions, and by number the SQL that searches for each other pattern."""
+    lists = {number: words for number, pattern in enumerate(patterns) if (words := _listed_words(pattern, ignore_case))}
+    if len(lists) < _TRIE_MIN_PATTERNS:
+        lists = {}
+    text = F.translate(column, _FOLDED_FROM, _FOLDED_TO) if ignore_case else F.col(column)
+    searches = {number: _search(pattern, ignore_case) for number, pattern in enumerate(patterns) if number not in lists}
+    return _lists_in(text, lists) if lists else F.array().cast("array<int>"), searches
+
+
+def _listed_words(pattern: str, ignore_case: bool) -> list[str]:
+    """The words between the bars of a pattern, if it has nothing else; to ignore case, only ASCII may have any."""
+    words = (pattern.lower() if ignore_case else pattern).split("|")
+    can_fold = not ignore_case or all(letter.isascii() or letter.lower() == letter.upper() for letter in pattern)
+    are_plain = all(0 < len(word) <= _TRIE_MAX_LETTERS and not _SPECIAL.search(word) for word in words)
+    return words if can_fold and are_plain else []
+
+
+def _lists_in(text: Column, lists: Mapping[int, Sequence[str]]) -> Column:
+    """A trie gives the longest word that starts at each place. Every other word that starts there is a prefix of it."""
+    holding = defaultdict(list)
+    for number, words in lists.items():
+        for word in words:
+            holding[word].append(number)
+    implied = {word: [n for end in range(len(word)) for n in holding.get(word[: end + 1], ())] for word in holding}
+    longest = F.array_distinct(F.regexp_extract_all(or_default(text, ""), F.lit(f"(?=({longest_of(holding)}))"), 1))
+    return F.array_distinct(F.flatten(F.transform(longest, lambda word: lookup(implied, word, "array<int>"))))
+
+
+def _search(pattern: str, ignore_case: bool) -> str:
+    """The pattern goes into the SQL as bytes, so that no character of it needs escaping."""
+    if not ignore_case and not _SPECIAL.search(pattern):
+        return f"contains(text, string(X'{pattern.encode().hex()}'))"
+    spelled_out = re.sub(r"\\.", lambda escape: _WORD_BOUNDARY if escape[0] == r"\b" else escape[0], pattern)
+    with_flags = f"(?dU{'i' if ignore_case else ''}){spelled_out}"
+    return f"rlike(text, string(X'{with_flags.encode().hex()}'))"
 
 
 def _on_text(column: str, sql: str) -> Column:
