@@ -66,7 +66,7 @@ def first_mention(column: str, patterns: Sequence[str], ignore_case: bool = Fals
 
 
 def _divide(column: str, patterns: Sequence[str], ignore_case: bool) -> tuple[Column, dict[int, str]]:
-    """The numbers of the word lists that a text mentions, and by number the SQL that searches for each other pattern."""
+    """The numbers of the word lists that a text mentions, and by number the SQL search for each other pattern."""
     lists = {number: words for number, pattern in enumerate(patterns) if (words := _listed_words(pattern, ignore_case))}
     if len(lists) < _TRIE_MIN_PATTERNS:
         lists = {}
