@@ -51,6 +51,17 @@ def test_a_bad_element_leaves_its_neighbours_whole(bad):
     assert (first, last) == (b'{"n": [1]}', b'{"n": [{}, {}]}')
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 7, 2**20])
+@pytest.mark.parametrize("indent", [None, 2])
+def test_any_lost_or_doubled_quote_costs_only_its_element(indent, chunk_bytes):
+    entry = json.dumps({"title": 'a "b", [c]', "subtitles": [{"name": "d"}], "time": "e"}, indent=indent).encode()
+    quotes = [place for place, byte in enumerate(entry) if byte == ord('"')]
+    for bad in (entry[:place] + instead + entry[place + 1 :] for place in quotes for instead in (b"", b'""')):
+        with patch.object(records, "_CHUNK_BYTES", chunk_bytes):
+            found = split(b"[" + b",".join([entry, bad, entry, entry]) + b"]")
+        assert found == [entry, bad, entry, entry]
+
+
 @pytest.mark.parametrize(
     ("content", "found"),
     [
@@ -93,6 +104,19 @@ def test_cells_come_back_unchanged(lines):
     assert list(found) == [{"first": a, "second": b} for b, a in lines]
 
 
+@pytest.mark.parametrize("later", [[], ["plain"], ["plain"] * 3, ["plain", "two\nlines", 'a "b"', "plain"]])
+def test_a_quote_that_is_left_open_costs_only_its_record(later):
+    content = as_csv(["A", "B"]) + 'me,"left open\r\n' + as_csv(*(["you", text] for text in later))
+    found = records.named_cells(io.BytesIO(content.encode()), {"B": "text"}, ["B"])
+    assert list(found) == [{"fault": "malformed"}, *({"text": text} for text in later)]
+
+
+def test_a_file_full_of_stray_quotes_is_read_to_its_end():
+    file = io.BytesIO(b"A,B\n" + b'x","y\n' * 100_000 + b"you,kept")
+    assert list(records.named_cells(file, {"B": "text"}, ["B"]))[99_999:] == [{"fault": "malformed"}, {"text": "kept"}]
+    assert split(b'[{"a":"' + b'\\"' * 200_000 + b'},{"n":1}]')[1:] == [b'{"n":1}']
+
+
 @pytest.fixture
 def exported_comments(tmp_path):
     header, long = ["Channel ID", "Video ID", "Comment Text"], "x " * 100_000

@@ -7,14 +7,17 @@ import io
 import re
 import sys
 from collections.abc import Collection, Iterator, Mapping
+from itertools import chain
 from typing import BinaryIO
 
 Record = dict[str, object]
 
 _CHUNK_BYTES = 2**20
 _ARRAY_START = re.compile(rb"(?:\xef\xbb\xbf)?\s*\[")
-# Everything up to the next bracket or comma outside of strings. A string that is left open ends with its line.
-_TO_NEXT_MARK = re.compile(rb'(?:[^"\[\]{},]++|"(?:[^"\\\n]++|\\.)*+"?)*+([\[\]{},]|\Z)')
+# A string ends at a quote before punctuation, or else with its line. Any other quote shows that it was never closed.
+_STRING = rb'"(?:[^"\\\n]++|\\.)*+(?:"(?=\s*+(?:[,:\]}]|\Z))|(?!"))'
+# Everything up to the next bracket or comma outside of strings. A quote that starts no string is an ordinary byte.
+_TO_NEXT_MARK = re.compile(rb'(?:[^"\\\[\]{},]++|' + _STRING + rb'|"|\\["\\]?)*+([\[\]{},]|\Z)')
 _OPENING = {b"]": b"[", b"}": b"{"}
 _NOT_UTF8 = re.compile("[\udc80-\udcff]")
 
@@ -83,11 +86,27 @@ def _marked_pieces(file: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
 
 
 def _csv_records(lines: Iterator[str]) -> Iterator[list[str] | None]:
-    """The cells of each record that is not an empty line; None where its quotes are out of place."""
-    reader = csv.reader(lines, strict=True)
+    """The cells of each record that is not an empty line; None where its quotes are out of place.
+
+    The lines that a quote left open has swallowed are read once more, each as a record. Only the last of them, where
+    the fault showed, can begin a longer one, so the time stays in proportion to the file.
+    """
+    taken, again = [], []
+
+    def take(line: str) -> str:
+        taken.append(line)
+        return line
+
     while True:
         try:
-            yield from filter(None, reader)
+            for cells in csv.reader(map(take, chain(again, lines)), strict=True):
+                taken.clear()
+                if cells:
+                    yield cells
             return
         except csv.Error:
             yield None
+            for line in taken[1:-1]:
+                yield from _csv_records(iter([line]))
+            again = taken[1:][-1:]
+            taken.clear()
