@@ -3,15 +3,18 @@ import os
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.builders import awkward_texts, corpus_folder, prose, rows_by_task, texts, unpacked
-from viewtide.llm import queries
+from viewtide.llm import packing, queries
 from viewtide.llm.packing import fill_batches, optimal_boundaries, pack_batches, plan_batches
 from viewtide.llm.tokenizer import FOLDER_VARIABLE, SPLIT_PATTERN, Tokenizer
+from viewtide.session import session_setting
+from viewtide.tasks import map_batches, whole_groups
 
 # A vocabulary made up for the tests, in which every byte is its own token.
 BYTES = Tokenizer(b"\n".join(b"%s %d" % (base64.b64encode(bytes([byte])), byte) for byte in range(256)))
@@ -90,6 +93,32 @@ def test_the_copies_of_a_much_repeated_row_are_all_filled_in(spark):
     assert unpacked(batches) == {(7, tuple(b"again")): 5000}
 
 
+def test_python_is_passed_a_bounded_number_of_sequences_however_large_the_batches(spark, monkeypatch):
+    def watched(rows, transform, schema):
+        def small(batch):
+            if batch.nbytes > 7 * 300:
+                raise MemoryError(f"{batch.nbytes} bytes at once")
+            return batch
+
+        return map_batches(rows, lambda batches: transform(map(small, batches)), schema)
+
+    monkeypatch.setattr(packing, "map_batches", watched)
+    corpus = [(n, f"{n:0100d}") for n in range(300)]
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        batches = pack_batches(texts(spark, corpus), BYTES, max_length=100, token_budget=5000)
+        assert [len(batch.doc_ids) for batch in batches.collect()] == [50] * 6
+        assert unpacked(batches) == Counter((n, tuple(text.encode())) for n, text in corpus)
+
+
+@given(st.lists(st.integers(0, 5)).map(sorted), st.lists(st.integers(0, 20)).map(sorted))
+def test_groups_are_put_together_wherever_they_were_cut(keys, cuts):
+    pieces = [keys[start:end] for start, end in zip([0, *cuts], [*cuts, None])]
+    batches = (pa.record_batch({"key": pa.array(piece, pa.int64())}) for piece in pieces)
+    found = [batch["key"].to_pylist() for batch in whole_groups(batches, "key")]
+    assert sum(found, []) == keys
+    assert sum(len(set(batch)) for batch in found) == len(set(keys))
+
+
 @pytest.fixture(scope="module")
 def at_once():
     if FOLDER_VARIABLE not in os.environ:

@@ -16,9 +16,8 @@ from viewtide.llm.support.offsets import shuffled_offsets
 from viewtide.llm.support.tasks import bytes_of, slices_by_size
 from viewtide.llm.support.text import document_key
 from viewtide.llm.tokenizer import Tokenizer
-from viewtide.operators.ranking import ordered_list
 from viewtide.session import session_setting
-from viewtide.tasks import Columns, map_batches
+from viewtide.tasks import Columns, group_offsets, map_batches, whole_groups
 from viewtide.workspace import scratch_table
 
 _BATCH = ("batch_id", "bucket", "padded_length")
@@ -100,27 +99,28 @@ def _fill(encoded: DataFrame, plan: DataFrame, tokenizer: Tokenizer, pad_id: int
     once = encoded.select(key, "ids").dropDuplicates(["key"])
     placed = join_to_copies(places, once, "key", much_repeated=places.where(F.col("copy_no") >= RUN_COPIES))
     ids = F.substr("ids", (F.col("token_start") * width + 1).cast("int"), (F.col("n_tokens") * width).cast("int"))
-    sequence = F.struct("doc_id", "copy_no", "token_start", "n_tokens", ids.alias("ids")).alias("sequence")
-    dealt = placed.select(*_BATCH, "slot", sequence).repartition("batch_id")
-    batches = dealt.groupBy(*_BATCH).agg(ordered_list("sequence", "slot").alias("sequences"))
-    lists = (F.col("sequences")[field].alias(name) for name, field in _LISTS.items())
+    dealt = placed.select(*_BATCH, "slot", *_LISTS.values(), ids.alias("ids")).repartition("batch_id")
+    # Spark passes thousands of rows to Python at once, outside the heap. So a row is one sequence and not a whole
+    # batch, and the hash keeps the buckets of long sequences from arriving together.
+    in_order = dealt.sortWithinPartitions(F.xxhash64("batch_id"), "batch_id", "slot")
+    lists = dealt.select(*_BATCH, *(F.array(field).alias(name) for name, field in _LISTS.items()))
     pad = partial(_padded, id_type=tokenizer.id_type, pad_id=tokenizer.size if pad_id is None else pad_id)
-    packed = batches.select(*_BATCH, *lists, "sequences.ids")
-    return map_batches(packed, pad, f"{packed.drop('ids').schema.toNullable().toDDL()}, input_ids array<array<int>>")
-
-
-def _padded(batches: Iterator[pa.RecordBatch], id_type: np.dtype, pad_id: int) -> Iterator[Columns]:
-    for batch in batches:
-        sizes = batch["ids"].value_lengths().to_numpy() * batch["padded_length"].to_numpy()
-        for part in (batch[rows] for rows in slices_by_size(sizes, _TOKENS_AT_ONCE)):
-            n_sequences, lengths = part["ids"].value_lengths().to_numpy(), part["lengths"].flatten().to_numpy()
-            widths = part["padded_length"].to_numpy().repeat(n_sequences)
-            is_token = np.tile([True, False], len(widths)).repeat(np.column_stack([lengths, widths - lengths]).ravel())
-            ids = np.full(len(is_token), pad_id, np.int32)
-            ids[is_token] = bytes_of(part["ids"].flatten())[0].view(id_type)
-            sequences = pa.ListArray.from_arrays(np.r_[0, widths.cumsum()], ids)
-            input_ids = pa.ListArray.from_arrays(np.r_[0, n_sequences.cumsum()], sequences)
-            yield dict(zip(part.column_names, part.columns), input_ids=input_ids)
+    return map_batches(in_order, pad, f"{lists.schema.toNullable().toDDL()}, input_ids array<array<int>>")
+
+
+def _padded(sequences: Iterator[pa.RecordBatch], id_type: np.dtype, pad_id: int) -> Iterator[Columns]:
+    """The padded batches of sequences that come batch by batch, in slot order."""
+    parts = (some[rows] for some in sequences for rows in slices_by_size(some["padded_length"], _TOKENS_AT_ONCE))
+    for part in whole_groups(parts, "batch_id"):
+        offsets = group_offsets(part["batch_id"])
+        widths, lengths = part["padded_length"].to_numpy(), part["n_tokens"].to_numpy()
+        is_token = np.tile([True, False], len(widths)).repeat(np.column_stack([lengths, widths - lengths]).ravel())
+        ids = np.full(len(is_token), pad_id, np.int32)
+        ids[is_token] = bytes_of(part["ids"])[0].view(id_type)
+        slots = {name: part[field] for name, field in _LISTS.items()}
+        slots["input_ids"] = pa.ListArray.from_arrays(np.r_[0, widths.cumsum()], ids)
+        lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in slots.items()}
+        yield {name: part[name].take(offsets[:-1]) for name in _BATCH} | lists
 
 
 def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
