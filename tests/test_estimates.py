@@ -11,7 +11,9 @@ import pytest
 
 from tests.builders import comment, play, rows, snapshot, utc, video
 from tests.compare import run_sql, tuples
+from viewtide.models.forecast import _cases
 from viewtide.models.themes import channel_themes
+from viewtide.operators.series import diff_with_gap
 from viewtide.plans import comments, comments_sql, rankings, trends, trends_sql, videos, viewers
 
 
@@ -145,3 +147,24 @@ def test_every_recurring_word_gets_a_theme_however_small_the_model(spark):
     themes = channel_themes(words, themes=2, shown_words=999, hash_slots=16).collect()
     assert {word for row in themes if row.theme_id in (0, 1) for word in row.words} == {word for *_, word in uses}
     assert sum(row.share for row in themes) == pytest.approx(2)
+
+
+@pytest.mark.parametrize(("horizon", "lookback_days"), [(7, 28), (3, 5)])
+def test_forecast_cases_have_exact_medians_without_copying_the_series(spark, horizon, lookback_days):
+    draw, last = random.Random(1), date(2026, 8, 21)
+    views = {day: draw.randrange(1000) for day in range(-70, horizon + 1) if draw.random() < 0.8}
+    days = list(views)
+    rates = {day: (views[day] - views[before]) / (day - before) for before, day in zip(days, days[1:])}
+
+    def case(cutoff):
+        spans = (min(span, lookback_days) for span in (3, 7, lookback_days))
+        recent = ([rate for day, rate in rates.items() if 0 <= cutoff - day < span] for span in spans)
+        gain = views[cutoff + horizon] - views[cutoff] if cutoff + horizon in views else None
+        medians = (statistics.median(some) if some else None for some in recent)
+        return "v", "ch", last + timedelta(cutoff), views[cutoff], gain, *medians
+
+    counted = [("v", "ch", last + timedelta(day), count) for day, count in views.items()]
+    series = spark.createDataFrame(counted, "video_id string, channel string, view_date date, view_count bigint")
+    cases = _cases(diff_with_gap(series), last, horizon, lookback_days).dropna(subset=["views_at_cutoff"])
+    assert rows(cases) == [case(day) for day in days if day <= 0 and day % horizon == 0]
+    assert "Generate" not in cases._jdf.queryExecution().executedPlan().toString()

@@ -22,20 +22,35 @@ def _log_gain(gain: Column) -> Column:
     return F.log1p(F.greatest(gain, F.lit(0.0)))
 
 
+def _over_days(aggregate: str, first: int, last: int) -> Column:
+    """An aggregate over a video's rows from ``first`` to ``last`` days later. Only SQL takes a range of dates."""
+    frame = f"RANGE BETWEEN {first} FOLLOWING AND {last} FOLLOWING"
+    return F.expr(f"{aggregate} OVER (PARTITION BY {', '.join(VIDEO)} ORDER BY view_date {frame})")
+
+
+def _median(ascending: str) -> Column:
+    """The median of a sorted array; null if it is empty."""
+    size = F.size(ascending)
+    return (F.get(ascending, F.shiftright(size - 1, 1)) + F.get(ascending, F.shiftright(size, 1))) / 2
+
+
 def _cases(diffs: DataFrame, last_cutoff: date, horizon: int, lookback_days: int) -> DataFrame:
-    """Per video and ``cutoff``, one every ``horizon`` days: its views then, its daily rates, and its later gain."""
-    lead = F.datediff(F.lit(last_cutoff), "view_date")
-    latest, earliest = F.floor((lead - lookback_days) / horizon) + 1, F.floor(lead / horizon) + 1
-    rows = diffs.withColumn("steps_back", F.explode(F.sequence(F.greatest(latest, F.lit(0)), earliest)))
-    rows = rows.withColumn("cutoff", F.date_sub(F.lit(last_cutoff), (F.col("steps_back") * horizon).cast("int")))
-    days_ago, rate = F.datediff("cutoff", "view_date"), F.col("view_diff") / F.col("diff_days")
-    views, later_views = (F.max(F.when(days_ago == ago, F.col("view_count"))) for ago in (0, -horizon))
-    spans = {"latest_rate": 3, "week_rate": 7, "long_rate": lookback_days}
-    return rows.groupBy(*VIDEO, "cutoff").agg(
-        views.alias("views_at_cutoff"),
-        (later_views - views).alias("actual_gain"),
-        *(F.median(F.when(days_ago.between(0, days - 1), rate)).alias(name) for name, days in spans.items()),
+    """Per video and ``cutoff``, one every ``horizon`` days: its views then, its daily rates, and its later gain.
+
+    The row of a cut-off looks along the sorted series, so no row is copied for the cut-offs that it bears on.
+    """
+    spans = {"latest_rate": min(3, lookback_days), "week_rate": min(7, lookback_days), "long_rate": lookback_days}
+    rows = diffs.withColumn("rate", F.col("view_diff") / F.col("diff_days")).select(
+        *VIDEO,
+        F.col("view_date").alias("cutoff"),
+        F.col("view_count").alias("views_at_cutoff"),
+        _over_days("max(view_count)", horizon, horizon).alias("later_views"),
+        *(_over_days("collect_list(rate)", 1 - days, 0).alias(name) for name, days in spans.items()),
     )
+    lead = F.datediff(F.lit(last_cutoff), "cutoff")
+    cases = rows.where((lead >= 0) & (lead % horizon == 0)).withColumns({name: F.sort_array(name) for name in spans})
+    gain = (F.col("later_views") - F.col("views_at_cutoff")).alias("actual_gain")
+    return cases.select(*VIDEO, "cutoff", "views_at_cutoff", gain, *(_median(name).alias(name) for name in spans))
 
 
 def _features(horizon: int) -> list[Column]:
