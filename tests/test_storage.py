@@ -8,6 +8,7 @@ from pyspark.errors import PythonException
 
 from tests.builders import SEVEN, exported, read_tree, rows, write_tree
 from viewtide.plans.rankings import day_top_twenty
+from viewtide.sinks import delimited
 from viewtide.sinks.delimited import export_report, report_findings, write_csv_partitions
 from viewtide.sinks.files import write_files
 from viewtide.sinks.layers import LayeredTable, latest_update
@@ -35,6 +36,33 @@ def test_any_text_survives_csv(spark, out):
     assert rows(read_csv(spark, out, "text string, nothing string, again string, channel string")) == rows(frame)
 
 
+def test_new_nested_partitions_are_written_by_tasks_as_spark_would_write_them(spark, tmp_path, monkeypatch):
+    texts = ["".join(letters) for size in range(3) for letters in itertools.product('a ,"\\\r\n#', repeat=size)]
+    names = [None, "", "歌 🎈", "".join(map(chr, range(1, 64))), "".join(map(chr, range(64, 128)))]
+    records = [(text, n, text, str(n % 2), names[n % 5]) for n, text in enumerate([*texts, None, "歌🎈"])]
+    schema, keys = "text string, n int, again string, day string, channel string", ["day", "channel"]
+    frame = spark.createDataFrame(records, schema)
+    frame.write.options(**delimited.CSV).partitionBy(*keys).csv(str(tmp_path / "spark"))
+    monkeypatch.setattr(delimited, "replace_partitions", None)
+    write_csv_partitions(frame, str(tmp_path / "tasks"), keys, rebuilt=frame)
+
+    def lines(root):
+        return {(Path(name).parent, line) for name, text in read_tree(root).items() for line in text.split("\n")}
+
+    assert lines(tmp_path / "tasks") == lines(tmp_path / "spark")
+    assert sorted(path.name for path in (tmp_path / "tasks").iterdir()) == ["day=0", "day=1"]
+    assert rows(read_csv(spark, str(tmp_path / "tasks"), schema).drop("channel")) == rows(frame.drop("channel"))
+
+
+def test_a_large_new_partition_gets_several_files_and_a_rerun_replaces_them_all(spark, out, monkeypatch):
+    monkeypatch.setattr(delimited, "RECORDS_PER_FILE", 100)
+    for n_rows, n_files in ((450, 5), (3, 1)):
+        frame = spark.range(n_rows).selectExpr("id", "'1' AS day", "'a:b' AS channel")
+        write_csv_partitions(frame, out, ["day", "channel"], rebuilt=frame)
+        assert len(read_tree(out)) == n_files
+        assert rows(read_csv(spark, out, "id bigint, day string, channel string")) == rows(frame)
+
+
 def test_exports_never_replace_each_other_and_can_carry_a_bom(spark, out):
     paths = {export_report(spark.range(1), out, bom=True) for _ in range(2)}
     assert [exported(path) for path in paths] == [[["\N{BYTE ORDER MARK}id"], ["0"]]] * 2
