@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import rows, snapshot
 from viewtide.operators import series
 from viewtide.operators.sizing import ROWS_SETTING
-from viewtide.plans import rankings
+from viewtide.plans import rankings, trends
 from viewtide.session import session_setting
 from viewtide.sources.tables import read_table
 
@@ -59,3 +59,8 @@ def test_the_rows_that_one_task_sorts_do_not_grow_with_the_history(spark, tables
 
 def test_daily_leaders_are_sized_by_rows(spark, histories):
     assert_sized_by_rows(spark, rankings.daily_leaders, histories)
+
+
+def test_gain_quantiles_are_sized_by_rows(spark, tables):
+    """Every month fits into a sketch, which is then exact."""
+    assert_sized_by_rows(spark, trends.approx_gain_quantiles, tables(video_snapshots=daily_counts(40, n_days=350)))
