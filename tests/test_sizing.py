@@ -64,3 +64,7 @@ def test_daily_leaders_are_sized_by_rows(spark, histories):
 def test_gain_quantiles_are_sized_by_rows(spark, tables):
     """Every month fits into a sketch, which is then exact."""
     assert_sized_by_rows(spark, trends.approx_gain_quantiles, tables(video_snapshots=daily_counts(40, n_days=350)))
+
+
+def test_anomalies_are_sized_by_rows(spark, histories):
+    assert_sized_by_rows(spark, trends.diff_anomalies, histories)
