@@ -68,3 +68,7 @@ def test_gain_quantiles_are_sized_by_rows(spark, tables):
 
 def test_anomalies_are_sized_by_rows(spark, histories):
     assert_sized_by_rows(spark, trends.diff_anomalies, histories)
+
+
+def test_interpolation_is_sized_by_rows(spark, histories):
+    assert_sized_by_rows(spark, trends.interpolated_daily_views, histories)
