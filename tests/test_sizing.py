@@ -72,3 +72,7 @@ def test_anomalies_are_sized_by_rows(spark, histories):
 
 def test_interpolation_is_sized_by_rows(spark, histories):
     assert_sized_by_rows(spark, trends.interpolated_daily_views, histories)
+
+
+def test_milestones_are_sized_by_rows(spark, histories):
+    assert_sized_by_rows(spark, trends.view_milestones, histories)
