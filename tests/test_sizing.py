@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import rows, snapshot
 from viewtide.operators import series
 from viewtide.operators.sizing import ROWS_SETTING
-from viewtide.plans import rankings, trends
+from viewtide.plans import history, rankings, trends
 from viewtide.session import session_setting
 from viewtide.sources.tables import read_table
 
@@ -76,3 +76,7 @@ def test_interpolation_is_sized_by_rows(spark, histories):
 
 def test_milestones_are_sized_by_rows(spark, histories):
     assert_sized_by_rows(spark, trends.view_milestones, histories)
+
+
+def test_retention_sizes_the_series_the_months_and_the_periods_by_rows(spark, histories):
+    assert_sized_by_rows(spark, history.snapshot_retention, histories, stages=8)

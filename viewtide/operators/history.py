@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from viewtide.functions.columns import or_default
 from viewtide.functions.dates import compact_day, parse_day
 from viewtide.operators.series import SERIES_KEY, VIDEO, by_day
+from viewtide.operators.sizing import spread
 
 MONTH_KEY = ("channel", "video_id", "period_start")
 
@@ -172,6 +173,7 @@ def retained_periods(detail: DataFrame, monthly: DataFrame) -> DataFrame:
     periods = days.union(monthly.withColumn("grain", F.lit("month")).select(days.columns))
     first, last = F.element_at("anchors", 1), F.element_at("anchors", -1)
     ends = periods.withColumns({"first_day": first.view_date, "opening": first.view_count, "closing": last.view_count})
+    ends = spread(ends.drop("anchors"), VIDEO, periods.count())
     step = F.col("opening") - F.lag("closing").over(Window.partitionBy(*VIDEO).orderBy("first_day"))
     gain = (F.col("inner_gain") + or_default(step, 0)).alias("view_gain")
     return ends.select("channel", "video_id", "grain", "period_start", "observations", "view_count", gain)

@@ -15,6 +15,7 @@ from viewtide.functions.dates import Period
 from viewtide.functions.paths import BUCKET, path_below
 from viewtide.operators import archive, collection, history, quality, sync
 from viewtide.operators.series import SERIES_KEY, daily_series, dated_in, diff_with_gap, fill_channel, on_days
+from viewtide.operators.sizing import shuffles_for
 from viewtide.schemas import COUNTERS, SYNCED_SCHEMA, SYNCED_TABLE, VIEWS
 from viewtide.sinks.delimited import report_findings
 from viewtide.sinks.layers import LayeredTable, latest_update
@@ -218,8 +219,9 @@ def _retain(
     neighbours = {other for day in corrected for other in _around_in_month(day) if other < first_kept}
     series = materialize(_merged_series(detail.read(touched), on_days(snapshots, {*days, *neighbours}), VIEWS))
     months = {day.replace(day=1) for day in {*touched, *neighbours} if day < first_kept}
-    monthly.rewrite(history.fold_into_months(monthly.read(months), series.where(is_expired)), months)
-    detail.rewrite(series.where(~is_expired), touched)
+    with shuffles_for(series.sparkSession, series.count()):
+        monthly.rewrite(history.fold_into_months(monthly.read(months), series.where(is_expired)), months)
+        detail.rewrite(series.where(~is_expired), touched)
 
 
 def _around_in_month(day: date) -> list[date]:
