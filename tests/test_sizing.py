@@ -80,3 +80,7 @@ def test_milestones_are_sized_by_rows(spark, histories):
 
 def test_retention_sizes_the_series_the_months_and_the_periods_by_rows(spark, histories):
     assert_sized_by_rows(spark, history.snapshot_retention, histories, stages=8)
+
+
+def test_surge_scores_are_sized_by_rows(spark, histories):
+    assert_sized_by_rows(spark, rankings.surge_scores, histories)
