@@ -5,6 +5,7 @@ from datetime import date
 from tests.builders import SIX, daily_run, document, file_name, page, read_tree, registered, reported, rows, stored
 from viewtide.plans import archive, collection, daily, migration, rankings
 from viewtide.session import session_setting
+from viewtide.sinks import delimited
 
 FIRST, SECOND, RETRY = "2026-09-18 16:00", "2026-09-19 16:00", "2026-09-20 01:00"
 
@@ -65,3 +66,12 @@ def test_the_archive_jobs_read_a_collection_that_was_written_in_parts(spark, tab
     assert rows(arrivals, "root", "arrived", "size_kb") == [("flat", True, 0.2), ("primary", True, 0.2)]
     assert rows(migration.migrate_snapshots(spark, out, out, apply=True), "status") == [("converted",)] * 2
     assert rows(migration.load_reconciliation(spark, out)) == [(channel, "2026-09", 1, 2, 1, 2, 0)]
+
+
+def test_new_days_join_an_archive_without_a_commit_for_every_channel(spark, tables, out, monkeypatch):
+    monkeypatch.setattr(delimited, "replace_partitions", None)
+    files = [stored("primary", day, "videoId,viewCount\na,4\n") for day in ("20260918", "20260920")]
+    pages = [*daily_run("ch", FIRST, a=10), *daily_run("ch", SECOND)]
+    data_dir = tables(channels=registered("ch"), snapshot_files=files, api_responses=pages)
+    history = daily.collect_and_extend_archive(spark, data_dir, out)
+    assert rows(history) == [("ch", "a", date(2026, 9, 18), 4, None), ("ch", "a", date(2026, 9, 19), 10, 6)]
