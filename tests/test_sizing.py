@@ -2,16 +2,18 @@
 
 import uuid
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import rows, snapshot
+from tests.builders import comment, rows, snapshot, video, write_tree
 from viewtide.operators import series
 from viewtide.operators.sizing import ROWS_SETTING
-from viewtide.plans import history, rankings, trends
+from viewtide.plans import comments, history, rankings, trends
 from viewtide.session import session_setting
-from viewtide.sources.tables import read_table
+from viewtide.sources.exports import COMMENT_HEADER, REQUIRED_COMMENT_HEADER
+from viewtide.sources.tables import COMMENT_EXPORTS, read_table
 
 ROWS_PER_TASK = 1000
 FIRST_DAY = date(2026, 6, 20)
@@ -84,3 +86,17 @@ def test_retention_sizes_the_series_the_months_and_the_periods_by_rows(spark, hi
 
 def test_surge_scores_are_sized_by_rows(spark, histories):
     assert_sized_by_rows(spark, rankings.surge_scores, histories)
+
+
+@pytest.fixture
+def discussions(tables):
+    """Two thousand comments, as a table and as an export."""
+    said = [comment(f"v{n % 30}", f"topic{n % 3} word{n % 41} great", f"c{n}", author=f"a{n % 7}") for n in range(2000)]
+    data_dir = tables(video_comments=said, videos=[video(f"v{n}", f"ch{n % 3}") for n in range(30)])
+    records = [[row[COMMENT_HEADER[name]] for name in REQUIRED_COMMENT_HEADER] for row in said]
+    content = "".join(",".join(record) + "\n" for record in [REQUIRED_COMMENT_HEADER, *records])
+    return write_tree(Path(data_dir), {f"{COMMENT_EXPORTS}/comments.csv": content})
+
+
+def test_the_word_clouds_of_viewers_are_sized_by_words(spark, discussions):
+    assert_sized_by_rows(spark, comments.comment_export_word_clouds, discussions, stages=3)
