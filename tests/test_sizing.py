@@ -100,3 +100,7 @@ def discussions(tables):
 
 def test_the_word_clouds_of_viewers_are_sized_by_words(spark, discussions):
     assert_sized_by_rows(spark, comments.comment_export_word_clouds, discussions, stages=3)
+
+
+def test_monthly_gains_are_sized_by_rows(spark, histories):
+    assert_sized_by_rows(spark, trends.monthly_gains, histories)

@@ -93,8 +93,9 @@ def diff_anomalies(spark: SparkSession, data_dir: str, *, max_gap_days: int = 2)
 def monthly_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every video's view, like and comment gains in its channel's last complete month."""
     snapshots = _snapshots(spark, data_dir)
-    months = gains.last_complete_month(coverage.latest_days(snapshots)).withColumn("first_day", F.col("month_start"))
-    return gains.monthly_gains(series.diffs_since_channel_start(snapshots, months, COUNTERS))
+    latest, hot = coverage.latest_days_and_hot_videos(snapshots)
+    months = gains.last_complete_month(latest).withColumn("first_day", F.col("month_start"))
+    return gains.monthly_gains(series.diffs_since_channel_start(snapshots, months, COUNTERS, hot))
 
 
 def period_gains(spark: SparkSession, data_dir: str, *, window: Period = REPORT_WINDOW) -> DataFrame:
@@ -105,8 +106,9 @@ def period_gains(spark: SparkSession, data_dir: str, *, window: Period = REPORT_
 def recent_gains(spark: SparkSession, data_dir: str, *, days: int = 3) -> DataFrame:
     """Every video's daily gains over its channel's last days, with the change from one gain to the next."""
     snapshots = _snapshots(spark, data_dir)
-    starts = coverage.latest_days(snapshots).withColumn("first_day", F.date_sub("latest_date", days - 1))
-    recent = gains.recent_gains(series.diffs_since_channel_start(snapshots, starts), days)
+    latest, hot = coverage.latest_days_and_hot_videos(snapshots)
+    starts = latest.withColumn("first_day", F.date_sub("latest_date", days - 1))
+    recent = gains.recent_gains(series.diffs_since_channel_start(snapshots, starts, hot=hot), days)
     return recent.drop("latest_date", "first_day")
 
 
