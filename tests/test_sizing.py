@@ -104,3 +104,7 @@ def test_the_word_clouds_of_viewers_are_sized_by_words(spark, discussions):
 
 def test_monthly_gains_are_sized_by_rows(spark, histories):
     assert_sized_by_rows(spark, trends.monthly_gains, histories)
+
+
+def test_recent_gains_are_sized_by_rows(spark, histories):
+    assert_sized_by_rows(spark, trends.recent_gains, histories)
