@@ -108,3 +108,13 @@ def test_monthly_gains_are_sized_by_rows(spark, histories):
 
 def test_recent_gains_are_sized_by_rows(spark, histories):
     assert_sized_by_rows(spark, trends.recent_gains, histories)
+
+
+def test_the_noun_analysis_is_sized_by_characters_and_streams_its_steps(spark, tables):
+    said = [comment("v", f"ミラが歌を{n}回", str(n)) for n in range(600)]
+    data_dir = tables(video_comments=said)
+    assert_sized_by_rows(spark, comments.comment_nouns, data_dir)
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        nouns = comments.comment_nouns(spark, data_dir)
+        assert rows(nouns) == sorted(("v", str(n), ("ミラ", "歌", str(n), "回")) for n in range(600))
+    assert "collect_list" not in nouns._jdf.queryExecution().executedPlan().toString()
