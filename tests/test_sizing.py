@@ -118,3 +118,11 @@ def test_the_noun_analysis_is_sized_by_characters_and_streams_its_steps(spark, t
         nouns = comments.comment_nouns(spark, data_dir)
         assert rows(nouns) == sorted(("v", str(n), ("ミラ", "歌", str(n), "回")) for n in range(600))
     assert "collect_list" not in nouns._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_words_of_channels_are_sized_by_words(spark, discussions):
+    def themes(spark, data_dir):
+        return comments.channel_comment_themes(spark, data_dir, themes=2).select("channel").distinct()
+
+    assert_sized_by_rows(spark, themes, discussions, stages=3)
+    assert_sized_by_rows(spark, comments.channel_word_frequency, discussions, stages=3)
