@@ -126,3 +126,7 @@ def test_the_words_of_channels_are_sized_by_words(spark, discussions):
 
     assert_sized_by_rows(spark, themes, discussions, stages=3)
     assert_sized_by_rows(spark, comments.channel_word_frequency, discussions, stages=3)
+
+
+def test_the_trend_report_is_sized_by_rows(spark, histories):
+    assert_sized_by_rows(spark, rankings.view_trend_report, histories)
