@@ -14,6 +14,7 @@ from viewtide.plans import comments, history, rankings, trends
 from viewtide.session import session_setting
 from viewtide.sources.exports import COMMENT_HEADER, REQUIRED_COMMENT_HEADER
 from viewtide.sources.tables import COMMENT_EXPORTS, read_table
+from viewtide.streaming.latest_gains import stream_latest_gains
 
 ROWS_PER_TASK = 1000
 FIRST_DAY = date(2026, 6, 20)
@@ -130,3 +131,11 @@ def test_the_words_of_channels_are_sized_by_words(spark, discussions):
 
 def test_the_trend_report_is_sized_by_rows(spark, histories):
     assert_sized_by_rows(spark, rankings.view_trend_report, histories)
+
+
+def test_the_stored_gains_of_a_stream_are_merged_in_tasks_sized_by_rows(spark, tables, tmp_path):
+    def gains(spark, data_dir):
+        return stream_latest_gains(spark, data_dir, str(tmp_path / uuid.uuid4().hex))
+
+    counts = [snapshot(f"v{n}", f"2026010{day}", n * day) for n in range(5000) for day in (1, 2)]
+    assert_sized_by_rows(spark, gains, tables(video_snapshots=counts))

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.operators.series import VIDEO, by_day, daily_series, diff_with_gap, latest_rows, series_by_video
+from viewtide.operators.series import (
+    VIDEO,
+    HotVideos,
+    by_day,
+    daily_series,
+    diff_with_gap,
+    latest_rows,
+    series_by_video,
+)
 from viewtide.schemas import VIEWS
 from viewtide.sinks.layers import LayeredTable
 from viewtide.sources.tables import stream_table
@@ -29,7 +37,8 @@ def _latest_gains(series: DataFrame) -> DataFrame:
 
 def _merged(gains: DataFrame) -> DataFrame:
     observations = gains.select(*VIDEO, F.inline("observations"))
-    return _latest_gains(series_by_video(observations, VIEWS, hot=(), keep_path=True))
+    none_hot = HotVideos(n_rows=2 * gains.count())
+    return _latest_gains(series_by_video(observations, VIEWS, none_hot, keep_path=True))
 
 
 def _current(spark: SparkSession, output_dir: str) -> LayeredTable:
