@@ -139,3 +139,7 @@ def test_the_stored_gains_of_a_stream_are_merged_in_tasks_sized_by_rows(spark, t
 
     counts = [snapshot(f"v{n}", f"2026010{day}", n * day) for n in range(5000) for day in (1, 2)]
     assert_sized_by_rows(spark, gains, tables(video_snapshots=counts))
+
+
+def test_the_snapshot_views_are_sized_by_rows(spark, histories):
+    assert_sized_by_rows(spark, history.snapshot_views, histories)
