@@ -4,16 +4,17 @@ import uuid
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import comment, rows, snapshot, video, write_tree
+from tests.builders import comment, rows, snapshot, video, write_table, write_tree
 from viewtide.operators import series
 from viewtide.operators.sizing import ROWS_SETTING
 from viewtide.plans import comments, history, rankings, trends
 from viewtide.session import session_setting
 from viewtide.sources.exports import COMMENT_HEADER, REQUIRED_COMMENT_HEADER
-from viewtide.sources.tables import COMMENT_EXPORTS, read_table
+from viewtide.sources.tables import COMMENT_EXPORTS, read_history, read_table, table_path
 from viewtide.streaming.latest_gains import stream_latest_gains
 
 ROWS_PER_TASK = 1000
@@ -143,3 +144,50 @@ def test_the_stored_gains_of_a_stream_are_merged_in_tasks_sized_by_rows(spark, t
 
 def test_the_snapshot_views_are_sized_by_rows(spark, histories):
     assert_sized_by_rows(spark, history.snapshot_views, histories)
+
+
+def in_parts(folder, snapshots, parts=24):
+    """A data folder whose snapshots lie in several files, which Spark by itself reads in one task per core."""
+    for part in range(parts):
+        write_table(folder / f"video_snapshots.parquet/{part}.parquet", "video_snapshots", snapshots[part::parts])
+    write_table(folder / "videos.parquet", "videos", [video("v1", "c1")])
+    return str(folder)
+
+
+@pytest.fixture
+def history_parts(tmp_path):
+    return in_parts(tmp_path, daily_counts(200))
+
+
+def assert_read_by_rows(spark, job, data_dir, sorts=1):
+    """Both scans of the history are sized by rows, and not only its ``sorts``."""
+    assert_sized_by_rows(spark, job, data_dir, stages=2 + sorts)
+
+
+@pytest.mark.parametrize("n_videos", [200, 800])
+def test_the_rows_that_one_task_reads_do_not_grow_with_the_history(spark, tables, n_videos):
+    data_dir = tables(video_snapshots=daily_counts(n_videos))
+    path = table_path(data_dir, "video_snapshots")
+    pq.write_table(pq.read_table(path), path, row_group_size=500)
+    with (
+        session_setting(spark, ROWS_SETTING, str(ROWS_PER_TASK)),
+        session_setting(spark, "spark.sql.files.openCostInBytes", "1k"),
+    ):
+        snapshots = read_history(spark, data_dir)
+    assert max(size for _, size in rows(snapshots.groupBy(F.spark_partition_id()).count())) <= 2 * ROWS_PER_TASK
+    assert rows(snapshots) == rows(read_table(spark, data_dir, "video_snapshots"))
+
+
+def test_a_scan_by_rows_keeps_the_callers_session_and_its_pushed_filters(spark, history_parts):
+    with session_setting(spark, ROWS_SETTING, str(ROWS_PER_TASK)):
+        settings = spark.conf.getAll
+        snapshots = read_history(spark, history_parts)
+        assert spark.conf.getAll == settings
+    assert snapshots.sparkSession is spark
+    plan = snapshots.where("video_id = 'v1'").select("video_id")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(video_id,v1)" in plan and "view_count" not in plan and "Union" not in plan
+
+
+@pytest.mark.parametrize("job", [trends.approx_gain_quantiles, trends.period_totals])
+def test_quantiles_and_totals_are_read_by_rows(spark, tmp_path, job):
+    assert_read_by_rows(spark, job, in_parts(tmp_path, daily_counts(40, n_days=350)))

@@ -19,7 +19,7 @@ from viewtide.operators.series import SERIES_KEY, add_diffs, daily_series
 from viewtide.plans.defaults import REPORT_WINDOW
 from viewtide.schemas import COUNTERS
 from viewtide.sinks.delimited import export_report
-from viewtide.sources.tables import read_table
+from viewtide.sources.tables import read_history, read_table
 from viewtide.workspace import materialize, output_folder
 
 
@@ -28,6 +28,10 @@ def _snapshots(spark: SparkSession, data_dir: str, video_id: str | None = None)
     return snapshots if video_id is None else snapshots.where(F.col("video_id") == video_id)
 
 
+def _history(spark: SparkSession, data_dir: str, video_id: str | None = None) -> DataFrame:
+    return read_history(spark, data_dir) if video_id is None else _snapshots(spark, data_dir, video_id)
+
+
 def video_trends(
     spark: SparkSession,
     data_dir: str,
@@ -114,12 +118,12 @@ def recent_gains(spark: SparkSession, data_dir: str, *, days: int = 3) -> DataFr
 
 def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the counters and of the view gains by day, week and month, per channel and overall."""
-    return gains.period_totals(add_diffs(daily_series(_snapshots(spark, data_dir), COUNTERS)))
+    return gains.period_totals(add_diffs(daily_series(_history(spark, data_dir), COUNTERS)))
 
 
 def approx_gain_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate median, 90th and 99th percentile of daily view gains per channel and month."""
-    return gains.gain_quantiles(add_diffs(daily_series(_snapshots(spark, data_dir))))
+    return gains.gain_quantiles(add_diffs(daily_series(_history(spark, data_dir))))
 
 
 def window_coverage(spark: SparkSession, data_dir: str, *, window: Period = REPORT_WINDOW) -> DataFrame:
