@@ -191,3 +191,7 @@ def test_a_scan_by_rows_keeps_the_callers_session_and_its_pushed_filters(spark,
 @pytest.mark.parametrize("job", [trends.approx_gain_quantiles, trends.period_totals])
 def test_quantiles_and_totals_are_read_by_rows(spark, tmp_path, job):
     assert_read_by_rows(spark, job, in_parts(tmp_path, daily_counts(40, n_days=350)))
+
+
+def test_anomalies_are_read_by_rows(spark, history_parts):
+    assert_read_by_rows(spark, trends.diff_anomalies, history_parts)

@@ -91,7 +91,7 @@ def interpolated_daily_views(
 
 def diff_anomalies(spark: SparkSession, data_dir: str, *, max_gap_days: int = 2) -> DataFrame:
     """The observations at which views fell or too many days passed, as a check on loads and migrations."""
-    return gains.diff_anomalies(series.diff_with_gap(daily_series(_snapshots(spark, data_dir))), max_gap_days)
+    return gains.diff_anomalies(series.diff_with_gap(daily_series(_history(spark, data_dir))), max_gap_days)
 
 
 def monthly_gains(spark: SparkSession, data_dir: str) -> DataFrame:
