@@ -195,3 +195,7 @@ def test_quantiles_and_totals_are_read_by_rows(spark, tmp_path, job):
 
 def test_anomalies_are_read_by_rows(spark, history_parts):
     assert_read_by_rows(spark, trends.diff_anomalies, history_parts)
+
+
+def test_interpolation_is_read_by_rows(spark, history_parts):
+    assert_read_by_rows(spark, trends.interpolated_daily_views, history_parts)

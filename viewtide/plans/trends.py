@@ -46,7 +46,7 @@ def video_trends(
     The year is chosen after the diffs are taken. The rows are also exported as CSV, each video in date order.
     """
     output_dir = output_folder(spark, output_dir, "video_trends")
-    diffs = add_diffs(daily_series(_snapshots(spark, data_dir, video_id), COUNTERS))
+    diffs = add_diffs(daily_series(_history(spark, data_dir, video_id), COUNTERS))
     if year is not None:
         diffs = diffs.where(Period.of_year(year).covers("view_date"))
     countdown = diffs.withColumn("views_to_target", target_views - F.col("view_count"))
@@ -86,7 +86,7 @@ def interpolated_daily_views(
     spark: SparkSession, data_dir: str, *, video_id: str | None = None, zoom: Period | None = None
 ) -> DataFrame:
     """Every video's daily views on every calendar day, the missing days estimated by straight lines, for charts."""
-    return series.interpolate_series(add_diffs(daily_series(_snapshots(spark, data_dir, video_id))), zoom=zoom)
+    return series.interpolate_series(add_diffs(daily_series(_history(spark, data_dir, video_id))), zoom=zoom)
 
 
 def diff_anomalies(spark: SparkSession, data_dir: str, *, max_gap_days: int = 2) -> DataFrame:
