@@ -199,3 +199,7 @@ def test_anomalies_are_read_by_rows(spark, history_parts):
 
 def test_interpolation_is_read_by_rows(spark, history_parts):
     assert_read_by_rows(spark, trends.interpolated_daily_views, history_parts)
+
+
+def test_milestones_are_read_by_rows(spark, history_parts):
+    assert_read_by_rows(spark, trends.view_milestones, history_parts)

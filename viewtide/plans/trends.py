@@ -59,7 +59,7 @@ def view_milestones(
     spark: SparkSession, data_dir: str, *, milestones: Sequence[int] = (10_000, 100_000, 1_000_000, 10_000_000)
 ) -> DataFrame:
     """The day on which each video passed each milestone of views: where a countdown ends or a chart meets its line."""
-    return gains.view_milestones(daily_series(_snapshots(spark, data_dir)), milestones)
+    return gains.view_milestones(daily_series(_history(spark, data_dir)), milestones)
 
 
 def period_slice(
