@@ -203,3 +203,8 @@ def test_interpolation_is_read_by_rows(spark, history_parts):
 
 def test_milestones_are_read_by_rows(spark, history_parts):
     assert_read_by_rows(spark, trends.view_milestones, history_parts)
+
+
+@pytest.mark.parametrize("job", [rankings.surge_scores, rankings.daily_leaders, rankings.labelled_video_cards])
+def test_surges_leaders_and_cards_are_read_by_rows(spark, history_parts, job):
+    assert_read_by_rows(spark, job, history_parts)
