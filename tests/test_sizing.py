@@ -208,3 +208,8 @@ def test_milestones_are_read_by_rows(spark, history_parts):
 @pytest.mark.parametrize("job", [rankings.surge_scores, rankings.daily_leaders, rankings.labelled_video_cards])
 def test_surges_leaders_and_cards_are_read_by_rows(spark, history_parts, job):
     assert_read_by_rows(spark, job, history_parts)
+
+
+@pytest.mark.parametrize("job", [trends.recent_gains, trends.monthly_gains, trends.period_gains])
+def test_gains_are_read_by_rows(spark, history_parts, job):
+    assert_read_by_rows(spark, job, history_parts)

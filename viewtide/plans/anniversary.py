@@ -17,7 +17,7 @@ from viewtide.operators.series import days_and_hot_videos
 from viewtide.plans.defaults import FIRST_YEAR, REPORT_WINDOW
 from viewtide.session import meanwhile
 from viewtide.sinks.delimited import export_report, report_findings
-from viewtide.sources.tables import read_table
+from viewtide.sources.tables import read_history, read_table
 from viewtide.workspace import materialize, output_folder
 
 
@@ -28,7 +28,7 @@ def _cohort(spark: SparkSession, data_dir: str, published: Period) -> DataFrame:
 def _cohort_gains(
     spark: SparkSession, data_dir: str, published: Period, window: Period, hot: Sequence[str] | None = None
 ) -> DataFrame:
-    snapshots = read_table(spark, data_dir, "video_snapshots")
+    snapshots = read_history(spark, data_dir)
     return cohorts.cohort_gains(_cohort(spark, data_dir, published), snapshots, window, hot)
 
 
@@ -95,7 +95,7 @@ def anniversary_top_fifty(
     long-form, and takes halves of a percentage away from zero.
     """
     cohort = cohorts.select_cohort(read_table(spark, data_dir, "videos"), published, zone="UTC").drop("channel")
-    gains = period_gains(read_table(spark, data_dir, "video_snapshots"), window, cohort).join(cohort, "video_id")
+    gains = period_gains(read_history(spark, data_dir), window, cohort).join(cohort, "video_id")
     return cohorts.shared_rank_top(gains, size).select(
         "channel",
         "video_id",

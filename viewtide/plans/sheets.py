@@ -18,7 +18,7 @@ from viewtide.plans.defaults import FIRST_YEAR, REPORT_WINDOW
 from viewtide.schemas import SHEET_COLUMNS
 from viewtide.sinks.delimited import TSV, UNQUOTED_TSV, export_report, report_findings
 from viewtide.sources.delimited import read_csv
-from viewtide.sources.tables import read_table
+from viewtide.sources.tables import read_history, read_table
 from viewtide.workspace import materialize, output_folder
 
 
@@ -155,7 +155,7 @@ def ranking_sheet_build(
     """Write the ranking sheet that is otherwise made by hand for each channel, best gains first, and read it back."""
     output_dir = output_folder(spark, output_dir, "ranking_sheet_build")
     cohort = cohorts.select_cohort(read_table(spark, data_dir, "videos"), published)
-    gains = cohorts.cohort_gains(cohort, read_table(spark, data_dir, "video_snapshots"), window)
+    gains = cohorts.cohort_gains(cohort, read_history(spark, data_dir), window)
     lines = materialize(sheets.build_sheet_lines(gains, read_table(spark, data_dir, "playlist_entries")))
     ordered = lines.orderBy("channel", F.desc("view_diff"), "videoid", "playlist_name")
     folder = export_report(ordered, f"{output_dir}/ranking_sheets", UNQUOTED_TSV, per=["channel"])

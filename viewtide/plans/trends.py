@@ -96,7 +96,7 @@ def diff_anomalies(spark: SparkSession, data_dir: str, *, max_gap_days: int = 2)
 
 def monthly_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every video's view, like and comment gains in its channel's last complete month."""
-    snapshots = _snapshots(spark, data_dir)
+    snapshots = _history(spark, data_dir)
     latest, hot = coverage.latest_days_and_hot_videos(snapshots)
     months = gains.last_complete_month(latest).withColumn("first_day", F.col("month_start"))
     return gains.monthly_gains(series.diffs_since_channel_start(snapshots, months, COUNTERS, hot))
@@ -104,12 +104,12 @@ def monthly_gains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_gains(spark: SparkSession, data_dir: str, *, window: Period = REPORT_WINDOW) -> DataFrame:
     """Every video's gain between its first and last observation in a window, and that gain's share of its views."""
-    return gains.period_gains(_snapshots(spark, data_dir), window)
+    return gains.period_gains(_history(spark, data_dir), window)
 
 
 def recent_gains(spark: SparkSession, data_dir: str, *, days: int = 3) -> DataFrame:
     """Every video's daily gains over its channel's last days, with the change from one gain to the next."""
-    snapshots = _snapshots(spark, data_dir)
+    snapshots = _history(spark, data_dir)
     latest, hot = coverage.latest_days_and_hot_videos(snapshots)
     starts = latest.withColumn("first_day", F.date_sub("latest_date", days - 1))
     recent = gains.recent_gains(series.diffs_since_channel_start(snapshots, starts, hot=hot), days)
