@@ -213,3 +213,15 @@ def test_surges_leaders_and_cards_are_read_by_rows(spark, history_parts, job):
 @pytest.mark.parametrize("job", [trends.recent_gains, trends.monthly_gains, trends.period_gains])
 def test_gains_are_read_by_rows(spark, history_parts, job):
     assert_read_by_rows(spark, job, history_parts)
+
+
+def test_the_boards_of_a_large_trend_report_share_one_shuffle_of_the_history(spark, history_parts):
+    with session_setting(spark, ROWS_SETTING, str(ROWS_PER_TASK)):
+        report = rankings.view_trend_report(spark, history_parts)
+    assert report.collect()
+    plan = report._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
+    assert sum("FileScan" in line and "view_count" in line for line in plan.splitlines()) == 1
+
+
+def test_the_trend_report_is_read_by_rows(spark, history_parts):
+    assert_read_by_rows(spark, rankings.view_trend_report, history_parts, sorts=2)
