@@ -225,3 +225,7 @@ def test_the_boards_of_a_large_trend_report_share_one_shuffle_of_the_history(spa
 
 def test_the_trend_report_is_read_by_rows(spark, history_parts):
     assert_read_by_rows(spark, rankings.view_trend_report, history_parts, sorts=2)
+
+
+def test_the_snapshot_views_are_read_by_rows(spark, history_parts):
+    assert_read_by_rows(spark, history.snapshot_views, history_parts)

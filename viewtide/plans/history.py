@@ -20,7 +20,7 @@ from viewtide.schemas import COUNTERS, SYNCED_SCHEMA, SYNCED_TABLE, VIEWS
 from viewtide.sinks.delimited import report_findings
 from viewtide.sinks.layers import LayeredTable, latest_update
 from viewtide.sinks.table import StoredTable
-from viewtide.sources.tables import read_table
+from viewtide.sources.tables import read_history, read_table
 from viewtide.sources.trees import list_files, with_contents, without_replaced
 from viewtide.workspace import exists, materialize, output_folder, scratch_table
 
@@ -37,7 +37,7 @@ def snapshot_views(spark: SparkSession, data_dir: str) -> DataFrame:
     Diffs are derived when queried and never stored, so a corrected file also corrects the diffs around it. The views
     cover the files that exist when they are registered. Returns the second view.
     """
-    series = daily_series(read_table(spark, data_dir, "video_snapshots"), [*COUNTERS, "video_url"])
+    series = daily_series(read_history(spark, data_dir), [*COUNTERS, "video_url"])
     series.createOrReplaceTempView("video_statistics")
     diff_with_gap(series).drop("like_diff", "comment_diff").createOrReplaceTempView("video_statistics_with_diff")
     return spark.table("video_statistics_with_diff")
@@ -48,7 +48,7 @@ def _open_history(spark: SparkSession, data_dir: str, output_dir: str) -> Stored
     schema = f"{_KEY_SCHEMA}, {_COUNTER_SCHEMA}, restated boolean"
     table = StoredTable.by_day(spark, f"{output_dir}/history", schema, "view_date")
     if not table.is_seeded():
-        series = daily_series(read_table(spark, data_dir, "video_snapshots"), COUNTERS)
+        series = daily_series(read_history(spark, data_dir), COUNTERS)
         table.seed(series.withColumn("restated", F.lit(False)))
     return table
 
@@ -171,7 +171,7 @@ def stored_diff_append(
     output_dir = output_folder(spark, output_dir, "stored_diff_append")
     schema = f"{_KEY_SCHEMA}, {_COUNTER_SCHEMA}, view_diff bigint, file_path string"
     table = StoredTable.by_day(spark, f"{output_dir}/summary", schema, "view_date")
-    snapshots = read_table(spark, data_dir, "video_snapshots").where(dated_in(Period(since, through)))
+    snapshots = read_history(spark, data_dir).where(dated_in(Period(since, through)))
     with _loading(snapshots, COUNTERS, table) as days:
         numbers = {day.toordinal() for day in days}
         following = {day for day in table.days() if day.toordinal() - 1 in numbers}
@@ -201,7 +201,7 @@ def snapshot_retention(
     schema = f"{_KEY_SCHEMA}, view_count bigint, file_path string"
     detail = StoredTable.by_day(spark, f"{output_dir}/detail", schema, "view_date")
     monthly = StoredTable.by_day(spark, f"{output_dir}/monthly", history.MONTHLY_SCHEMA, "period_start")
-    snapshots = read_table(spark, data_dir, "video_snapshots").where(dated_in(Period(since, date.max)))
+    snapshots = read_history(spark, data_dir).where(dated_in(Period(since, date.max)))
     with _loading(snapshots, VIEWS, detail) as days:
         if latest := max([*days, *detail.days()], default=None):
             _retain(detail, monthly, snapshots, days, first_kept=latest - timedelta(keep_days - 1))
