Keep the rows of snapshot_retention grouped by video

Symptom: snapshot_retention shuffled about eleven times its input: 507 MB written and 507 MB read for 0.05 GB of snapshots.
Evidence: The checkpoint of the series forgot that it was partitioned by video. Expired rows were shuffled again by day (93 MB) and by month (166 MB), and the result once more by video (82 MB).
Fix: Checkpoint with the partitioning and order kept, and settle days and months within it. A first load builds its result from the rows it has just stored; later runs fold with one shuffle instead of two.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1473 -> 1120 s, shuffle 6.84 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.61 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5978 -> 4635 s, shuffle 44.16 -> 11.91 GB, spill 0.00 -> 0.00 GB, read 8.20 -> 3.67 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 503 -> 369 MB; with hot keys, at 1 GB of input CPU 1265 -> 1158 s, shuffle 6.23 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 0.97 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -74,10 +74,11 @@ def fold_into_months(monthly: DataFrame, expired: DataFrame) -> DataFrame:
 
     A correction that blanks a count ends a run, so it needs the counts on either side. While one of those is forgotten
     and not among the expired rows, the month's blanking corrections are ``held``, and its figures leave them out.
+
+    Days and months share one shuffle by video. New months need none if the expired rows already lie by video.
     """
     rows = F.col("rows")
-    days = _rivals(monthly, expired).groupBy(*SERIES_KEY)
-    days = days.agg(F.max("reading").alias("winner"), F.max(F.when(F.col("stored"), F.col("reading"))).alias("stored"))
+    days = _judged_days(_rivals(monthly, expired))
     months = days.groupBy(*VIDEO, F.trunc("view_date", "month").alias("period_start")).agg(
         F.sort_array(F.collect_list(F.struct("view_date", "winner", "stored"))).alias("rows")
     )
@@ -116,11 +117,28 @@ def _rivals(monthly: DataFrame, expired: DataFrame) -> DataFrame:
     return (
         readings(expired, stored=False)
         .union(readings(held_corrections(monthly), stored=False))
-        .union(readings(monthly.select(*VIDEO, F.inline("anchors")), stored=True))
+        .union(readings(_listed(monthly, "anchors"), stored=True))
         .union(readings(forgotten, stored=True, counted=F.lit(True)))
     )
 
 
+def _listed(monthly: DataFrame, column: str) -> DataFrame:
+    """The rows in each month's ``column``. Unlike ``inline``, ``explode`` leaves the plan when there are no months."""
+    return monthly.select("channel", "video_id", F.explode(column).alias("row")).select("channel", "video_id", "row.*")
+
+
+def _judged_days(rivals: DataFrame) -> DataFrame:
+    """One row per video and day, with its greatest reading as ``winner`` and its greatest ``stored`` one."""
+    same_day = by_day().rangeBetween(Window.currentRow, Window.currentRow)
+    judged = rivals.select(
+        *SERIES_KEY,
+        F.max("reading").over(same_day).alias("winner"),
+        F.max(F.when(F.col("stored"), F.col("reading"))).over(same_day).alias("stored"),
+        F.lag("view_date").over(by_day()).eqNullSafe(F.col("view_date")).alias("repeated"),
+    )
+    return judged.where(~F.col("repeated")).drop("repeated")
+
+
 def _reduced(months: DataFrame) -> DataFrame:
     """A month's ``rows`` as figures. The known counts around ``waiting`` days stay anchors until they are all there."""
     rows, settled, counts = F.col("rows"), F.col("settled"), F.col("anchors.view_count")
@@ -156,11 +174,14 @@ def _reduced(months: DataFrame) -> DataFrame:
 
 def held_corrections(monthly: DataFrame) -> DataFrame:
     """The rows without a count that monthly figures do not reflect yet, each with its ``file_path``."""
-    return monthly.select("channel", "video_id", F.inline("held"))
+    return _listed(monthly, "held")
 
 
-def retained_periods(detail: DataFrame, monthly: DataFrame) -> DataFrame:
-    """Days and months as one table. The step into each from the one before is added here, so late rows correct it."""
+def retained_periods(detail: DataFrame, monthly: DataFrame, by_video: bool = False) -> DataFrame:
+    """Days and months as one table. The step into each from the one before is added here, so late rows correct it.
+
+    If both are already partitioned alike ``by_video``, they stay in their tasks.
+    """
     days = detail.select(
         *VIDEO,
         F.lit("day").alias("grain"),
@@ -173,7 +194,8 @@ def retained_periods(detail: DataFrame, monthly: DataFrame) -> DataFrame:
     periods = days.union(monthly.withColumn("grain", F.lit("month")).select(days.columns))
     first, last = F.element_at("anchors", 1), F.element_at("anchors", -1)
     ends = periods.withColumns({"first_day": first.view_date, "opening": first.view_count, "closing": last.view_count})
-    ends = spread(ends.drop("anchors"), VIDEO, periods.count())
+    if not by_video:
+        ends = spread(ends.drop("anchors"), VIDEO, periods.count())
     step = F.col("opening") - F.lag("closing").over(Window.partitionBy(*VIDEO).orderBy("first_day"))
     gain = (F.col("inner_gain") + or_default(step, 0)).alias("view_gain")
     return ends.select("channel", "video_id", "grain", "period_start", "observations", "view_count", gain)

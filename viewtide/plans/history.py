@@ -22,7 +22,7 @@ from viewtide.sinks.layers import LayeredTable, latest_update
 from viewtide.sinks.table import StoredTable
 from viewtide.sources.tables import read_history, read_table
 from viewtide.sources.trees import list_files, with_contents, without_replaced
-from viewtide.workspace import exists, materialize, output_folder, scratch_table
+from viewtide.workspace import exists, materialize, materialize_with_layout, output_folder, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -202,26 +202,37 @@ def snapshot_retention(
     detail = StoredTable.by_day(spark, f"{output_dir}/detail", schema, "view_date")
     monthly = StoredTable.by_day(spark, f"{output_dir}/monthly", history.MONTHLY_SCHEMA, "period_start")
     snapshots = read_history(spark, data_dir).where(dated_in(Period(since, date.max)))
+    was_empty, written = not (detail.days() or monthly.days()), None
     with _loading(snapshots, VIEWS, detail) as days:
         if latest := max([*days, *detail.days()], default=None):
-            _retain(detail, monthly, snapshots, days, first_kept=latest - timedelta(keep_days - 1))
+            written = _retain(detail, monthly, snapshots, days, first_kept=latest - timedelta(keep_days - 1))
     report_findings(history.held_corrections(monthly.read()), output_dir, "corrections_not_applied")
+    if was_empty and written:
+        # The tables hold just these rows, but by day: reading them back would cost another shuffle by video.
+        return history.retained_periods(*written, by_video=True)
     return history.retained_periods(detail.read(), monthly.read())
 
 
 def _retain(
     detail: StoredTable, monthly: StoredTable, snapshots: DataFrame, days: list[date], first_kept: date
-) -> None:
-    """Fold the stored and new rows before ``first_kept`` into the months, then swap them for the other new ones."""
+) -> tuple[DataFrame, DataFrame]:
+    """Fold the stored and new rows before ``first_kept`` into the months, then swap them for the other new ones.
+
+    Returns the days and the months that were written, both still partitioned by video.
+    """
     is_expired = F.col("view_date") < first_kept
     touched = {*days, *detail.partitions_of(detail.read().where(is_expired))}
     corrected = {*days, *detail.partitions_of(history.held_corrections(monthly.read()))}
     neighbours = {other for day in corrected for other in _around_in_month(day) if other < first_kept}
-    series = materialize(_merged_series(detail.read(touched), on_days(snapshots, {*days, *neighbours}), VIEWS))
+    given = on_days(snapshots, {*days, *neighbours})
+    series = materialize_with_layout(_merged_series(detail.read(touched), given, VIEWS))
     months = {day.replace(day=1) for day in {*touched, *neighbours} if day < first_kept}
+    expired, kept = series.where(is_expired), series.where(~is_expired)
     with shuffles_for(series.sparkSession, series.count()):
-        monthly.rewrite(history.fold_into_months(monthly.read(months), series.where(is_expired)), months)
-        detail.rewrite(series.where(~is_expired), touched)
+        folded = materialize_with_layout(history.fold_into_months(monthly.read(months), expired))
+        monthly.rewrite(folded, months)
+        detail.rewrite(kept, touched)
+    return kept, folded
 
 
 def _around_in_month(day: date) -> list[date]:

@@ -10,6 +10,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewtide.session import session_setting
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -32,6 +34,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with_layout(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but later steps know how the rows are partitioned and sorted, and need not do it again.
+
+    The checkpoint of an adaptive plan forgets both, so ``rows`` are computed by a fixed plan, which splits no hot join.
+    """
+    with session_setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return materialize(rows)
+
+
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, for loops: the rows are written to the shared folder and read back.
 
