@@ -2,19 +2,22 @@
 
 import uuid
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
-from tests.builders import rows, snapshot
+from tests.builders import rows, snapshot, video, write_tree
 from tests.compare import assert_matches_sql
+from viewtide.operators import words
 from viewtide.operators.history import fold_into_months
+from viewtide.operators.rules import GROUP_SETTING
 from viewtide.operators.sizing import ROWS_SETTING
-from viewtide.plans import history, history_sql
+from viewtide.plans import comments, history, history_sql
 from viewtide.session import session_setting
 
 
-def shuffled(spark, job, *args):
-    """The rows and the bytes that a job writes to shuffles, up to and including its result."""
+def stages_of(spark, job, *args):
+    """Spark's figures for each stage of a job, up to and including its result."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -24,8 +27,11 @@ def shuffled(spark, job, *args):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     ids = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
-    stages = [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
-    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+
+
+def shuffled_rows(spark, job, *args):
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, job, *args))
 
 
 def every_day(n_videos, days):
@@ -36,8 +42,7 @@ def every_day(n_videos, days):
 def test_a_first_retention_shuffles_only_the_series_and_what_it_stores(spark, tables):
     data_dir, n_stored = tables(video_snapshots=every_day(50, range(120))), 50 * (30 + 3)
     with session_setting(spark, ROWS_SETTING, "2000"):
-        n_rows, _ = shuffled(spark, history.snapshot_retention, data_dir)
-    assert n_rows < 1.1 * (50 * 120 + n_stored)
+        assert shuffled_rows(spark, history.snapshot_retention, data_dir) < 1.1 * (50 * 120 + n_stored)
 
 
 def test_folding_into_stored_months_takes_one_shuffle(spark, tables, out):
@@ -70,3 +75,60 @@ def test_a_first_retention_returns_what_it_stored_of_odd_rows(spark, tables, out
 
 def test_retention_of_nothing_gives_no_rows(spark, tables):
     assert rows(history.snapshot_retention(spark, tables())) == []
+
+
+def with_export(data_dir, records):
+    content = "".join(",".join(record) + "\n" for record in [("Channel ID", "Video ID", "Comment Text"), *records])
+    return write_tree(Path(data_dir), {"comment_exports/comments.csv": content})
+
+
+def test_word_clouds_shuffle_comments_and_not_their_words(spark, tables):
+    said = [(f"a{n % 100}", f"v{n % 3}", " ".join(f"w{n + k}" for k in range(30))) for n in range(300)]
+    data_dir = with_export(tables(videos=[video(f"v{n}", f"ch{n}") for n in range(3)]), said)
+    with session_setting(spark, ROWS_SETTING, "10000"):
+        assert shuffled_rows(spark, comments.comment_export_word_clouds, data_dir) < 4 * len(said)
+
+
+def test_only_a_hot_viewer_is_spread_over_tasks(spark, tables, monkeypatch):
+    said = [("hot" if n % 2 else f"a{n % 100}", "v", f"some words {n}") for n in range(2000)]
+    data_dir, count_words, places = with_export(tables(videos=[video("v")]), said), words.viewer_word_frequency, []
+
+    def recording(on_catalog, *args):
+        places.extend(rows(on_catalog.selectExpr("viewer", "spark_partition_id()").distinct(), "viewer"))
+        return count_words(on_catalog, *args)
+
+    monkeypatch.setattr(words, "viewer_word_frequency", recording)
+    with session_setting(spark, ROWS_SETTING, "2000"):
+        comments.comment_export_word_clouds(spark, data_dir)
+    assert {viewer for (viewer,) in places if places.count((viewer,)) > 1} == {"hot"}
+
+
+@pytest.mark.parametrize(
+    ("rows_per_task", "rules_per_group"), [("500000", "2000"), ("200", "2000"), ("20", "2000"), ("200", "1")]
+)
+def test_clouds_of_odd_rows_are_the_same_whoever_is_hot(spark, tables, rows_per_task, rules_per_group):
+    videos = [video("a"), video("twice", "other"), video("twice", "other"), video("nameless", None), video(None)]
+    stop_words = [{"entry_no": n, "preset": "default", "kind": "stop", "term": f"stop{n}"} for n in range(2)]
+    said = [
+        *[("me", "a", "song song")] * 2,
+        ("me", "a", ""),
+        ("me", "twice", "live stop1"),
+        ("me", "nameless", "song encore"),
+        ("me", "", "lost"),
+        ("quiet", "a", "!" * 20),
+        *((f"you{n}", "a", "song stop0 song") for n in range(10)),
+    ]
+    data_dir = with_export(tables(videos=videos, vocabulary=stop_words), said)
+    with session_setting(spark, ROWS_SETTING, rows_per_task), session_setting(spark, GROUP_SETTING, rules_per_group):
+        assert rows(comments.comment_export_word_clouds(spark, data_dir, min_words=3)) == [
+            ("me", "(all)", "encore", 1, 8, 6, 49, False),
+            ("me", "(all)", "live", 2, 8, 6, 49, False),
+            ("me", "(all)", "song", 5, 8, 6, 49, False),
+            ("me", "ch", "song", 4, 4, 3, 18, False),
+            ("me", "other", "live", 2, 2, 2, 20, True),
+            *((f"you{n}", channel, "song", 2, 2, 1, 15, True) for n in range(10) for channel in ("(all)", "ch")),
+        ]
+
+
+def test_an_export_without_comments_gives_no_clouds(spark, tables):
+    assert rows(comments.comment_export_word_clouds(spark, with_export(tables(videos=[video("a")]), []))) == []
