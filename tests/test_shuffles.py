@@ -8,11 +8,11 @@ import pytest
 
 from tests.builders import rows, snapshot, video, write_tree
 from tests.compare import assert_matches_sql
-from viewtide.operators import words
+from viewtide.operators import coverage, words
 from viewtide.operators.history import fold_into_months
 from viewtide.operators.rules import GROUP_SETTING
 from viewtide.operators.sizing import ROWS_SETTING
-from viewtide.plans import comments, history, history_sql
+from viewtide.plans import comments, history, history_sql, rankings
 from viewtide.session import session_setting
 
 
@@ -132,3 +132,17 @@ def test_clouds_of_odd_rows_are_the_same_whoever_is_hot(spark, tables, rows_per_
 
 def test_an_export_without_comments_gives_no_clouds(spark, tables):
     assert rows(comments.comment_export_word_clouds(spark, with_export(tables(videos=[video("a")]), []))) == []
+
+
+def test_the_daily_ranking_shuffles_each_channel_day_once_beside_the_history(spark, tables):
+    days = [f"{date(2026, 1, 1) + timedelta(n):%Y%m%d}" for n in range(100)]
+    snapshots = [snapshot(f"v{c}", day, n, f"ch{c}") for c in range(50) for n, day in enumerate(days)]
+    assert shuffled_rows(spark, rankings.daily_ranking_report, tables(video_snapshots=snapshots)) < 2.2 * len(snapshots)
+
+
+def test_common_dates_ignore_repeats_and_rows_without_a_channel(spark):
+    first, second, third = (date(2026, 1, n) for n in (1, 2, 3))
+    seen = [("a", first), ("a", second), ("a", second), ("a", third), ("b", first), ("b", third), (None, second)]
+    days = spark.createDataFrame(seen, "channel string, view_date date")
+    assert coverage.common_dates(days) == [third, first]
+    assert coverage.common_dates(days.limit(0)) == []
