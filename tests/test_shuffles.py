@@ -2,18 +2,20 @@
 
 import uuid
 from datetime import date, timedelta
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from tests.builders import rows, snapshot, video, write_tree
 from tests.compare import assert_matches_sql
-from viewtide.operators import coverage, words
+from viewtide.operators import coverage, series, words
 from viewtide.operators.history import fold_into_months
 from viewtide.operators.rules import GROUP_SETTING
 from viewtide.operators.sizing import ROWS_SETTING
-from viewtide.plans import comments, history, history_sql, rankings
+from viewtide.plans import comments, history, history_sql, rankings, rankings_sql
 from viewtide.session import session_setting
+from viewtide.sources.tables import read_table
 
 
 def stages_of(spark, job, *args):
@@ -146,3 +148,31 @@ def test_common_dates_ignore_repeats_and_rows_without_a_channel(spark):
     days = spark.createDataFrame(seen, "channel string, view_date date")
     assert coverage.common_dates(days) == [third, first]
     assert coverage.common_dates(days.limit(0)) == []
+
+
+def test_the_daily_ranking_does_not_shuffle_paths_that_only_repeat_channel_and_day(spark, tables):
+    def shuffled_bytes(snapshots):
+        stages = stages_of(spark, rankings.daily_ranking_report, tables(video_snapshots=snapshots))
+        return max(stage.shuffleWriteBytes() for stage in stages)
+
+    in_bucket = every_day(20, range(200))
+    elsewhere = [row | {"file_path": row["file_path"].upper()} for row in in_bucket]
+    assert shuffled_bytes(in_bucket) < 0.9 * shuffled_bytes(elsewhere)
+
+
+def test_shortened_paths_pick_the_same_winner_of_any_two_rows(spark, tables):
+    usual = snapshot("v", "20260102", 0)["file_path"]
+    near = [usual, f"{usual}/", f"{usual}.1", usual[:-1], usual.replace(".", "_fix."), usual.replace("02.", "01.")]
+    paths = [None, "", "1", "a/b.csv", "ch/", "歌/1.csv", *near]
+    snapshots = [snapshot("v", None, 1), snapshot("v", "2026-0102", 1), snapshot(None, "20260102", 1)]
+    for n, (one, other, channel) in enumerate(product(paths, paths, ["ch", None])):
+        snapshots += [
+            snapshot(f"v{n}", "20260101", 0),
+            snapshot(f"v{n}", "20260102", n if n % 5 else None, file_path=one),
+            snapshot(f"v{n}", "2026-01-02", n + 1000, channel, file_path=other),
+        ]
+    given = read_table(spark, tables(video_snapshots=snapshots), "video_snapshots")
+    assert rows(series.daily_series(series.shorten_paths(given))) == rows(series.daily_series(given))
+
+    data_dir = tables(video_snapshots=[row for row in snapshots if row["channel"]])
+    assert assert_matches_sql(rankings.surge_scores(spark, data_dir), rankings_sql.SURGE_SCORES, data_dir)
